@@ -1,28 +1,32 @@
 """What the tests share: a session, the sample data, and ways to compare results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import redirect_stdout
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import session_builder
-from tillwise.sources.datasets import TABLE_NAMES
+from tillwise.sources.datasets import TABLE_SCHEMAS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def start_session() -> SparkSession:
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session that retries tasks, in a time zone on which no result may depend."""
     session = (
         session_builder("tillwise-tests")
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
     )
@@ -35,28 +39,23 @@ def sample_data(size: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def rows(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which Spark returns them."""
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
 
+def final_plan(df: DataFrame) -> str:
+    """Run ``df`` and return the physical plan that adaptive execution settled on."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain()
+    return text.getvalue().partition("\n+- == Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run DuckDB SQL over a data folder. Returns the columns with their types, and the rows."""
     with duckdb.connect() as connection:
-        for name in TABLE_NAMES:
+        for name in TABLE_SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
@@ -81,6 +80,22 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
         assert len(left) == len(right) and all(map(_close, left, right)), f"{left} != {right}"
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(monkeypatch: pytest.MonkeyPatch, owner: object, name: str, call: int) -> None:
+    """Make the ``call``-th call of a function raise :class:`Stop`. Other calls go through."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stopping(*args: object, **kwargs: object) -> object:
+        if next(calls) == call:
+            raise Stop
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, stopping)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [str(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [value is None for value in row], [v for v in row if isinstance(v, float)]

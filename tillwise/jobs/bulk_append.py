@@ -57,14 +57,18 @@ def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
         path, as_text, enforceSchema=False, columnNameOfCorruptRecord="_unparsed"
     )
     typed = {name: _convert(name, kind) for name, kind in declared.items()}
-    errors = ["WHEN _unparsed IS NOT NULL THEN 'wrong number of fields'"] + [
+    errors = [
+        "WHEN _unparsed IS NOT NULL THEN 'wrong number of fields'",
+        "WHEN batch_id IS NULL THEN 'batch_id is missing'",
+    ]
+    errors += (
         f"WHEN {name} IS NOT NULL AND {typed[name]} IS NULL THEN '{name} is not of type {kind}'"
         for name, kind in declared.items()
         if kind != "string"
-    ]
+    )
     return raw.selectExpr(
         *(f"{value} AS {name}" for name, value in typed.items()),
-        f"CASE {' '.join(errors)} WHEN batch_id IS NULL THEN 'batch_id is missing' END AS read_error",
+        f"CASE {' '.join(errors)} END AS read_error",
     )
 
 
@@ -75,7 +79,8 @@ def _append(rows: DataFrame, table: Table, namespace: str, run_id: str) -> None:
     def accepted_files() -> DataFrame:
         return spark.table(log).where(F.col("accepted") & (F.col("table_name") == table.name))
 
-    with scratch.materialized(judge_rows(rows, table, Shop.in_namespace(spark, namespace))) as judged:
+    stored = Shop.in_namespace(spark, namespace)
+    with scratch.materialized(judge_rows(rows, table, stored)) as judged:
         verdicts = _verdicts(judged, table, accepted_files())
         verdicts.select(F.lit(run_id), F.lit(table.name), "*").write.insertInto(log)
         accepted = accepted_files().where(F.col("run_id") == run_id)

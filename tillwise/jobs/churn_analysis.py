@@ -54,7 +54,8 @@ def _chart_tables(clean: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     if roles.tenure:
         charts["tenure_histogram"] = partial(distributions.histogram, clean, [roles.tenure])
     if roles.contract:
-        charts["rate_by_contract"] = partial(frequencies.rate_by_group, clean, roles.contract, LABEL)
+        rates = partial(frequencies.rate_by_group, clean, roles.contract, LABEL)
+        charts["rate_by_contract"] = rates
     return charts
 
 

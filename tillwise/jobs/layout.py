@@ -8,7 +8,6 @@ lookup by customer or product skip the row groups that lack it.
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import same_rows

@@ -49,9 +49,13 @@ def create_archive(spark: SparkSession, namespace: str) -> str:
 
 
 def archive_orders(spark: SparkSession, archive: str, status: str, before: date) -> int:
-    """Copy the session's ``orders`` of one status and before a date. Returns their number."""
+    """Copy the session's ``orders`` of one status and before a date, and return their number.
+
+    Orders that the archive holds already are left out, so a run can be repeated.
+    """
     insert = f"""
         INSERT INTO {archive} BY NAME
-        SELECT * FROM orders WHERE status = :status AND order_date < :before
+        SELECT * FROM orders ANTI JOIN {archive} USING (order_id)
+        WHERE status = :status AND order_date < :before
     """
     return run_statement(spark, insert, {"status": status, "before": before}, target=archive)

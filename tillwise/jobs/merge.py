@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import scratch
+from tillwise.jobs.reload import read_export
 from tillwise.operators.columns import union_all
 from tillwise.operators.ordering import surrogate_key
 from tillwise.plans import normalize
@@ -18,6 +19,7 @@ from tillwise.plans.invoices import clean_lines
 from tillwise.plans.normalize import CUSTOMER_FOLD, ITEM_FOLD, ORDER_FOLD, PRODUCT_FOLD, Fold
 from tillwise.plans.shop import Shop
 from tillwise.schemas import PRICE
+from tillwise.sources import files
 from tillwise.sources.upserts import Delivery, KeyedTable, UpsertFolder
 
 log = logging.getLogger(__name__)
@@ -63,6 +65,19 @@ def merge_delivery(folder: UpsertFolder, delivery: Delivery, raw: DataFrame) ->
         folder.upsert(delivery, changes)
 
 
+def merge_export(folder: UpsertFolder, export_path: str) -> None:
+    """Merge a CSV export, known by its path, whose lines follow all those merged so far."""
+    first_lines = union_all(
+        stored.select(F.col(name).alias("line_no"))
+        for stored in map(folder.history, (_CUSTOMERS, _PRODUCTS, _ORDERS, _ITEMS))
+        for name in stored.columns
+        if name.endswith("_line")
+    )
+    last_line = F.zeroifnull(first_lines.agg(F.max("line_no")).scalar())
+    raw = read_export(folder.spark, export_path).withColumn("line_no", F.col("line_no") + last_line)
+    merge_delivery(folder, Delivery(files.absolute(folder.spark, export_path)), raw)
+
+
 def merged_tables(folder: UpsertFolder) -> Shop:
     """The four retail tables as they stand after the last merge."""
     layouts = {
@@ -94,9 +109,9 @@ def _refold(folder: UpsertFolder, table: KeyedTable, fold: Fold, lines: DataFram
 def _refold_items(folder: UpsertFolder, lines: DataFrame) -> DataFrame:
     """Stored items keep their ids, and new ones continue after the highest."""
     stored = folder.read_matching(_ITEMS, lines)
-    rows = [ITEM_FOLD.start(lines), stored.withColumn("quantity_before", normalize.whole_quantity())]
+    before = stored.withColumn("quantity_before", normalize.whole_quantity())
     folded = ITEM_FOLD.combine(
-        union_all(rows),
+        union_all([ITEM_FOLD.start(lines), before]),
         F.max("order_item_id").alias("stored_id"),
         F.max("quantity_before").alias("quantity_before"),
     )

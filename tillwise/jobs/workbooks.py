@@ -1,5 +1,6 @@
 """Cleaning a folder of subscriber workbooks into one CSV table."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,23 @@ from tillwise.plans.subscribers import LABEL, LABEL_TEXT
 from tillwise.plans.workbooks import CORE_COLUMNS, ROW_KEYS
 from tillwise.sources import files
 from tillwise.sources.delimited import write_csv
-from tillwise.sources.parquet import write_results
+from tillwise.sources.parquet import write_parquet, write_results
 from tillwise.sources.workbooks import read_sheets, read_workbook_files
 
+log = logging.getLogger(__name__)
+
 CLEANED_CSV = "subscribers.csv"
 
 
+def decode_workbooks(workbook_files: DataFrame, output: str) -> DataFrame:
+    """Decode all files once. Unreadable ones are listed in ``<output>/unreadable_files``."""
+    sheets = scratch.checkpoint(read_sheets(workbook_files))
+    path = files.join(output, "unreadable_files")
+    if unreadable := write_parquet(workbooks.unreadable_files(sheets), path).count():
+        log.warning("%d files are no readable workbook; see %s", unreadable, path)
+    return sheets
+
+
 def clean_workbooks(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
     """Clean every workbook in a folder, and return the columns that all layouts share.
 
@@ -25,18 +37,18 @@ def clean_workbooks(spark: SparkSession, input_folder: str, output: str) -> Data
     summaries ``unreadable_files``, ``overall_rate``, ``label_counts``, ``numeric_columns`` and
     ``text_columns``. Each replaces its earlier version.
     """
-    files.require_apart(spark, input_folder, output)
-    with scratch.materialized(read_sheets(read_workbook_files(spark, input_folder))) as sheets:
-        cleaned = scratch.checkpoint(workbooks.clean_rows(sheets))
-        wide = scratch.checkpoint(workbooks.with_all_columns(cleaned))
-        write_csv(wide, files.join(output, CLEANED_CSV))
-        numeric, text = numeric_columns(wide, ROW_KEYS), text_columns(wide, ROW_KEYS)
-        summaries = {
-            "unreadable_files": partial(workbooks.unreadable_files, sheets),
-            "overall_rate": partial(frequencies.overall_rate, wide, LABEL),
-            "label_counts": partial(frequencies.value_counts, wide, LABEL_TEXT),
-            "numeric_columns": partial(profiling.describe_numeric, wide, numeric),
-            "text_columns": partial(profiling.describe_text, wide, text),
-        }
-        write_results(spark, output, summaries)
+    if files.is_within(spark, output, input_folder):
+        raise ValueError(f"The next run would take the output in {output} for workbooks")
+    sheets = decode_workbooks(read_workbook_files(spark, input_folder), output)
+    cleaned = scratch.checkpoint(workbooks.clean_rows(sheets))
+    wide = scratch.checkpoint(workbooks.with_all_columns(cleaned))
+    write_csv(wide, files.join(output, CLEANED_CSV))
+    numeric, text = numeric_columns(wide, ROW_KEYS), text_columns(wide, ROW_KEYS)
+    summaries = {
+        "overall_rate": partial(frequencies.overall_rate, wide, LABEL),
+        "label_counts": partial(frequencies.value_counts, wide, LABEL_TEXT),
+        "numeric_columns": partial(profiling.describe_numeric, wide, numeric),
+        "text_columns": partial(profiling.describe_text, wide, text),
+    }
+    write_results(spark, output, summaries)
     return cleaned.select(*CORE_COLUMNS)

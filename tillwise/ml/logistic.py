@@ -23,6 +23,7 @@ from tillwise.ml.features import Feature, assemble
 from tillwise.operators.cleaning import fill_nulls
 from tillwise.operators.columns import small_table
 from tillwise.sources import files
+from tillwise.sources.parquet import write_parquet
 
 INTERCEPT = "intercept"
 
@@ -32,6 +33,8 @@ _TERMS = """
 """
 # A map literal is searched entry by entry, so a column with more levels is joined instead.
 _MAX_INLINE_LEVELS = 1000
+# Each iteration is a Spark job; with fewer rows per task, scheduling outweighs the arithmetic.
+_MIN_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,7 @@ class LogisticModel:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as Parquet, replacing an earlier one."""
-        self.to_frame(spark).write.parquet(path, mode="overwrite")
+        write_parquet(self.to_frame(spark).coalesce(1), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
@@ -88,7 +91,8 @@ class LogisticModel:
         for term in self.terms:
             slopes[term.feature.column_name][term.feature.level] = term.weight / term.scale
         rows = fill_nulls(df.withColumn("_kept", F.struct(*map(column, keep))), slopes)
-        log_odds = F.lit((self.intercept or 0) - sum(t.weight * t.mean / t.scale for t in self.terms))
+        centring = sum(term.weight * term.mean / term.scale for term in self.terms)
+        log_odds = F.lit((self.intercept or 0) - centring)
         for name, by_level in slopes.items():
             rows, effect = _effect(rows, name, by_level)
             log_odds += effect
@@ -112,24 +116,26 @@ def fit_logistic(
     """
     # Every iteration reads these vectors; after an executor's loss they need not be rebuilt.
     vectors = scratch.checkpoint(assemble(train, features, label))
-    rows, positives = vectors.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    rows, positives = train.agg(F.count("*"), F.count_if(column(label) == 1)).first()
     if positives in (0, rows):
         return LogisticModel()
-    means, variances = vectors.agg(Summarizer.metrics("mean", "variance").summary(F.col("features"))).first()[0]
+    moments = Summarizer.metrics("mean", "variance").summary(F.col("features"))
+    means, variances = vectors.agg(moments).first()[0]
     # MLlib standardises on the fly, which keeps the vectors sparse. But it averages the loss and
     # scales by the sample deviation, so the penalty is converted for both.
-    population_share = (rows - 1) / rows
-    fitted = LogisticRegression(
-        maxIter=max_iterations, tol=tolerance, regParam=population_share / rows
-    ).fit(vectors)
-    terms = []
-    for feature, mean, variance, slope in zip(features, means, variances, fitted.coefficients.toArray(), strict=True):
-        scale = math.sqrt(variance * population_share) or 1.0
-        terms.append(Term(feature, float(mean), scale, float(slope) * scale))
+    to_population = (rows - 1) / rows
+    penalty = to_population / rows
+    solver = LogisticRegression(maxIter=max_iterations, tol=tolerance, regParam=penalty)
+    fitted = solver.fit(vectors.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)))
+    scales = [math.sqrt(variance * to_population) or 1.0 for variance in variances]
+    weights = fitted.coefficients.toArray() * scales
+    terms = list(map(Term, features, means.tolist(), scales, weights.tolist()))
     return LogisticModel(terms, fitted.intercept + float(fitted.coefficients.dot(means)))
 
 
-def _effect(rows: DataFrame, name: str, slopes: dict[str | None, float]) -> tuple[DataFrame, Column]:
+def _effect(
+    rows: DataFrame, name: str, slopes: dict[str | None, float]
+) -> tuple[DataFrame, Column]:
     """What one column adds to the log-odds, and the rows with whatever that needs joined on."""
     if None in slopes:
         return rows, column(name) * slopes[None]

@@ -29,8 +29,8 @@ def stratified_split(
     ticket = F.struct(draw.alias("draw"), *(column(k).alias(f"key{i}") for i, k in enumerate(keys)))
     is_test = F.lit(False)
     for cut in _cuts(df.select(column(label).alias("label"), ticket.alias("ticket")), test_share):
-        last_ticket = F.struct(*(F.lit(part).alias(name) for name, part in cut.ticket.asDict().items()))
-        is_test |= (column(label) == cut.label) & (ticket <= last_ticket)
+        last = F.struct(*(F.lit(part).alias(name) for name, part in cut.ticket.asDict().items()))
+        is_test |= (column(label) == cut.label) & (ticket <= last)
     return df.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 

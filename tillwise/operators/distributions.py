@@ -120,7 +120,8 @@ def _bins(low: float, high: float, bins: int) -> list[tuple[int, float, float, f
         start, end = start - Fraction(1, 2), end + Fraction(1, 2)
     edges = [start + (end - start) * index / bins for index in range(bins + 1)]
     cuts = [*map(_least_double_from, edges[:-1]), math.inf]
-    return [(i + 1, float(edges[i]), float(edges[i + 1]), cuts[i], cuts[i + 1]) for i in range(bins)]
+    shown = [float(edge) for edge in edges]
+    return [(i + 1, shown[i], shown[i + 1], cuts[i], cuts[i + 1]) for i in range(bins)]
 
 
 def _least_double_from(edge: Fraction) -> float:

@@ -44,8 +44,8 @@ def revenue_ranks(shop: Shop) -> DataFrame:
 
 def revenue_since(shop: Shop, since: date = REPORTING_START) -> DataFrame:
     """Each buyer's revenue from orders on or after ``since``, highest first."""
-    recent = shop.sales().where(F.col("order_date") >= since)
-    return _totals(recent).select("customer_id", "revenue").orderBy(F.desc("revenue"), "customer_id")
+    totals = _totals(shop.sales().where(F.col("order_date") >= since))
+    return totals.select("customer_id", "revenue").orderBy(F.desc("revenue"), "customer_id")
 
 
 def above_average_customers(shop: Shop) -> DataFrame:
@@ -80,10 +80,12 @@ def cohort_retention(shop: Shop) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.collect_set(month_start("order_date")).alias("months"))
     )
+    # What remains has one row per pair of calendar months, so one task finishes it.
     retained = (
-        active.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+        active.selectExpr("array_min(months) AS cohort_month", "explode(months) AS month")
         .groupBy("cohort_month", month_diff("month", "cohort_month").alias("month_number"))
         .agg(F.count("*").alias("retained_customers"))
+        .coalesce(1)
     )
     # All members order in month 0, so no month of a cohort has more.
     members = F.max("retained_customers").over(Window.partitionBy("cohort_month"))

@@ -53,7 +53,7 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """The lines that :func:`clean_lines` drops, with a ``reason`` and the offending ``raw_value``."""
+    """The lines that :func:`clean_lines` drops, with a ``reason`` and its ``raw_value``."""
     failures = " ".join(
         f"WHEN ({condition}) IS NOT TRUE THEN struct('{reason}' AS reason, {field} AS raw_value)"
         for reason, field, condition in _REQUIREMENTS

@@ -6,6 +6,7 @@ and underscores. A step is skipped if the table lacks a column that it needs.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,14 +66,22 @@ class Roles:
     def identifiers(self) -> tuple[str, ...]:
         return (*self.keys, self.customer_id) if self.customer_id else self.keys
 
+    @property
+    def repaired(self) -> tuple[str, ...]:
+        """The columns that cleaning reads."""
+        return tuple(filter(None, (self.tenure, self.monthly, self.total, *self.churn_like[:1])))
+
 
-def clean_subscribers(raw: DataFrame) -> DataFrame:
+def clean_subscribers(raw: DataFrame, only: Collection[str] | None = None) -> DataFrame:
     """Drop repeated rows, parse numbers, estimate missing totals and normalise the label.
 
     Rows are compared as delivered, before any value is repaired, and the first copy is kept.
+    ``only`` narrows the result, and with it the shuffle, to the named columns beside the row
+    number, tenure, charges and label.
     """
     raw = strip_headers(raw)
-    distinct = cleaning.drop_duplicate_rows(raw, ROW_KEY)
+    keep = None if only is None else (*only, *Roles.of(raw).repaired)
+    distinct = cleaning.drop_duplicate_rows(raw, ROW_KEY, keep)
     return repair_charges(distinct).withColumns(_labels(raw))
 
 
@@ -93,7 +102,8 @@ def cleaning_log(raw: DataFrame) -> DataFrame:
     raw = strip_headers(raw)
     roles = Roles.of(raw)
     total = column(roles.total)
-    parsed = _parse_numbers(cleaning.drop_duplicate_rows(raw, ROW_KEY, copies="_copies"), roles)
+    distinct = cleaning.count_copies(raw, ROW_KEY, (roles.customer_id, *roles.repaired))
+    parsed = _parse_numbers(distinct, roles)
     rows = _estimate_totals(parsed.withColumn("_no_total", total.isNull()), roles)
     per_id = (
         rows.withColumns(_labels(raw))

@@ -8,24 +8,31 @@ from collections.abc import Callable, Iterable
 from itertools import chain, count
 from operator import methodcaller
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.numbers import coerce_number, finite, number_as_text
 from tillwise.functions.text import fold_header, strip
 from tillwise.operators import cleaning
-from tillwise.plans import subscribers
-from tillwise.plans.subscribers import LABEL, LABEL_TEXT, LABEL_WORD
+from tillwise.plans.subscribers import (
+    ID_HEADERS,
+    LABEL,
+    LABEL_TEXT,
+    LABEL_WORD,
+    MONTHLY_HEADERS,
+    TENURE_HEADERS,
+    TOTAL_HEADERS,
+)
 from tillwise.sources.workbooks import HEADER_ROW
 from tillwise.sources.xlsx import MAX_COLUMNS
 
 ROW_KEYS = ("workbook_id", "sheet_row")
 _NUMBER_HEADERS = {
-    "tenure_months": subscribers.TENURE_HEADERS,
-    "monthly_charges": subscribers.MONTHLY_HEADERS,
-    "total_charges": subscribers.TOTAL_HEADERS,
+    "tenure_months": TENURE_HEADERS,
+    "monthly_charges": MONTHLY_HEADERS,
+    "total_charges": TOTAL_HEADERS,
 }
-_CORE_HEADERS = {"customer_id": subscribers.ID_HEADERS, **_NUMBER_HEADERS}
+_CORE_HEADERS = {"customer_id": ID_HEADERS, **_NUMBER_HEADERS}
 CORE_COLUMNS = (*ROW_KEYS, *_CORE_HEADERS, LABEL_TEXT, LABEL)
 
 _COLUMN_KIND = """
@@ -63,7 +70,7 @@ def column_roles(sheets: DataFrame) -> DataFrame:
     churn_column = F.when(header.contains(LABEL_WORD), F.col("column_no"))
     label_column = F.min(churn_column).over(Window.partitionBy("workbook_id"))
     role = (
-        F.when(header.isin(*subscribers.ID_HEADERS), "id")
+        F.when(header.isin(*ID_HEADERS), "id")
         .when(churn_column == label_column, "label")
         .when(churn_column.isNotNull(), "leak")
         .otherwise("feature")
@@ -94,34 +101,18 @@ def clean_rows(sheets: DataFrame) -> DataFrame:
 def with_all_columns(cleaned: DataFrame) -> DataFrame:
     """The cleaned rows as one wide table, with a column for every header of any workbook.
 
-    Headers that differ only in case or white space share a column, which is numeric if all its
-    cells are. Tenure and charges hold their cleaned values, and the normalised label comes last.
+    Headers that differ only in case or white space share a column, as do both names of tenure.
+    A column is numeric if all its cells are. Tenure and charges hold their cleaned values, and
+    the normalised label comes last.
     """
-
-    def key_of(column_no: Column) -> Column:
-        return F.coalesce(F.try_element_at("layout.keys", column_no), column_no.cast("string"))
-
-    found = (
-        cleaned.select("layout", F.inline(F.expr("flatten(array_compact(array(cells, layout.blanks)))")))
-        .groupBy(key_of(F.col("column_no")).alias("key"))
-        .agg(
-            F.expr("coalesce(min(nullif(header, '')), 'column ' || min(column_no)) AS name"),
-            F.expr(_COLUMN_TYPE).alias("kind"),
-            F.min("column_no").alias("place"),
-        )
-        .orderBy("place", "key")
-        .take(MAX_COLUMNS + 1)
-    )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The workbooks have over {MAX_COLUMNS} headers, too many for one table")
+    found = _all_columns(cleaned)
     names = _distinct_names((row.name for row in found), taken=(*ROW_KEYS, LABEL_TEXT, LABEL))
-    entries = F.transform("cells", lambda cell: F.struct(key_of(cell["column_no"]), _text(cell)))
+    entries = F.transform("cells", lambda cell: F.struct(_key(cell["column_no"]), _text(cell)))
     values = F.col("values")
-    return cleaned.withColumn("values", F.map_from_entries(entries)).select(
-        *ROW_KEYS,
-        *(values[row.key].cast(row.kind).alias(name) for row, name in zip(found, names, strict=True)),
-        LABEL_TEXT,
-        LABEL,
+    columns = (values[row.key].cast(row.kind) for row in found)
+    wide = cleaned.withColumn("values", F.map_from_entries(entries))
+    return wide.select(*ROW_KEYS, *columns, LABEL_TEXT, LABEL).toDF(
+        *ROW_KEYS, *names, LABEL_TEXT, LABEL
     )
 
 
@@ -140,20 +131,51 @@ def _layouts(sheets: DataFrame) -> DataFrame:
         found = F.filter("cells", lambda _, index: matches(F.col("folded")[index]))
         return F.get(found, 0)["column_no"]
 
+    tests = {role: methodcaller("isin", *names) for role, names in _CORE_HEADERS.items()}
+    tests["label"] = methodcaller("contains", LABEL_WORD)
     keys = "transform(folded, (h, i) -> h || ' ' || size(filter(slice(folded, 1, i), g -> g = h)))"
+    blanks = F.transform("cells", lambda c: _number_cell(c["column_no"], None, c["header"]))
     layout = F.struct(
-        *(leftmost(methodcaller("isin", *names)).alias(role) for role, names in _CORE_HEADERS.items()),
-        leftmost(methodcaller("contains", LABEL_WORD)).alias("label"),
+        *(leftmost(matches).alias(role) for role, matches in tests.items()),
         F.expr(f"map_from_arrays(cells.column_no, {keys}) AS keys"),
-        F.transform("cells", lambda cell: _number_cell(cell["column_no"], None, cell["header"])).alias("blanks"),
+        blanks.alias("blanks"),
     )
     return (
         sheets.where(F.col("sheet_row") == HEADER_ROW)
-        .withColumn("folded", F.transform("cells.header", fold_header))
+        .withColumn("folded", F.transform("cells.header", _common_header))
         .select("workbook_id", layout.alias("layout"))
     )
 
 
+def _common_header(header: Column) -> Column:
+    folded = fold_header(header)
+    return F.when(folded.isin(*TENURE_HEADERS), TENURE_HEADERS[0]).otherwise(folded)
+
+
+def _key(column_no: Column) -> Column:
+    """What identifies a column across workbooks: its header, or else its number."""
+    return F.coalesce(F.try_element_at("layout.keys", column_no), column_no.cast("string"))
+
+
+def _all_columns(cleaned: DataFrame) -> list[Row]:
+    """The ``key``, ``name`` and ``kind`` of every column of the wide table, in order."""
+    every_cell = F.expr("flatten(array_compact(array(cells, layout.blanks)))")
+    found = (
+        cleaned.select("layout", F.inline(every_cell))
+        .groupBy(_key(F.col("column_no")).alias("key"))
+        .agg(
+            F.expr("coalesce(min(nullif(header, '')), 'column ' || min(column_no)) AS name"),
+            F.expr(_COLUMN_TYPE).alias("kind"),
+            F.min("column_no").alias("place"),
+        )
+        .orderBy("place", "key")
+        .take(MAX_COLUMNS + 1)
+    )
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The workbooks have over {MAX_COLUMNS} headers, too many for one table")
+    return found
+
+
 def _cell_for(role: str) -> Column:
     return F.expr(f"get(filter(cells, cell -> cell.column_no = layout.{role}), 0)")
 

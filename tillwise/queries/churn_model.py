@@ -8,8 +8,14 @@ from tillwise.jobs.churn_analysis import analyse_churn
 from tillwise.jobs.churn_model import score_subscribers, train_model, train_with_holdout
 from tillwise.ml import evaluation, features
 from tillwise.ml.split import TRAIN, stratified_split
-from tillwise.plans.subscribers import LABEL, ROW_KEY, feature_columns, labelled, numeric_data_columns
-from tillwise.queries.subscribers import churn_clean, cleaned, store_cleaned
+from tillwise.plans.subscribers import (
+    LABEL,
+    ROW_KEY,
+    feature_columns,
+    labelled,
+    numeric_data_columns,
+)
+from tillwise.queries.subscribers import churn_clean, cleaned, cleaned_numbers, store_cleaned
 
 # The source's own risk score predicts churn above this value.
 RISK_THRESHOLD = 50
@@ -23,13 +29,13 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled subscribers, split 80/20 within each class."""
-    rows = scratch.checkpoint(labelled(cleaned(spark, data_dir)).select(ROW_KEY, LABEL))
+    rows = scratch.checkpoint(labelled(cleaned(spark, data_dir, only=[])).select(ROW_KEY, LABEL))
     return stratified_split(rows, LABEL, [ROW_KEY])
 
 
 def churn_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features on one scale, by the training rows' statistics."""
-    clean = cleaned(spark, data_dir)
+    clean = cleaned_numbers(spark, data_dir)
     numeric, _ = feature_columns(clean)
     rows = scratch.checkpoint(labelled(clean).select(ROW_KEY, LABEL, *numeric))
     split = stratified_split(rows, LABEL, [ROW_KEY])
@@ -64,16 +70,16 @@ def churn_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision and recall of the source's own risk score."""
     predicted = F.col("churn_score") > RISK_THRESHOLD
-    return evaluation.classification_metrics(cleaned(spark, data_dir), LABEL, predicted)
+    return evaluation.classification_metrics(cleaned_numbers(spark, data_dir), LABEL, predicted)
 
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area of every numeric column taken as a score. One near 1 or 0 exposes a leak."""
-    clean = cleaned(spark, data_dir)
+    clean = cleaned_numbers(spark, data_dir)
     return evaluation.roc_auc(clean, numeric_data_columns(clean.drop(LABEL)), LABEL)
 
 
 def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curves of the source's risk score and of the two charge columns."""
     scores = ["churn_score", "monthly_charges", "total_charges"]
-    return evaluation.roc_curve(cleaned(spark, data_dir), scores, LABEL)
+    return evaluation.roc_curve(cleaned_numbers(spark, data_dir), scores, LABEL)

@@ -1,6 +1,7 @@
 WITH visits AS (
     SELECT customer_id, order_date,
-           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+           date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+               AS cohort_month
     FROM shop_orders
     WHERE status = 'completed'
 ), sized AS (

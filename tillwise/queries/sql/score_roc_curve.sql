@@ -9,7 +9,8 @@ WITH steps AS (
     SELECT column_name, value, (sum(up) OVER curve)::BIGINT, (sum(across) OVER curve)::BIGINT
     FROM steps
     WINDOW curve AS (PARTITION BY column_name ORDER BY value DESC)
-    QUALIFY row_number() OVER curve = 1 OR [up, across] IS DISTINCT FROM lead([up, across]) OVER curve
+    QUALIFY row_number() OVER curve = 1
+         OR [up, across] IS DISTINCT FROM lead([up, across]) OVER curve
     UNION ALL
     SELECT DISTINCT column_name, NULL, 0, 0 FROM steps
 )

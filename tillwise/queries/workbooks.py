@@ -2,27 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise import scratch
+from tillwise.jobs.workbooks import decode_workbooks
 from tillwise.plans import workbooks
 from tillwise.sources import datasets
 from tillwise.sources.workbooks import read_sheets
 
 
 def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled cells of all workbooks as one table. Unreadable files give no rows."""
-    return workbooks.cells(_sheets(spark, data_dir))
+    """The filled cells of all workbooks as one table. Unreadable files are listed aside."""
+    return workbooks.cells(decode_workbooks(_files(spark, data_dir), scratch.new_folder(spark)))
 
 
 def workbook_unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that are no readable workbook, and why."""
     names = datasets.read_table(spark, data_dir, "subscriber_workbooks").drop("file_bytes")
-    return names.join(workbooks.unreadable_files(_sheets(spark, data_dir)), "workbook_id")
+    unreadable = workbooks.unreadable_files(read_sheets(_files(spark, data_dir)))
+    return names.join(unreadable, "workbook_id")
 
 
 def workbook_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workbook column's kind, and whether it is the id, the label, a leak or a feature."""
-    return workbooks.column_roles(_sheets(spark, data_dir))
+    return workbooks.column_roles(read_sheets(_files(spark, data_dir)))
 
 
-def _sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = datasets.read_table(spark, data_dir, "subscriber_workbooks")
-    return read_sheets(datasets.spread(stored, "workbook_id"))
+    return datasets.spread(stored, "workbook_id")

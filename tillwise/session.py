@@ -1,7 +1,8 @@
 """Starting a session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,22 @@ def session_builder(name: str = "tillwise") -> SparkSession.Builder:
     return SparkSession.builder.appName(name).config(map=SETTINGS)
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str | int | bool]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent actions at once, so that one's last tasks do not idle the cluster.
 

@@ -27,7 +27,7 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     if location is None:
         spark.sql(statement)
     else:
-        spark.sql(f"{statement} LOCATION :location", args={"location": files.absolute(spark, location)})
+        spark.sql(f"{statement} LOCATION :path", args={"path": files.absolute(spark, location)})
 
 
 def scratch_namespace(spark: SparkSession) -> str:
@@ -45,8 +45,8 @@ def create_tables(spark: SparkSession, namespace: str) -> None:
             f"{name} {kind} COMMENT :{name}" if name in table.comments else f"{name} {kind}"
             for name, kind in table.columns.items()
         )
-        name = table_name(namespace, table.name)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet", {**table.comments})
+        statement = f"CREATE TABLE IF NOT EXISTS {table_name(namespace, table.name)} ({columns})"
+        spark.sql(f"{statement} USING parquet", args=dict(table.comments))
 
 
 def link_table(spark: SparkSession, namespace: str, table: Table, path: str) -> None:
@@ -69,7 +69,8 @@ def replace_tables(spark: SparkSession, namespace: str, rows: Mapping[str, DataF
     """
     home = spark.catalog.getDatabase(quoted(namespace)).locationUri
     folder = files.join(unquote(home), f"load-{uuid.uuid4().hex}")
-    write_results(spark, folder, {t.name: partial(_conform, rows[t.name], t) for t in RETAIL_TABLES})
+    typed = {table.name: partial(_conform, rows[table.name], table) for table in RETAIL_TABLES}
+    write_results(spark, folder, typed)
     with ExitStack() as undo:
         for table in RETAIL_TABLES:
             name = table_name(namespace, table.name)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise import schemas
 from tillwise.sources import files
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "invoice_lines": schemas.INVOICE_LINES,
     "subscribers": schemas.SUBSCRIBERS,
     "subscriber_workbooks": schemas.WORKBOOK_FILES,
@@ -16,7 +16,6 @@ _SCHEMAS = {
     **{f"shop_{table.name}": table.schema for table in schemas.RETAIL_TABLES},
     **{f"staged_{t.name}": f"batch_id bigint, {t.schema}" for t in schemas.RETAIL_TABLES},
 }
-TABLE_NAMES = tuple(_SCHEMAS)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,14 +24,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open one of :data:`TABLE_NAMES`."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Open one of the tables in :data:`TABLE_SCHEMAS`."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a scan out to all cores by a unique key, if its few splits would leave most idle.
+def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
+    """Deal rows out to all cores by a unique key, if their few splits would leave most idle.
 
-    This pays before costly per-row work. A table with enough splits is returned as it is.
+    This pays before costly per-row work. A table with enough splits is returned as it is. If
+    ``df`` is more than a scan, ``scan`` is the one behind it.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, key) if 2 * df.rdd.getNumPartitions() < cores else df
+    splits = (df if scan is None else scan).rdd.getNumPartitions()
+    return df.repartition(cores, key) if 2 * splits < cores else df

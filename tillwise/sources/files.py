@@ -1,9 +1,10 @@
 """Paths and small files on whichever file system Spark reads: local, HDFS or an object store."""
 
 import uuid
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def join(folder: str, *names: str) -> str:
@@ -35,11 +36,26 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found: {path}")
 
 
-def require_apart(spark: SparkSession, source: str, target: str) -> None:
-    """Refuse a target that is, holds or lies in the source, since writing it harms the input."""
-    first, second = (join(absolute(spark, path), "") for path in (source, target))
-    if first.startswith(second) or second.startswith(first):
-        raise ValueError(f"The target {target} overlaps the source {source}")
+def is_within(spark: SparkSession, path: str, folder: str) -> bool:
+    """Whether ``path`` is ``folder`` or lies below it."""
+    return join(absolute(spark, path), "").startswith(join(absolute(spark, folder), ""))
+
+
+def require_replaceable(df: DataFrame, path: str) -> None:
+    """Refuse to write ``df`` over anything but an earlier result, or over one that it reads.
+
+    Spark's overwrite mode would empty the folder first, whatever it holds.
+    """
+    spark = df.sparkSession
+    file_system, target = resolve(spark, path)
+    if not file_system.exists(target):
+        return
+    spark_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,.*.crc,_SUCCESS,_temporary}")
+    if len(file_system.listStatus(target, spark_output)) < len(file_system.listStatus(target)):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    folders_read = {unquote(name.rpartition("/")[0]) for name in df.inputFiles()}
+    if any(is_within(spark, folder, path) for folder in folders_read):
+        raise ValueError(f"Writing to {path} would overwrite its own input")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -11,6 +11,7 @@ from tillwise.sources import files
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
     """Store ``df``, replacing an earlier copy, and return the stored rows."""
+    files.require_replaceable(df, path)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

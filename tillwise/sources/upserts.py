@@ -66,7 +66,9 @@ class UpsertFolder:
         """The table's current rows."""
         oldest, later = self._state["folders"][:1], self._state["folders"][1:]
         rows = self._scan(table, oldest).drop("_version")
-        return _overlay(table, rows, _latest(table, self._scan(table, later))) if later else rows
+        changes = self._scan(table, later)
+        newest = _latest(table, changes) if len(later) > 1 else changes.drop("_version")
+        return _overlay(table, rows, newest)
 
     def read_matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``. No others enter the window."""
@@ -124,9 +126,9 @@ def add_totals(folder: UpsertFolder, table: KeyedTable, amounts: DataFrame) -> D
 
 
 def _latest(table: KeyedTable, versions: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_version"))
-    ranked = versions.withColumn("_age", F.row_number().over(newest_first))
-    return ranked.where("_age = 1").drop("_age", "_version")
+    newest = F.max("_version").over(Window.partitionBy(*table.keys))
+    marked = versions.withColumn("_is_current", F.col("_version") == newest)
+    return marked.where("_is_current").drop("_is_current", "_version")
 
 
 def _overlay(table: KeyedTable, rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,10 +10,12 @@ from itertools import batched
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.functions.text import WHITE_SPACE
+from tillwise.operators.columns import small_table
 from tillwise.sources import files, xlsx
 
 HEADER_ROW = 1
@@ -31,10 +33,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder, as ``workbook_id`` (its path) and ``file_bytes``."""
+    """Every file below a folder, as ``workbook_id`` (its URI) and ``file_bytes``."""
     files.require(spark, folder, "Workbook folder")
     found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    return found.selectExpr("path AS workbook_id", "content AS file_bytes")
+    filled = found.selectExpr("input_file_name() AS workbook_id", "content AS file_bytes")
+    # Spark lists empty files but does not read them, and they have to be reported too.
+    listed = small_table(spark, [(name,) for name in found.inputFiles()], "workbook_id string")
+    empty = listed.join(filled, "workbook_id", "left_anti").withColumn("file_bytes", F.lit(b""))
+    return filled.unionByName(empty)
 
 
 def read_sheets(workbooks: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import io
 import posixpath
 import re
+import string
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -70,25 +71,25 @@ def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 
 def _filled_cells(row: Element, shared: list[str]) -> dict[int, float | str]:
-    cells, column_no = {}, 0
-    for cell in row.iterfind("{*}c"):
-        column_no = _column_number(cell.get("r", "")) or column_no + 1
-        if (value := _value(cell, shared)) != "":
+    cells, column_no, prefix = {}, 0, _namespace(row)
+    for cell in row.findall(f"{prefix}c"):
+        column_no = _column_number(cell.get("r", "").rstrip(string.digits)) or column_no + 1
+        if (value := _value(cell, prefix, shared)) != "":
             cells[column_no] = value
     return cells
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in filter(str.isalpha, address):
-        number = number * 26 + int(letter, 36) - 9
+    for letter in letters:
+        number = number * 26 + string.ascii_uppercase.index(letter) + 1
     return number
 
 
-def _value(cell: Element, shared: list[str]) -> float | str:
-    kind, stored = cell.get("t", "n"), cell.findtext("{*}v", "")
+def _value(cell: Element, prefix: str, shared: list[str]) -> float | str:
+    kind, stored = cell.get("t", "n"), cell.findtext(f"{prefix}v", "")
     if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.iterfind("{*}is")))
+        return "".join(map(_rich_text, cell.findall(f"{prefix}is")))
     if stored == "":
         return ""
     if kind == "n":
@@ -101,8 +102,15 @@ def _value(cell: Element, shared: list[str]) -> float | str:
 
 
 def _rich_text(item: Element) -> str:
-    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
-    return _unescape("".join(run.text or "" for run in runs))
+    """Plain text or the text of all formatted runs, without any pronunciation hints."""
+    prefix = _namespace(item)
+    holders = [item, *item.findall(f"{prefix}r")]
+    return _unescape("".join([holder.findtext(f"{prefix}t", "") for holder in holders]))
+
+
+def _namespace(element: Element) -> str:
+    """The tag's ``{namespace}``, which differs between the format's two variants."""
+    return element.tag[: element.tag.rfind("}") + 1]
 
 
 def _unescape(text: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.jobs.merge import merge_delivery
 from tillwise.plans.invoices import EXACT_QUANTITY, clean_lines
 from tillwise.schemas import INVOICE_LINES
+from tillwise.session import settings
 from tillwise.sources.upserts import Delivery, KeyedTable, UpsertFolder
 from tillwise.streaming.runner import Inbox, start_upserts
 
@@ -15,6 +16,7 @@ DAILY_REVENUE = KeyedTable(
     ("invoice_day", "status"),
     "invoice_day date, status string, line_rows bigint, units double, amount double",
 )
+_STATE_PARTITIONS = 4
 
 
 def start_invoice_load(spark: SparkSession, inbox: Inbox, output: str) -> StreamingQuery:
@@ -37,7 +39,9 @@ def start_daily_revenue(spark: SparkSession, inbox: Inbox, output: str) -> Strea
             F.sum(quantity * F.col("unit_price")).cast("double").alias("amount"),
         )
     )
-    return start_upserts(totals, inbox, output, _store_changed_days, mode="update")
+    # A query keeps the partition count that it starts with, and each holds a state store.
+    with settings(spark, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
+        return start_upserts(totals, inbox, output, _store_changed_days, mode="update")
 
 
 def _store_changed_days(folder: UpsertFolder, delivery: Delivery, days: DataFrame) -> None:

@@ -30,7 +30,9 @@ def start_monthly_sales(orders: DataFrame, inbox: Inbox, output: str) -> Streami
     return start_upserts(items, inbox, output, partial(_add_items, completed(orders)))
 
 
-def _add_items(orders: DataFrame, folder: UpsertFolder, delivery: Delivery, items: DataFrame) -> None:
+def _add_items(
+    orders: DataFrame, folder: UpsertFolder, delivery: Delivery, items: DataFrame
+) -> None:
     counted = folder.history(_COUNTED_ORDERS).select("order_id", F.lit(True).alias("was_counted"))
     per_order = (
         order_totals(items)
@@ -39,9 +41,8 @@ def _add_items(orders: DataFrame, folder: UpsertFolder, delivery: Delivery, item
     )
     with scratch.materialized(per_order) as sales:
         is_new = F.col("was_counted").isNull()
-        amounts = sales.select(
-            "month", F.col("amount").alias("revenue"), is_new.cast("bigint").alias("orders"), "units"
-        )
+        new_orders = is_new.cast("bigint").alias("orders")
+        amounts = sales.select("month", F.col("amount").alias("revenue"), new_orders, "units")
         changes = {
             MONTHLY_SALES: lambda: add_totals(folder, MONTHLY_SALES, amounts),
             _COUNTED_ORDERS: lambda: sales.where(is_new),
