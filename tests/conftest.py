@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 from tests import samples, support
 from tillwise.session import settings
-from tillwise.sources import catalog
+from tillwise.sources import catalog, csv_scan
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,14 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(params=["small files", "oversized files"])
+def any_file_size(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Read CSV files whole, and then as if each were too large for one task."""
+    if request.param == "oversized files":
+        request.getfixturevalue("many_tasks")
+        monkeypatch.setattr(csv_scan, "MAX_WHOLE_FILE_BYTES", 0)
+
+
 @pytest.fixture
 def namespace(spark: SparkSession) -> str:
     return catalog.scratch_namespace(spark)

@@ -95,6 +95,18 @@ def test_a_rerun_completes_a_half_appended_file(spark, namespace, folder, monkey
     assert sizes(spark, namespace) == STORED_ROWS
 
 
+def test_without_a_batch_id_each_file_is_a_batch(spark, namespace, tmp_path):
+    customers = [",".join(CUSTOMERS.columns), *FILES["customers"][1]]
+    (tmp_path / "customers.csv").write_text("\n".join(customers))
+    (tmp_path / "products").mkdir()
+    for name, line in {"good.csv": "P1,Mug,Home,1", "bad.csv": "P2,Jug,Home,-1"}.items():
+        (tmp_path / "products" / name).write_text(",".join(PRODUCTS.columns) + "\n" + line)
+    append_deliveries(spark, str(tmp_path), namespace)
+    log = rows(spark.table(f"{namespace}.{LOG_TABLE}"), "file", "appended_rows")
+    appended = {file.rpartition("/")[2]: count for file, count in log}
+    assert appended == {"customers.csv": 2, "good.csv": 1, "bad.csv": 0}
+
+
 def test_an_accepted_batch_id_with_new_content_is_judged_anew(spark, namespace, tmp_path):
     deliver(tmp_path, PRODUCTS, 1, ["P1,Mug,Home,1"])
     append_deliveries(spark, str(tmp_path), namespace)
@@ -103,6 +115,18 @@ def test_an_accepted_batch_id_with_new_content_is_judged_anew(spark, namespace,
     assert rows(report) == [("products", 1, 1, 1, False, 0)]
 
 
+@pytest.mark.usefixtures("any_file_size")
+def test_a_field_of_the_wrong_type_is_an_error_and_not_just_null(spark, folder):
+    assert_same_rows(
+        read_deliveries(spark, f"{folder}/products", PRODUCTS).drop("file"),
+        [
+            (1, "P1", "Mug,\nblue", "Home", 0, None),
+            (2, "P2", "Jug", "Home", None, "unit_price is not of type decimal(12,2)"),
+            (3, "P3", "Cup", "Home", 1, "wrong number of fields"),
+        ],
+    )
+
+
 def test_a_header_in_another_order_fails_the_read(spark, tmp_path):
     header = ["batch_id", *reversed(CUSTOMERS.columns)]
     (tmp_path / "rows.csv").write_text(",".join(header) + "\n1,CL,2024-01-01,a@shop.test,A,A,1\n")

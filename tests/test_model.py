@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from tests.samples import subscriber, write_tables
 from tests.support import rows
 from tillwise.jobs.churn_analysis import analyse_churn
-from tillwise.ml import evaluation, features
+from tillwise.ml import evaluation, features, split, training
 from tillwise.ml.features import Feature
 from tillwise.ml.logistic import LogisticModel, Term
-from tillwise.ml.split import stratified_split
 from tillwise.operators.columns import small_table
 from tillwise.queries import churn_model as queries
 from tillwise.queries.subscribers import cleaned, store_cleaned
@@ -64,9 +63,28 @@ def assert_close_scores(scores, exact):
     assert (scores.prediction == (scores.probability > 0.5)).all()
 
 
-@pytest.mark.parametrize("data", ["sample_data", "odd_data"])
-def test_the_fit_reaches_the_minimum(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@pytest.fixture
+def separable_data(spark, tmp_path):
+    labels = ["Yes"] * 30 + ["No"] * 70
+    people = [subscriber(no, cltv=no, churn_label=label) for no, label in enumerate(labels)]
+    return write_tables(tmp_path, subscribers=people)
+
+
+@pytest.fixture
+def featureless_data(spark, tmp_path):
+    people = [subscriber(no, churn_score=no, churn_label=flag) for no, flag in enumerate("1000")]
+    return write_tables(tmp_path, subscribers=people)
+
+
+@pytest.fixture
+def wide_data(odd_data, monkeypatch):
+    monkeypatch.setattr(training, "MAX_NEWTON_FEATURES", 3)
+    return odd_data
+
+
+@pytest.mark.parametrize("kind", ["sample", "odd", "separable", "featureless", "wide"])
+def test_the_fit_reaches_the_minimum(spark, request, kind):
+    data_dir = request.getfixturevalue(f"{kind}_data")
     expected = Expected(spark, data_dir)
     expected.fit(expected.labels.index)
     terms = queries.churn_logistic_fit(spark, data_dir).toPandas().set_index("feature")
@@ -89,8 +107,8 @@ def test_a_saved_model_scores_every_subscriber(spark, odd_data):
 def test_held_out_rows_do_not_enter_the_fit(spark, odd_data):
     expected = Expected(spark, odd_data)
     scores = queries.churn_holdout_predictions(spark, odd_data).toPandas().set_index("row_no")
-    split = queries.churn_stratified_split(spark, odd_data)
-    assert sorted(scores.index) == sorted(no for no, _, part in rows(split) if part == "test")
+    parts = queries.churn_stratified_split(spark, odd_data)
+    assert sorted(scores.index) == sorted(no for no, _, part in rows(parts) if part == "test")
     assert_close_scores(scores, expected.fit(expected.labels.index.difference(scores.index)))
 
 
@@ -152,12 +170,12 @@ def test_too_many_levels_are_refused_rather_than_cut(spark, monkeypatch):
         features.list_features(spark.range(9).selectExpr("string(id) AS id"), [], ["id"])
 
 
-def test_the_split_is_exact_even_and_depends_on_the_seed_alone(spark, many_tasks):
+def test_the_split_is_exact_even_and_depends_on_the_seed_alone(spark, many_tasks, monkeypatch):
     people = spark.range(40_003).selectExpr("id", "IF(id < 2, 2, int(id % 4 = 0)) AS label")
 
     def held_out(df, **options):
-        split = stratified_split(df, "label", ["id"], **options)
-        return sorted(rows(split.where("split = 'test'"), "id", "label"))
+        parts = split.stratified_split(df, "label", ["id"], **options)
+        return sorted(rows(parts.where("split = 'test'"), "id", "label"))
 
     test = held_out(people)
     assert Counter(label for _, label in test) == {0: 6000, 1: 2000}
@@ -165,6 +183,8 @@ def test_the_split_is_exact_even_and_depends_on_the_seed_alone(spark, many_tasks
     assert held_out(people.orderBy(F.desc("id")).repartition(3)) == test
     assert held_out(people, seed=1) != test
     assert Counter(y for _, y in held_out(people, test_share=0.5)) == {0: 15001, 1: 5000, 2: 1}
+    monkeypatch.setattr(split, "MAX_SORTED_ROWS", 1)
+    assert held_out(people) == test
 
 
 def test_roc_counts_ties_half_and_drops_straight_points(spark):

@@ -13,23 +13,39 @@ def add(folder, number, **amounts):
     folder.upsert(Delivery("test", number), {TOTALS: lambda: add_totals(folder, TOTALS, new)})
 
 
-def test_a_delivery_writes_only_its_changes_until_the_tables_are_rewritten(spark, tmp_path):
-    folder = UpsertFolder(spark, str(tmp_path), max_folders=3)
+def test_a_delivery_writes_only_its_changes(spark, tmp_path):
+    folder = UpsertFolder(spark, str(tmp_path))
     assert rows(folder.read(TOTALS)) == []
     add(folder, 0, a=1, b=1, c=1)
     add(folder, 1, a=10)
     add(folder, 2, a=100, d=1)
-    assert dict(rows(folder.read(TOTALS))) == {"a": 111, "b": 1, "c": 1, "d": 1}
-    assert folder.history(TOTALS).count() == 6
-    add(folder, 3, b=10)
     reopened = UpsertFolder(spark, str(tmp_path))
-    assert dict(rows(reopened.read(TOTALS))) == {"a": 111, "b": 11, "c": 1, "d": 1}
-    assert reopened.history(TOTALS).count() == 4
-    assert reopened.has_applied(Delivery("test", 2))
-    assert not reopened.has_applied(Delivery("test", 4))
+    assert dict(rows(reopened.read(TOTALS))) == {"a": 111, "b": 1, "c": 1, "d": 1}
+    assert reopened.history(TOTALS).count() == 6
+    assert reopened.has_applied(Delivery("test", 1))
+    assert not reopened.has_applied(Delivery("test", 3))
     assert not reopened.has_applied(Delivery("other"))
 
 
+def test_a_large_old_folder_is_absorbed_only_once_it_is_outgrown(spark, tmp_path):
+    def versions():
+        return {version for (version,) in rows(folder.history(TOTALS), "_version")}
+
+    def many(count):
+        return dict.fromkeys(map(str, range(count)), 1)
+
+    folder = UpsertFolder(spark, str(tmp_path), max_folders=3)
+    for number, amounts in enumerate([many(2000), many(1), many(2), many(6000)]):
+        add(folder, number, **amounts)
+    assert versions() == {1, 4}
+    for number in (4, 5):
+        add(folder, number, **many(1))
+    assert versions() == {6}
+    totals = dict(rows(folder.read(TOTALS)))
+    assert [totals[name] for name in ("0", "1", "1999", "5999")] == [6, 3, 2, 1]
+    assert sum(totals.values()) == 8005
+
+
 def test_a_delivery_that_stops_before_its_commit_is_invisible(spark, tmp_path, monkeypatch):
     stop_at_call(monkeypatch, files, "create_text", call=1)
     with pytest.raises(Stop):

@@ -120,10 +120,13 @@ def archive_orders(spark: SparkSession, namespace: str, status: str, before: dat
 
 
 @command
-def query(spark: SparkSession, namespace: str, sql: str, values: str = "{}") -> DataFrame:
+def query(
+    spark: SparkSession, namespace: str, sql: str, values: str = "{}", output: str | None = None
+) -> DataFrame:
     """Run a SELECT over the tables and views; values is a JSON object for its :name markers."""
     Shop.in_namespace(spark, namespace).publish()
-    return run_query(spark, sql, json.loads(values))
+    result = run_query(spark, sql, json.loads(values))
+    return write_parquet(result, output) if output else result
 
 
 @command
@@ -232,7 +235,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     if "inbox" in arguments:
         pace = arguments.pop("files_per_batch"), arguments.pop("interval")
         arguments["inbox"] = Inbox(arguments["inbox"], *pace)
-    result = arguments.pop("function")(session_builder().getOrCreate(), **arguments)
+    # A metastore keeps namespaces from one command to the next.
+    spark = SparkSession.getActiveSession() or session_builder().enableHiveSupport().getOrCreate()
+    result = arguments.pop("function")(spark, **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

@@ -1,8 +1,9 @@
 """Appending delivered CSV files to the retail tables, each file whole or not at all.
 
-Deliveries for a table lie in ``<folder>/<table>/``. A file is named by its batch id: either it
-lies in a subfolder ``batch_id=<id>``, or several files are bundled with ``batch_id`` as their
-first column.
+Deliveries for a table are the file ``<folder>/<table>.csv`` or lie in ``<folder>/<table>/``. What
+is accepted or rejected together is a batch. By default each file is one. A ``batch_id`` cuts
+them differently: as a subfolder ``batch_id=<id>`` it joins the parts of a large delivery, and as
+the first column it lets many small deliveries share a file.
 """
 
 import uuid
@@ -15,13 +16,13 @@ from tillwise.plans.integrity import judge_rows
 from tillwise.plans.shop import Shop
 from tillwise.schemas import RETAIL_TABLES, Table
 from tillwise.sources import catalog, files
-from tillwise.sources.delimited import csv_reader
+from tillwise.sources.csv_scan import column_names, scan_csv
 
 LOG_TABLE = "delivery_log"
 
 _LOG_SCHEMA = """
     run_id string, table_name string, batch_id bigint, checksum decimal(38,0), file_rows bigint,
-    bad_rows bigint, accepted boolean, appended_rows bigint, error string
+    bad_rows bigint, accepted boolean, appended_rows bigint, error string, file string
 """
 _REPORT_COLUMNS = ("table_name", "batch_id", "file_rows", "bad_rows", "accepted", "appended_rows")
 
@@ -39,23 +40,23 @@ def append_deliveries(spark: SparkSession, folder: str, namespace: str) -> DataF
     spark.sql(f"CREATE TABLE IF NOT EXISTS {log} ({_LOG_SCHEMA}) USING parquet")
     run_id = uuid.uuid4().hex
     for table in RETAIL_TABLES:
-        path = files.join(folder, table.name)
-        if files.exists(spark, path):
-            _append(read_deliveries(spark, path, table), table, namespace, run_id)
+        for name in (table.name, f"{table.name}.csv"):
+            if files.exists(spark, path := files.join(folder, name)):
+                _append(read_deliveries(spark, path, table), table, namespace, run_id)
     return spark.table(log).where(F.col("run_id") == run_id).select(*_REPORT_COLUMNS)
 
 
 def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """The delivered rows in the table's declared types, with ``batch_id`` and ``read_error``.
+    """The delivered rows in their declared types, with ``batch_id``, ``read_error`` and ``file``.
 
     Fields are converted here, because Spark's CSV reader would take the price ``4,95`` for 495
     and could only fail all files together. A header that does not match fails the read.
     """
     declared = {"batch_id": "bigint", **table.columns}
-    as_text = ", ".join(f"{name} string" for name in (*declared, "_unparsed"))
-    raw = csv_reader(spark).csv(
-        path, as_text, enforceSchema=False, columnNameOfCorruptRecord="_unparsed"
-    )
+    delivered = declared if "batch_id" in column_names(spark, path) else table.columns
+    raw = scan_csv(spark, path, [*delivered, "_unparsed"], columnNameOfCorruptRecord="_unparsed")
+    if "batch_id" not in delivered:
+        raw = raw.withColumn("batch_id", F.xxhash64("_file"))
     typed = {name: _convert(name, kind) for name, kind in declared.items()}
     errors = [
         "WHEN _unparsed IS NOT NULL THEN 'wrong number of fields'",
@@ -69,6 +70,7 @@ def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return raw.selectExpr(
         *(f"{value} AS {name}" for name, value in typed.items()),
         f"CASE {' '.join(errors)} END AS read_error",
+        "_file AS file",
     )
 
 
@@ -96,6 +98,7 @@ def _verdicts(judged: DataFrame, table: Table, accepted_before: DataFrame) -> Da
         F.count(error).alias("faults"),
         F.count_if(~F.col("is_stored")).alias("new_rows"),
         F.min(error).alias("error"),
+        F.min("file").alias("file"),
     )
     identity = ["batch_id", "checksum"]
     known = accepted_before.select(*identity, F.lit(True).alias("is_known")).distinct()
@@ -109,6 +112,7 @@ def _verdicts(judged: DataFrame, table: Table, accepted_before: DataFrame) -> Da
             "accepted",
             "IF(accepted, new_rows, 0) AS appended_rows",
             "IF(accepted, NULL, error) AS error",
+            "file",
         )
     )
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.ml.features import list_features
-from tillwise.ml.logistic import LogisticModel, fit_logistic
+from tillwise.ml.logistic import LogisticModel
 from tillwise.ml.split import TEST, TRAIN, stratified_split
+from tillwise.ml.training import fit_logistic
 from tillwise.plans.subscribers import LABEL, Roles, feature_columns, labelled
 from tillwise.session import run_together
 from tillwise.sources.parquet import write_parquet

@@ -4,10 +4,11 @@ Missing numbers count as 0 and missing text as a level of its own. A text column
 code point order is its baseline and gets no feature.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from tillwise.functions.names import column, quoted
 from tillwise.operators.cleaning import fill_nulls
 from tillwise.operators.columns import stack, union_all
 from tillwise.operators.ordering import surrogate_key
+from tillwise.operators.profiling import value_frequencies
 
 # A model's weights travel to every task, so their number has to be bounded.
 MAX_LEVELS = 1_000_000
@@ -33,6 +35,13 @@ class Feature:
         return self.column_name if self.level is None else f"{self.column_name}_{self.level}"
 
 
+class Spread(NamedTuple):
+    """A feature's mean and population standard deviation."""
+
+    mean: float
+    deviation: float
+
+
 def list_features(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> list[Feature]:
     """The features of a model over ``df``: the numeric ones, then each text column's levels."""
     levels = _encoded_levels(fill_nulls(df, text), text).take(MAX_LEVELS + 1)
@@ -78,26 +87,50 @@ def feature_matrix(
     )
 
 
-def assemble(df: DataFrame, features: Sequence[Feature], label: str) -> DataFrame:
+def measure(df: DataFrame, features: Sequence[Feature]) -> dict[Feature, Spread]:
+    """Each feature's spread over ``df``, which holds some of the rows they were listed from."""
+    numeric, text = _source_columns(features)
+    filled = fill_nulls(df, [*numeric, *text])
+    levels = value_frequencies(filled, text, "string")
+    found = union_all([_numeric_spreads(filled, numeric), levels]).collect()
+    cells = sum(row.frequency or 0 for row in found)
+    spreads = {}
+    for row in found:
+        if row.frequency is None:
+            spreads[Feature(row.column_name)] = Spread(row.mean, row.deviation)
+        else:
+            share = row.frequency * len(text) / cells
+            spreads[Feature(row.column_name, row.value)] = Spread(share, (share - share**2) ** 0.5)
+    return {feature: spreads.get(feature, Spread(0.0, 0.0)) for feature in features}
+
+
+def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], label: str) -> DataFrame:
     """MLlib's input: ``label``, and ``features`` as one sparse vector per row.
 
-    The numeric features must come first, as they do in :func:`list_features`.
+    Every feature is divided by its deviation, and the numeric ones are centred too. Those must
+    come first, as they do in :func:`list_features`.
     """
-    numeric = [f.column_name for f in features if f.level is None]
-    text = list(dict.fromkeys(f.column_name for f in features if f.level is not None))
-    inputs = [f"number{index}" for index in range(len(numeric))]
+    numeric, text = _source_columns(spreads)
+    inputs = {
+        f"number{index}": (column(name) - mean) / deviation
+        for index, (name, (mean, deviation)) in enumerate(zip(numeric, spreads.values()))
+    }
     tokens = ", ".join(f"concat('{i}=', {quoted(name)})" for i, name in enumerate(text))
-    rows = fill_nulls(df, [*numeric, *text]).selectExpr(
-        f"CAST({quoted(label)} AS double) AS label",
-        *(f"CAST({quoted(name)} AS double) AS number{i}" for i, name in enumerate(numeric)),
-        f"array({tokens}) AS tokens",
+    rows = fill_nulls(df, [*numeric, *text]).select(
+        column(label).cast("double").alias("label"),
+        F.expr(f"array({tokens}) AS tokens"),
+        *(value.alias(name) for name, value in inputs.items()),
     )
     if text:
         # One lookup of all of a row's levels is several times faster than an encoder per column.
-        vocabulary = [f"{text.index(f.column_name)}={f.level}" for f in features[len(numeric) :]]
-        rows = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "levels").transform(rows)
-        inputs.append("levels")
-    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        levels = list(spreads)[len(numeric) :]
+        vocabulary = [f"{text.index(level.column_name)}={level.level}" for level in levels]
+        factors = [1 / spreads[level].deviation for level in levels]
+        encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "ones")
+        scaler = ElementwiseProduct(scalingVec=factors, inputCol="ones", outputCol="levels")
+        rows = scaler.transform(encoder.transform(rows))
+    parts = [*inputs, "levels"] if text else list(inputs)
+    assembler = VectorAssembler(inputCols=parts, outputCol="features")
     return assembler.transform(rows).select("label", "features")
 
 
@@ -110,14 +143,7 @@ def standardize(
     constant on them is only centred.
     """
     filled = fill_nulls(df, numeric)
-    scaling = (
-        stack(filled.where(is_training), numeric, "double")
-        .groupBy("column_name")
-        .agg(
-            F.expr("IF(min(value) < max(value), avg(value), min(value)) AS mean"),
-            F.expr("IF(min(value) < max(value), stddev_pop(value), 1) AS scale"),
-        )
-    )
+    scaling = _numeric_spreads(filled.where(is_training), numeric)
     # The broadcast has one row per column.
     return (
         stack(filled, numeric, "double", keep)
@@ -126,11 +152,26 @@ def standardize(
             *map(quoted, keep),
             "column_name AS feature",
             "value AS raw_value",
-            "(value - mean) / scale AS z_score",
+            "(value - mean) / IF(deviation > 0, deviation, 1) AS z_score",
         )
     )
 
 
+def _source_columns(features: Collection[Feature]) -> tuple[list[str], list[str]]:
+    """The numeric and the text columns behind the features."""
+    numeric = [f.column_name for f in features if f.level is None]
+    return numeric, list(dict.fromkeys(f.column_name for f in features if f.level is not None))
+
+
+def _numeric_spreads(filled: DataFrame, numeric: Sequence[str]) -> DataFrame:
+    """Testing the extremes keeps rounding noise from giving a constant column a deviation."""
+    by_column = stack(filled, numeric, "double").groupBy("column_name")
+    return by_column.agg(
+        F.expr("IF(min(value) < max(value), avg(value), min(value)) AS mean"),
+        F.expr("IF(min(value) < max(value), stddev_pop(value), 0) AS deviation"),
+    )
+
+
 def _encoded_levels(filled: DataFrame, text: Sequence[str]) -> DataFrame:
     """``column_name`` and ``value`` of every level but the baselines."""
     levels = stack(filled, text, "string").distinct()

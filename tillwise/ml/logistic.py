@@ -1,25 +1,21 @@
-"""L2-regularised logistic regression on standardised features.
+"""A logistic model on standardised features.
 
-MLlib fits it. The fitted model is one small table of terms, which any tool can read, and scoring
-is a plain column expression, in batch and on streams.
+It is stored as one small table of terms, which any tool can read. Scoring is a plain column
+expression, in batch and on streams.
 """
 
 from __future__ import annotations
 
 import json
-import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise import scratch
 from tillwise.functions.names import column
-from tillwise.ml.features import Feature, assemble
+from tillwise.ml.features import Feature
 from tillwise.operators.cleaning import fill_nulls
 from tillwise.operators.columns import small_table
 from tillwise.sources import files
@@ -33,8 +29,6 @@ _TERMS = """
 """
 # A map literal is searched entry by entry, so a column with more levels is joined instead.
 _MAX_INLINE_LEVELS = 1000
-# Each iteration is a Spark job; with fewer rows per task, scheduling outweighs the arithmetic.
-_MIN_ROWS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -103,36 +97,6 @@ class LogisticModel:
         )
 
 
-def fit_logistic(
-    train: DataFrame,
-    features: Sequence[Feature],
-    label: str,
-    max_iterations: int = 1000,
-    tolerance: float = 1e-5,
-) -> LogisticModel:
-    """Minimise the summed log loss plus half the squared weights; the intercept is free.
-
-    Without rows of both classes there is no minimum, and the model comes back unfitted.
-    """
-    # Every iteration reads these vectors; after an executor's loss they need not be rebuilt.
-    vectors = scratch.checkpoint(assemble(train, features, label))
-    rows, positives = train.agg(F.count("*"), F.count_if(column(label) == 1)).first()
-    if positives in (0, rows):
-        return LogisticModel()
-    moments = Summarizer.metrics("mean", "variance").summary(F.col("features"))
-    means, variances = vectors.agg(moments).first()[0]
-    # MLlib standardises on the fly, which keeps the vectors sparse. But it averages the loss and
-    # scales by the sample deviation, so the penalty is converted for both.
-    to_population = (rows - 1) / rows
-    penalty = to_population / rows
-    solver = LogisticRegression(maxIter=max_iterations, tol=tolerance, regParam=penalty)
-    fitted = solver.fit(vectors.coalesce(math.ceil(rows / _MIN_ROWS_PER_TASK)))
-    scales = [math.sqrt(variance * to_population) or 1.0 for variance in variances]
-    weights = fitted.coefficients.toArray() * scales
-    terms = list(map(Term, features, means.tolist(), scales, weights.tolist()))
-    return LogisticModel(terms, fitted.intercept + float(fitted.coefficients.dot(means)))
-
-
 def _effect(
     rows: DataFrame, name: str, slopes: dict[str | None, float]
 ) -> tuple[DataFrame, Column]:

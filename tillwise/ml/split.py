@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.names import column
+from tillwise.functions.text import map_values
 
 TRAIN = "train"
 TEST = "test"
 MAX_CLASSES = 100
+# The most rows of one class that one task may have to sort.
+MAX_SORTED_ROWS = 1_000_000
 
-# The leading 16 bits of a 64-bit draw name its band.
-_BAND_SHIFT = 48
+# A band is the draws that agree in their leading 12, 24, ... of 64 bits.
+_BAND_SHIFTS = range(52, 0, -12)
 
 
 def stratified_split(
@@ -37,29 +40,35 @@ def stratified_split(
 def _cuts(tickets: DataFrame, test_share: float) -> list[Row]:
     """The last held-out ticket of every class that holds any out.
 
-    Draws are uniform, so counting rows per band shows which band a cut falls in, and only that
-    band, one part in 65,536 of the class, has to be sorted.
+    Draws are uniform, so counting rows per band shows which band a cut falls in. That band is
+    narrowed until it is small, and only its rows are sorted.
     """
-    banded = tickets.withColumn("band", F.shiftright("ticket.draw", _BAND_SHIFT))
     in_class = Window.partitionBy("label")
-    quota = F.round(F.sum("rows").over(in_class) * Decimal(str(test_share)))
-    before = F.sum("rows").over(in_class.orderBy("band")) - F.col("rows")
-    bands = (
-        banded.groupBy("label", "band")
+    wanted = F.round(F.sum("rows").over(in_class) * Decimal(str(test_share)))
+    for shift in _BAND_SHIFTS:
+        band = F.shiftright("ticket.draw", shift)
+        found = _bands_with_cut(tickets, band, wanted)
+        if not found:
+            return []
+        wanted = map_values(F.col("label"), {row.label: row.wanted for row in found})
+        own_band = map_values(F.col("label"), {row.label: row.band for row in found})
+        tickets = tickets.where(band == own_band)
+        if all(row.rows <= MAX_SORTED_ROWS for row in found):
+            break
+    is_cut = F.row_number().over(in_class.orderBy("ticket")) == wanted
+    return tickets.withColumn("is_cut", is_cut).where("is_cut").collect()
+
+
+def _bands_with_cut(tickets: DataFrame, band: Column, wanted: Column) -> list[Row]:
+    """Per class: the band with its ``wanted``-th lowest ticket, and that ticket's place in it."""
+    before = F.sum("rows").over(Window.partitionBy("label").orderBy("band")) - F.col("rows")
+    found = (
+        tickets.groupBy("label", band.alias("band"))
         .agg(F.count("*").alias("rows"))
-        .withColumn("wanted", (quota - before).cast("bigint"))
-        .where("wanted BETWEEN 1 AND rows")
+        .withColumn("wanted", (wanted - before).cast("bigint"))
+        .where("label IS NOT NULL AND wanted BETWEEN 1 AND rows")
         .take(MAX_CLASSES + 1)
     )
-    if len(bands) > MAX_CLASSES:
+    if len(found) > MAX_CLASSES:
         raise ValueError(f"Cannot stratify by a label with over {MAX_CLASSES} classes")
-    wanted = F.lit(None)
-    for band in bands:
-        in_band = (F.col("label") == band.label) & (F.col("band") == band.band)
-        wanted = F.when(in_band, band.wanted).otherwise(wanted)
-    return (
-        banded.where(wanted.isNotNull())
-        .withColumn("is_cut", F.row_number().over(in_class.orderBy("ticket")) == wanted)
-        .where("is_cut")
-        .collect()
-    )
+    return found

@@ -15,16 +15,14 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def table_info(df: DataFrame) -> DataFrame:
     """Per column: its position, whether it is numeric, the row count and the filled cells."""
-    counts = df.selectExpr(
-        "count(*) AS _rows", *(f"count({name}) AS {name}" for name in map(quoted, df.columns))
-    )
+    counts = _per_column(df, df.columns, "struct(count(*) AS rows, count({0}) AS filled)")
     name = F.col("column_name")
-    return stack(counts, df.columns, "bigint", keep=["_rows"]).select(
+    return counts.select(
         name,
         F.array_position(F.lit(df.columns), name).cast("int").alias("column_no"),
         F.when(name.isin(numeric_columns(df)), "numeric").otherwise("text").alias("kind"),
-        F.col("_rows").alias("total_rows"),
-        F.col("value").alias("non_null_rows"),
+        F.col("value.rows").alias("total_rows"),
+        F.col("value.filled").alias("non_null_rows"),
     )
 
 
@@ -67,16 +65,16 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
     """Exact count and extremes, and quartiles whose rank is off by ``n / accuracy`` at most."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), accuracy)
-    return (
-        with_every_column(stack(df, columns, "double"), columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.min("value").alias("min_value"),
-            *(estimates[index].alias(name) for index, name in enumerate(QUARTILES)),
-            F.max("value").alias("max_value"),
-        )
+    shares = ", ".join(map(str, QUARTILES.values()))
+    summary = f"""struct(
+        count({{0}}) AS value_count, double(min({{0}})) AS low, double(max({{0}})) AS high,
+        percentile_approx(double({{0}}), array({shares}), {accuracy:d}) AS quartiles)"""
+    return _per_column(df, columns, summary).selectExpr(
+        "column_name",
+        "value.value_count",
+        "value.low AS min_value",
+        *(f"value.quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)),
+        "value.high AS max_value",
     )
 
 
@@ -102,8 +100,8 @@ def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like :func:`cardinality`, but only one small sketch per column and task is shuffled."""
-    cells = with_every_column(stack(df, columns, "string"), columns)
-    return cells.groupBy("column_name").agg(distinct_estimate("value").alias("distinct_estimate"))
+    estimates = df.agg(*(distinct_estimate(name).alias(name) for name in columns))
+    return stack(estimates, columns, "bigint").withColumnRenamed("value", "distinct_estimate")
 
 
 def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -113,6 +111,13 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return numbered.selectExpr("column_name", "value AS level", "position - 1 AS code")
 
 
+def _per_column(df: DataFrame, columns: Sequence[str], aggregate: str) -> DataFrame:
+    """``column_name`` and the ``value`` of a SQL aggregate, in which ``{0}`` is each column."""
+    names = [quoted(name) for name in columns]
+    summary = df.selectExpr(*(f"{aggregate.format(name)} AS {name}" for name in names))
+    return summary.unpivot([], names, "column_name", "value")
+
+
 def _exact_quantile(share: float) -> Column:
     position = f"({share}D * (n - 1))"
     below = F.expr(f"min(value) FILTER (WHERE through > floor({position}))")

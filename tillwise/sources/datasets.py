@@ -28,12 +28,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, key: str, scan: DataFrame | None = None) -> DataFrame:
-    """Deal rows out to all cores by a unique key, if their few splits would leave most idle.
+def spread(df: DataFrame, key: str, splits: int | None = None) -> DataFrame:
+    """Deal a scan out to all cores by a unique key, if its few ``splits`` would leave most idle.
 
-    This pays before costly per-row work. A table with enough splits is returned as it is. If
-    ``df`` is more than a scan, ``scan`` is the one behind it.
+    This pays before costly per-row work. A table with enough splits is returned as it is.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = (df if scan is None else scan).rdd.getNumPartitions()
+    splits = df.rdd.getNumPartitions() if splits is None else splits
     return df.repartition(cores, key) if 2 * splits < cores else df

@@ -58,6 +58,12 @@ def require_replaceable(df: DataFrame, path: str) -> None:
         raise ValueError(f"Writing to {path} would overwrite its own input")
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the visible entries of a folder, or none if it is absent."""
     file_system, path = resolve(spark, folder)

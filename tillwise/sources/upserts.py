@@ -41,8 +41,8 @@ class Delivery:
 class UpsertFolder:
     """Keyed tables below ``root``, as of the last commit.
 
-    Once ``max_folders`` deliveries have piled up, the next one rewrites the tables whole, so
-    that reading stays cheap. Superseded files are left to the storage's retention policy.
+    Once ``max_folders`` deliveries have piled up, the next one absorbs the recent ones, so that
+    reading stays cheap. Superseded files are left to the storage's retention policy.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_folders: int = 16) -> None:
@@ -64,11 +64,7 @@ class UpsertFolder:
 
     def read(self, table: KeyedTable) -> DataFrame:
         """The table's current rows."""
-        oldest, later = self._state["folders"][:1], self._state["folders"][1:]
-        rows = self._scan(table, oldest).drop("_version")
-        changes = self._scan(table, later)
-        newest = _latest(table, changes) if len(later) > 1 else changes.drop("_version")
-        return _overlay(table, rows, newest)
+        return self._current(table, self._state["folders"])
 
     def read_matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``wanted``. No others enter the window."""
@@ -84,13 +80,12 @@ class UpsertFolder:
     ) -> None:
         """Insert or replace rows in every table of the folder at once, one row per key."""
         version = self.version + 1
-        folders = self._state["folders"]
-        rewrite = len(folders) >= self._max_folders
+        kept, absorbed = self._kept_and_absorbed()
 
         def rows_to_write(table: KeyedTable) -> DataFrame:
             rows = changes[table]().to(StructType.fromDDL(table.schema))
-            if rewrite:
-                rows = _overlay(table, self.read(table), scratch.materialize(rows))
+            if absorbed:
+                rows = _overlay(table, self._current(table, absorbed), scratch.checkpoint(rows))
             return rows.withColumn("_version", F.lit(version))
 
         folder = f"{version:010d}-{uuid.uuid4().hex}"
@@ -98,12 +93,28 @@ class UpsertFolder:
         write_results(self.spark, files.join(self.root, folder), results)
         state = {
             "version": version,
-            "folders": [folder] if rewrite else [*folders, folder],
+            "folders": [*kept, folder],
             "applied": {**self._state["applied"], delivery.source: delivery.number},
         }
         files.create_text(self.spark, self._commits, f"{version:010d}.json", json.dumps(state))
         self._state = state
 
+    def _kept_and_absorbed(self) -> tuple[list[str], list[str]]:
+        """A large old folder is only rewritten once as much has changed since it was written."""
+        folders = self._state["folders"]
+        if len(folders) < self._max_folders:
+            return folders, []
+        sizes = [files.size(self.spark, files.join(self.root, folder)) for folder in folders]
+        outgrown = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        first = next(outgrown, len(folders) - 1)
+        return folders[:first], folders[first:]
+
+    def _current(self, table: KeyedTable, folders: Sequence[str]) -> DataFrame:
+        """The newest row for each key. The oldest folder is the largest, and needs no window."""
+        changes = self._scan(table, folders[1:])
+        newest = _latest(table, changes) if len(folders) > 2 else changes.drop("_version")
+        return _overlay(table, self._scan(table, folders[:1]).drop("_version"), newest)
+
     def _scan(self, table: KeyedTable, folders: Sequence[str]) -> DataFrame:
         schema = f"{table.schema}, _version int"
         if not folders:
@@ -113,7 +124,7 @@ class UpsertFolder:
 
 
 def add_totals(folder: UpsertFolder, table: KeyedTable, amounts: DataFrame) -> DataFrame:
-    """The rows of a table of sums that change when ``amounts`` are added to it."""
+    """The rows of a small table of sums that change when ``amounts`` are added to it."""
     measures = [name for name in amounts.columns if name not in table.keys]
     rows = amounts.withColumn("_is_new", F.lit(True))
     return (

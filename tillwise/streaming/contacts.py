@@ -34,7 +34,7 @@ def start_contact_validation(spark: SparkSession, inbox: Inbox, output: str) ->
 
 
 def _add_submissions(folder: UpsertFolder, delivery: Delivery, submissions: DataFrame) -> None:
-    seen = union_all(folder.history(table).select("submission_id") for table in (VALID, INVALID))
+    seen = union_all(folder.read_matching(table, submissions) for table in (VALID, INVALID))
     unseen = validate_contacts(submissions).join(seen, "submission_id", "left_anti")
     with scratch.materialized(unseen) as judged:
         changes = {

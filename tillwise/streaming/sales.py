@@ -33,7 +33,7 @@ def start_monthly_sales(orders: DataFrame, inbox: Inbox, output: str) -> Streami
 def _add_items(
     orders: DataFrame, folder: UpsertFolder, delivery: Delivery, items: DataFrame
 ) -> None:
-    counted = folder.history(_COUNTED_ORDERS).select("order_id", F.lit(True).alias("was_counted"))
+    counted = folder.read_matching(_COUNTED_ORDERS, items).withColumn("was_counted", F.lit(True))
     per_order = (
         order_totals(items)
         .join(orders.select("order_id", month_start("order_date").alias("month")), "order_id")
