@@ -23,6 +23,7 @@ def start_session() -> SparkSession:
     session = (
         session_builder("tillwise-tests")
         .master("local[*, 2]")
+        .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

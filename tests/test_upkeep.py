@@ -26,12 +26,14 @@ def test_the_new_layout_prunes_by_status_and_joins_without_a_shuffle(
         assert days == sorted(days)
 
 
-def test_rewriting_twice_changes_no_row_however_odd(spark, odd_data, namespace):
+def test_rewriting_twice_changes_no_odd_row_and_splits_a_huge_order(spark, odd_data, namespace):
     shop = Shop.in_folder(spark, odd_data)
     layout.rewrite_layout(shop, namespace)
-    rewritten = layout.rewrite_layout(shop, namespace)
+    rewritten = layout.rewrite_layout(shop, namespace, buckets=8)
     for name in ("orders", "order_items"):
         assert_same_rows(rewritten[name], rows(shop[name]))
+    huge_order = rewritten["order_items"].where("order_id = '9'")
+    assert huge_order.select(F.input_file_name()).distinct().count() > 1
 
 
 def test_a_delete_counts_its_rows_and_a_second_finds_none(spark, odd_data, tmp_path):

@@ -56,6 +56,14 @@ def test_a_delivery_that_stops_before_its_commit_is_invisible(spark, tmp_path, m
     assert rows(folder.read(TOTALS)) == [("a", 1)]
 
 
+def test_a_folder_refuses_another_jobs_tables(spark, tmp_path):
+    folder = UpsertFolder(spark, str(tmp_path))
+    add(folder, 0, a=1)
+    other = KeyedTable("other", ("id",), "id bigint")
+    with pytest.raises(ValueError, match="totals"):
+        folder.upsert(Delivery("other"), {other: lambda: spark.range(1)})
+
+
 def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
     slow, fast = UpsertFolder(spark, str(tmp_path)), UpsertFolder(spark, str(tmp_path))
     add(fast, 0, a=1)

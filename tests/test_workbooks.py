@@ -1,11 +1,14 @@
 """Decoding and cleaning workbooks. The files, good and broken, are made up for the tests."""
 
+import io
+import re
+import zipfile
 from random import Random
 
 import pytest
 
 from tests.samples import ODD_SHEETS, workbook, workbook_from_xml
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, sample_data
 from tillwise.jobs.workbooks import CLEANED_CSV, clean_workbooks
 from tillwise.plans import workbooks
 from tillwise.queries import workbooks as queries
@@ -97,6 +100,52 @@ def test_each_workbook_is_cleaned_by_its_own_headers_and_labels(spark, odd_data,
     assert_same_rows(cleaned.select(*workbooks.CORE_COLUMNS), CLEAN_ROWS)
 
 
+def clean_by_hand(sheet):
+    """One decoded sheet's cleaned rows, without their workbook id."""
+    headers = {no: "".join(text.lower().split()) for no, text in sorted(sheet.pop(1).items())}
+    label_column = next((no for no, header in headers.items() if "churn" in header), None)
+    labels = [row[label_column] for row in sheet.values() if label_column in row]
+
+    def cell(row, *names):
+        return row.get(next((no for no, header in headers.items() if header in names), None))
+
+    def text(value):
+        return f"{value:g}" if isinstance(value, float) else value.strip()
+
+    def number(value):
+        return float(value) if re.fullmatch(r"\s*-?\d+\.?\d*\s*", str(value)) else None
+
+    def label(value):
+        if value is None:
+            return None, None
+        if all(isinstance(other, float) for other in labels):
+            return str(int(value)), int(value)
+        if all(text(other) in ("0", "1", "0.0", "1.0") for other in labels):
+            return ("Yes", 1) if float(value) else ("No", 0)
+        return text(value), {"Yes": 1, "No": 0}.get(text(value))
+
+    seen = []
+    for sheet_row, row in sheet.items():
+        if row not in seen:
+            seen.append(row)
+            tenure = number(cell(row, "tenure", "tenuremonths"))
+            monthly, total = (number(cell(row, f"{kind}charges")) for kind in ("monthly", "total"))
+            if total is None and None not in (tenure, monthly):
+                total = round(tenure * monthly, 2)
+            numbers = tenure, monthly, total
+            yield sheet_row, cell(row, "customerid"), *numbers, *label(row.get(label_column))
+
+
+def test_cleaning_the_sample_workbooks_equals_cleaning_them_one_by_one(spark):
+    stored = read_table(spark, sample_data("sf0.1"), "subscriber_workbooks")
+    expected = []
+    for workbook_id, _, content in rows(stored):
+        if zipfile.is_zipfile(io.BytesIO(content)):
+            expected += [(workbook_id, *row) for row in clean_by_hand(xlsx.first_sheet(content))]
+    cleaned = workbooks.clean_rows(read_sheets(stored))
+    assert_same_rows(cleaned.select(*workbooks.CORE_COLUMNS), expected)
+
+
 def test_the_folder_job_writes_all_columns_and_replaces_its_output(spark, tmp_path):
     source, output = tmp_path / "branch files", f"{tmp_path}/output"
     with pytest.raises(FileNotFoundError, match="branch files"):

@@ -237,7 +237,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["inbox"] = Inbox(arguments["inbox"], *pace)
     # A metastore keeps namespaces from one command to the next.
     spark = SparkSession.getActiveSession() or session_builder().enableHiveSupport().getOrCreate()
-    result = arguments.pop("function")(spark, **arguments)
+    try:
+        result = arguments.pop("function")(spark, **arguments)
+    except (FileNotFoundError, FileExistsError) as error:
+        raise SystemExit(str(error)) from error
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):

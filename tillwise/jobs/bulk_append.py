@@ -91,12 +91,14 @@ def _append(rows: DataFrame, table: Table, namespace: str, run_id: str) -> None:
 
 
 def _verdicts(judged: DataFrame, table: Table, accepted_before: DataFrame) -> DataFrame:
-    error = F.coalesce("read_error", "error")
+    """One log row per batch. In one that was accepted before, stored rows are no faults."""
+    error, is_new = F.coalesce("read_error", "error"), ~F.col("is_stored")
     per_file = judged.groupBy("batch_id").agg(
         F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")).alias("checksum"),
         F.count("*").alias("file_rows"),
         F.count(error).alias("faults"),
-        F.count_if(~F.col("is_stored")).alias("new_rows"),
+        F.count_if(is_new & error.isNotNull()).alias("new_faults"),
+        F.count_if(is_new).alias("new_rows"),
         F.min(error).alias("error"),
         F.min("file").alias("file"),
     )
@@ -104,14 +106,14 @@ def _verdicts(judged: DataFrame, table: Table, accepted_before: DataFrame) -> Da
     known = accepted_before.select(*identity, F.lit(True).alias("is_known")).distinct()
     return (
         per_file.join(known, identity, "left")
-        .withColumn("accepted", F.expr("faults = 0 OR is_known IS TRUE"))
+        .withColumn("bad_rows", F.expr("IF(is_known, new_faults, faults)"))
         .selectExpr(
             *identity,
             "file_rows",
-            "IF(accepted, 0, faults) AS bad_rows",
-            "accepted",
-            "IF(accepted, new_rows, 0) AS appended_rows",
-            "IF(accepted, NULL, error) AS error",
+            "bad_rows",
+            "bad_rows = 0 AS accepted",
+            "IF(bad_rows = 0, new_rows, 0) AS appended_rows",
+            "IF(bad_rows = 0, NULL, error) AS error",
             "file",
         )
     )

@@ -8,6 +8,7 @@ lookup by customer or product skip the row groups that lack it.
 import math
 from functools import partial
 
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import same_rows
@@ -25,36 +26,45 @@ def rewrite_layout(shop: Shop, namespace: str, buckets: int | None = None) -> Sh
 
     It fails if revenue per customer comes out differently from the new tables.
     """
-    orders, items = shop["orders"], shop["order_items"]
-    spark = orders.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    buckets = buckets or max(cores, math.ceil(items.count() / _ITEMS_PER_BUCKET))
-    # A folder name cannot hold every text: an empty status would come back as null.
-    only_known = orders.where(~F.col("status").isin(*ORDER_STATUSES)).isEmpty()
-    folders, within = (["status"], ["order_date"]) if only_known else ([], ["status", "order_date"])
-
-    def write(name: str, partition_by: list[str], sort_by: list[str], looked_up: str) -> None:
-        # Unlike a repartition, a rebalance lets several tasks share an oversized bucket.
-        (
-            shop[name]
-            .hint("rebalance", buckets, "order_id")
-            .write.partitionBy(partition_by)
-            .bucketBy(buckets, "order_id")
-            .sortBy(sort_by)
-            .option(f"parquet.bloom.filter.enabled#{looked_up}", True)
-            .option("parquet.bloom.filter.adaptive.enabled", True)
-            .saveAsTable(catalog.table_name(namespace, name), "parquet", "overwrite")
-        )
+    spark = shop["orders"].sparkSession
+    if buckets is None:
+        needed = math.ceil(shop["order_items"].count() / _ITEMS_PER_BUCKET)
+        buckets = max(needed, spark.sparkContext.defaultParallelism)
+    layouts = {"orders": _lay_out_orders, "order_items": _lay_out_items}
+
+    def write(name: str) -> None:
+        writer = layouts[name](shop[name], buckets)
+        writer.saveAsTable(catalog.table_name(namespace, name), "parquet", "overwrite")
 
     catalog.create_namespace(spark, namespace)
-    run_together(
-        spark,
-        [
-            partial(write, "orders", folders, within, "customer_id"),
-            partial(write, "order_items", [], ["order_id"], "product_id"),
-        ],
-    )
+    run_together(spark, (partial(write, name) for name in layouts))
     rewritten = Shop.in_namespace(spark, namespace)
     if not same_rows(revenue_since(shop), revenue_since(rewritten)):
         raise RuntimeError(f"The tables in {namespace} give other revenues than their source")
     return rewritten
+
+
+def _lay_out_orders(orders: DataFrame, buckets: int) -> DataFrameWriter:
+    writer = _with_bloom_filter(orders.repartition(buckets, "order_id"), "customer_id")
+    writer = writer.bucketBy(buckets, "order_id")
+    if orders.where(~F.col("status").isin(*ORDER_STATUSES)).isEmpty():
+        return writer.partitionBy("status").sortBy("order_date")
+    # A folder name cannot hold every text: an empty status would come back as null.
+    return writer.sortBy("status", "order_date")
+
+
+def _lay_out_items(items: DataFrame, buckets: int) -> DataFrameWriter:
+    sizes = items.groupBy(F.pmod(F.hash("order_id"), buckets)).count()
+    (is_uneven,) = sizes.agg(F.max("count") > 2 * F.sum("count") / buckets).first()
+    if is_uneven:
+        # One task reads a whole bucket, so a huge order is cut into sorted files instead.
+        order = ("order_id", "order_item_id")
+        ranged = items.repartitionByRange(buckets, *order).sortWithinPartitions(*order)
+        return _with_bloom_filter(ranged, "product_id")
+    writer = _with_bloom_filter(items.repartition(buckets, "order_id"), "product_id")
+    return writer.bucketBy(buckets, "order_id").sortBy("order_id")
+
+
+def _with_bloom_filter(rows: DataFrame, name: str) -> DataFrameWriter:
+    writer = rows.write.option(f"parquet.bloom.filter.enabled#{name}", True)
+    return writer.option("parquet.bloom.filter.adaptive.enabled", True)

@@ -175,7 +175,8 @@ def _numeric_spreads(filled: DataFrame, numeric: Sequence[str]) -> DataFrame:
 def _encoded_levels(filled: DataFrame, text: Sequence[str]) -> DataFrame:
     """``column_name`` and ``value`` of every level but the baselines."""
     levels = stack(filled, text, "string").distinct()
-    baselines = levels.groupBy("column_name").agg(F.min("value").alias("baseline"))
+    lowest = filled.selectExpr(*(f"min({name}) AS {name}" for name in map(quoted, text)))
+    baselines = stack(lowest, text, "string").withColumnRenamed("value", "baseline")
     # The broadcast has one row per column.
     beside_baseline = levels.join(F.broadcast(baselines), "column_name")
     return beside_baseline.where("value > baseline").drop("baseline")

@@ -84,10 +84,11 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     width = len(columns)
     row = ", ".join(f"CAST({quoted(name)} AS double)" for name in columns)
     pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
+    # For a plain explode, Spark would build each row's array twice to test that it is not empty.
     triangle = (
         df.selectExpr(f"CAST(array({row}) AS array<double>) AS row")
-        .selectExpr("row", "posexplode(row) AS (a, x)")
-        .selectExpr("a", "x", "posexplode(row) AS (b, y)")
+        .selectExpr("row", "posexplode_outer(row) AS (a, x)")
+        .selectExpr("a", "x", "posexplode_outer(row) AS (b, y)")
         .where("a <= b AND x IS NOT NULL AND y IS NOT NULL")
         .groupBy(F.expr(f"a * {width} + b AS cell"))
         .agg(

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise import scratch
+from tillwise.operators.columns import small_table
 from tillwise.operators.joins import lookup
 
 SortKeys = Sequence[Column | str]
@@ -90,15 +91,15 @@ def ordered_window(
 def surrogate_key(df: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 without gaps, in one shuffle."""
     sliced = _slice(df, order_by)
-    sizes = sliced.groupBy("_slice").agg(
-        F.count("*").alias("rows"), F.min("_position").alias("first_position")
-    )
-    earlier_rows = F.zeroifnull(_sum_of_earlier("rows", Window.orderBy("_slice")))
-    shifts = sizes.select("_slice", (earlier_rows + 1 - F.col("first_position")).alias("_shift"))
-    # There is one shift per shuffle partition.
-    return sliced.join(F.broadcast(shifts), "_slice").select(
-        *df.columns, (F.col("_position") + F.col("_shift")).alias(name)
-    )
+    # There is one slice per shuffle partition, which bounds what is collected and broadcast.
+    sizes = sliced.groupBy("_slice").agg(F.count("*"), F.min("_position")).collect()
+    shifts, next_number = [], 1
+    for index, rows, first_position in sorted(sizes):
+        shifts.append((index, next_number - first_position))
+        next_number += rows
+    by_slice = F.broadcast(small_table(df.sparkSession, shifts, "_slice int, _shift bigint"))
+    number = F.col("_position") + F.col("_shift")
+    return sliced.join(by_slice, "_slice").select(*df.columns, number.alias(name))
 
 
 def rank_descending(df: DataFrame, value: str, rank: str, dense_rank: str) -> DataFrame:

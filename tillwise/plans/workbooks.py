@@ -4,9 +4,8 @@ The input is the rows of :func:`tillwise.sources.workbooks.read_sheets`. A sheet
 by its file format, so working per workbook cannot overload a task.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from itertools import chain, count
-from operator import methodcaller
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -126,19 +125,16 @@ def _layouts(sheets: DataFrame) -> DataFrame:
     Its ``keys`` identify each headed column across workbooks, counting repeats of a header, and
     its ``blanks`` are one empty cell per headed column.
     """
-
-    def leftmost(matches: Callable[[Column], Column]) -> Column:
-        found = F.filter("cells", lambda _, index: matches(F.col("folded")[index]))
-        return F.get(found, 0)["column_no"]
-
-    tests = {role: methodcaller("isin", *names) for role, names in _CORE_HEADERS.items()}
-    tests["label"] = methodcaller("contains", LABEL_WORD)
+    tests = {role: f"IN ({', '.join(map(repr, names))})" for role, names in _CORE_HEADERS.items()}
+    tests["label"] = f"LIKE '%{LABEL_WORD}%'"
+    places = [
+        F.expr(f"get(filter(cells, (cell, i) -> folded[i] {test}), 0).column_no AS {role}")
+        for role, test in tests.items()
+    ]
     keys = "transform(folded, (h, i) -> h || ' ' || size(filter(slice(folded, 1, i), g -> g = h)))"
     blanks = F.transform("cells", lambda c: _number_cell(c["column_no"], None, c["header"]))
     layout = F.struct(
-        *(leftmost(matches).alias(role) for role, matches in tests.items()),
-        F.expr(f"map_from_arrays(cells.column_no, {keys}) AS keys"),
-        blanks.alias("blanks"),
+        *places, F.expr(f"map_from_arrays(cells.column_no, {keys}) AS keys"), blanks.alias("blanks")
     )
     return (
         sheets.where(F.col("sheet_row") == HEADER_ROW)

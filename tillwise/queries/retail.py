@@ -9,18 +9,23 @@ from tillwise.operators.columns import small_table
 from tillwise.plans import customers, integrity, listings, sales
 from tillwise.plans.sales import REPORTING_START
 from tillwise.plans.shop import Shop
-from tillwise.schemas import CANCELLED, RETAIL_TABLES
+from tillwise.schemas import CANCELLED, COMPLETED, RETAIL_TABLES
 from tillwise.sources import catalog, datasets
 from tillwise.sources.statements import Values, run_query
 
-REPEAT_BUYERS_BY_COUNTRY = """
-    SELECT country, count(*) AS repeat_buyers, sum(revenue) AS revenue
-    FROM customer_revenue JOIN customers USING (customer_id)
-    WHERE completed_orders >= :min_orders AND signup_date < :signed_up_before
-    GROUP BY country
-    ORDER BY revenue DESC, country
+REPEAT_BUYER_SPEND = """
+    WITH spend AS (
+        SELECT customer_id, category, sum(quantity * item.unit_price) AS amount
+        FROM order_items AS item JOIN orders USING (order_id) JOIN products USING (product_id)
+        WHERE status = :status AND order_date >= :since
+        GROUP BY ALL
+    )
+    SELECT country, category, count(*) AS repeat_buyers, sum(amount) AS amount
+    FROM spend JOIN customer_revenue USING (customer_id) JOIN customers USING (customer_id)
+    WHERE completed_orders >= :min_orders
+    GROUP BY ALL
 """
-REPEAT_BUYER_VALUES = {"min_orders": 2, "signed_up_before": REPORTING_START}
+REPEAT_BUYER_VALUES = {"status": COMPLETED, "since": REPORTING_START, "min_orders": 2}
 # The last status is shaped like an injection attack, and must match nothing.
 ARCHIVED_STATUSES = ("cancelled", "refunded", "x' OR '1'='1")
 
@@ -80,10 +85,10 @@ def monthly_revenue_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_bound_query(
     spark: SparkSession,
     data_dir: str,
-    query: str = REPEAT_BUYERS_BY_COUNTRY,
+    query: str = REPEAT_BUYER_SPEND,
     values: Values = REPEAT_BUYER_VALUES,
 ) -> DataFrame:
-    """An analyst's own SELECT over the tables and views; by default, repeat buyers by country."""
+    """An analyst's own SELECT over the tables and views; by default, what repeat buyers spend."""
     Shop.in_folder(spark, data_dir).publish()
     return run_query(spark, query, values)
 

@@ -10,10 +10,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# The JVM does not compile longer methods, so a very wide projection is better left unfused.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # No result depends on these settings; they save time and space.
 SETTINGS = {
+    **COMPILABLE_CODE,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -50,7 +50,7 @@ class UpsertFolder:
         self.root = root
         self._max_folders = max_folders
         self._commits = files.join(root, "commits")
-        self._state = {"version": 0, "folders": [], "applied": {}}
+        self._state = {"version": 0, "tables": [], "folders": [], "applied": {}}
         if names := files.list_names(spark, self._commits):
             self._state = json.loads(files.read_text(spark, files.join(self._commits, max(names))))
 
@@ -60,6 +60,7 @@ class UpsertFolder:
         return self._state["version"]
 
     def has_applied(self, delivery: Delivery) -> bool:
+        """Whether this delivery has been committed."""
         return self._state["applied"].get(delivery.source, -1) >= delivery.number
 
     def read(self, table: KeyedTable) -> DataFrame:
@@ -79,6 +80,9 @@ class UpsertFolder:
         self, delivery: Delivery, changes: Mapping[KeyedTable, Callable[[], DataFrame]]
     ) -> None:
         """Insert or replace rows in every table of the folder at once, one row per key."""
+        names = sorted(table.name for table in changes)
+        if self.version and names != self._state["tables"]:
+            raise ValueError(f"{self.root} holds the tables {self._state['tables']}, not {names}")
         version = self.version + 1
         kept, absorbed = self._kept_and_absorbed()
 
@@ -93,6 +97,7 @@ class UpsertFolder:
         write_results(self.spark, files.join(self.root, folder), results)
         state = {
             "version": version,
+            "tables": names,
             "folders": [*kept, folder],
             "applied": {**self._state["applied"], delivery.source: delivery.number},
         }

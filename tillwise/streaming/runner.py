@@ -42,9 +42,10 @@ def start_upserts(
 
     After a stop Spark replays its last batch; if that one had committed, it is skipped.
     """
+    folder = UpsertFolder(rows.sparkSession, output)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        folder, delivery = UpsertFolder(batch.sparkSession, output), Delivery("stream", batch_id)
+        delivery = Delivery("stream", batch_id)
         if not folder.has_applied(delivery):
             apply(folder, delivery, batch)
         elif mode != "append":
