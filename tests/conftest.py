@@ -9,8 +9,8 @@ from tillwise.sources import catalog, csv_scan
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return support.start_session()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return support.start_session(tmp_path_factory.mktemp("warehouse"))
 
 
 @pytest.fixture

@@ -18,12 +18,13 @@ from tillwise.sources.datasets import TABLE_SCHEMAS
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
-def start_session() -> SparkSession:
+def start_session(warehouse: Path) -> SparkSession:
     """A local session that retries tasks, in a time zone on which no result may depend."""
     session = (
         session_builder("tillwise-tests")
         .master("local[*, 2]")
         .config("spark.sql.leafNodeDefaultParallelism", "3")
+        .config("spark.sql.warehouse.dir", str(warehouse))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")

@@ -71,6 +71,18 @@ def test_from_workbooks_to_scores(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 60
 
 
+def test_from_a_raw_subscriber_table_to_its_profile(spark, run, odd_data, tmp_path):
+    base = tmp_path / "subscribers"
+    with pytest.raises(SystemExit, match="Neither"):
+        run("profile-subscribers", base, tmp_path / "profile")
+    log = run("clean-subscribers", f"{odd_data}/subscribers.parquet", f"{base}.parquet")
+    assert "imputed_totals" in log
+    assert "tenure_months" in run("profile-subscribers", base, tmp_path / "profile")
+    expected = {"overview": 35, "text_columns": 24, "correlations": 121, "histograms": 60}
+    found = {name: spark.read.parquet(f"{tmp_path}/profile/{name}").count() for name in expected}
+    assert found == expected
+
+
 def test_a_stream_drains_its_inbox_and_ends(spark, run, odd_data, tmp_path):
     inbox = f"{tmp_path}/inbox"
     read_table(spark, odd_data, "contact_submissions").repartition(2).write.parquet(inbox)

@@ -15,6 +15,7 @@ from tillwise.jobs import (
     bulk_append,
     churn_analysis,
     churn_model,
+    churn_profile,
     database,
     layout,
     maintenance,
@@ -170,6 +171,12 @@ def overview(spark: SparkSession, base: str) -> DataFrame:
     return table_info(delimited.read_preferred(spark, base)[0])
 
 
+@command
+def profile_subscribers(spark: SparkSession, base: str, output: str) -> DataFrame:
+    """Store summaries, histograms and correlations of BASE.parquet, or else BASE.csv."""
+    return churn_profile.profile_subscribers(spark, base, output)["numeric_columns"]
+
+
 @command
 def analyse_churn(spark: SparkSession, base: str, output: str) -> DataFrame:
     """Store chart tables, a model and its evaluation for BASE.parquet, or else BASE.csv."""

@@ -63,13 +63,13 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def estimate_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10_000) -> DataFrame:
+def estimate_quartiles(df: DataFrame, columns: Sequence[str], accuracy: int = 4000) -> DataFrame:
     """Exact count and extremes, and quartiles whose rank is off by ``n / accuracy`` at most."""
     shares = ", ".join(map(str, QUARTILES.values()))
     summary = f"""struct(
         count({{0}}) AS value_count, double(min({{0}})) AS low, double(max({{0}})) AS high,
         percentile_approx(double({{0}}), array({shares}), {accuracy:d}) AS quartiles)"""
-    return _per_column(df, columns, summary).selectExpr(
+    return _per_column(_in_few_tasks(df), columns, summary).selectExpr(
         "column_name",
         "value.value_count",
         "value.low AS min_value",
@@ -100,7 +100,7 @@ def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like :func:`cardinality`, but only one small sketch per column and task is shuffled."""
-    estimates = df.agg(*(distinct_estimate(name).alias(name) for name in columns))
+    estimates = _in_few_tasks(df).agg(*(distinct_estimate(name).alias(name) for name in columns))
     return stack(estimates, columns, "bigint").withColumnRenamed("value", "distinct_estimate")
 
 
@@ -118,6 +118,13 @@ def _per_column(df: DataFrame, columns: Sequence[str], aggregate: str) -> DataFr
     return summary.unpivot([], names, "column_name", "value")
 
 
+def _in_few_tasks(df: DataFrame) -> DataFrame:
+    """One task merges all the others' sketches, so their number must not grow with the data."""
+    spark = df.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(max(shuffle_partitions, spark.sparkContext.defaultParallelism))
+
+
 def _exact_quantile(share: float) -> Column:
     position = f"({share}D * (n - 1))"
     below = F.expr(f"min(value) FILTER (WHERE through > floor({position}))")

@@ -16,6 +16,7 @@ COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 SETTINGS = {
     **COMPILABLE_CODE,
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
