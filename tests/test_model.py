@@ -166,8 +166,9 @@ def test_a_model_survives_saving_and_takes_unseen_levels_as_baseline(spark, tmp_
 
 def test_too_many_levels_are_refused_rather_than_cut(spark, monkeypatch):
     monkeypatch.setattr(features, "MAX_LEVELS", 5)
+    ids = spark.range(9).selectExpr("string(id) AS id")
     with pytest.raises(ValueError, match="levels"):
-        features.list_features(spark.range(9).selectExpr("string(id) AS id"), [], ["id"])
+        features.find_features(ids, [], ["id"], F.lit(True))
 
 
 def test_the_split_is_exact_even_and_depends_on_the_seed_alone(spark, many_tasks, monkeypatch):

@@ -59,6 +59,13 @@ def test_surrogate_key_is_dense_and_ignores_the_partitioning(events):
         assert sorted(rows(numbered, "id", "moment")) == expected
 
 
+def test_fill_ids_keeps_given_ids_and_continues_without_gaps(events):
+    filled = ordering.fill_ids(events.withColumn("id", events.amount), "id", F.lit(16), ["moment"])
+    ids = rows(filled, "amount", "id")
+    assert all(given == no for given, no in ids if given is not None)
+    assert sorted(no for given, no in ids if given is None) == list(range(17, 17 + ROWS // 3))
+
+
 def test_numbers_survive_failed_tasks(events):
     def fail_first_attempt(batches):
         yield from batches

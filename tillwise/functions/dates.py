@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions.names import column
-from tillwise.functions.text import SPACE, blank_to_null
+from tillwise.functions.text import padded, strip_if_matches
 
 _ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 # M/d/yyyy H:mm, and how its parts are put into ISO order.
@@ -21,9 +21,9 @@ def coerce_timestamp(text: Column | str, layouts: Mapping[str, str] = MONTH_FIRS
     which would shift the times that daylight saving skips there.
     """
     text = column(text)
-    spellings = [blank_to_null(F.regexp_extract(text, _padded(f"({_ISO_TIME})"), 1))]
+    spellings = [strip_if_matches(text, _ISO_TIME)]
     for layout, iso_order in layouts.items():
-        pattern = _padded(layout)
+        pattern = padded(layout)
         spellings.append(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_order)))
     return F.coalesce(*spellings).try_cast("timestamp_ntz")
 
@@ -41,7 +41,3 @@ def month_diff(later: Column | str, earlier: Column | str) -> Column:
 def date_series(first: Column | str, last: Column | str, step: Column) -> Column:
     """One row per step from ``first`` to ``last`` inclusive, and none if either is null."""
     return F.explode(F.sequence(first, last, step))
-
-
-def _padded(pattern: str) -> str:
-    return rf"\A{SPACE}*+{pattern}{SPACE}*+\z"

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions.names import column
-from tillwise.functions.text import SPACE, blank_to_null
+from tillwise.functions.text import strip_if_matches
 
 MONEY = "decimal(38,2)"
 
@@ -16,7 +16,7 @@ NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
 def number_text(text: Column | str) -> Column:
     """The number that ``text`` spells, still as text and without its padding, or else null."""
-    return blank_to_null(F.regexp_extract(column(text), rf"\A{SPACE}*+({NUMBER}){SPACE}*+\z", 1))
+    return strip_if_matches(text, NUMBER)
 
 
 def finite(number: Column | str) -> Column:

@@ -31,9 +31,14 @@ def fold_header(text: Column | str) -> Column:
     return F.lower(F.regexp_replace(column(text), SPACE, ""))
 
 
-def blank_to_null(text: Column) -> Column:
-    """Null in place of empty text."""
-    return F.nullif(text, F.lit(""))
+def padded(pattern: str) -> str:
+    """A regular expression for text that is ``pattern`` and nothing else but outer white space."""
+    return rf"\A{SPACE}*+{pattern}{SPACE}*+\z"
+
+
+def strip_if_matches(text: Column | str, pattern: str) -> Column:
+    """The text without its outer white space if that matches ``pattern`` in full, else null."""
+    return F.nullif(F.regexp_extract(column(text), padded(f"({pattern})"), 1), F.lit(""))
 
 
 def is_email(text: Column | str) -> Column:

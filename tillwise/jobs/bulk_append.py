@@ -7,6 +7,7 @@ the first column it lets many small deliveries share a file.
 """
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillwise import scratch
 from tillwise.plans.integrity import judge_rows
 from tillwise.plans.shop import Shop
 from tillwise.schemas import RETAIL_TABLES, Table
+from tillwise.session import run_together
 from tillwise.sources import catalog, files
 from tillwise.sources.csv_scan import column_names, scan_csv
 
@@ -39,10 +41,8 @@ def append_deliveries(spark: SparkSession, folder: str, namespace: str) -> DataF
     log = catalog.table_name(namespace, LOG_TABLE)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {log} ({_LOG_SCHEMA}) USING parquet")
     run_id = uuid.uuid4().hex
-    for table in RETAIL_TABLES:
-        for name in (table.name, f"{table.name}.csv"):
-            if files.exists(spark, path := files.join(folder, name)):
-                _append(read_deliveries(spark, path, table), table, namespace, run_id)
+    for table, rows in _read_folder(spark, folder):
+        _append(rows, table, namespace, run_id)
     return spark.table(log).where(F.col("run_id") == run_id).select(*_REPORT_COLUMNS)
 
 
@@ -74,6 +74,17 @@ def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
 
 
+def _read_folder(spark: SparkSession, folder: str) -> list[tuple[Table, DataFrame]]:
+    """Parse all deliveries once and side by side. The result has parents first."""
+
+    def read(table: Table, path: str) -> tuple[Table, DataFrame]:
+        return table, scratch.materialize(read_deliveries(spark, path, table))
+
+    places = [(t, files.join(folder, t.name + end)) for t in RETAIL_TABLES for end in ("", ".csv")]
+    reads = (partial(read, table, path) for table, path in places if files.exists(spark, path))
+    return run_together(spark, reads)
+
+
 def _append(rows: DataFrame, table: Table, namespace: str, run_id: str) -> None:
     spark = rows.sparkSession
     log = catalog.table_name(namespace, LOG_TABLE)

@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.ml.features import list_features
+from tillwise.ml.features import find_features
 from tillwise.ml.logistic import LogisticModel
-from tillwise.ml.split import TEST, TRAIN, stratified_split
+from tillwise.ml.split import TRAIN, stratified_split
 from tillwise.ml.training import fit_logistic
 from tillwise.plans.subscribers import LABEL, Roles, feature_columns, labelled
-from tillwise.session import run_together
 from tillwise.sources.parquet import write_parquet
 
 
@@ -26,7 +25,7 @@ class Holdout:
 def train_model(clean: DataFrame, model_path: str) -> LogisticModel:
     """Fit the model on all labelled subscribers, and save it."""
     rows = labelled(clean)
-    model = fit_logistic(rows, list_features(rows, *feature_columns(clean)), LABEL)
+    model = fit_logistic(rows, find_features(rows, *feature_columns(clean), F.lit(True)), LABEL)
     model.save(clean.sparkSession, model_path)
     return model
 
@@ -38,17 +37,14 @@ def train_with_holdout(
 
     Levels are listed from all labelled rows. Scaling and weights see the training rows only.
     """
-    spark, keys, known = clean.sparkSession, Roles.of(clean).keys, labelled(clean)
-    rows, features = run_together(
-        spark,
-        [
-            lambda: stratified_split(known, LABEL, keys, test_share, seed),
-            lambda: list_features(known, *feature_columns(clean)),
-        ],
-    )
-    model = fit_logistic(rows.where(F.col("split") == TRAIN), features, LABEL)
-    model.save(spark, model_path)
-    return Holdout(model, rows, model.score(rows.where(F.col("split") == TEST), [*keys, LABEL]))
+    keys, is_training = Roles.of(clean).keys, F.col("split") == TRAIN
+    if not keys:
+        raise ValueError("The split needs row_no, or workbook_id and sheet_row, to tell rows apart")
+    rows = stratified_split(labelled(clean), LABEL, keys, test_share, seed)
+    features = find_features(rows, *feature_columns(clean), is_training)
+    model = fit_logistic(rows.where(is_training), features, LABEL)
+    model.save(clean.sparkSession, model_path)
+    return Holdout(model, rows, model.score(rows.where(~is_training), [*keys, LABEL]))
 
 
 def score_subscribers(clean: DataFrame, model_path: str, output: str) -> DataFrame:

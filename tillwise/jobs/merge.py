@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise import scratch
 from tillwise.jobs.reload import read_export
 from tillwise.operators.columns import union_all
-from tillwise.operators.ordering import surrogate_key
+from tillwise.operators.ordering import fill_ids
 from tillwise.plans import normalize
 from tillwise.plans.invoices import clean_lines
 from tillwise.plans.normalize import CUSTOMER_FOLD, ITEM_FOLD, ORDER_FOLD, PRODUCT_FOLD, Fold
@@ -112,14 +112,9 @@ def _refold_items(folder: UpsertFolder, lines: DataFrame) -> DataFrame:
     before = stored.withColumn("quantity_before", normalize.whole_quantity())
     folded = ITEM_FOLD.combine(
         union_all([ITEM_FOLD.start(lines), before]),
-        F.max("order_item_id").alias("stored_id"),
+        F.max("order_item_id").alias("order_item_id"),
         F.max("quantity_before").alias("quantity_before"),
     )
-    new_first = [F.col("stored_id").isNotNull(), *_ITEMS.keys]
     highest_id = F.zeroifnull(folder.history(_ITEMS).agg(F.max("order_item_id")).scalar())
-    return surrogate_key(folded, new_first, "position").withColumns(
-        {
-            "order_item_id": F.coalesce("stored_id", highest_id + F.col("position")),
-            "merged_in": F.lit(folder.version + 1),
-        }
-    )
+    items = fill_ids(folded, "order_item_id", highest_id, _ITEMS.keys)
+    return items.withColumn("merged_in", F.lit(folder.version + 1))

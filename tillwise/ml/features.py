@@ -4,7 +4,8 @@ Missing numbers count as 0 and missing text as a level of its own. A text column
 code point order is its baseline and gets no feature.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,7 +18,6 @@ from tillwise.functions.names import column, quoted
 from tillwise.operators.cleaning import fill_nulls
 from tillwise.operators.columns import stack, union_all
 from tillwise.operators.ordering import surrogate_key
-from tillwise.operators.profiling import value_frequencies
 
 # A model's weights travel to every task, so their number has to be bounded.
 MAX_LEVELS = 1_000_000
@@ -42,13 +42,32 @@ class Spread(NamedTuple):
     deviation: float
 
 
-def list_features(df: DataFrame, numeric: Sequence[str], text: Sequence[str]) -> list[Feature]:
-    """The features of a model over ``df``: the numeric ones, then each text column's levels."""
-    levels = _encoded_levels(fill_nulls(df, text), text).take(MAX_LEVELS + 1)
-    if len(levels) > MAX_LEVELS:
+def find_features(
+    df: DataFrame, numeric: Sequence[str], text: Sequence[str], is_training: Column
+) -> dict[Feature, Spread]:
+    """A model's features, the numeric ones first, each with its spread over the training rows.
+
+    Levels are listed from all rows, so one that training lacks is a constant feature.
+    """
+    filled = fill_nulls(df, [*numeric, *text]).withColumn("_is_training", is_training)
+    measured = _numeric_spreads(filled.where("_is_training"), numeric).collect()
+    features = dict.fromkeys(map(Feature, numeric), Spread(0.0, 0.0))
+    features |= {Feature(name): Spread(mean, deviation) for name, mean, deviation in measured}
+    counts = (
+        stack(filled, text, "string", keep=["_is_training"])
+        .groupBy("column_name", "value")
+        .agg(F.count_if("_is_training"))
+        .take(MAX_LEVELS + 1)
+    )
+    if len(counts) > MAX_LEVELS:
         raise ValueError(f"Over {MAX_LEVELS:,} levels; leave id-like and free-text columns out")
-    levels.sort(key=lambda row: (text.index(row.column_name), row.value))
-    return [*map(Feature, numeric), *(Feature(row.column_name, row.value) for row in levels)]
+    for name in text:
+        levels = sorted((level, rows) for column_name, level, rows in counts if column_name == name)
+        training_rows = sum(rows for _, rows in levels) or 1
+        for level, rows in levels[1:]:
+            share = rows / training_rows
+            features[Feature(name, level)] = Spread(share, math.sqrt(share * (1 - share)))
+    return features
 
 
 def feature_matrix(
@@ -56,7 +75,7 @@ def feature_matrix(
 ) -> DataFrame:
     """The matrix's non-zero cells: ``key``, ``feature_index``, ``feature``, ``feature_value``.
 
-    Features are numbered as in :func:`list_features`, but here any number of levels is allowed.
+    Features are numbered as in :func:`find_features`, but here any number of levels is allowed.
     """
     filled = scratch.materialize(fill_nulls(df.select(*map(quoted, [key, *numeric, *text])), text))
     order = [F.array_position(F.lit(list(text)), F.col("column_name")), F.col("value")]
@@ -87,34 +106,19 @@ def feature_matrix(
     )
 
 
-def measure(df: DataFrame, features: Sequence[Feature]) -> dict[Feature, Spread]:
-    """Each feature's spread over ``df``, which holds some of the rows they were listed from."""
-    numeric, text = _source_columns(features)
-    filled = fill_nulls(df, [*numeric, *text])
-    levels = value_frequencies(filled, text, "string")
-    found = union_all([_numeric_spreads(filled, numeric), levels]).collect()
-    cells = sum(row.frequency or 0 for row in found)
-    spreads = {}
-    for row in found:
-        if row.frequency is None:
-            spreads[Feature(row.column_name)] = Spread(row.mean, row.deviation)
-        else:
-            share = row.frequency * len(text) / cells
-            spreads[Feature(row.column_name, row.value)] = Spread(share, (share - share**2) ** 0.5)
-    return {feature: spreads.get(feature, Spread(0.0, 0.0)) for feature in features}
-
-
 def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], label: str) -> DataFrame:
     """MLlib's input: ``label``, and ``features`` as one sparse vector per row.
 
     Every feature is divided by its deviation, and the numeric ones are centred too. Those must
-    come first, as they do in :func:`list_features`.
+    come first, as they do in :func:`find_features`.
     """
-    numeric, text = _source_columns(spreads)
-    inputs = {
-        f"number{index}": (column(name) - mean) / deviation
-        for index, (name, (mean, deviation)) in enumerate(zip(numeric, spreads.values()))
-    }
+    numeric = [f.column_name for f in spreads if f.level is None]
+    levels = [f for f in spreads if f.level is not None]
+    text = list(dict.fromkeys(f.column_name for f in levels))
+    inputs = {}
+    for index, name in enumerate(numeric):
+        mean, deviation = spreads[Feature(name)]
+        inputs[f"number{index}"] = (column(name) - mean) / deviation
     tokens = ", ".join(f"concat('{i}=', {quoted(name)})" for i, name in enumerate(text))
     rows = fill_nulls(df, [*numeric, *text]).select(
         column(label).cast("double").alias("label"),
@@ -123,9 +127,8 @@ def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], label: str) -> Da
     )
     if text:
         # One lookup of all of a row's levels is several times faster than an encoder per column.
-        levels = list(spreads)[len(numeric) :]
-        vocabulary = [f"{text.index(level.column_name)}={level.level}" for level in levels]
-        factors = [1 / spreads[level].deviation for level in levels]
+        vocabulary = [f"{text.index(f.column_name)}={f.level}" for f in levels]
+        factors = [1 / spreads[f].deviation for f in levels]
         encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "ones")
         scaler = ElementwiseProduct(scalingVec=factors, inputCol="ones", outputCol="levels")
         rows = scaler.transform(encoder.transform(rows))
@@ -157,12 +160,6 @@ def standardize(
     )
 
 
-def _source_columns(features: Collection[Feature]) -> tuple[list[str], list[str]]:
-    """The numeric and the text columns behind the features."""
-    numeric = [f.column_name for f in features if f.level is None]
-    return numeric, list(dict.fromkeys(f.column_name for f in features if f.level is not None))
-
-
 def _numeric_spreads(filled: DataFrame, numeric: Sequence[str]) -> DataFrame:
     """Testing the extremes keeps rounding noise from giving a constant column a deviation."""
     by_column = stack(filled, numeric, "double").groupBy("column_name")

@@ -1,7 +1,7 @@
 """Fitting the logistic model with MLlib."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise import scratch
 from tillwise.functions.names import column
-from tillwise.ml.features import Feature, assemble, measure
+from tillwise.ml.features import Feature, Spread, assemble
 from tillwise.ml.logistic import LogisticModel, Term
 
 # Newton's method sends a features-by-features matrix back from every task.
@@ -21,20 +21,19 @@ _NEWTON_FITS = 5
 
 def fit_logistic(
     train: DataFrame,
-    features: Sequence[Feature],
+    spreads: Mapping[Feature, Spread],
     label: str,
     max_iterations: int = 1000,
     tolerance: float = 1e-5,
 ) -> LogisticModel:
     """Minimise the summed log loss plus half the squared weights; the intercept is free.
 
-    Features are standardised on ``train``, and a constant one gets the weight 0. Without rows of
+    Features are standardised by their ``spreads``, and a constant one gets the weight 0. Without
     both classes there is no minimum, and the model comes back unfitted.
     """
     rows, positives = train.agg(F.count("*"), F.count_if(column(label) == 1)).first()
     if positives in (0, rows):
         return LogisticModel()
-    spreads = measure(train, features)
     varying = {feature: spread for feature, spread in spreads.items() if spread.deviation > 0}
     weights, intercept = {}, math.log(positives / (rows - positives))
     if varying:

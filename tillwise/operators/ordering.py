@@ -91,15 +91,18 @@ def ordered_window(
 def surrogate_key(df: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 without gaps, in one shuffle."""
     sliced = _slice(df, order_by)
-    # There is one slice per shuffle partition, which bounds what is collected and broadcast.
-    sizes = sliced.groupBy("_slice").agg(F.count("*"), F.min("_position")).collect()
-    shifts, next_number = [], 1
-    for index, rows, first_position in sorted(sizes):
-        shifts.append((index, next_number - first_position))
-        next_number += rows
-    by_slice = F.broadcast(small_table(df.sparkSession, shifts, "_slice int, _shift bigint"))
-    number = F.col("_position") + F.col("_shift")
-    return sliced.join(by_slice, "_slice").select(*df.columns, number.alias(name))
+    return _with_numbers(sliced, sliced).select(*df.columns, F.col("_number").alias(name))
+
+
+def fill_ids(df: DataFrame, name: str, after: Column, order_by: SortKeys) -> DataFrame:
+    """Give the rows whose id is null the numbers that follow ``after``, without gaps or shuffle.
+
+    ``order_by`` holds within each partition only.
+    """
+    is_new = F.col(name).isNull()
+    sliced = _pin(df.sortWithinPartitions(is_new.desc(), *order_by))
+    numbered = _with_numbers(sliced, sliced.where(is_new))
+    return numbered.withColumn(name, F.coalesce(name, after + F.col("_number"))).select(df.columns)
 
 
 def rank_descending(df: DataFrame, value: str, rank: str, dense_rank: str) -> DataFrame:
@@ -124,12 +127,30 @@ def paginate(df: DataFrame, order_by: SortKeys, limit: int, offset: int = 0) ->
 
 
 def _slice(df: DataFrame, keys: SortKeys) -> DataFrame:
-    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    placed = ranged.withColumns(
-        {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    )
-    # Range bounds come from a sample. The checkpoint fixes them for every reader and retry.
-    return scratch.checkpoint(placed)
+    return _pin(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+
+
+def _pin(df: DataFrame) -> DataFrame:
+    """Record each row's partition and place in it.
+
+    Partition bounds come from sampling and adaptive execution. The checkpoint fixes them for
+    every reader and retry.
+    """
+    place = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+    return scratch.checkpoint(df.withColumns(place))
+
+
+def _with_numbers(sliced: DataFrame, counted: DataFrame) -> DataFrame:
+    """Add ``_number``, which runs from 1 through the ``counted`` rows that lead each slice."""
+    # There is one slice per shuffle partition, which bounds what is collected and broadcast.
+    sizes = counted.groupBy("_slice").agg(F.count("*"), F.min("_position")).collect()
+    shifts, next_number = [], 1
+    for index, rows, first_position in sorted(sizes):
+        shifts.append((index, next_number - first_position))
+        next_number += rows
+    by_slice = F.broadcast(small_table(sliced.sparkSession, shifts, "_slice int, _shift bigint"))
+    number = F.col("_position") + F.col("_shift")
+    return sliced.join(by_slice, "_slice", "left").withColumn("_number", number)
 
 
 def _carries(

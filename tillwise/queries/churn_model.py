@@ -37,7 +37,7 @@ def churn_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features on one scale, by the training rows' statistics."""
     clean = cleaned_numbers(spark, data_dir)
     numeric, _ = feature_columns(clean)
-    rows = scratch.checkpoint(labelled(clean).select(ROW_KEY, LABEL, *numeric))
+    rows = scratch.materialize(labelled(clean).select(ROW_KEY, LABEL, *numeric))
     split = stratified_split(rows, LABEL, [ROW_KEY])
     scaled = features.standardize(split, numeric, F.col("split") == TRAIN, [ROW_KEY, "split"])
     return scaled.select(ROW_KEY, "feature", "split", "raw_value", "z_score")
