@@ -10,6 +10,7 @@ import pytest
 from tests.samples import ODD_SHEETS, workbook, workbook_from_xml
 from tests.support import assert_same_rows, rows, sample_data
 from tillwise.jobs.workbooks import CLEANED_CSV, clean_workbooks
+from tillwise.operators.columns import small_table
 from tillwise.plans import workbooks
 from tillwise.queries import workbooks as queries
 from tillwise.sources import delimited, xlsx
@@ -34,6 +35,10 @@ CLEAN_ROWS = [
 ]
 
 
+def decode(content):
+    return dict(xlsx.first_sheet(content))
+
+
 def test_every_way_of_storing_a_cell_is_decoded():
     shared = """<si><t>plain_x000D_ _x005F_x0041_</t></si><si><t/></si>
         <si><r><rPr><b/></rPr><t>ri</t></r><r><t>ch </t></r><rPh><t>hint</t></rPh></si>"""
@@ -42,7 +47,7 @@ def test_every_way_of_storing_a_cell_is_decoded():
         <row r="5"><c r="Z5" s="1"/><c><f>1+1</f><v>2</v></c><c r="XFD5" t="b"><v>1</v></c></row>
         <row><c t="e"><v>#N/A</v></c><c t="str"><v>12</v></c></row>"""
     strict = "http://purl.oclc.org/ooxml/spreadsheetml/main"
-    assert xlsx.first_sheet(workbook_from_xml(sheet, shared, strict)) == {
+    assert decode(workbook_from_xml(sheet, shared, strict)) == {
         1: {1: "plain\r _x0041_", 3: "rich "},
         5: {27: 2.0, 16384: "TRUE"},
         6: {1: "#N/A", 2: "12"},
@@ -54,10 +59,10 @@ def test_a_damaged_file_is_either_intact_or_unreadable():
     for position in range(len(content)):
         damaged = content[:position] + random.randbytes(1) + content[position + 1 :]
         try:
-            sheet = xlsx.first_sheet(damaged)
+            sheet = decode(damaged)
         except xlsx.UNREADABLE:
             continue
-        assert sheet == xlsx.first_sheet(content)
+        assert sheet == decode(content)
 
 
 def test_cells_come_back_as_they_were_written(spark, odd_data):
@@ -75,6 +80,15 @@ def test_cells_come_back_as_they_were_written(spark, odd_data):
     assert sorted(unreadable) == [("cut.xlsx",), ("empty.xlsx",), ("text.xlsx",)]
 
 
+def test_a_long_sheet_is_read_whole_or_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr("tillwise.sources.workbooks.MAX_HELD_ROWS", 10)
+    numbers = "".join(f"<row><c><v>{no}</v></c></row>" for no in range(1, 3001))
+    contents = [workbook_from_xml(numbers), workbook_from_xml(numbers + "<row>")]
+    stored = small_table(spark, list(enumerate(contents)), "workbook_id int, file_bytes binary")
+    found = workbooks.cells(read_sheets(stored)).select("workbook_id", "header", "number_value")
+    assert_same_rows(found, [(0, "1", float(no)) for no in range(2, 3001)])
+
+
 def test_column_roles(spark, odd_data):
     assert_same_rows(
         queries.workbook_column_roles(spark, odd_data).where("workbook_id NOT IN (1, 3)"),
@@ -141,7 +155,7 @@ def test_cleaning_the_sample_workbooks_equals_cleaning_them_one_by_one(spark):
     expected = []
     for workbook_id, _, content in rows(stored):
         if zipfile.is_zipfile(io.BytesIO(content)):
-            expected += [(workbook_id, *row) for row in clean_by_hand(xlsx.first_sheet(content))]
+            expected += [(workbook_id, *row) for row in clean_by_hand(decode(content))]
     cleaned = workbooks.clean_rows(read_sheets(stored))
     assert_same_rows(cleaned.select(*workbooks.CORE_COLUMNS), expected)
 

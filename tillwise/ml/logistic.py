@@ -68,6 +68,7 @@ class LogisticModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        """Read a model that :meth:`save` stored."""
         files.require(spark, path, "Model")
         rows = sorted(spark.read.schema(_TERMS).parquet(path).collect(), key=lambda r: r.position)
         terms = [

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillwise import scratch
 from tillwise.functions.names import column, quoted
 from tillwise.operators.columns import small_table, union_all
-from tillwise.operators.joins import lookup
 from tillwise.operators.profiling import value_frequencies
 
 _BIN_SCHEMA = """
@@ -18,6 +17,8 @@ _BIN_SCHEMA = """
 """
 # A density curve extends this many bandwidths past the smallest and the largest value.
 _TAIL_BANDWIDTHS = 3
+# Into how many parts the values of one group are cut, should its curve not be broadcast.
+_SALTS = 128
 
 
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = 30) -> DataFrame:
@@ -63,11 +64,13 @@ def density_by_group(df: DataFrame, value: str, group: str, points: int = 200) -
         "bandwidth",
         f"low - {tail} AS origin",
         f"(high - low + 2 * {tail}) / {points - 1} AS spacing",
+        f"explode(sequence(0, {_SALTS - 1})) AS salt",
     )
-    values = summaries.where("value IS NOT NULL").select("g", "value", "frequency")
+    salt = F.pmod(F.hash("value"), _SALTS).alias("salt")
+    values = summaries.where("value IS NOT NULL").select("g", "value", "frequency", salt)
     kernel = "exp(-0.5D * pow((point - value) / bandwidth, 2)) / (bandwidth * sqrt(2 * pi()))"
     return (
-        lookup(values, curves, ["g"], "inner")
+        values.join(curves, ["g", "salt"])
         .withColumn("point_no", F.explode(F.sequence(F.lit(1), F.lit(points))))
         .withColumn("point", F.expr("origin + (point_no - 1) * spacing"))
         .groupBy(F.col("g").alias(group), "point_no", "point")

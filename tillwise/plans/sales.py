@@ -82,16 +82,29 @@ def daily_moving_average(shop: Shop) -> DataFrame:
 
 def category_summary(shop: Shop, min_revenue: int = 100) -> DataFrame:
     """Orders, units, revenue and item prices of the categories above ``min_revenue``."""
+    # One row per order and category needs no distinct count, and tames a very large order.
+    baskets = (
+        _with_category(shop["order_items"], shop)
+        .groupBy("order_id", "category")
+        .agg(
+            F.count("*").alias("item_rows"),
+            F.sum("quantity").alias("units"),
+            F.sum(F.expr(ITEM_AMOUNT)).alias("amount"),
+            F.sum("unit_price").alias("prices"),
+            F.min("unit_price").alias("lowest"),
+            F.max("unit_price").alias("highest"),
+        )
+    )
     return (
-        _with_category(shop["completed_items"], shop)
+        baskets.join(completed(shop["orders"]), "order_id", "left_semi")
         .groupBy("category")
         .agg(
-            F.count_distinct("order_id").alias("orders"),
-            F.sum("quantity").alias("units"),
-            money(F.sum(F.expr(ITEM_AMOUNT))).alias("revenue"),
-            (F.sum("unit_price").cast("double") / F.count("*")).alias("avg_item_price"),
-            F.min("unit_price").alias("min_item_price"),
-            F.max("unit_price").alias("max_item_price"),
+            F.count("*").alias("orders"),
+            F.sum("units").alias("units"),
+            money(F.sum("amount")).alias("revenue"),
+            (F.sum("prices").cast("double") / F.sum("item_rows")).alias("avg_item_price"),
+            F.min("lowest").alias("min_item_price"),
+            F.max("highest").alias("max_item_price"),
         )
         .where(F.col("revenue") > min_revenue)
         .orderBy(F.desc("revenue"), "category")

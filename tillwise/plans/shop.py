@@ -27,11 +27,6 @@ VIEWS = {
         ) AS totals ON totals.order_id = o.order_id
         WHERE o.status = 'completed'
     """,
-    "completed_items": """
-        SELECT *
-        FROM {order_items}
-        WHERE order_id IN (SELECT order_id FROM {orders} WHERE status = 'completed')
-    """,
     "monthly_sales": """
         SELECT trunc(order_date, 'month') AS month,
                CAST(sum(revenue) AS decimal(38,2)) AS revenue,
@@ -59,7 +54,8 @@ VIEWS = {
         FROM {products}
         LEFT JOIN (
             SELECT product_id, sum(quantity) AS units, sum(quantity * unit_price) AS takings
-            FROM {completed_items}
+            FROM {order_items}
+            WHERE order_id IN (SELECT order_id FROM {orders} WHERE status = 'completed')
             GROUP BY product_id
         ) USING (product_id)
     """,

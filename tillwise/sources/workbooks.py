@@ -5,7 +5,7 @@ A workbook cannot be split, but its format caps its size, so each is decoded wit
 
 import sys
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +19,8 @@ from tillwise.operators.columns import small_table
 from tillwise.sources import files, xlsx
 
 HEADER_ROW = 1
+# The most rows of a sheet that a task keeps in memory.
+MAX_HELD_ROWS = 50_000
 
 _SHEET_ROW = """
     sheet_row int,
@@ -66,13 +68,16 @@ def read_sheets(workbooks: DataFrame) -> DataFrame:
 
 
 def _sheet_rows(content: bytes) -> Iterator[tuple]:
+    """A damaged file must give no rows, so a sheet too long to hold is checked, then read again."""
+    rows = xlsx.first_sheet(content)
     try:
-        sheet = xlsx.first_sheet(content)
+        held = dict(islice(rows, MAX_HELD_ROWS))
+        further_rows = sum(1 for _ in rows)
     except xlsx.UNREADABLE as error:
         yield None, None, f"{type(error).__name__}: {error}"
         return
-    headers = {number: _header(value) for number, value in sheet.get(HEADER_ROW, {}).items()}
-    for sheet_row, values in sheet.items():
+    headers = {number: _header(value) for number, value in held.get(HEADER_ROW, {}).items()}
+    for sheet_row, values in xlsx.first_sheet(content) if further_rows else held.items():
         cells = [_cell(number, headers.get(number), values[number]) for number in sorted(values)]
         yield sheet_row, cells, None
 

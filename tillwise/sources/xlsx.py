@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-Sheet = dict[int, dict[int, float | str]]
+Cells = dict[int, float | str]
 
 # What the zip and XML readers raise on a file that is cut off, encrypted or something else.
 UNREADABLE = (
@@ -32,8 +32,8 @@ MAX_COLUMNS = 16_384
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def first_sheet(content: bytes) -> Sheet:
-    """The filled cells of the first sheet in tab order, by row and column number from 1."""
+def first_sheet(content: bytes) -> Iterator[tuple[int, Cells]]:
+    """The filled rows of the first sheet in tab order. Rows and columns are numbered from 1."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
         workbook = _links(package, "")["officeDocument"]
         parts = _links(package, workbook)
@@ -42,14 +42,13 @@ def first_sheet(content: bytes) -> Sheet:
         shared = []
         if "sharedStrings" in parts:
             shared = [_rich_text(item) for item in _elements(package, parts["sharedStrings"], "si")]
-        sheet, row_no = {}, 0
+        row_no = 0
         for row in _elements(package, parts[link], "row"):
             row_no = int(row.get("r", row_no + 1))
             if cells := _filled_cells(row, shared):
                 if not 1 <= row_no <= MAX_ROWS or max(cells) > MAX_COLUMNS:
                     raise ValueError(f"Row {row_no} lies outside the sheet")
-                sheet[row_no] = cells
-        return sheet
+                yield row_no, cells
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -70,7 +69,7 @@ def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
                 element.clear()
 
 
-def _filled_cells(row: Element, shared: list[str]) -> dict[int, float | str]:
+def _filled_cells(row: Element, shared: list[str]) -> Cells:
     cells, column_no, prefix = {}, 0, _namespace(row)
     for cell in row.findall(f"{prefix}c"):
         column_no = _column_number(cell.get("r", "").rstrip(string.digits)) or column_no + 1

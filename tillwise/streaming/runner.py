@@ -25,6 +25,7 @@ class Inbox:
     interval: str | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The stream of delivered rows."""
         pace = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
         return spark.readStream.schema(schema).options(**pace).parquet(self.folder)
 
