@@ -37,6 +37,14 @@ def namespace(spark: SparkSession) -> str:
     return catalog.scratch_namespace(spark)
 
 
+@pytest.fixture(scope="module")
+def derby(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The URL of an empty database in the Derby that ships with Spark and runs inside its JVM."""
+    folder = tmp_path_factory.mktemp("derby")
+    spark._jvm.System.setProperty("derby.stream.error.file", str(folder / "derby.log"))
+    return f"jdbc:derby:memory:{folder.name};create=true"
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     return support.sample_data("sf0.001")

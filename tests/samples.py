@@ -101,9 +101,9 @@ def workbook_from_xml(sheet_data: str, shared: str = "", xmlns: str = SHEET_XMLN
     return content.getvalue()
 
 
-def odd_tables() -> dict[str, list[tuple]]:
+def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Rows for every table, in shuffled order, with hot keys, orphans, nulls and repeats."""
-    random = Random(7)
+    random = Random(seed)
     tables = {
         "invoice_lines": odd_invoice_lines(random),
         "subscribers": _odd_subscribers(random),

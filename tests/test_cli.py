@@ -7,7 +7,12 @@ import pytest
 from tests.samples import invoice_line, workbook
 from tillwise.cli import main
 from tillwise.jobs.reload import EXPORT_HEADERS
+from tillwise.plans.shop import Shop
+from tillwise.schemas import RETAIL_TABLES
+from tillwise.sources import catalog
 from tillwise.sources.datasets import read_table
+from tillwise.sources.delimited import write_csv
+from tillwise.sources.upserts import UpsertFolder
 
 
 @pytest.fixture
@@ -36,6 +41,27 @@ def test_from_an_export_to_answers(run, namespace, tmp_path):
     assert "Deleted 1 orders and 1 items" in deleted
 
 
+def test_from_delivered_files_to_reports_and_a_database(
+    spark, run, sample_data, namespace, derby, tmp_path, monkeypatch
+):
+    shop = Shop.in_folder(spark, sample_data)
+    for table in RETAIL_TABLES:
+        write_csv(shop[table.name], f"{tmp_path}/delivered/{table.name}")
+    assert "false" not in run("append-deliveries", tmp_path / "delivered", namespace)
+    assert f"|{shop['order_items'].count()} " in run("audit-tables", namespace)
+    assert "cohort_retention" in run("refresh-reports", namespace, tmp_path / "reports")
+    run("rewrite-layout", namespace, f"{namespace}_fast")
+    assert spark.table(f"{namespace}_fast.orders").count() == shop["orders"].count()
+    # The credentials are made up for the test.
+    monkeypatch.setenv("TILLWISE_JDBC_URL", derby)
+    monkeypatch.setenv("TILLWISE_JDBC_USER", "analyst")
+    monkeypatch.setenv("TILLWISE_JDBC_PASSWORD", "not-a-secret")
+    run("load-database", namespace)
+    run("extract-items", tmp_path / "extract", "--status", "refunded", "--since", "2000-01-01")
+    refunded = shop["order_items"].join(shop["orders"].where("status = 'refunded'"), "order_id")
+    assert spark.read.parquet(f"{tmp_path}/extract").count() == refunded.count()
+
+
 def test_merged_tables_are_published_only_if_valid(spark, run, namespace, tmp_path):
     merged = tmp_path / "merged"
     assert "inserted" in run("merge-export", write_export(tmp_path / "1.csv", {}), merged)
@@ -71,7 +97,7 @@ def test_from_workbooks_to_scores(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 60
 
 
-def test_from_a_raw_subscriber_table_to_its_profile(spark, run, odd_data, tmp_path):
+def test_from_a_raw_subscriber_table_to_a_profile_and_scores(spark, run, odd_data, tmp_path):
     base = tmp_path / "subscribers"
     with pytest.raises(SystemExit, match="Neither"):
         run("profile-subscribers", base, tmp_path / "profile")
@@ -81,10 +107,30 @@ def test_from_a_raw_subscriber_table_to_its_profile(spark, run, odd_data, tmp_pa
     expected = {"overview": 35, "text_columns": 24, "correlations": 121, "histograms": 60}
     found = {name: spark.read.parquet(f"{tmp_path}/profile/{name}").count() for name in expected}
     assert found == expected
-
-
-def test_a_stream_drains_its_inbox_and_ends(spark, run, odd_data, tmp_path):
-    inbox = f"{tmp_path}/inbox"
-    read_table(spark, odd_data, "contact_submissions").repartition(2).write.parquet(inbox)
-    run("stream-contacts", inbox, tmp_path / "contacts", "--files-per-batch", 1)
-    assert len(list((tmp_path / "contacts" / "commits").glob("[0-9]*.json"))) == 2
+    assert "intercept" in run("train-model", base, tmp_path / "model")
+    raw = read_table(spark, odd_data, "subscribers")
+    raw.write.parquet(f"{tmp_path}/inbox")
+    run("stream-scores", tmp_path / "model", tmp_path / "inbox", tmp_path / "scores")
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == raw.count()
+
+
+def test_contact_submissions_are_stored_once_each(spark, run, odd_data, tmp_path):
+    run("validate-contacts", f"{odd_data}/contact_submissions.parquet", tmp_path)
+    assert spark.read.parquet(str(tmp_path)).count() == 120
+
+
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("stream-contacts", "contact_submissions"),
+        ("stream-invoices", "invoice_lines"),
+        ("stream-daily-revenue", "invoice_lines"),
+        ("stream-sales {namespace}", "shop_order_items"),
+    ],
+)
+def test_a_stream_drains_its_inbox(spark, run, odd_data, namespace, tmp_path, command, table):
+    catalog.create_tables(spark, namespace)
+    inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    read_table(spark, odd_data, table).repartition(2).write.parquet(inbox)
+    run(*command.format(namespace=namespace).split(), inbox, output, "--files-per-batch", 1)
+    assert UpsertFolder(spark, output).version == 2

@@ -36,13 +36,11 @@ def test_a_merge_keeps_ids_rounds_last_and_happens_once(spark, tmp_path):
     assert ids == {"grows": 1, "left alone": 2, "rounds alike": 3, "added": 4}
 
 
-def test_a_later_export_file_never_supplies_a_first_value(spark, tmp_path):
-    exports = {
-        "b.csv": [invoice_line(0, stock_code="B"), invoice_line(0, price="3")],
-        "a.csv": [invoice_line(0, price="5")],
-    }
+def test_exports_follow_each_other_and_are_known_by_their_content(spark, tmp_path):
+    first = [invoice_line(0, stock_code="B"), invoice_line(0, price="3")]
+    second = [invoice_line(0, price="5")]
     folder = UpsertFolder(spark, f"{tmp_path}/tables")
-    for name, lines in exports.items():
+    for name, lines in [("daily.csv", first), ("daily.csv", second), ("copy.csv", first)]:
         records = [EXPORT_HEADERS, *(line[1:] for line in lines)]
         (tmp_path / name).write_text("\n".join(map(",".join, records)))
         merge_export(folder, f"{tmp_path}/{name}")

@@ -10,7 +10,7 @@ import pytest
 from tests.support import assert_same_rows, rows
 from tillwise.operators import distributions, profiling
 from tillwise.operators.columns import small_table
-from tillwise.plans.subscribers import clean_subscribers, feature_columns
+from tillwise.plans.subscribers import clean_subscribers, feature_columns, preview
 from tillwise.queries import subscribers as queries
 
 
@@ -59,6 +59,13 @@ def test_rows_repeat_only_if_equal_as_delivered(spark, only):
     assert sorted(no for (no,) in rows(clean, "row_no")) == [1, 2, 3, 5, 6]
 
 
+@pytest.mark.parametrize("copies", [2, 100])
+def test_a_preview_skips_repeats_and_reads_labels_by_the_whole_table(spark, copies):
+    labels = [("1",)] * copies + [("0",)] * 100 + [("Yes",)]
+    first = preview(table(spark, "churn_label string", *labels), n=2)
+    assert rows(first) == [(1, "1", "1", None), (copies + 1, "0", "0", None)]
+
+
 def test_ids_and_leaks_are_no_features(spark):
     schema = "CustomerID int, Count int, City string, `Churn Score` int, `Reason of churn` string"
     assert feature_columns(table(spark, schema)) == (["Count"], ["City"])

@@ -1,5 +1,7 @@
 """Aggregates that combine before the shuffle and ignore the order in which rows are stored."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,11 @@ def first_non_null(value: Column | str, order: Column | str) -> Column:
     return F.min_by(value, F.when(value.isNotNull(), column(order)))
 
 
+def checksum(columns: Iterable[str]) -> Column:
+    """A number by which the same rows are recognised when they come again."""
+    return F.sum(F.xxhash64(*map(column, columns)).cast("decimal(38,0)"))
+
+
 def distinct_estimate(value: Column | str) -> Column:
     """Estimate the number of distinct non-null values with a HyperLogLog sketch."""
     value = column(value)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise import scratch
+from tillwise.functions.aggregates import checksum
 from tillwise.plans.integrity import judge_rows
 from tillwise.plans.shop import Shop
 from tillwise.schemas import RETAIL_TABLES, Table
@@ -105,7 +106,7 @@ def _verdicts(judged: DataFrame, table: Table, accepted_before: DataFrame) -> Da
     """One log row per batch. In one that was accepted before, stored rows are no faults."""
     error, is_new = F.coalesce("read_error", "error"), ~F.col("is_stored")
     per_file = judged.groupBy("batch_id").agg(
-        F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)")).alias("checksum"),
+        checksum(table.columns).alias("checksum"),
         F.count("*").alias("file_rows"),
         F.count(error).alias("faults"),
         F.count_if(is_new & error.isNotNull()).alias("new_faults"),

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import scratch
-from tillwise.jobs.reload import read_export
+from tillwise.functions.aggregates import checksum
+from tillwise.jobs.reload import EXPORT_HEADERS, read_export
 from tillwise.operators.columns import union_all
 from tillwise.operators.ordering import fill_ids
 from tillwise.plans import normalize
@@ -19,7 +20,6 @@ from tillwise.plans.invoices import clean_lines
 from tillwise.plans.normalize import CUSTOMER_FOLD, ITEM_FOLD, ORDER_FOLD, PRODUCT_FOLD, Fold
 from tillwise.plans.shop import Shop
 from tillwise.schemas import PRICE
-from tillwise.sources import files
 from tillwise.sources.upserts import Delivery, KeyedTable, UpsertFolder
 
 log = logging.getLogger(__name__)
@@ -66,7 +66,12 @@ def merge_delivery(folder: UpsertFolder, delivery: Delivery, raw: DataFrame) ->
 
 
 def merge_export(folder: UpsertFolder, export_path: str) -> None:
-    """Merge a CSV export, known by its path, whose lines follow all those merged so far."""
+    """Merge a CSV export whose lines follow all those merged so far.
+
+    It is known by its content, so a reused file name is merged and a renamed copy is not.
+    """
+    raw = read_export(folder.spark, export_path)
+    lines, content = raw.agg(F.count("*"), checksum(EXPORT_HEADERS.values())).first()
     first_lines = union_all(
         stored.select(F.col(name).alias("line_no"))
         for stored in map(folder.history, (_CUSTOMERS, _PRODUCTS, _ORDERS, _ITEMS))
@@ -74,8 +79,8 @@ def merge_export(folder: UpsertFolder, export_path: str) -> None:
         if name.endswith("_line")
     )
     last_line = F.zeroifnull(first_lines.agg(F.max("line_no")).scalar())
-    raw = read_export(folder.spark, export_path).withColumn("line_no", F.col("line_no") + last_line)
-    merge_delivery(folder, Delivery(files.absolute(folder.spark, export_path)), raw)
+    following = raw.withColumn("line_no", F.col("line_no") + last_line)
+    merge_delivery(folder, Delivery(f"export of {lines} lines, checksum {content}"), following)
 
 
 def merged_tables(folder: UpsertFolder) -> Shop:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise import scratch
 from tillwise.functions.names import column
 from tillwise.operators import cleaning
 from tillwise.operators.columns import (
@@ -91,6 +92,20 @@ def clean_values(raw: DataFrame) -> DataFrame:
     return repair_charges(raw).withColumns(_labels(raw))
 
 
+def preview(raw: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of :func:`clean_subscribers`.
+
+    A row can only repeat an earlier one, so the top of the table usually settles this without a
+    shuffle. If it holds too few distinct rows, the whole table is searched.
+    """
+    raw = strip_headers(raw)
+    top = scratch.checkpoint(raw.orderBy(ROW_KEY).limit(10 * n))
+    distinct = cleaning.drop_duplicate_rows(top, ROW_KEY)
+    if distinct.count() < n:
+        distinct = cleaning.drop_duplicate_rows(raw, ROW_KEY)
+    return repair_charges(distinct).withColumns(_labels(raw)).orderBy(ROW_KEY).limit(n)
+
+
 def repair_charges(df: DataFrame) -> DataFrame:
     """Parse tenure and charges, and estimate missing totals. It works on streams too."""
     roles = Roles.of(df)

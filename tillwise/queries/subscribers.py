@@ -52,7 +52,7 @@ def churn_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the cleaned table."""
-    return cleaned(spark, data_dir).orderBy(ROW_KEY).limit(n)
+    return subscribers.preview(_raw(spark, data_dir), n)
 
 
 def churn_csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
