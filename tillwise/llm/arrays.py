@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 
 class Words(NamedTuple):
@@ -90,6 +91,17 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
+def long_lists(*names: str) -> str:
+    """The Spark schema of columns that hold lists of 64-bit integers."""
+    return ", ".join(f"{name} array<bigint>" for name in names)
+
+
+def hash_texts(texts: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each text."""
+    values = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values)).view(np.int64)
+
+
 def scramble(*keys: np.ndarray | int) -> np.ndarray:
     """An unsigned 64-bit hash of each tuple of whole numbers. The first key must be an array."""
     state = np.uint64(0)
@@ -108,18 +120,32 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def number_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number equal values alike, from 0. Returns the numbers, and a place where each occurs."""
-    order = np.argsort(values)
+    """Number non-negative values from 0 in their order, equal ones alike.
+
+    Returns the numbers, and for each number a place where it occurs.
+    """
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits < 64:
+        # Sorting values with their places attached is several times faster than argsort.
+        ordered = values.astype(np.int64) << place_bits
+        ordered |= np.arange(len(values))
+        ordered.sort()
+        order = ordered & ((1 << place_bits) - 1)
+        ordered >>= place_bits
+    else:
+        order = np.argsort(values)
+        ordered = values[order]
     is_first = np.ones(len(values), bool)
-    ordered = values[order]
     np.not_equal(ordered[1:], ordered[:-1], out=is_first[1:])
-    numbers = np.empty(len(values), np.int64)
-    numbers[order] = np.cumsum(is_first) - 1
+    numbers = np.empty(len(values), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
     return numbers, order[is_first]
 
 
 def number_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`number_values` for pairs of non-negative numbers, in the order of the pairs."""
+    """:func:`number_values` for pairs, ordered by their first part and then their second."""
     if max(firsts.max(initial=0), seconds.max(initial=0)) >> 31:
         firsts, seconds = number_values(firsts)[0], number_values(seconds)[0]
-    return number_values(firsts.astype(np.int64) << 32 | seconds)
+    pairs = np.multiply(firsts, int(seconds.max(initial=0)) + 1, dtype=np.int64)
+    pairs += seconds
+    return number_values(pairs)

@@ -5,8 +5,8 @@ Every table sends one customer to the parent restaurant that all contexts share,
 draws from the uniform distribution over the known tokens and one unknown. Gibbs sweeps resample
 the seating of both levels, and a token's probability is the average over the last sweeps.
 
-Nothing is pruned or broadcast. Words are rows of a table, and bigrams are dealt into buckets by
-both their words, so that even the largest restaurant is spread over all tasks.
+Nothing is pruned or broadcast. Words and bigrams are dealt into as many buckets as the corpus has
+shards, bigrams by both their words, so that even the largest restaurant is spread over all tasks.
 """
 
 from dataclasses import dataclass
@@ -14,22 +14,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwise.llm import arrays, shards
+from tillwise.llm import arrays, exchange
 from tillwise.llm.restaurants import END, Franchise, Sampler, sample_franchise
+from tillwise.llm.shards import SHARD_BYTES, Shard, make_shards
 from tillwise.llm.workspace import Workspace, keep
-from tillwise.operators.ordering import surrogate_key
 
-_UNKNOWN = 0
-_QUESTIONS = (
-    "shard bigint, bucket bigint, contexts array<bigint>, dishes array<bigint>, counts array<int>"
-)
-_SCORES = (
-    "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, base_score double, "
-    "score double"
-)
+_SCORES = {
+    "doc_id": "bigint",
+    "trained": "boolean",
+    "n_tokens": "bigint",
+    "n_known": "bigint",
+    "base_score": "double",
+    "score": "double",
+}
 
 
 def score_texts(
@@ -38,7 +38,7 @@ def score_texts(
     sampler: Sampler = Sampler(),
     key: str = "doc_id",
     text: str = "text",
-    shard_bytes: int = shards.SHARD_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Learn from the rows where ``training`` is true, and score every row's whole text.
 
@@ -55,46 +55,69 @@ def score_texts(
     and ``shard_bytes``, which bounds a task's memory, does not change the result.
     """
     with Workspace() as work:
-        stored = work.store(shards.make_shards(docs, key, text, shard_bytes, training))
-        vocabulary, slots = _number_words(stored, work)
-        corpus = _Corpus(stored.drop("words", "counts"), slots, max(stored.count(), 1))
+        shards = work.store(make_shards(docs, key, text, shard_bytes, training))
+        buckets = max(shards.count(), 1)
+        numbered = work.store(_number_words(shards, buckets))
+        lexicon = numbered.where("sender IS NOT NULL").drop("keys", "counts")
+        vocabulary = numbered.where("sender IS NULL").select("bucket", "keys", "counts")
+
+        corpus = _Corpus(shards.drop("words", "counts"), lexicon, buckets)
         bigrams = work.store(corpus.repeated_bigrams())
-        franchise = sample_franchise(vocabulary, bigrams, sampler, work)
+        franchise = sample_franchise(vocabulary, bigrams, buckets, sampler, work)
         scores = corpus.score(franchise, work.store(corpus.bigram_weights(franchise)))
+        tokens = F.lit(franchise.tokens).cast("bigint")
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
-        totals = {"train_tokens": F.lit(franchise.tokens).cast("bigint"), "perplexity": perplexity}
-        return keep(scores.withColumns(totals))
+        return keep(scores.withColumns({"train_tokens": tokens, "perplexity": perplexity}))
 
 
-def _number_words(stored: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The ``count`` of each training ``token``, and the token in each ``slot`` of each shard.
+def _number_words(shards: DataFrame, buckets: int) -> DataFrame:
+    """Tell each shard the ``tokens`` of its ``slots``, which are the end and then its words.
 
-    Tokens are numbered from the commonest on, since small numbers shuffle in fewer bytes.
+    Each bucket's own row has the hash ``keys`` and training ``counts`` of its words. They are
+    numbered from the commonest on, since small numbers shuffle in fewer bytes.
     """
-    entries = stored.select("shard", F.posexplode(F.arrays_zip("words", "counts"))).select(
-        "shard", F.col("pos").alias("slot"), F.col("col.words").alias("word"), "col.counts"
+
+    def ask(row: pa.Table) -> pa.Table:
+        # The end is spelled as the empty word.
+        words = pa.concat_arrays([pa.array([""]), Shard.words_of(row)])
+        counts = np.append(arrays.flat(row["counted"]).sum(), arrays.flat(row["counts"]))
+        keys = arrays.hash_texts(words)
+        owners = np.append(END, keys[1:] % buckets)
+        slots = np.arange(len(words), dtype=np.int32)
+        columns = {"slots": slots, "words": words, "counts": counts}
+        return exchange.questions(row["shard"][0].as_py(), owners, **columns)
+
+    def reply(asked: pa.Table) -> pa.Table:
+        bucket = asked["bucket"][0].as_py()
+        words = pc.list_flatten(asked["words"]).combine_chunks().dictionary_encode()
+        numbers = words.indices.to_numpy()
+        counts = np.bincount(numbers, arrays.flat(asked["counts"])).astype(np.int64)
+        order = np.lexsort((-counts, arrays.byte_lengths(words.dictionary) > 0))
+        tokens = (np.argsort(order) * buckets + bucket)[numbers]
+        told = exchange.replies(asked, slots=arrays.flat(asked["slots"]), tokens=tokens)
+        keys = arrays.hash_texts(words.dictionary)
+        return exchange.with_own_row(told, bucket=bucket, keys=keys[order], counts=counts[order])
+
+    slots = f"{exchange.ROUTE}, slots array<int>"
+    return (
+        shards.select("shard", "counted", "words", "counts")
+        .groupBy("shard")
+        .applyInArrow(ask, f"{slots}, words array<string>, counts array<bigint>")
+        .groupBy("bucket")
+        .applyInArrow(reply, f"{slots}, {arrays.long_lists('tokens', 'keys', 'counts')}")
     )
-    counts = entries.where("counts > 0").groupBy("word").agg(F.sum("counts").alias("count"))
-    ends = F.sum(F.size(F.filter("counted", lambda flag: flag))).alias("count")
-    end = stored.agg(ends).select(F.lit(END).cast("bigint").alias("token"), "count")
-    with Workspace() as brief:
-        ranked = surrogate_key(brief.store(counts), [F.desc("count"), "word"], "rank")
-        words = ranked.withColumn("token", F.col("rank") + END)
-        vocabulary = work.store(words.select("token", "count").union(end.where("count > 0")))
-        slots = work.store(entries.join(words, "word").select("shard", "slot", "token"))
-    return vocabulary, slots
 
 
 @dataclass(frozen=True)
 class _Corpus:
-    """The stored shards, the tokens of their words, and the number of buckets for bigrams."""
+    """The stored shards, the tokens of their words, and the number of buckets."""
 
     shards: DataFrame
-    slots: DataFrame
+    lexicon: DataFrame
     buckets: int
 
     def repeated_bigrams(self) -> DataFrame:
-        """For each bucket, the bigrams with several customers. The others have no choice of seat."""
+        """Each bucket's bigrams with several customers. The others have no choice of seat."""
 
         def gather(asked: pa.Table) -> pa.Table:
             _, contexts, dishes, customers = _pool(asked)
@@ -102,61 +125,55 @@ class _Corpus:
             repeated = {name: [values[customers > 1]] for name, values in found.items()}
             return pa.table({"bucket": asked["bucket"][:1], **repeated})
 
-        schema = "bucket bigint, contexts array<bigint>, dishes array<bigint>"
-        return self._questions().applyInArrow(gather, f"{schema}, customers array<bigint>")
+        schema = f"bucket bigint, {arrays.long_lists('contexts', 'dishes', 'customers')}"
+        return self._questions().applyInArrow(gather, schema)
 
     def bigram_weights(self, franchise: Franchise) -> DataFrame:
         """Answer each shard's bigrams with their customers less the discount for their tables."""
-        discount = franchise.discount
+        discount = franchise.predictor.discount
 
         def reply(asked: pa.Table, samples: pa.Table) -> pa.Table:
             numbers, _, _, customers = _pool(asked)
             tables = customers.astype(np.float64)
-            if len(samples):
-                tables[customers > 1] = arrays.flat(samples["tables"]).reshape(len(samples), -1).mean(0)
-            return shards.replies(asked, (customers - discount * tables).astype(np.float32)[numbers])
+            tables[customers > 1] = arrays.flat(samples["tables"]).reshape(len(samples), -1).mean(0)
+            weights = (customers - discount * tables).astype(np.float32)
+            return exchange.replies(asked, weights=weights[numbers])
 
-        by_bucket = self._questions().cogroup(franchise.seatings.groupBy("bucket"))
-        return by_bucket.applyInArrow(reply, "shard bigint, bucket bigint, answers array<float>")
+        by_bucket = self._questions().cogroup(franchise.seatings.groupBy("sender"))
+        return by_bucket.applyInArrow(reply, f"{exchange.ROUTE}, weights array<float>")
 
     def score(self, franchise: Franchise, weights: DataFrame) -> DataFrame:
         """Sum the log probabilities of each document's tokens."""
         buckets, predictor = self.buckets, franchise.predictor
 
-        def score_shard(rows: pa.Table, slots: pa.Table) -> pa.Table:
-            row, replied = (rows.filter(pc.is_valid(rows[name])) for name in ("codes", "answers"))
-            own = _Bigrams(row, slots, buckets)
-            # Each slot's row of ``slots``. The end comes after those rows, and the unknown last.
-            place = np.full(len(own.tokens), len(slots) + 1)
-            place[np.append(slots["slot"], -1)] = np.arange(len(slots) + 1)
-            counts, log_base, log_model = predictor.predict(
-                slots,
-                place[own.contexts],
-                place[own.dishes],
-                shards.answers(replied, own.buckets),
-            )
-
-            def per_document(values: np.ndarray) -> np.ndarray:
-                return np.add.reduceat(values[own.numbers], arrays.offsets(own.lengths)[:-1])
-
-            keys = [pc.list_flatten(row[name]) for name in ("ids", "counted")]
-            sums = map(per_document, [(counts > 0).astype(np.int64), log_base, log_model])
-            names = ["doc_id", "trained", "n_tokens", "n_known", "base_score", "score"]
-            return pa.table([*keys, own.lengths, *sums], names)
-
-        rows = self.shards.unionByName(weights, allowMissingColumns=True)
-        slots = self.slots.join(franchise.words, "token")
-        return rows.groupBy("shard").cogroup(slots.groupBy("shard")).applyInArrow(score_shard, _SCORES)
-
-    def _questions(self):
+        def score_shard(rows: pa.Table, words: pa.Table) -> pa.Table:
+            row, replied = (rows.filter(pc.is_valid(rows[name])) for name in ("codes", "weights"))
+            own = _Bigrams(row, words, buckets)
+            shares = {name: _by_slot(words, name) for name in predictor.columns}
+            (weights,) = exchange.answers(replied, own.buckets, "weights")
+            starts = arrays.offsets(own.lengths)[:-1]
+            measures = predictor.predict(shares, own.contexts, own.dishes, weights)
+            sums = (np.add.reduceat(values[own.numbers], starts) for values in measures)
+            keys = (pc.list_flatten(row[name]) for name in ("ids", "counted"))
+            return pa.table([*keys, own.lengths, *sums], list(_SCORES))
+
+        addressed = weights.withColumnRenamed("sender", "shard")
+        return (
+            self.shards.unionByName(addressed, allowMissingColumns=True)
+            .groupBy("shard")
+            .cogroup(franchise.describe(self.lexicon, buckets).groupBy("sender"))
+            .applyInArrow(score_shard, ", ".join(map(" ".join, _SCORES.items())))
+        )
+
+    def _questions(self) -> GroupedData:
         """Each shard's distinct bigrams with their training counts, grouped by bucket."""
         buckets = self.buckets
 
-        def ask(row: pa.Table, slots: pa.Table) -> pa.Table:
-            own = _Bigrams(row, slots, buckets)
-            trained = np.repeat(pc.list_flatten(row["counted"]).to_numpy(), own.lengths)
+        def ask(row: pa.Table, words: pa.Table) -> pa.Table:
+            own = _Bigrams(row, words, buckets)
+            trained = np.repeat(arrays.flat(row["counted"]), own.lengths)
             counts = np.bincount(own.numbers[trained], minlength=len(own.buckets))
-            return shards.questions(
+            return exchange.questions(
                 own.shard,
                 own.buckets,
                 contexts=own.tokens[own.contexts],
@@ -164,30 +181,34 @@ class _Corpus:
                 counts=counts.astype(np.int32),
             )
 
-        by_shard = self.shards.groupBy("shard").cogroup(self.slots.groupBy("shard"))
-        return by_shard.applyInArrow(ask, _QUESTIONS).groupBy("bucket")
+        schema = f"{exchange.ROUTE}, {arrays.long_lists('contexts', 'dishes')}, counts array<int>"
+        by_shard = self.shards.groupBy("shard").cogroup(self.lexicon.groupBy("sender"))
+        return by_shard.applyInArrow(ask, schema).groupBy("bucket")
 
 
 class _Bigrams:
     """A shard's distinct bigrams as pairs of slots, and its texts as a ragged array of them.
 
-    ``tokens`` holds the token of each slot. The last slot is the end, which also is the context
-    of a text's first word.
+    ``tokens`` holds the token of each slot. Slot 0 is the end, which also is the context of a
+    text's first word.
     """
 
-    def __init__(self, row: pa.Table, slots: pa.Table, buckets: int) -> None:
-        self.shard, codes, words = shards.Shard.read(row)
-        end = int(codes.max(initial=-1)) + 1
-        self.tokens = np.full(end + 1, _UNKNOWN)
-        self.tokens[np.append(slots["slot"], end)] = np.append(slots["token"], END)
-        self.lengths = words + 1
-
-        dishes = np.insert(codes, arrays.offsets(words)[1:], end)
+    def __init__(self, row: pa.Table, words: pa.Table, buckets: int) -> None:
+        self.shard, codes, lengths = Shard.read(row)
+        self.tokens, self.lengths = _by_slot(words, "tokens"), lengths + 1
+        dishes = np.insert(codes + 1, arrays.offsets(lengths)[1:], 0)
         contexts = np.roll(dishes, 1)
         self.numbers, found = arrays.number_pairs(contexts, dishes)
         self.contexts, self.dishes = contexts[found], dishes[found]
-        hashes = arrays.scramble(self.tokens[self.contexts], self.tokens[self.dishes])
-        self.buckets = (hashes % np.uint64(buckets)).astype(np.int64)
+        shifts = [(arrays.scramble(self.tokens, side) % buckets).astype(np.int32) for side in (0, 1)]
+        self.buckets = (shifts[0][self.contexts] + shifts[1][self.dishes]) % buckets
+
+
+def _by_slot(words: pa.Table, name: str) -> np.ndarray:
+    values = arrays.flat(words[name])
+    ordered = np.empty_like(values)
+    ordered[arrays.flat(words["slots"])] = values
+    return ordered
 
 
 def _pool(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -1,11 +1,13 @@
-"""The Gibbs sampler of the hierarchical Pitman-Yor bigram model, as a few Spark jobs per sweep.
+"""The Gibbs sampler of the hierarchical Pitman-Yor bigram model, as two shuffles per sweep.
 
-The state is a table of tokens. For each, it holds the ``tables`` of its own restaurant, and its
-``parent_customers`` and ``parent_tables`` as a dish of the parent. A sweep sends that state to the
-buckets of bigrams, reseats every bigram, sums the new tables by token, and reseats the parent.
+The buckets of bigrams reseat their customers, and report to the buckets of words how many tables
+that saved. Those sum the reports, reseat the parent restaurant, and reply with each token's new
+state: the ``tables`` of its own restaurant, and its ``parent_customers`` and ``parent_tables`` as
+a dish of the parent. Token ``t`` is word ``t // buckets`` of bucket ``t % buckets``.
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,15 +16,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm import arrays, seating
+from tillwise.llm import arrays, exchange, seating
 from tillwise.llm.workspace import Workspace
 
 # The token that ends a text. Its restaurant serves the first words.
-END = 1
+END = 0
 
-_SEATING = (
-    "bucket bigint, tables array<bigint>, tokens array<bigint>, "
-    "saved_as_context array<bigint>, saved_as_dish array<bigint>"
+_STATE = ("tables", "parent_customers", "parent_tables")
+_REPORTS = f"{exchange.ROUTE}, " + arrays.long_lists(
+    "tokens", "saved_as_context", "saved_as_dish", "tables"
 )
 # The concentrations among which the sampler chooses, all equally likely beforehand.
 _CONCENTRATIONS = [0.25 * 2**step for step in range(17)]
@@ -51,211 +53,230 @@ class Sampler:
 
 
 @dataclass(frozen=True)
-class Predictor:
-    """Turns rows of :attr:`Franchise.words` into probabilities.
+class Parent:
+    """The totals of the parent restaurant after a sweep, and the ``tokens`` of all training."""
 
-    ``specials`` holds two more such rows: those of the end and of an unknown word.
-    """
+    sampler: Sampler
+    tokens: int = 0
+    dishes: int = 0
+    customers: int = 0
+    tables: int = 0
+
+    @property
+    def total(self) -> float:
+        """The sum of the :meth:`weights` of all dishes and the unknown one."""
+        return self.sampler.parent_concentration + self.customers
+
+    def weights(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        """How strongly each dish draws the next customer, to its tables or to a new one."""
+        discount = self.sampler.discount
+        new_table = self.sampler.parent_concentration + discount * self.tables
+        return customers - discount * tables + new_table / (self.dishes + 1)
+
+
+@dataclass(frozen=True)
+class Predictor:
+    """Turns the sampled states of words into probabilities. It has a parent for each sample."""
 
     concentration: float
-    base_total: int
-    specials: dict[str, np.ndarray]
+    parents: tuple[Parent, ...]
+
+    @property
+    def discount(self) -> float:
+        return self.parents[0].sampler.discount
+
+    @property
+    def columns(self) -> dict[str, str]:
+        """The names and types of :meth:`shares`."""
+        names = (f"{name}{no}" for no in range(len(self.parents)) for name in ("passed", "chance"))
+        return {"counts": "array<bigint>", **dict.fromkeys(names, "array<float>")}
+
+    def shares(self, states: pa.Table) -> dict[str, np.ndarray]:
+        """Each word's count and, by sample, what its restaurant passes up and its chance there."""
+        shares = {"counts": arrays.flat(states["counts"][:1])}
+        for no, parent in enumerate(self.parents):
+            tables, *as_dish = (arrays.flat(states[name][no : no + 1]) for name in _STATE)
+            new_table = self.concentration + self.discount * tables
+            shares[f"passed{no}"] = np.float32(new_table / (self.concentration + shares["counts"]))
+            shares[f"chance{no}"] = np.float32(parent.weights(*as_dish) / parent.total)
+        return shares
 
     def predict(
-        self, words: pa.Table, contexts: np.ndarray, dishes: np.ndarray, weights: np.ndarray
+        self,
+        shares: Mapping[str, np.ndarray],
+        contexts: np.ndarray,
+        dishes: np.ndarray,
+        weights: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For bigrams of rows of ``words``: the dish's count, and both log10 probabilities."""
-        counts = np.append(words["count"], self.specials["count"])
-        backoffs, parents = (
-            np.vstack([arrays.flat(words[name]).reshape(-1, special.shape[1]), special])
-            for name, special in self.specials.items()
-            if name != "count"
-        )
-        passed_up = sum(b[contexts] * p[dishes] for b, p in zip(backoffs.T, parents.T, strict=True))
-        model = weights / (self.concentration + counts[contexts]) + passed_up / parents.shape[1]
-        return counts[dishes], np.log10((counts + 1) / self.base_total)[dishes], np.log10(model)
+        """For each bigram: 1 if its dish is known, and the add-one and the model's log10 chance."""
+        counts, samples = shares["counts"], range(len(self.parents))
+        by_parent = sum(shares[f"passed{n}"][contexts] * shares[f"chance{n}"][dishes] for n in samples)
+        model = weights / (self.concentration + counts)[contexts] + by_parent / len(samples)
+        base = (counts + 1) / (self.parents[0].tokens + self.parents[0].dishes + 1)
+        return np.sign(counts)[dishes], np.log10(base)[dishes], np.log10(model)
 
 
 @dataclass(frozen=True)
 class Franchise:
     """The sampled model.
 
-    ``seatings`` has, for each sample and bucket, the ``tables`` of the bucket's repeated bigrams.
-    ``words`` has each token's ``count`` and, for each sample, the share that its restaurant passes
-    up to the parent (``backoffs``) and its probability there (``parents``).
+    For each sample, ``seatings`` has the ``tables`` of each sender's repeated bigrams, and
+    ``states`` the state of each bucket's words.
     """
 
-    tokens: int
-    discount: float
-    seatings: DataFrame
-    words: DataFrame
     predictor: Predictor
+    seatings: DataFrame
+    states: DataFrame
 
+    @property
+    def tokens(self) -> int:
+        return self.predictor.parents[0].tokens
 
-@dataclass(frozen=True)
-class _Parent:
-    """The totals of the parent restaurant."""
+    def describe(self, lexicon: DataFrame, buckets: int) -> DataFrame:
+        """Add :meth:`Predictor.shares` for the ``tokens`` in each row of questions."""
+        predictor = self.predictor
 
-    sampler: Sampler
-    dishes: int
-    customers: int
-    tables: int
+        def reply(asked: pa.Table, states: pa.Table) -> pa.Table:
+            words = arrays.flat(asked["tokens"]) // buckets
+            shares = predictor.shares(states.sort_by("sample"))
+            found = exchange.replies(asked, **{name: own[words] for name, own in shares.items()})
+            return pa.table(asked.columns + found.columns[2:], [*asked.column_names, *shares])
 
-    def weight(self, customers, tables):
-        """A dish's share of :attr:`total`, from arrays or columns of its seating."""
-        discount = self.sampler.discount
-        new_table = self.sampler.parent_concentration + discount * self.tables
-        return customers - discount * tables + new_table / (self.dishes + 1)
-
-    @property
-    def total(self) -> float:
-        return self.sampler.parent_concentration + self.customers
+        schema = ", ".join(map(" ".join, [*lexicon.dtypes, *predictor.columns.items()]))
+        by_bucket = lexicon.groupBy("bucket").cogroup(self.states.groupBy("bucket"))
+        return by_bucket.applyInArrow(reply, schema)
 
 
 def sample_franchise(
-    vocabulary: DataFrame, bigrams: DataFrame, sampler: Sampler, work: Workspace
+    vocabulary: DataFrame, bigrams: DataFrame, buckets: int, sampler: Sampler, work: Workspace
 ) -> Franchise:
-    """Run the sweeps, given each token's ``count`` and each bucket's repeated bigrams."""
-    dishes, tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
-    mentioned = F.explode(F.array_union("contexts", "dishes")).alias("token")
-    mentions = work.store(bigrams.select("bucket", mentioned))
-
-    # The chain starts with every customer at a table of their own.
-    count = F.col("count")
-    start = {"tables": count, "parent_customers": count, "parent_tables": F.lit(1).cast("bigint")}
-    state, parent = vocabulary.withColumns(start), _Parent(sampler, dishes, tokens, dishes)
-    concentration, kept = sampler.concentration, []
-    random = np.random.default_rng(sampler.seed)
-    for sweep in range(sampler.burn_in + sampler.samples):
-        told = mentions.join(state.drop("count"), "token")
-        seated = work.store(_seat_contexts(bigrams, told, parent, concentration, random))
-        state = work.store(_seat_parent(vocabulary, seated, parent, random))
-        totals = state.agg(*(F.zeroifnull(F.sum(f"parent_{x}")) for x in ("customers", "tables")))
-        parent = _Parent(sampler, dishes, *totals.first())
-        if sweep < sampler.burn_in:
-            concentration = _draw_concentration(state, sampler.discount, random)
-        else:
-            kept.append((seated.select("bucket", "tables"), state, parent))
-
-    seatings, states, parents = zip(*kept, strict=True)
-    words = work.store(_side_by_side(vocabulary, states, parents, concentration))
-    unknown = (0, [1.0] * len(parents), [parent.weight(0, 0) / parent.total for parent in parents])
-    fields = ("count", "backoffs", "parents")
-    end = words.where(F.col("token") == END).select(*fields).first() or unknown
-    specials = {name: np.array(pair) for name, *pair in zip(fields, end, unknown, strict=True)}
-    predictor = Predictor(concentration, tokens + dishes + 1, specials)
-    return Franchise(tokens, sampler.discount, reduce(DataFrame.union, seatings), words, predictor)
-
-
-def _seat_contexts(
-    bigrams: DataFrame,
-    told: DataFrame,
-    parent: _Parent,
-    concentration: float,
-    random: np.random.Generator,
-) -> DataFrame:
-    """Reseat each bucket's bigrams, and sum by token the tables that sharing them has saved.
-
-    A token's auxiliary draws are keyed by the token, so all buckets see the same ones.
+    """Run the sweeps, given each bucket's words and each bucket's repeated bigrams."""
+    chain = _Chain(vocabulary, bigrams, buckets, sampler, work)
+    for _ in range(sampler.burn_in):
+        chain.seat_parent(chain.seat_contexts())
+        chain.draw_concentration()
+
+    parents, seatings, states = [], [], []
+    for sample in range(sampler.samples):
+        reports = work.store(chain.seat_contexts())
+        chain.seat_parent(reports)
+        parents.append(chain.parent)
+        seatings.append(reports.where("bucket IS NULL").select("sender", "tables"))
+        own_rows = chain.state.where("sender IS NULL")
+        states.append(own_rows.select("bucket", F.lit(sample).alias("sample"), "counts", *_STATE))
+    predictor = Predictor(chain.concentration, tuple(parents))
+    return Franchise(predictor, *(reduce(DataFrame.union, parts) for parts in (seatings, states)))
+
+
+class _Chain:
+    """The sampler's current ``state``, ``parent`` and ``concentration``.
+
+    It starts with as many tables for each bigram as the root of its customers.
     """
-    discount = parent.sampler.discount
-    context_seed, dish_seed, table_seed = random.integers(1 << 62, size=3)
-
-    def seat(row: pa.Table, state: pa.Table) -> pa.Table:
-        state = state.sort_by("token")
-        tokens, tables, customers, parent_tables = (
-            state[name].to_numpy()
-            for name in ("token", "tables", "parent_customers", "parent_tables")
-        )
-        shapes = concentration / discount + tables
-        appetites = discount * seating.gamma(shapes, arrays.scramble(tokens, context_seed))
-        weights = parent.weight(customers, parent_tables)
-        chances = seating.gamma(weights, arrays.scramble(tokens, dish_seed)) / parent.total
-
-        pairs = [arrays.flat(row[name]) for name in ("contexts", "dishes")]
-        contexts, dishes = (np.searchsorted(tokens, side) for side in pairs)
-        counts, keys = arrays.flat(row["customers"]), arrays.scramble(*pairs, table_seed)
-        drawn = seating.draw_tables(counts, appetites[contexts] * chances[dishes], discount, keys)
+
+    def __init__(self, vocabulary, bigrams, buckets: int, sampler: Sampler, work: Workspace) -> None:
+        self._vocabulary, self._bigrams = vocabulary.groupBy("bucket"), bigrams.groupBy("bucket")
+        self._buckets, self._work = buckets, work
+        self._random = np.random.default_rng(sampler.seed)
+        self.parent, self.concentration = Parent(sampler), sampler.concentration
+
+        def start(row: pa.Table) -> pa.Table:
+            hall = _Hall(row, buckets)
+            return hall.report(np.sqrt(hall.customers).astype(np.int64))
+
+        self.seat_parent(self._bigrams.applyInArrow(start, _REPORTS))
+
+    def seat_contexts(self) -> DataFrame:
+        """Reseat every bigram. A token's draws are keyed by its hash, so all buckets agree."""
+        parent, concentration, buckets = self.parent, self.concentration, self._buckets
+        discount = parent.sampler.discount
+        context_seed, dish_seed, table_seed = self._random.integers(1 << 62, size=3)
+
+        def seat(row: pa.Table, told: pa.Table) -> pa.Table:
+            hall = _Hall(row, buckets)
+            keys, tables, *as_dish = exchange.answers(told, hall.tokens % buckets, "keys", *_STATE)
+            shapes = concentration / discount + tables
+            appetites = discount * seating.gamma(shapes, arrays.scramble(keys, context_seed))
+            chances = seating.gamma(parent.weights(*as_dish), arrays.scramble(keys, dish_seed))
+            pulls = appetites[hall.contexts] * chances[hall.dishes] / parent.total
+            own_keys = arrays.scramble(keys[hall.contexts], keys[hall.dishes], table_seed)
+            return hall.report(seating.draw_tables(hall.customers, pulls, discount, own_keys))
+
+        told = self.state.where("sender IS NOT NULL").select("sender", "bucket", "keys", *_STATE)
+        return self._bigrams.cogroup(told.groupBy("sender")).applyInArrow(seat, _REPORTS)
+
+    def seat_parent(self, reports: DataFrame) -> None:
+        """Sum the contexts' tables by token, seat them in the parent, and store the new state."""
+        sampler, buckets, seed = self.parent.sampler, self._buckets, self._random.integers(1 << 62)
+        shape = sampler.parent_concentration / sampler.discount + self.parent.tables
+        pull = sampler.discount * self._random.gamma(shape) / (self.parent.dishes + 1)
+
+        def seat(words: pa.Table, asked: pa.Table) -> pa.Table:
+            keys, counts = arrays.flat(words["keys"]), arrays.flat(words["counts"])
+            places = arrays.flat(asked["tokens"]) // buckets
+            # A token is a context as often as it is a dish, since the end also starts a text.
+            tables, customers = (
+                counts - np.bincount(places, arrays.flat(asked[name]), len(counts)).astype(np.int64)
+                for name in ("saved_as_context", "saved_as_dish")
+            )
+            pulls, own_keys = np.full(len(keys), pull), arrays.scramble(keys, seed)
+            drawn = seating.draw_tables(customers, pulls, sampler.discount, own_keys)
+            state = dict(zip(("keys", *_STATE), (keys, tables, customers, drawn), strict=True))
+            return exchange.with_own_row(
+                exchange.replies(asked, **{name: own[places] for name, own in state.items()}),
+                bucket=words["bucket"][0].as_py(),
+                **{name: state[name] for name in _STATE},
+                counts=counts,
+                totals=np.sum([counts, counts > 0, customers, drawn], axis=1),
+                likelihoods=_log_likelihoods(counts, tables, sampler.discount),
+            )
+
+        lists = arrays.long_lists("keys", *_STATE, "counts", "totals")
+        asked = reports.where("bucket IS NOT NULL").drop("tables").groupBy("bucket")
+        schema = f"{exchange.ROUTE}, {lists}, likelihoods array<double>"
+        self.state = self._work.store(self._vocabulary.cogroup(asked).applyInArrow(seat, schema))
+        sums = _sum_arrays("totals", 4), _sum_arrays("likelihoods", len(_CONCENTRATIONS))
+        totals, self._likelihoods = self.state.where("sender IS NULL").agg(*sums).first()
+        self.parent = Parent(sampler, *totals)
+
+    def draw_concentration(self) -> None:
+        """Draw the contexts' concentration from its posterior, given their current seating."""
+        noise = self._random.gumbel(size=len(_CONCENTRATIONS))
+        self.concentration = _CONCENTRATIONS[np.argmax(self._likelihoods + noise)]
+
+
+class _Hall:
+    """A bucket's repeated bigrams, with their ``contexts`` and ``dishes`` indexing ``tokens``."""
+
+    def __init__(self, row: pa.Table, buckets: int) -> None:
+        self._number, self._buckets = row["bucket"][0].as_py(), buckets
+        self.customers = arrays.flat(row["customers"])
+        mentioned = np.append(arrays.flat(row["contexts"]), arrays.flat(row["dishes"]))
+        places, found = arrays.number_values(mentioned)
+        self.tokens, (self.contexts, self.dishes) = mentioned[found], np.split(places, 2)
+
+    def report(self, tables: np.ndarray) -> pa.Table:
+        """By token, how many fewer tables there are than customers. Its own row has ``tables``."""
         saved = {
-            f"saved_as_{role}": [np.bincount(side, counts - drawn, len(tokens)).astype(np.int64)]
-            for role, side in (("context", contexts), ("dish", dishes))
+            name: np.bincount(side, self.customers - tables, len(self.tokens)).astype(np.int64)
+            for name, side in (("saved_as_context", self.contexts), ("saved_as_dish", self.dishes))
         }
-        return pa.table({"bucket": row["bucket"], "tables": [drawn], "tokens": [tokens], **saved})
-
-    return bigrams.groupBy("bucket").cogroup(told.groupBy("bucket")).applyInArrow(seat, _SEATING)
-
-
-def _seat_parent(
-    vocabulary: DataFrame, seated: DataFrame, parent: _Parent, random: np.random.Generator
-) -> DataFrame:
-    """The next state: the contexts' tables summed by token, and then seated in the parent."""
-    discount, seed = parent.sampler.discount, random.integers(1 << 62)
-    shape = parent.sampler.parent_concentration / discount + parent.tables
-    pull = discount * random.gamma(shape) / (parent.dishes + 1)
-
-    def seat(tokens: pa.Array, customers: pa.Array) -> pa.Array:
-        keys, pulls = arrays.scramble(tokens.to_numpy(), seed), np.full(len(tokens), pull)
-        return pa.array(seating.draw_tables(customers.to_numpy(), pulls, discount, keys))
-
-    savings = seated.select(F.inline(F.arrays_zip("tokens", "saved_as_context", "saved_as_dish")))
-    # A token is a context as often as it is a dish, since the end also starts the next text.
-    count = F.sum("count")
-    return (
-        savings.withColumnRenamed("tokens", "token")
-        .unionByName(vocabulary, allowMissingColumns=True)
-        .groupBy("token")
-        .agg(
-            count.alias("count"),
-            (count - F.zeroifnull(F.sum("saved_as_context"))).alias("tables"),
-            (count - F.zeroifnull(F.sum("saved_as_dish"))).alias("parent_customers"),
-        )
-        .withColumn("parent_tables", F.arrow_udf(seat, "bigint")("token", "parent_customers"))
-    )
+        owners = self.tokens % self._buckets
+        reports = exchange.questions(self._number, owners, tokens=self.tokens, **saved)
+        return exchange.with_own_row(reports, sender=self._number, tables=tables)
 
 
-def _draw_concentration(state: DataFrame, discount: float, random: np.random.Generator) -> float:
-    """Draw the contexts' concentration from its posterior on a grid, given their seating."""
-    theta = F.col("concentration")
-    log_likelihood = _log_rising(theta / discount, "tables") - _log_rising(theta, "count")
-    posterior = dict(
-        state.groupBy("count", "tables")
-        .agg(F.count("*").alias("restaurants"))
-        .withColumn("concentration", F.explode(F.lit(_CONCENTRATIONS)))
-        .groupBy("concentration")
-        .agg(F.sum(F.col("restaurants") * log_likelihood))
-        .collect()
-    )
-    log_odds = np.array([posterior.get(value, 0.0) for value in _CONCENTRATIONS])
-    return _CONCENTRATIONS[np.argmax(log_odds + random.gumbel(size=len(log_odds)))]
-
-
-def _log_rising(start: Column, steps: str) -> Column:
-    """The log of start * (start + 1) * ..., with ``steps`` factors, by Stirling's series."""
-
-    def log_gamma(x: Column) -> Column:
-        y = x + 3
-        series = (y - 0.5) * F.log(y) - y + 1 / (12 * y) + math.log(2 * math.pi) / 2
-        return series - F.log(x * (x + 1) * (x + 2))
-
-    return log_gamma(start + F.col(steps)) - log_gamma(start)
-
-
-def _side_by_side(
-    vocabulary: DataFrame, states: tuple, parents: tuple, concentration: float
-) -> DataFrame:
-    """Set the samples of each token side by side."""
-    words = vocabulary
-    for sample, (state, parent) in enumerate(zip(states, parents, strict=True)):
-        passed_up = concentration + parent.sampler.discount * F.col("tables")
-        weight = parent.weight(F.col("parent_customers"), F.col("parent_tables"))
-        shares = state.select(
-            "token",
-            (passed_up / (concentration + F.col("count"))).cast("float").alias(f"backoffs{sample}"),
-            (weight / parent.total).cast("float").alias(f"parents{sample}"),
-        )
-        words = words.join(shares, "token")
-    gathered = (
-        F.array(*(f"{name}{sample}" for sample in range(len(states)))).alias(name)
-        for name in ("backoffs", "parents")
+def _log_likelihoods(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+    """How well each concentration explains these restaurants, up to a constant."""
+    seatings, crowds = (np.unique(sizes, return_counts=True) for sizes in (tables, customers))
+
+    def log_rising(start: float, steps: np.ndarray, restaurants: np.ndarray) -> float:
+        return restaurants @ (np.array([*map(math.lgamma, start + steps)]) - math.lgamma(start))
+
+    return np.array(
+        [log_rising(own / discount, *seatings) - log_rising(own, *crowds) for own in _CONCENTRATIONS]
     )
-    return words.select("token", "count", *gathered)
+
+
+def _sum_arrays(name: str, size: int) -> Column:
+    return F.array(*(F.zeroifnull(F.sum(F.col(name)[place])) for place in range(size)))

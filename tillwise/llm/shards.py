@@ -1,10 +1,7 @@
-"""A corpus as shards of coded words, and a way for shards to look up corpus-wide counts.
+"""A corpus as shards of coded words.
 
 A row for each word or n-gram would be many times the size of the corpus. Instead, a shard holds a
-few megabytes of whole documents as one row. To learn something about its n-grams, it sends each
-distinct one, once, to the bucket that owns it (:func:`questions`). The bucket combines what all
-shards sent and answers in the same order (:func:`replies`), so no key travels back
-(:func:`answers`). However common an n-gram is, its bucket gets one entry from each shard at most.
+few megabytes of whole documents as one row, on which a task works with array operations.
 """
 
 from collections.abc import Iterator
@@ -74,33 +71,10 @@ class Shard(NamedTuple):
         codes = np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
         return cls(row["shard"][0].as_py(), codes, lengths)
 
-
-def questions(shard: int, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row for each bucket, with the part of each column that the bucket owns."""
-    order = _by_bucket(buckets)
-    sizes = np.bincount(buckets)
-    used = np.flatnonzero(sizes)
-    parts = {name: arrays.to_lists(values[order], sizes[used]) for name, values in columns.items()}
-    return pa.table({"shard": np.full(len(used), shard), "bucket": used, **parts})
-
-
-def replies(asked: pa.Table, values: np.ndarray) -> pa.Table:
-    """Cut one value for each question to a bucket into ``answers`` for each shard."""
-    parts = arrays.to_lists(values, arrays.list_lengths(asked.columns[-1]))
-    return pa.table({"shard": asked["shard"], "bucket": asked["bucket"], "answers": parts})
-
-
-def answers(replied: pa.Table, buckets: np.ndarray) -> np.ndarray:
-    """The answers to a shard, in the order in which it passed its questions."""
-    values = arrays.flat(replied.sort_by("bucket")["answers"])
-    ordered = np.empty_like(values)
-    ordered[_by_bucket(buckets)] = values
-    return ordered
-
-
-def _by_bucket(buckets: np.ndarray) -> np.ndarray:
-    # NumPy sorts narrow integers by radix.
-    return np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
+    @staticmethod
+    def words_of(row: pa.Table) -> pa.Array:
+        """The distinct words in a table of one row."""
+        return pc.list_flatten(row["words"]).combine_chunks().cast(pa.string())
 
 
 def _encode(docs: pa.RecordBatch) -> pa.RecordBatch:

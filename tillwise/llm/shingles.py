@@ -14,11 +14,11 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm import arrays, shards
+from tillwise.llm import arrays, exchange
+from tillwise.llm.shards import Shard
 
 SKETCH_WORDS = 4
 
@@ -90,21 +90,21 @@ def profile_documents(stored_shards: DataFrame, similarity: Similarity) -> DataF
         # The bucket stands for the upper half of the hash. Shingles that agree in both only pool
         # their counts, which still is one order for all documents.
         tags = sets.hashes.astype(np.int32)
-        return shards.questions(sets.shard.number, sets.buckets, tags=tags, counts=counts)
+        return exchange.questions(sets.shard.number, sets.buckets, tags=tags, counts=counts)
 
     def reply(asked: pa.Table) -> pa.Table:
-        numbers, _ = arrays.number_values(arrays.flat(asked["tags"]))
+        numbers, _ = arrays.number_values(arrays.flat(asked["tags"]).view(np.uint32))
         totals = np.bincount(numbers, arrays.flat(asked["counts"]))
-        return shards.replies(asked, totals.clip(max=2**31 - 1).astype(np.int32)[numbers])
+        return exchange.replies(asked, counts=totals.clip(max=2**31 - 1).astype(np.int32)[numbers])
 
     def profile(row: pa.Table, replied: pa.Table) -> pa.Table:
         sets = _ShingleSets(row, similarity.width, buckets)
-        return _profiles(row, sets, shards.answers(replied, sets.buckets), similarity)
+        return _profiles(row, sets, *exchange.answers(replied, sets.buckets, "counts"), similarity)
 
     frequencies = (
-        by_shard.applyInArrow(ask, "shard bigint, bucket bigint, tags array<int>, counts array<int>")
+        by_shard.applyInArrow(ask, f"{exchange.ROUTE}, tags array<int>, counts array<int>")
         .groupBy("bucket")
-        .applyInArrow(reply, "shard bigint, bucket bigint, answers array<int>")
+        .applyInArrow(reply, f"{exchange.ROUTE}, counts array<int>")
     )
     return by_shard.cogroup(frequencies.groupBy("shard")).applyInArrow(profile, _PROFILE)
 
@@ -113,29 +113,39 @@ class _ShingleSets:
     """A shard's distinct shingles, and its documents as a ragged array of ``members`` of them."""
 
     def __init__(self, row: pa.Table, width: int, buckets: int) -> None:
-        self.shard = shards.Shard.read(row)
-        self.words = pc.list_flatten(row["words"]).combine_chunks()
+        self.shard, self.words = Shard.read(row), Shard.words_of(row)
         lengths = self.shard.lengths
 
         # Short texts are filled up with a code of their own.
         padded = np.where(lengths > 0, np.maximum(lengths, width), 0)
-        codes = np.full(padded.sum(), len(self.words), np.int32)
-        places = arrays.positions(padded)
-        codes[places < np.repeat(lengths, padded)] = self.shard.codes
-        starts = np.flatnonzero(places <= np.repeat(padded - width, padded))
-        del places
-
-        numbers, found = arrays.number_pairs(*(half[starts] for half in _halves(codes, width)))
-        spellings = self.words.to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, [*spellings, ""]), np.uint64)
-        self.hashes = arrays.scramble(*(word_hashes[codes[starts[found] + k]] for k in range(width)))
-        self.buckets = (self.hashes >> np.uint64(32)).astype(np.int64) % buckets
-
-        numbers |= arrays.row_numbers(np.maximum(padded - width + 1, 0)) << 32
-        numbers.sort()
-        cells = numbers[np.diff(numbers, prepend=-1) != 0]
+        gaps = np.repeat(arrays.offsets(lengths)[1:], padded - lengths)
+        codes = np.insert(self.shard.codes, gaps, len(self.words))
+        within_text = np.ones(len(codes), bool)
+        within_text[arrays.offsets(padded[padded > 0])[1:, None] - np.arange(1, width)] = False
+
+        def starting(values: np.ndarray) -> np.ndarray:
+            return values[within_text[: len(values)]]
+
+        numbers, found = arrays.number_pairs(*map(starting, _halves(codes, width)))
+        word_hashes = np.append(arrays.hash_texts(self.words), 1)[codes]
+        self.hashes = arrays.scramble(starting(_run_hashes(word_hashes, width))[found])
+        self.buckets = (self.hashes >> np.uint64(32)).astype(np.uint32) % buckets
+
+        cells = np.repeat(np.arange(len(lengths)) << 32, np.maximum(padded - width + 1, 0))
+        cells |= numbers
+        cells.sort()
+        cells = cells[np.diff(cells, prepend=-1) != 0]
         self.members = cells.astype(np.int32)
-        self.sizes = np.bincount(cells >> 32, minlength=len(lengths))
+        self.sizes = np.diff(np.searchsorted(cells, np.arange(len(lengths) + 1) << 32))
+
+
+def _run_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A polynomial in the hashes of each run of ``width`` words, modulo 2 ** 64."""
+    runs = word_hashes[: max(len(word_hashes) - width + 1, 0)].copy()
+    for step in range(1, width):
+        runs *= 1_000_003
+        runs += word_hashes[step : step + len(runs)]
+    return runs
 
 
 def _halves(codes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
