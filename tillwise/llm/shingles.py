@@ -106,7 +106,7 @@ def profile_documents(stored_shards: DataFrame, similarity: Similarity) -> DataF
         .groupBy("bucket")
         .applyInArrow(reply, f"{exchange.ROUTE}, counts array<int>")
     )
-    return by_shard.cogroup(frequencies.groupBy("shard")).applyInArrow(profile, _PROFILE)
+    return by_shard.cogroup(frequencies.groupBy("sender")).applyInArrow(profile, _PROFILE)
 
 
 class _ShingleSets:
