@@ -91,9 +91,14 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def long_lists(*names: str) -> str:
-    """The Spark schema of columns that hold lists of 64-bit integers."""
-    return ", ".join(f"{name} array<bigint>" for name in names)
+def join_words(words: pa.Array, lengths: np.ndarray) -> pa.Array:
+    """A ragged array of words as one text for each row, with a space between its words."""
+    return pc.binary_join(to_lists(words, lengths), " ")
+
+
+def unjoin_words(texts: pa.ChunkedArray) -> pa.Array:
+    """The words of all texts of :func:`join_words`, where an empty text is one empty word."""
+    return pc.split_pattern(texts.combine_chunks().cast(pa.string()), " ").flatten()
 
 
 def hash_texts(texts: pa.Array) -> np.ndarray:

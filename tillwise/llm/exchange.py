@@ -1,4 +1,4 @@
-"""Looking up corpus-wide figures for many keys, with arrays in place of a row for each key.
+"""Looking up corpus-wide figures for many keys, without a row for each key.
 
 A task sends each of its distinct keys, once, to the bucket that owns it (:func:`questions`). The
 bucket combines what all senders asked and answers in the same order (:func:`replies`), so no key
@@ -6,42 +6,54 @@ has to travel back (:func:`answers`). However common a key is, its bucket gets a
 from each sender. Spark moves the rows, grouped first by ``bucket`` and then by ``sender``.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 
-from tillwise.llm import arrays
+from tillwise.llm import arrays, packing
 
 ROUTE = "sender bigint, bucket bigint"
 
 
 def questions(sender: int, buckets: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.Table:
-    """One row for each bucket, with the part of each column that the bucket owns."""
+    """One row for each bucket, with the part of each column that the bucket owns.
+
+    Numbers are packed and words joined. The first column must hold numbers.
+    """
     order, sizes = _by_bucket(buckets), np.bincount(buckets)
     used = np.flatnonzero(sizes)
-    parts = {name: arrays.to_lists(own.take(order), sizes[used]) for name, own in columns.items()}
+
+    def cut(values: np.ndarray | pa.Array) -> pa.Array:
+        gather = arrays.join_words if isinstance(values, pa.Array) else packing.pack
+        return gather(values.take(order), sizes[used])
+
+    parts = {name: cut(values) for name, values in columns.items()}
     return pa.table({"sender": np.full(len(used), sender), "bucket": used, **parts})
 
 
 def replies(asked: pa.Table, **columns: np.ndarray) -> pa.Table:
     """Cut columns with a value for each question to a bucket into one row for each sender."""
-    sizes = arrays.list_lengths(asked.column(2))
-    parts = {name: arrays.to_lists(values, sizes) for name, values in columns.items()}
+    sizes = packing.sizes(asked.column(2))
+    parts = {name: packing.pack(values, sizes) for name, values in columns.items()}
     return pa.table({"sender": asked["sender"], "bucket": asked["bucket"], **parts})
 
 
-def answers(replied: pa.Table, buckets: np.ndarray, *names: str) -> list[np.ndarray]:
+def answers(
+    replied: pa.Table, buckets: np.ndarray, *names: str, unpack: Callable = packing.unpack
+) -> list[np.ndarray]:
     """Columns of the replies to a sender, in the order in which it passed its questions."""
     order, rows, columns = _by_bucket(buckets), replied.sort_by("bucket"), []
-    for values in (arrays.flat(rows[name]) for name in names):
+    for values in (unpack(rows[name]) for name in names):
         columns.append(np.empty_like(values))
         columns[-1][order] = values
     return columns
 
 
 def with_own_row(rows: pa.Table, **columns: object) -> pa.Table:
-    """Add a row of further columns that is sent nowhere. It holds what the task keeps."""
-    own = pa.table({name: [value] for name, value in columns.items()})
-    return pa.concat_tables([rows, own], promote_options="default")
+    """Add a row that is sent nowhere and holds what the task keeps. Arrays in it are packed."""
+    own = {n: packing.pack(v) if isinstance(v, np.ndarray) else [v] for n, v in columns.items()}
+    return pa.concat_tables([rows, pa.table(own)], promote_options="default")
 
 
 def _by_bucket(buckets: np.ndarray) -> np.ndarray:

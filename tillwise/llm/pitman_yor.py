@@ -9,6 +9,7 @@ Nothing is pruned or broadcast. Words and bigrams are dealt into as many buckets
 shards, bigrams by both their words, so that even the largest restaurant is spread over all tasks.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillwise.llm import arrays, exchange
+from tillwise.llm import arrays, exchange, packing
+from tillwise.llm.packing import unpack, unpack_floats
 from tillwise.llm.restaurants import END, Franchise, Sampler, sample_franchise
 from tillwise.llm.shards import SHARD_BYTES, Shard, make_shards
 from tillwise.llm.workspace import Workspace, keep
@@ -62,8 +64,7 @@ def score_texts(
         vocabulary = numbered.where("sender IS NULL").select("bucket", "keys", "counts")
 
         corpus = _Corpus(shards.drop("words", "counts"), lexicon, buckets)
-        bigrams = work.store(corpus.repeated_bigrams())
-        franchise = sample_franchise(vocabulary, bigrams, buckets, sampler, work)
+        franchise = sample_franchise(vocabulary, corpus.repeated_bigrams(), buckets, sampler, work)
         scores = corpus.score(franchise, work.store(corpus.bigram_weights(franchise)))
         tokens = F.lit(franchise.tokens).cast("bigint")
         perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
@@ -79,32 +80,32 @@ def _number_words(shards: DataFrame, buckets: int) -> DataFrame:
 
     def ask(row: pa.Table) -> pa.Table:
         # The end is spelled as the empty word.
-        words = pa.concat_arrays([pa.array([""]), Shard.words_of(row)])
-        counts = np.append(arrays.flat(row["counted"]).sum(), arrays.flat(row["counts"]))
+        words = arrays.unjoin_words(row["words"])
+        counts = np.append(arrays.flat(row["counted"]).sum(), unpack(row["counts"]))
         keys = arrays.hash_texts(words)
         owners = np.append(END, keys[1:] % buckets)
-        slots = np.arange(len(words), dtype=np.int32)
+        slots = np.arange(len(words))
         columns = {"slots": slots, "words": words, "counts": counts}
         return exchange.questions(row["shard"][0].as_py(), owners, **columns)
 
     def reply(asked: pa.Table) -> pa.Table:
         bucket = asked["bucket"][0].as_py()
-        words = pc.list_flatten(asked["words"]).combine_chunks().dictionary_encode()
+        words = arrays.unjoin_words(asked["words"]).dictionary_encode()
         numbers = words.indices.to_numpy()
-        counts = np.bincount(numbers, arrays.flat(asked["counts"])).astype(np.int64)
+        counts = np.bincount(numbers, unpack(asked["counts"])).astype(np.int64)
         order = np.lexsort((-counts, arrays.byte_lengths(words.dictionary) > 0))
         tokens = (np.argsort(order) * buckets + bucket)[numbers]
-        told = exchange.replies(asked, slots=arrays.flat(asked["slots"]), tokens=tokens)
+        told = exchange.replies(asked, slots=unpack(asked["slots"]), tokens=tokens)
         keys = arrays.hash_texts(words.dictionary)
         return exchange.with_own_row(told, bucket=bucket, keys=keys[order], counts=counts[order])
 
-    slots = f"{exchange.ROUTE}, slots array<int>"
+    slots = f"{exchange.ROUTE}, {packing.schema('slots')}"
     return (
         shards.select("shard", "counted", "words", "counts")
         .groupBy("shard")
-        .applyInArrow(ask, f"{slots}, words array<string>, counts array<bigint>")
+        .applyInArrow(ask, f"{slots}, words string, {packing.schema('counts')}")
         .groupBy("bucket")
-        .applyInArrow(reply, f"{slots}, {arrays.long_lists('tokens', 'keys', 'counts')}")
+        .applyInArrow(reply, f"{slots}, {packing.schema('tokens', 'keys', 'counts')}")
     )
 
 
@@ -122,10 +123,10 @@ class _Corpus:
         def gather(asked: pa.Table) -> pa.Table:
             _, contexts, dishes, customers = _pool(asked)
             found = {"contexts": contexts, "dishes": dishes, "customers": customers}
-            repeated = {name: [values[customers > 1]] for name, values in found.items()}
+            repeated = {name: packing.pack(own[customers > 1]) for name, own in found.items()}
             return pa.table({"bucket": asked["bucket"][:1], **repeated})
 
-        schema = f"bucket bigint, {arrays.long_lists('contexts', 'dishes', 'customers')}"
+        schema = f"bucket bigint, {packing.schema('contexts', 'dishes', 'customers')}"
         return self._questions().applyInArrow(gather, schema)
 
     def bigram_weights(self, franchise: Franchise) -> DataFrame:
@@ -135,12 +136,12 @@ class _Corpus:
         def reply(asked: pa.Table, samples: pa.Table) -> pa.Table:
             numbers, _, _, customers = _pool(asked)
             tables = customers.astype(np.float64)
-            tables[customers > 1] = arrays.flat(samples["tables"]).reshape(len(samples), -1).mean(0)
+            tables[customers > 1] = unpack(samples["tables"]).reshape(len(samples), -1).mean(0)
             weights = (customers - discount * tables).astype(np.float32)
             return exchange.replies(asked, weights=weights[numbers])
 
         by_bucket = self._questions().cogroup(franchise.seatings.groupBy("sender"))
-        return by_bucket.applyInArrow(reply, f"{exchange.ROUTE}, weights array<float>")
+        return by_bucket.applyInArrow(reply, f"{exchange.ROUTE}, {packing.schema('weights')}")
 
     def score(self, franchise: Franchise, weights: DataFrame) -> DataFrame:
         """Sum the log probabilities of each document's tokens."""
@@ -149,10 +150,11 @@ class _Corpus:
         def score_shard(rows: pa.Table, words: pa.Table) -> pa.Table:
             row, replied = (rows.filter(pc.is_valid(rows[name])) for name in ("codes", "weights"))
             own = _Bigrams(row, words, buckets)
-            shares = {name: _by_slot(words, name) for name in predictor.columns}
-            (weights,) = exchange.answers(replied, own.buckets, "weights")
+            (counts,) = _by_slot(words, ["counts"])
+            shares = _by_slot(words, predictor.columns, unpack_floats)
+            (weights,) = exchange.answers(replied, own.buckets, "weights", unpack=unpack_floats)
             starts = arrays.offsets(own.lengths)[:-1]
-            measures = predictor.predict(shares, own.contexts, own.dishes, weights)
+            measures = predictor.predict(counts, shares, own.contexts, own.dishes, weights)
             sums = (np.add.reduceat(values[own.numbers], starts) for values in measures)
             keys = (pc.list_flatten(row[name]) for name in ("ids", "counted"))
             return pa.table([*keys, own.lengths, *sums], list(_SCORES))
@@ -178,10 +180,10 @@ class _Corpus:
                 own.buckets,
                 contexts=own.tokens[own.contexts],
                 dishes=own.tokens[own.dishes],
-                counts=counts.astype(np.int32),
+                counts=counts,
             )
 
-        schema = f"{exchange.ROUTE}, {arrays.long_lists('contexts', 'dishes')}, counts array<int>"
+        schema = f"{exchange.ROUTE}, {packing.schema('contexts', 'dishes', 'counts')}"
         by_shard = self.shards.groupBy("shard").cogroup(self.lexicon.groupBy("sender"))
         return by_shard.applyInArrow(ask, schema).groupBy("bucket")
 
@@ -195,7 +197,7 @@ class _Bigrams:
 
     def __init__(self, row: pa.Table, words: pa.Table, buckets: int) -> None:
         self.shard, codes, lengths = Shard.read(row)
-        self.tokens, self.lengths = _by_slot(words, "tokens"), lengths + 1
+        (self.tokens,), self.lengths = _by_slot(words, ["tokens"]), lengths + 1
         dishes = np.insert(codes + 1, arrays.offsets(lengths)[1:], 0)
         contexts = np.roll(dishes, 1)
         self.numbers, found = arrays.number_pairs(contexts, dishes)
@@ -204,16 +206,16 @@ class _Bigrams:
         self.buckets = (shifts[0][self.contexts] + shifts[1][self.dishes]) % buckets
 
 
-def _by_slot(words: pa.Table, name: str) -> np.ndarray:
-    values = arrays.flat(words[name])
-    ordered = np.empty_like(values)
-    ordered[arrays.flat(words["slots"])] = values
-    return ordered
+def _by_slot(words: pa.Table, names: Sequence[str], read: Callable = unpack) -> list[np.ndarray]:
+    slots = unpack(words["slots"])
+    places = np.empty_like(slots)
+    places[slots] = np.arange(len(slots))
+    return [read(words[name])[places] for name in names]
 
 
 def _pool(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bigram of each question, then the bucket's bigrams in order, and their customers."""
-    contexts, dishes = arrays.flat(asked["contexts"]), arrays.flat(asked["dishes"])
+    contexts, dishes = unpack(asked["contexts"]), unpack(asked["dishes"])
     numbers, found = arrays.number_pairs(contexts, dishes)
-    customers = np.bincount(numbers, arrays.flat(asked["counts"])).astype(np.int64)
+    customers = np.bincount(numbers, unpack(asked["counts"])).astype(np.int64)
     return numbers, contexts[found], dishes[found], customers

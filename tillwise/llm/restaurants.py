@@ -7,23 +7,25 @@ a dish of the parent. Token ``t`` is word ``t // buckets`` of bucket ``t % bucke
 """
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm import arrays, exchange, seating
+from tillwise.llm import arrays, exchange, packing, seating
+from tillwise.llm.packing import unpack
 from tillwise.llm.workspace import Workspace
+from tillwise.operators.columns import union_all
 
 # The token that ends a text. Its restaurant serves the first words.
 END = 0
 
 _STATE = ("tables", "parent_customers", "parent_tables")
-_REPORTS = f"{exchange.ROUTE}, " + arrays.long_lists(
+_REPORTS = f"{exchange.ROUTE}, " + packing.schema(
     "tokens", "saved_as_context", "saved_as_dish", "tables"
 )
 # The concentrations among which the sampler chooses, all equally likely beforehand.
@@ -86,31 +88,29 @@ class Predictor:
         return self.parents[0].sampler.discount
 
     @property
-    def columns(self) -> dict[str, str]:
-        """The names and types of :meth:`shares`."""
-        names = (f"{name}{no}" for no in range(len(self.parents)) for name in ("passed", "chance"))
-        return {"counts": "array<bigint>", **dict.fromkeys(names, "array<float>")}
-
-    def shares(self, states: pa.Table) -> dict[str, np.ndarray]:
-        """Each word's count and, by sample, what its restaurant passes up and its chance there."""
-        shares = {"counts": arrays.flat(states["counts"][:1])}
+    def columns(self) -> list[str]:
+        """The names of the :meth:`shares`."""
+        return [f"{name}{no}" for no in range(len(self.parents)) for name in ("passed", "chance")]
+
+    def shares(self, counts: np.ndarray, states: pa.Table) -> Iterator[np.ndarray]:
+        """By sample: what each word's restaurant passes up, then the word's chance up there."""
         for no, parent in enumerate(self.parents):
-            tables, *as_dish = (arrays.flat(states[name][no : no + 1]) for name in _STATE)
+            tables, *as_dish = (unpack(states[name][no : no + 1]) for name in _STATE)
             new_table = self.concentration + self.discount * tables
-            shares[f"passed{no}"] = np.float32(new_table / (self.concentration + shares["counts"]))
-            shares[f"chance{no}"] = np.float32(parent.weights(*as_dish) / parent.total)
-        return shares
+            yield (new_table / (self.concentration + counts)).astype(np.float32)
+            yield (parent.weights(*as_dish) / parent.total).astype(np.float32)
 
     def predict(
         self,
-        shares: Mapping[str, np.ndarray],
+        counts: np.ndarray,
+        shares: Sequence[np.ndarray],
         contexts: np.ndarray,
         dishes: np.ndarray,
         weights: np.ndarray,
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each bigram: 1 if its dish is known, and the add-one and the model's log10 chance."""
-        counts, samples = shares["counts"], range(len(self.parents))
-        by_parent = sum(shares[f"passed{n}"][contexts] * shares[f"chance{n}"][dishes] for n in samples)
+        samples = list(batched(shares, 2))
+        by_parent = sum(passed[contexts] * chance[dishes] for passed, chance in samples)
         model = weights / (self.concentration + counts)[contexts] + by_parent / len(samples)
         base = (counts + 1) / (self.parents[0].tokens + self.parents[0].dishes + 1)
         return np.sign(counts)[dishes], np.log10(base)[dishes], np.log10(model)
@@ -133,16 +133,17 @@ class Franchise:
         return self.predictor.parents[0].tokens
 
     def describe(self, lexicon: DataFrame, buckets: int) -> DataFrame:
-        """Add :meth:`Predictor.shares` for the ``tokens`` in each row of questions."""
-        predictor = self.predictor
+        """Add the ``counts`` and :meth:`Predictor.shares` of each row's ``tokens``."""
+        predictor, names = self.predictor, ["counts", *self.predictor.columns]
 
         def reply(asked: pa.Table, states: pa.Table) -> pa.Table:
-            words = arrays.flat(asked["tokens"]) // buckets
-            shares = predictor.shares(states.sort_by("sample"))
-            found = exchange.replies(asked, **{name: own[words] for name, own in shares.items()})
-            return pa.table(asked.columns + found.columns[2:], [*asked.column_names, *shares])
+            words, sizes = unpack(asked["tokens"]) // buckets, packing.sizes(asked["tokens"])
+            counts = unpack(states["counts"][:1])
+            found = (counts, *predictor.shares(counts, states.sort_by("sample")))
+            added = [packing.pack(values[words], sizes) for values in found]
+            return pa.table(asked.columns + added, asked.column_names + names)
 
-        schema = ", ".join(map(" ".join, [*lexicon.dtypes, *predictor.columns.items()]))
+        schema = f"{lexicon.schema.toDDL()}, {packing.schema(*names)}"
         by_bucket = lexicon.groupBy("bucket").cogroup(self.states.groupBy("bucket"))
         return by_bucket.applyInArrow(reply, schema)
 
@@ -151,21 +152,24 @@ def sample_franchise(
     vocabulary: DataFrame, bigrams: DataFrame, buckets: int, sampler: Sampler, work: Workspace
 ) -> Franchise:
     """Run the sweeps, given each bucket's words and each bucket's repeated bigrams."""
-    chain = _Chain(vocabulary, bigrams, buckets, sampler, work)
-    for _ in range(sampler.burn_in):
-        chain.seat_parent(chain.seat_contexts())
-        chain.draw_concentration()
-
-    parents, seatings, states = [], [], []
-    for sample in range(sampler.samples):
-        reports = work.store(chain.seat_contexts())
-        chain.seat_parent(reports)
-        parents.append(chain.parent)
-        seatings.append(reports.where("bucket IS NULL").select("sender", "tables"))
-        own_rows = chain.state.where("sender IS NULL")
-        states.append(own_rows.select("bucket", F.lit(sample).alias("sample"), "counts", *_STATE))
-    predictor = Predictor(chain.concentration, tuple(parents))
-    return Franchise(predictor, *(reduce(DataFrame.union, parts) for parts in (seatings, states)))
+    with Workspace() as brief:
+        chain = _Chain(vocabulary, brief.store(bigrams), buckets, sampler, brief)
+        for _ in range(sampler.burn_in):
+            chain.seat_parent(chain.seat_contexts())
+            chain.draw_concentration()
+
+        parents, samples = [], []
+        for sample in range(sampler.samples):
+            with Workspace() as sweep:
+                reports = sweep.store(chain.seat_contexts())
+                chain.seat_parent(reports)
+                of_bigrams = reports.where("bucket IS NULL").select("sender", "tables")
+                of_words = chain.state.where("sender IS NULL").select("bucket", "counts", *_STATE)
+                kept = union_all([of_bigrams, of_words]).withColumn("sample", F.lit(sample))
+                samples.append(work.store(kept))
+                parents.append(chain.parent)
+    kept, predictor = union_all(samples), Predictor(chain.concentration, tuple(parents))
+    return Franchise(predictor, kept.where("bucket IS NULL"), kept.where("sender IS NULL"))
 
 
 class _Chain:
@@ -176,7 +180,7 @@ class _Chain:
 
     def __init__(self, vocabulary, bigrams, buckets: int, sampler: Sampler, work: Workspace) -> None:
         self._vocabulary, self._bigrams = vocabulary.groupBy("bucket"), bigrams.groupBy("bucket")
-        self._buckets, self._work = buckets, work
+        self._buckets, self._held = buckets, work.enter_context(Workspace())
         self._random = np.random.default_rng(sampler.seed)
         self.parent, self.concentration = Parent(sampler), sampler.concentration
 
@@ -212,11 +216,11 @@ class _Chain:
         pull = sampler.discount * self._random.gamma(shape) / (self.parent.dishes + 1)
 
         def seat(words: pa.Table, asked: pa.Table) -> pa.Table:
-            keys, counts = arrays.flat(words["keys"]), arrays.flat(words["counts"])
-            places = arrays.flat(asked["tokens"]) // buckets
+            keys, counts = unpack(words["keys"]), unpack(words["counts"])
+            places = unpack(asked["tokens"]) // buckets
             # A token is a context as often as it is a dish, since the end also starts a text.
             tables, customers = (
-                counts - np.bincount(places, arrays.flat(asked[name]), len(counts)).astype(np.int64)
+                counts - np.bincount(places, unpack(asked[name]), len(counts)).astype(np.int64)
                 for name in ("saved_as_context", "saved_as_dish")
             )
             pulls, own_keys = np.full(len(keys), pull), arrays.scramble(keys, seed)
@@ -227,14 +231,15 @@ class _Chain:
                 bucket=words["bucket"][0].as_py(),
                 **{name: state[name] for name in _STATE},
                 counts=counts,
-                totals=np.sum([counts, counts > 0, customers, drawn], axis=1),
+                totals=np.sum([counts, counts > 0, customers, drawn], axis=1).tolist(),
                 likelihoods=_log_likelihoods(counts, tables, sampler.discount),
             )
 
-        lists = arrays.long_lists("keys", *_STATE, "counts", "totals")
+        lists = packing.schema("keys", *_STATE, "counts")
         asked = reports.where("bucket IS NOT NULL").drop("tables").groupBy("bucket")
-        schema = f"{exchange.ROUTE}, {lists}, likelihoods array<double>"
-        self.state = self._work.store(self._vocabulary.cogroup(asked).applyInArrow(seat, schema))
+        schema = f"{exchange.ROUTE}, {lists}, totals array<bigint>, likelihoods array<double>"
+        with self._held.pop_all():  # The previous state goes once the new one is stored.
+            self.state = self._held.store(self._vocabulary.cogroup(asked).applyInArrow(seat, schema))
         sums = _sum_arrays("totals", 4), _sum_arrays("likelihoods", len(_CONCENTRATIONS))
         totals, self._likelihoods = self.state.where("sender IS NULL").agg(*sums).first()
         self.parent = Parent(sampler, *totals)
@@ -250,8 +255,8 @@ class _Hall:
 
     def __init__(self, row: pa.Table, buckets: int) -> None:
         self._number, self._buckets = row["bucket"][0].as_py(), buckets
-        self.customers = arrays.flat(row["customers"])
-        mentioned = np.append(arrays.flat(row["contexts"]), arrays.flat(row["dishes"]))
+        self.customers = unpack(row["customers"])
+        mentioned = np.append(unpack(row["contexts"]), unpack(row["dishes"]))
         places, found = arrays.number_values(mentioned)
         self.tokens, (self.contexts, self.dishes) = mentioned[found], np.split(places, 2)
 
@@ -266,16 +271,14 @@ class _Hall:
         return exchange.with_own_row(reports, sender=self._number, tables=tables)
 
 
-def _log_likelihoods(customers: np.ndarray, tables: np.ndarray, discount: float) -> np.ndarray:
+def _log_likelihoods(customers: np.ndarray, tables: np.ndarray, discount: float) -> list[float]:
     """How well each concentration explains these restaurants, up to a constant."""
-    seatings, crowds = (np.unique(sizes, return_counts=True) for sizes in (tables, customers))
+    opened, came = (np.unique(sizes, return_counts=True) for sizes in (tables, customers))
 
     def log_rising(start: float, steps: np.ndarray, restaurants: np.ndarray) -> float:
         return restaurants @ (np.array([*map(math.lgamma, start + steps)]) - math.lgamma(start))
 
-    return np.array(
-        [log_rising(own / discount, *seatings) - log_rising(own, *crowds) for own in _CONCENTRATIONS]
-    )
+    return [log_rising(own / discount, *opened) - log_rising(own, *came) for own in _CONCENTRATIONS]
 
 
 def _sum_arrays(name: str, size: int) -> Column:

@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.names import column
-from tillwise.llm import arrays
+from tillwise.llm import arrays, packing
 from tillwise.llm.batches import slices, text_of
 
 SHARD_BYTES = 8 << 20
 
 _SHARD = (
     "ids array<bigint>, counted array<boolean>, lengths array<bigint>, codes binary, "
-    "words array<string>, counts array<bigint>"
+    f"words string, {packing.schema('counts')}"
 )
 # What a document costs a shard besides its text.
 _ROW_BYTES = 32
@@ -33,7 +33,8 @@ def make_shards(
     """Cut the documents into shards, without a shuffle. Store them before use, to fix their ids.
 
     Words are cut at ASCII white space and have A to Z lower-cased. ``words`` are the shard's
-    distinct ones, and ``counts`` tells how often each occurs in the ``counted`` documents.
+    distinct ones, each after a space, and ``counts`` tells how often the ``counted`` documents
+    have each.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +75,7 @@ class Shard(NamedTuple):
     @staticmethod
     def words_of(row: pa.Table) -> pa.Array:
         """The distinct words in a table of one row."""
-        return pc.list_flatten(row["words"]).combine_chunks().cast(pa.string())
+        return arrays.unjoin_words(row["words"])[1:]
 
 
 def _encode(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -82,6 +83,7 @@ def _encode(docs: pa.RecordBatch) -> pa.RecordBatch:
     counted = np.repeat(docs["counted"].to_numpy(zero_copy_only=False), lengths)
     # The bytes of equal significance lie together, which compresses far better.
     planes = codes.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    spaced = pa.concat_arrays([pa.array([""]), words])
 
     def whole(values: np.ndarray | pa.Array) -> pa.Array:
         return arrays.to_lists(values, np.array([len(values)]))
@@ -92,7 +94,7 @@ def _encode(docs: pa.RecordBatch) -> pa.RecordBatch:
             "counted": whole(docs["counted"]),
             "lengths": whole(lengths),
             "codes": pa.array([pa.compress(planes, "zstd", asbytes=True)]),
-            "words": whole(words),
-            "counts": whole(np.bincount(codes[counted], minlength=len(words))),
+            "words": arrays.join_words(spaced, np.array([len(spaced)])),
+            "counts": packing.pack(np.bincount(codes[counted], minlength=len(words))),
         }
     )

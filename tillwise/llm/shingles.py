@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm import arrays, exchange
+from tillwise.llm import arrays, exchange, packing
 from tillwise.llm.shards import Shard
 
 SKETCH_WORDS = 4
@@ -86,25 +86,25 @@ def profile_documents(stored_shards: DataFrame, similarity: Similarity) -> DataF
 
     def ask(row: pa.Table) -> pa.Table:
         sets = _ShingleSets(row, similarity.width, buckets)
-        counts = np.bincount(sets.members, minlength=len(sets.hashes)).astype(np.int32)
+        counts = np.bincount(sets.members, minlength=len(sets.hashes))
         # The bucket stands for the upper half of the hash. Shingles that agree in both only pool
         # their counts, which still is one order for all documents.
-        tags = sets.hashes.astype(np.int32)
+        tags = sets.hashes.astype(np.uint32)
         return exchange.questions(sets.shard.number, sets.buckets, tags=tags, counts=counts)
 
     def reply(asked: pa.Table) -> pa.Table:
-        numbers, _ = arrays.number_values(arrays.flat(asked["tags"]).view(np.uint32))
-        totals = np.bincount(numbers, arrays.flat(asked["counts"]))
-        return exchange.replies(asked, counts=totals.clip(max=2**31 - 1).astype(np.int32)[numbers])
+        numbers, _ = arrays.number_values(packing.unpack(asked["tags"]))
+        totals = np.bincount(numbers, packing.unpack(asked["counts"]))
+        return exchange.replies(asked, counts=totals.astype(np.int64)[numbers])
 
     def profile(row: pa.Table, replied: pa.Table) -> pa.Table:
         sets = _ShingleSets(row, similarity.width, buckets)
         return _profiles(row, sets, *exchange.answers(replied, sets.buckets, "counts"), similarity)
 
     frequencies = (
-        by_shard.applyInArrow(ask, f"{exchange.ROUTE}, tags array<int>, counts array<int>")
+        by_shard.applyInArrow(ask, f"{exchange.ROUTE}, {packing.schema('tags', 'counts')}")
         .groupBy("bucket")
-        .applyInArrow(reply, f"{exchange.ROUTE}, counts array<int>")
+        .applyInArrow(reply, f"{exchange.ROUTE}, {packing.schema('counts')}")
     )
     return by_shard.cogroup(frequencies.groupBy("sender")).applyInArrow(profile, _PROFILE)
 
@@ -183,6 +183,6 @@ def _profiles(
             "unshared": unshared,
             "prefix": arrays.to_lists(prefixes, prefix_lengths),
             "sketch": arrays.matrix_to_lists(sketches),
-            "words": pc.binary_join(arrays.to_lists(words, lengths * may_link), " "),
+            "words": arrays.join_words(words, lengths * may_link),
         }
     )
