@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is link text, and the article that holds it (0 for none).
+    """A block's text, how much of it is link text, its article (0 for none), and if it is in main.
 
     A blank line stands where the layout breaks or page furniture was.
     """
@@ -19,6 +19,7 @@ class Line(NamedTuple):
     text: str
     linked: int
     article: int
+    in_main: bool = False
 
 
 def _names(text: str) -> frozenset[str]:
@@ -103,7 +104,7 @@ class _Page:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._linked, self._stack[-1][2]))
+            self.lines.append(Line(text, self._linked, self._stack[-1][2], self._open["main"] > 0))
         self._pieces, self._linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:

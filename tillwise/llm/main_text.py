@@ -69,8 +69,11 @@ def _lay_out(lines: list[Line], surge: int) -> list[Line]:
     """If the page marks its article, close the gaps inside that and blank the lines outside.
 
     Marked articles far shorter than the longest are teasers, and so are all of them if none would
-    make a surge while other text does.
+    make a surge while other text does. If the page marks its main part, the rest is blank too.
     """
+    blank = Line("", 0, 0)
+    if any(line.in_main and _weight(line) for line in lines):
+        lines = [line if line.in_main or line.article else blank for line in lines]
     sizes = Counter()
     for line in lines:
         sizes[line.article] += _weight(line)
@@ -79,7 +82,6 @@ def _lay_out(lines: list[Line], surge: int) -> list[Line]:
     if not longest or longest < surge < unmarked / 4:
         return lines
     articles = {article for article, size in sizes.items() if 2 * size >= longest}
-    blank = Line("", 0, 0)
     laid_out = (line if line.article in articles else blank for line in lines)
     return [line for line in laid_out if line.text or not line.article]
 
