@@ -21,6 +21,7 @@ from tillwise.llm.components import connected_components
 from tillwise.llm.shards import SHARD_BYTES, make_shards
 from tillwise.llm.shingles import SKETCH_WORDS, Similarity, profile_documents
 from tillwise.llm.workspace import Workspace, keep
+from tillwise.operators.joins import lookup
 
 # The groups that share a shingle are dealt into slices of about this many, each a key of its own.
 _SLICE_GROUPS = 256
@@ -77,8 +78,7 @@ def similar_pairs(
         members = grouped.select("shape", "id")
         within = members.join(members.toDF("shape", "other_id"), "shape").where("id < other_id")
         pairs = _candidate_pairs(grouped, similarity, work).unionByName(within.drop("shape"))
-        ordered = {"id": F.least("id", "other_id"), "other_id": F.greatest("id", "other_id")}
-        return keep(corpus.verify(pairs).withColumns(ordered)), keep(corpus.members())
+        return keep(corpus.verify(_each_once(pairs))), keep(corpus.members())
 
 
 def drop_near_duplicates(
@@ -123,7 +123,11 @@ class _Corpus:
         return found.select("doc_id", F.col("size").alias("n_shingles"), "text_id")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
-        """Those pairs of texts (``id``, ``other_id``) that link, with their ``jaccard`` index."""
+        """Those pairs of texts (``id``, ``other_id``) that link, with their ``jaccard`` index.
+
+        A text with very many partners should be the other one: by then the pairs carry words, so
+        Spark sees their true weight and splits them.
+        """
         texts = self.texts.select("id", "size", "words")
         overlap, size, other_size = F.col("overlap"), F.col("size"), F.col("other_size")
         return (
@@ -168,12 +172,11 @@ def _likely_pairs(texts: DataFrame, groups: DataFrame, similarity: Similarity) -
     hub = F.struct((F.col("size") - F.col("rest")).alias("place"), "id", "size", "rest")
     hubs = postings.groupBy("shingle").agg(F.min(hub).alias("hub"), F.count("*").alias("groups"))
     between = (
-        postings.join(hubs.where("groups > 1"), "shingle")
+        lookup(postings, hubs.where("groups > 1"), ["shingle"], "inner")
         .where(similarity.reached(F.least("rest", "hub.rest"), F.col("size"), F.col("hub.size")))
         .select("id", F.col("hub.id").alias("other_id"))
     )
-    ordered = {"id": F.greatest("id", "other_id"), "other_id": F.least("id", "other_id")}
-    return within.unionByName(between).where("id != other_id").withColumns(ordered).distinct()
+    return within.unionByName(between).where("id != other_id").distinct()
 
 
 def _candidate_pairs(texts: DataFrame, similarity: Similarity, work: Workspace) -> DataFrame:
@@ -219,7 +222,7 @@ def _group_pairs(groups: DataFrame, similarity: Similarity, work: Workspace) ->
         "shingle = other_shingle AND slice = other_slice"
         " AND (other_component = main OR other_component < component)"
     )
-    return probes.join(indexed, meet & _may_link(similarity)).select("id", "other_id").distinct()
+    return _each_once(probes.join(indexed, meet & _may_link(similarity)))
 
 
 def _may_link(similarity: Similarity) -> Column:
@@ -238,6 +241,11 @@ def _may_link(similarity: Similarity) -> Column:
     return similarity.reached(most, size, other_size)
 
 
+def _each_once(pairs: DataFrame) -> DataFrame:
+    ids = ("id", "other_id")
+    return pairs.select(F.least(*ids), F.greatest(*ids)).toDF(*ids).distinct()
+
+
 def _with_components(rows: DataFrame, classes: DataFrame) -> DataFrame:
     joined = rows.join(classes, "id", "left")
     return joined.withColumn("component", F.coalesce("component", "id"))
