@@ -127,23 +127,11 @@ def fit_languages(
 ) -> LanguageModel:
     """Fit the model on a sample of at most ``max_rows`` labelled rows, even among the languages.
 
-    The sample depends only on the texts and labels. Rows without a label or a letter are ignored.
-    ``cost`` is what the machines pay for violating their margin.
+    The sample depends only on the texts and labels. Rows without a label or a letter are ignored,
+    and repeated rows count once. ``cost`` is what the machines pay for violating their margin.
     """
     labelled = docs.select(column(label).alias("label"), text_of(text).alias("text")).dropna()
-    sizes = labelled.groupBy("label").agg(F.count("*").alias("rows"))
-    # About the row's place within its language, if that were sorted by hash.
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) * F.col("rows")
-    sample = (
-        labelled.join(sizes, "label")
-        .withColumn("place", place)
-        .where(F.col("place") < max_rows / max(sizes.count(), 1))
-        .select("place", "label", map_slices(F.col("text"), lambda: _pack, "binary").alias("packed"))
-        .dropna()
-        .orderBy("place", "label")
-        .limit(max_rows)
-        .toArrow()
-    )
+    sample = _sample_profiles(labelled, max_rows)
     if not len(sample):
         return LanguageModel(None, {})
 
@@ -159,6 +147,27 @@ def fit_languages(
     return LanguageModel(Panel.fit(profiles, kin, cost), panels)
 
 
+def _sample_profiles(labelled: DataFrame, max_rows: int) -> pa.Table:
+    """The ``label`` and ``packed`` profile of each language's distinct texts of lowest hash."""
+    # About the row's place within its language, if that were sorted by hash.
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) * F.col("rows")
+    packed = map_slices(F.col("text"), lambda: _pack, "binary", max_rows=_SLICE_ROWS)
+    with Workspace() as work:
+        # Stored, the counts have a known size, so Spark broadcasts them if they are few.
+        sizes = work.store(labelled.groupBy("label").agg(F.count("*").alias("rows")))
+        return (
+            labelled.join(sizes, "label")
+            .withColumn("place", place)
+            .where(F.col("place") < max_rows / max(sizes.count(), 1))
+            .distinct()
+            .select("place", "label", packed.alias("packed"))
+            .dropna()
+            .orderBy("place", "label")
+            .limit(max_rows)
+            .toArrow()
+        )
+
+
 def _fit_machine(points: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
     """A hinge-loss linear SVM by dual coordinate descent (Hsieh et al., 2008).
 
