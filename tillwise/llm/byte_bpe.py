@@ -49,7 +49,7 @@ def encode(
         encoder = Encoder(*tables.value, pattern)
         return (lambda texts: _pack(encoder.encode(texts))) if packed else encoder.encode
 
-    ids = map_slices(text_of(text), start, "binary" if packed else "array<int>", 8 << 20)
+    ids = map_slices(text_of(text), start, "binary" if packed else "array<int>", 4 << 20)
     size = F.octet_length("token_ids") / _ID.itemsize if packed else F.size("token_ids")
     return docs.withColumn("token_ids", ids).withColumn("n_tokens", size.cast("bigint"))
 
