@@ -3,8 +3,10 @@
 import io
 import math
 import os
-from collections.abc import Iterable
-from contextlib import redirect_stdout
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from itertools import count
 from pathlib import Path
 
@@ -38,6 +40,8 @@ def start_session(warehouse: Path) -> SparkSession:
 
 def sample_data(size: str) -> str:
     """The data folder of one size, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], size)
 
 
@@ -54,10 +58,30 @@ def final_plan(df: DataFrame) -> str:
     return text.getvalue().partition("\n+- == Initial Plan ==")[0]
 
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the jobs of a block have ``read`` from files and ``shuffled``."""
+    moved, context, group = Counter(), spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        if tracker.getStageInfo(number):
+            stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+            moved.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
+def run_sql(
+    sql: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS
+) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Run DuckDB SQL over a data folder. Returns the columns with their types, and the rows."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{source}'")
@@ -66,9 +90,11 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]
         return list(zip(result.columns, kinds, strict=True)), result.fetchall()
 
 
-def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    df: DataFrame, sql: str, data_dir: str, tables: Iterable[str] = TABLE_SCHEMAS
+) -> None:
     """Assert that Spark and DuckDB give the same columns, types and rows."""
-    columns, expected = run_sql(sql, data_dir)
+    columns, expected = run_sql(sql, data_dir, tables)
     assert df.dtypes == columns
     assert_same_rows(df, expected)
 
