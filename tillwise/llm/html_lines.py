@@ -6,20 +6,32 @@ twice or cut off.
 
 import re
 from collections import Counter
+from collections.abc import Set
 from html import unescape
 from typing import NamedTuple
 
 
 class Line(NamedTuple):
-    """A block's text, how much of it is link text, its article (0 for none), and if it is in main.
+    """A block's text and how much of it is link text. A blank line stands where the layout breaks.
 
-    A blank line stands where the layout breaks or page furniture was.
+    ``article`` and ``container`` number the marked article and the layout block that hold it, with
+    0 for none.
     """
 
-    text: str
-    linked: int
-    article: int
+    text: str = ""
+    linked: int = 0
+    article: int = 0
+    container: int = 0
     in_main: bool = False
+    is_title: bool = False
+
+
+class _Element(NamedTuple):
+    name: str = ""
+    labels: Set[str] = frozenset()
+    within: int = 0
+    article: int = 0
+    container: int = 0
 
 
 def _names(text: str) -> frozenset[str]:
@@ -38,7 +50,9 @@ _LAYOUT_BLOCKS = _names("article body center div main section table")
 _FURNITURE_BLOCKS = _names("aside dialog fieldset footer form header menu nav")
 _CONTROLS = _names("audio button canvas datalist label object select svg template video")
 _SELF_ENDING = _names("a dd dt li option p td th tr")
-_BLOCKS = _TEXT_BLOCKS | _LAYOUT_BLOCKS | _FURNITURE_BLOCKS
+_WHOLE_PAGE = _names("body html main")
+_BREAKS = _LAYOUT_BLOCKS | _FURNITURE_BLOCKS
+_BLOCKS = _TEXT_BLOCKS | _BREAKS
 
 # Words by which a class, id or role marks page furniture.
 _FURNITURE_WORDS = _names(
@@ -87,15 +101,15 @@ def strip_markup(html: str) -> list[Line]:
 
 
 class _Page:
-    """The open elements, each with what it lies within and its article, and the lines so far."""
+    """The open elements, and the lines so far."""
 
     def __init__(self) -> None:
         self.lines: list[Line] = []
-        self._stack, self._open, self._articles = [("", 0, 0)], Counter(), 0
+        self._stack, self._open, self._last_closed = [_Element()], Counter(), _Element()
         self._pieces, self._linked = [], 0
 
     def add_text(self, text: str) -> None:
-        within = self._stack[-1][1]
+        within = self._stack[-1].within
         byline = within & (_ARTICLE_HEADER | _HEADING) == _ARTICLE_HEADER
         if text and not within & _FURNITURE and not byline:
             text = unescape(_LONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text
@@ -104,11 +118,12 @@ class _Page:
 
     def end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.lines.append(Line(text, self._linked, self._stack[-1][2], self._open["main"] > 0))
+            holder, marks = self._stack[-1], (self._open["main"] > 0, self._open["h1"] > 0)
+            self.lines.append(Line(text, self._linked, holder.article, holder.container, *marks))
         self._pieces, self._linked = [], 0
 
     def open(self, name: str, attributes: str) -> None:
-        if name in _SELF_ENDING and self._stack[-1][0] == name:
+        if name in _SELF_ENDING and self._stack[-1].name == name:
             self.close(name)
         if name in _BLOCKS:
             self.end_line()
@@ -117,34 +132,38 @@ class _Page:
         if name in _VOID or (name in _CONTROLS and attributes.endswith("/")):
             return
 
-        _, within, article = self._stack[-1]
-        labels = _labels(attributes) if attributes and name not in ("html", "body", "main") else ()
-        if name == "header" or "header" in labels:
-            within |= _ARTICLE_HEADER if article else _FURNITURE
-        elif name in _FURNITURE_BLOCKS or name in _CONTROLS or "hidden" in labels:
-            within |= _FURNITURE
-        if name in _BLOCKS or name == "ins":
-            within |= 0 if _FURNITURE_WORDS.isdisjoint(labels) else _FURNITURE
-        within |= _LINK if name == "a" else _HEADING if name in _HEADINGS else 0
-        self._mark_break(name)
-        if name == "article" and not article:
-            article = self._articles = self._articles + 1
-        self._stack.append((name, within, article))
+        _, _, within, article, container = self._stack[-1]
+        labels = _labels(attributes) if attributes and name not in _WHOLE_PAGE else set()
+        within |= _kind(name, labels, bool(article))
+        if name in _BREAKS:
+            # A block that is styled like the one before it continues that, after a shorter gap.
+            self.lines += [Line(article=article)] * (1 if labels == self._last_closed.labels else 2)
+            container = len(self.lines)
+            article = article or (container if name == "article" else 0)
+        self._stack.append(_Element(name, labels, within, article, container))
         self._open[name] += 1
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:
             self.end_line()
         while self._open[name]:
-            closed = self._stack.pop()[0]
-            self._open[closed] -= 1
-            if closed == name:
-                self._mark_break(name)
+            closed = self._stack.pop()
+            self._open[closed.name] -= 1
+            if closed.name in _BREAKS:
+                self.lines.append(Line(article=self._stack[-1].article))
+                self._last_closed = closed
+            if closed.name == name:
                 break
 
-    def _mark_break(self, name: str) -> None:
-        if name in _LAYOUT_BLOCKS or name in _FURNITURE_BLOCKS:
-            self.lines.append(Line("", 0, self._stack[-1][2]))
+
+def _kind(name: str, labels: Set[str], in_article: bool) -> int:
+    """What the content of an element lies within because of it."""
+    if name == "header" or ("header" in labels and name in _LAYOUT_BLOCKS):
+        return _ARTICLE_HEADER if in_article else _FURNITURE
+    is_marked = (name in _BLOCKS or name == "ins") and not _FURNITURE_WORDS.isdisjoint(labels)
+    if is_marked or name in _FURNITURE_BLOCKS or name in _CONTROLS or "hidden" in labels:
+        return _FURNITURE
+    return _LINK if name == "a" else _HEADING if name in _HEADINGS else 0
 
 
 def _labels(attributes: str) -> set[str]:

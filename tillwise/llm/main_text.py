@@ -38,14 +38,24 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     """The blocks of a page's article, one on each line.
 
     A surge is ``surge`` characters within ``window`` lines or, on a page that has none, its peak.
+    Of the stretches from a surge to its dive, those at least half as long as the longest are kept.
+    So is what only an advert or the like cuts off from them: the title, and their containers' rest.
     """
     lines = _lay_out(strip_markup(html), surge)
-    sums = line_block_sums([_weight(line) for line in lines], window)
+    weights = [_weight(line) for line in lines]
+    sums = line_block_sums(weights, window)
+    threshold, parts = min(surge, max(sums, default=0)), list(rises(sums))
+    sizes = [sum(weights[part]) if max(sums[part]) >= threshold else 0 for part in parts]
+    enough = max(sizes, default=0) / 2
+    cores = (lines[part] for part, size in zip(parts, sizes, strict=True) if size >= enough)
+    containers = {max(core, key=_weight).container for core in cores}
+
+    stretches = ([*filter(_weight, lines[part])] for part in parts)
     return "\n".join(
         line.text
-        for start, stop in surges(sums, min(surge, max(sums, default=0)))
-        for line in lines[start:stop]
-        if _weight(line)
+        for stretch in stretches
+        if any(line.container in containers or line.is_title for line in stretch)
+        for line in stretch
     )
 
 
@@ -55,14 +65,14 @@ def line_block_sums(lengths: list[int], window: int) -> list[int]:
     return [totals[line + window] - totals[line] for line in range(len(lengths))]
 
 
-def surges(sums: list[int], threshold: int) -> Iterator[tuple[int, int]]:
-    """The lines from the foot of each rise that reaches ``threshold`` to its dive to zero."""
+def rises(sums: list[int]) -> Iterator[slice]:
+    """The lines from the foot of each rise to its dive to zero."""
     start = 0
     for filled, run in groupby(sums, bool):
-        run = list(run)
-        if filled and max(run) >= threshold:
-            yield start, start + len(run)
-        start += len(run)
+        stop = start + len(list(run))
+        if filled:
+            yield slice(start, stop)
+        start = stop
 
 
 def _lay_out(lines: list[Line], surge: int) -> list[Line]:
@@ -71,9 +81,8 @@ def _lay_out(lines: list[Line], surge: int) -> list[Line]:
     Marked articles far shorter than the longest are teasers, and so are all of them if none would
     make a surge while other text does. If the page marks its main part, the rest is blank too.
     """
-    blank = Line("", 0, 0)
     if any(line.in_main and _weight(line) for line in lines):
-        lines = [line if line.in_main or line.article else blank for line in lines]
+        lines = [line if line.in_main or line.article else Line() for line in lines]
     sizes = Counter()
     for line in lines:
         sizes[line.article] += _weight(line)
@@ -82,7 +91,7 @@ def _lay_out(lines: list[Line], surge: int) -> list[Line]:
     if not longest or longest < surge < unmarked / 4:
         return lines
     articles = {article for article, size in sizes.items() if 2 * size >= longest}
-    laid_out = (line if line.article in articles else blank for line in lines)
+    laid_out = (line if line.article in articles else Line() for line in lines)
     return [line for line in laid_out if line.text or not line.article]
 
 
