@@ -110,7 +110,7 @@ class _Corpus:
 
         linkable = profiles.where(F.col("digest").isNotNull())
         firsts = linkable.groupBy("digest").agg(F.min("id").alias("id"))
-        texts = linkable.join(firsts, ["id", "digest"], "left_semi").dropDuplicates(["id", "digest"])
+        texts = linkable.join(firsts, firsts.columns, "left_semi").dropDuplicates(firsts.columns)
         shape = _digest(F.to_json(F.struct("size", "prefix")))
         return cls(similarity, profiles, work.store(texts.withColumn("shape", shape)))
 

@@ -202,8 +202,8 @@ class _Bigrams:
         contexts = np.roll(dishes, 1)
         self.numbers, found = arrays.number_pairs(contexts, dishes)
         self.contexts, self.dishes = contexts[found], dishes[found]
-        shifts = [(arrays.scramble(self.tokens, side) % buckets).astype(np.int32) for side in (0, 1)]
-        self.buckets = (shifts[0][self.contexts] + shifts[1][self.dishes]) % buckets
+        first, second = (np.int32(arrays.scramble(self.tokens, side) % buckets) for side in (0, 1))
+        self.buckets = (first[self.contexts] + second[self.dishes]) % buckets
 
 
 def _by_slot(words: pa.Table, names: Sequence[str], read: Callable = unpack) -> list[np.ndarray]:

@@ -178,8 +178,10 @@ class _Chain:
     It starts with as many tables for each bigram as the root of its customers.
     """
 
-    def __init__(self, vocabulary, bigrams, buckets: int, sampler: Sampler, work: Workspace) -> None:
-        self._vocabulary, self._bigrams = vocabulary.groupBy("bucket"), bigrams.groupBy("bucket")
+    def __init__(
+        self, words: DataFrame, bigrams: DataFrame, buckets: int, sampler: Sampler, work: Workspace
+    ) -> None:
+        self._words, self._bigrams = words.groupBy("bucket"), bigrams.groupBy("bucket")
         self._buckets, self._held = buckets, work.enter_context(Workspace())
         self._random = np.random.default_rng(sampler.seed)
         self.parent, self.concentration = Parent(sampler), sampler.concentration
@@ -239,7 +241,7 @@ class _Chain:
         asked = reports.where("bucket IS NOT NULL").drop("tables").groupBy("bucket")
         schema = f"{exchange.ROUTE}, {lists}, totals array<bigint>, likelihoods array<double>"
         with self._held.pop_all():  # The previous state goes once the new one is stored.
-            self.state = self._held.store(self._vocabulary.cogroup(asked).applyInArrow(seat, schema))
+            self.state = self._held.store(self._words.cogroup(asked).applyInArrow(seat, schema))
         sums = _sum_arrays("totals", 4), _sum_arrays("likelihoods", len(_CONCENTRATIONS))
         totals, self._likelihoods = self.state.where("sender IS NULL").agg(*sums).first()
         self.parent = Parent(sampler, *totals)

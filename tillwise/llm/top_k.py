@@ -111,7 +111,7 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np
     if not (len(queries) and len(candidates)):
         return
     candidates = candidates.sort_by("id")
-    width = max(arrays.list_lengths(side["vector"]).max(initial=1) for side in (queries, candidates))
+    width = max(arrays.list_lengths(own["vector"]).max(initial=1) for own in (queries, candidates))
     ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["vector"], width)
     levels = [_bounding_rows(vectors, segments) for segments in resolutions(width)]
 
