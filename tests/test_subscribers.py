@@ -7,9 +7,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import assert_same_rows, rows
+from tests.samples import subscriber, write_tables
+from tests.support import assert_same_rows, final_plan, rows
 from tillwise.operators import distributions, profiling
 from tillwise.operators.columns import small_table
+from tillwise.operators.correlation import correlation_matrix
 from tillwise.plans.subscribers import clean_subscribers, feature_columns, preview
 from tillwise.queries import subscribers as queries
 
@@ -52,13 +54,22 @@ def test_a_label_column_called_churn_is_replaced(spark):
     assert sorted(rows(clean)) == [(1, "Yes", 1), (2, "No", 0)]
 
 
-@pytest.mark.parametrize("only", [None, ["a.b"], []])
-def test_rows_repeat_only_if_equal_as_delivered(spark, only):
+def test_rows_repeat_only_if_equal_as_delivered(spark):
     records = [("x", None), ("x ", None), (None, "x"), ("x", None), (None, None), ("", None)]
-    clean = clean_subscribers(table(spark, "`a.b` string, c string", *records, (None, None)), only)
+    clean = clean_subscribers(table(spark, "`a.b` string, c string", *records, (None, None)))
     assert sorted(no for (no,) in rows(clean, "row_no")) == [1, 2, 3, 5, 6]
 
 
+def test_rows_whose_hashes_collide_stay_apart(spark, tmp_path):
+    # These two reasons are made up to have the same xxhash64.
+    halves = [("L0i00E00", "0000N0p0"), ("0c0KX0h`", "00000Q0t")]
+    reasons = ["".join(half + "x" * 24 for half in pair) for pair in halves]
+    people = [subscriber(no, churn_reason=reason) for no, reason in enumerate(reasons)]
+    data_dir = write_tables(tmp_path, subscribers=people)
+    assert rows(queries.churn_overall_rate(spark, data_dir), "total_rows") == [(2,)]
+    assert rows(queries.churn_cleaning_log(spark, data_dir), "repeated_rows") == [(0,)]
+
+
 @pytest.mark.parametrize("copies", [2, 100])
 def test_a_preview_skips_repeats_and_reads_labels_by_the_whole_table(spark, copies):
     labels = [("1",)] * copies + [("0",)] * 100 + [("Yes",)]
@@ -103,7 +114,7 @@ def test_describe_numeric_agrees_with_pandas(spark, numbers, many_tasks):
 
 
 def test_correlations_agree_with_pandas(spark, numbers, many_tasks):
-    matrix = distributions.correlation_matrix(to_spark(spark, numbers), list(numbers))
+    matrix = correlation_matrix(to_spark(spark, numbers), list(numbers))
     expected = numbers.corr()
     assert matrix.count() == expected.size
     for a, b, pair_rows, corr in rows(matrix):
@@ -111,6 +122,12 @@ def test_correlations_agree_with_pandas(spark, numbers, many_tasks):
         assert [corr] == pytest.approx(or_null([expected[a][b]]), abs=1e-9)
 
 
+def test_correlations_scan_once_and_generate_no_rows(spark, numbers):
+    plan = final_plan(correlation_matrix(to_spark(spark, numbers), list(numbers)))
+    assert plan.count("MapInArrow") == 1
+    assert "Generate" not in plan
+
+
 def test_a_value_on_a_decimal_edge_goes_to_the_upper_bin(spark):
     tenths = [(index / 10, 5.0, None) for index in range(1, 12)]
     data = small_table(spark, tenths, "tenths double, constant double, missing double")
@@ -149,3 +166,10 @@ def test_estimated_cardinalities_are_close(spark, data_dir):
     assert list(exact.values()) == sorted(exact.values())
     estimated = dict(rows(queries.churn_cardinality_approx(spark, data_dir)))
     assert estimated == pytest.approx(exact, rel=0.03)
+
+
+def test_estimating_cardinalities_leaves_the_scan_all_its_tasks(spark):
+    ids = spark.range(0, 3000, numPartitions=100).selectExpr("string(id % 1000) AS id")
+    estimate = profiling.estimate_cardinality(ids, ["id"])
+    assert rows(estimate) == [("id", pytest.approx(1000, rel=0.03))]
+    assert "Coalesce " not in final_plan(estimate)

@@ -18,13 +18,23 @@ def first_non_null(value: Column | str, order: Column | str) -> Column:
 
 
 def checksum(columns: Iterable[str]) -> Column:
-    """A number by which the same rows are recognised when they come again."""
-    return F.sum(F.xxhash64(*map(column, columns)).cast("decimal(38,0)"))
+    """A text by which the same rows are recognised when they come again, in any order.
 
+    Each row is spelled as JSON, which names its filled columns, and 120 bits of the SHA-256 of
+    that are summed.
+    """
+    digest = F.sha2(F.to_json(F.struct(*map(column, columns))), 256)
+    parts = (F.conv(digest.substr(start, 15), 16, 10).cast("decimal(28,0)") for start in (1, 16))
+    return F.concat_ws("-", *map(F.sum, parts))
 
-def distinct_estimate(value: Column | str) -> Column:
-    """Estimate the number of distinct non-null values with a HyperLogLog sketch."""
+
+def distinct_sketch(value: Column | str) -> Column:
+    """A HyperLogLog sketch of the distinct non-null values."""
     value = column(value)
     # The sketch skips empty text, so it is given hashes instead of the values themselves.
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, _SKETCH_BITS))
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+
+
+def distinct_estimate(value: Column | str) -> Column:
+    """Estimate the number of distinct non-null values."""
+    return F.hll_sketch_estimate(distinct_sketch(value))

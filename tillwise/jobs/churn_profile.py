@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import distributions, frequencies, profiling
 from tillwise.operators.columns import numeric_columns, text_columns
+from tillwise.operators.correlation import correlation_matrix
 from tillwise.plans.subscribers import LABEL_TEXT, Roles
 from tillwise.sources.delimited import read_preferred
 from tillwise.sources.parquet import write_results
@@ -26,7 +27,7 @@ def profile_subscribers(
         "overview": partial(profiling.table_info, data),
         "numeric_columns": partial(profiling.describe_numeric, data, numeric_columns(data)),
         "text_columns": partial(profiling.describe_text, data, text_columns(data)),
-        "correlations": partial(distributions.correlation_matrix, data, numeric_columns(data)),
+        "correlations": partial(correlation_matrix, data, numeric_columns(data)),
     }
     if binned := [name for name in (roles.tenure, roles.monthly) if name]:
         results["histograms"] = partial(distributions.histogram, data, binned)

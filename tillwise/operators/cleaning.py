@@ -17,28 +17,20 @@ FLAG_LABELS = {"0": 0, "1": 1, "0.0": 0, "1.0": 1}
 WORD_LABELS = {"No": 0, "Yes": 1}
 
 
-def count_copies(df: DataFrame, order: str, keep: Collection[str] | None = None) -> DataFrame:
+def count_copies(df: DataFrame, order: str) -> DataFrame:
     """Each distinct row once, with its lowest ``order`` and its number of ``_copies``.
 
-    Copies collapse inside each task before the shuffle, so one row may repeat without limit. If
-    only the ``keep`` columns are wanted, the others still tell rows apart, but cross the shuffle
-    as a 128-bit hash. The chance of any false match among 10^12 rows is about 10^-15.
+    Copies collapse inside each task before the shuffle, so one row may repeat without limit.
     """
-    kept = [quoted(n) for n in df.columns if keep is None or n in keep or n == order]
-    content = [name for name in kept if name != quoted(order)]
-    # Spark's hash skips a null, so each cell is followed by whether it is one.
-    others = ", ".join(f"{n}, {n} IS NULL" for n in map(quoted, df.columns) if n not in kept)
-    fingerprint = [F.expr(f"xxhash64({seed}, {others})") for seed in (1, 2) if others]
+    content = [quoted(name) for name in df.columns if name != order]
     first = F.min(column(order)).alias(order)
-    counted = df.groupBy(*content, *fingerprint).agg(first, F.count("*").alias("_copies"))
-    return counted.selectExpr(*kept, "_copies")
+    counted = df.groupBy(*content).agg(first, F.count("*").alias("_copies"))
+    return counted.select(*map(quoted, df.columns), "_copies")
 
 
-def drop_duplicate_rows(
-    df: DataFrame, order: str, keep: Collection[str] | None = None
-) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, order: str) -> DataFrame:
     """Of rows that are equal in all columns but ``order``, keep the one where it is lowest."""
-    return count_copies(df, order, keep).drop("_copies")
+    return count_copies(df, order).drop("_copies")
 
 
 def coerce_numbers(df: DataFrame, from_text: Collection[str]) -> DataFrame:

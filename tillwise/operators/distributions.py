@@ -1,4 +1,4 @@
-"""The numbers behind histograms, density plots and correlation heat maps."""
+"""The numbers behind histograms and density plots."""
 
 import math
 from collections.abc import Sequence
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise import scratch
-from tillwise.functions.names import column, quoted
+from tillwise.functions.names import column
 from tillwise.operators.columns import small_table, union_all
 from tillwise.operators.profiling import value_frequencies
 
@@ -78,42 +78,6 @@ def density_by_group(df: DataFrame, value: str, group: str, points: int = 200) -
     )
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson correlations in long form: ``col_a``, ``col_b``, ``pair_rows`` and ``corr``.
-
-    Each cell uses the rows in which both of its columns are filled, and is null if either
-    column is constant on them. One triangle is computed and then mirrored.
-    """
-    width = len(columns)
-    row = ", ".join(f"CAST({quoted(name)} AS double)" for name in columns)
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    # For a plain explode, Spark would build each row's array twice to test that it is not empty.
-    triangle = (
-        df.selectExpr(f"CAST(array({row}) AS array<double>) AS row")
-        .selectExpr("row", "posexplode_outer(row) AS (a, x)")
-        .selectExpr("a", "x", "posexplode_outer(row) AS (b, y)")
-        .where("a <= b AND x IS NOT NULL AND y IS NOT NULL")
-        .groupBy(F.expr(f"a * {width} + b AS cell"))
-        .agg(
-            F.count("*").alias("pair_rows"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS both_vary"),
-            F.expr(f"greatest(-1, least(1, {pearson})) AS pearson"),
-        )
-    )
-    cells = [
-        (name_a, name_b, min(a, b) * width + max(a, b))
-        for a, name_a in enumerate(columns)
-        for b, name_b in enumerate(columns)
-    ]
-    matrix = small_table(df.sparkSession, cells, "col_a string, col_b string, cell int")
-    return matrix.join(triangle, "cell", "left").selectExpr(
-        "col_a",
-        "col_b",
-        "coalesce(pair_rows, 0) AS pair_rows",
-        "CASE WHEN both_vary THEN IF(col_a = col_b, 1, pearson) END AS corr",
-    )
-
-
 def _bins(low: float, high: float, bins: int) -> list[tuple[int, float, float, float, float]]:
     """Each bin's number and edges, then the least double in it and the least one beyond it.
 

@@ -159,10 +159,12 @@ def _carries(
     """What each slice must know about the groups it shares with other slices.
 
     A slice can share only its first and last group, so this has at most two rows per shuffle
-    partition, however large the table is.
+    partition, however large the table is, and no other group is shuffled for it.
     """
-    summaries = sliced.groupBy("_slice", *partition_by).agg(
-        *(f.summary.alias(name) for name, f in functions.items())
+    summaries = (
+        _edge_groups(sliced, partition_by)
+        .groupBy("_slice", *partition_by)
+        .agg(*(f.summary.alias(name) for name, f in functions.items()))
     )
     slices = Window.partitionBy(*partition_by).orderBy("_slice")
     carries = summaries.select(
@@ -173,6 +175,15 @@ def _carries(
     return carries.where("_slices > 1").drop("_slices")
 
 
+def _edge_groups(sliced: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The rows of the groups that begin or end a slice, and of any group that hashes alike."""
+    if not partition_by:
+        return sliced
+    group = F.xxhash64(*partition_by)
+    edges = sliced.groupBy("_slice").agg(F.min_by(group, "_position"), F.max_by(group, "_position"))
+    return sliced.where(group.isin([edge for _, *pair in edges.collect() for edge in pair]))
+
+
 def _neighbour(name: str, shift: Callable[[str], Column], at_edge: Column) -> WindowFunction:
     def value(rows: WindowSpec, carry: Column) -> Column:
         is_edge = shift("_position").over(rows).isNull()

@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.aggregates import distinct_estimate
+from tillwise.functions.aggregates import distinct_sketch
 from tillwise.functions.names import quoted
 from tillwise.operators.columns import numeric_columns, stack, with_every_column
 from tillwise.operators.ordering import group_total, ordered_window, row_number, running_total
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
+# The scan's sketches are first merged in this many groups, so that no task gets them all.
+_SKETCH_GROUPS = 256
+
 
 def table_info(df: DataFrame) -> DataFrame:
     """Per column: its position, whether it is numeric, the row count and the filled cells."""
@@ -100,7 +103,10 @@ def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def estimate_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Like :func:`cardinality`, but only one small sketch per column and task is shuffled."""
-    estimates = _in_few_tasks(df).agg(*(distinct_estimate(name).alias(name) for name in columns))
+    groups = df.withColumn("_group", F.spark_partition_id() % _SKETCH_GROUPS).groupBy("_group")
+    sketches = groups.agg(*(distinct_sketch(name).alias(name) for name in columns))
+    merged = (F.hll_sketch_estimate(F.hll_union_agg(quoted(name))).alias(name) for name in columns)
+    estimates = sketches.agg(*merged)
     return stack(estimates, columns, "bigint").withColumnRenamed("value", "distinct_estimate")
 
 

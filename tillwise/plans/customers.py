@@ -16,7 +16,7 @@ from tillwise.sources.statements import run_query
 
 def top_customers(spark: SparkSession, limit: int = 10) -> DataFrame:
     """The best rows of the session's ``customer_revenue`` view. Ties go to the lower id."""
-    query = "FROM customer_revenue SELECT * ORDER BY revenue DESC, customer_id LIMIT :limit"
+    query = "SELECT * FROM customer_revenue ORDER BY revenue DESC, customer_id LIMIT :limit"
     return run_query(spark, query, {"limit": limit})
 
 

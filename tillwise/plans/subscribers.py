@@ -6,13 +6,11 @@ and underscores. A step is skipped if the table lacks a column that it needs.
 
 from __future__ import annotations
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise import scratch
 from tillwise.functions.names import column
 from tillwise.operators import cleaning
 from tillwise.operators.columns import (
@@ -67,23 +65,14 @@ class Roles:
     def identifiers(self) -> tuple[str, ...]:
         return (*self.keys, self.customer_id) if self.customer_id else self.keys
 
-    @property
-    def repaired(self) -> tuple[str, ...]:
-        """The columns that cleaning reads."""
-        return tuple(filter(None, (self.tenure, self.monthly, self.total, *self.churn_like[:1])))
-
 
-def clean_subscribers(raw: DataFrame, only: Collection[str] | None = None) -> DataFrame:
+def clean_subscribers(raw: DataFrame) -> DataFrame:
     """Drop repeated rows, parse numbers, estimate missing totals and normalise the label.
 
     Rows are compared as delivered, before any value is repaired, and the first copy is kept.
-    ``only`` narrows the result, and with it the shuffle, to the named columns beside the row
-    number, tenure, charges and label.
     """
     raw = strip_headers(raw)
-    keep = None if only is None else (*only, *Roles.of(raw).repaired)
-    distinct = cleaning.drop_duplicate_rows(raw, ROW_KEY, keep)
-    return repair_charges(distinct).withColumns(_labels(raw))
+    return repair_charges(cleaning.drop_duplicate_rows(raw, ROW_KEY)).withColumns(_labels(raw))
 
 
 def clean_values(raw: DataFrame) -> DataFrame:
@@ -93,17 +82,8 @@ def clean_values(raw: DataFrame) -> DataFrame:
 
 
 def preview(raw: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` rows of :func:`clean_subscribers`.
-
-    A row can only repeat an earlier one, so the top of the table usually settles this without a
-    shuffle. If it holds too few distinct rows, the whole table is searched.
-    """
-    raw = strip_headers(raw)
-    top = scratch.checkpoint(raw.orderBy(ROW_KEY).limit(10 * n))
-    distinct = cleaning.drop_duplicate_rows(top, ROW_KEY)
-    if distinct.count() < n:
-        distinct = cleaning.drop_duplicate_rows(raw, ROW_KEY)
-    return repair_charges(distinct).withColumns(_labels(raw)).orderBy(ROW_KEY).limit(n)
+    """The first ``n`` rows of :func:`clean_subscribers`."""
+    return clean_subscribers(raw).orderBy(ROW_KEY).limit(n)
 
 
 def repair_charges(df: DataFrame) -> DataFrame:
@@ -117,8 +97,7 @@ def cleaning_log(raw: DataFrame) -> DataFrame:
     raw = strip_headers(raw)
     roles = Roles.of(raw)
     total = column(roles.total)
-    distinct = cleaning.count_copies(raw, ROW_KEY, (roles.customer_id, *roles.repaired))
-    parsed = _parse_numbers(distinct, roles)
+    parsed = _parse_numbers(cleaning.count_copies(raw, ROW_KEY), roles)
     rows = _estimate_totals(parsed.withColumn("_no_total", total.isNull()), roles)
     per_id = (
         rows.withColumns(_labels(raw))
@@ -153,7 +132,7 @@ def feature_columns(clean: DataFrame) -> tuple[list[str], list[str]]:
 
 def labelled(clean: DataFrame) -> DataFrame:
     """The subscribers of whom it is known whether they left."""
-    return clean.where(F.col(LABEL).isNotNull())
+    return clean.where(F.col(LABEL).isin(0, 1))
 
 
 def _parse_numbers(df: DataFrame, roles: Roles) -> DataFrame:

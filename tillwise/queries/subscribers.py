@@ -1,12 +1,11 @@
 """Cleaning and profiling the subscriber table."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise import scratch
 from tillwise.operators import distributions, frequencies, profiling
-from tillwise.operators.columns import numeric_columns, text_columns
+from tillwise.operators.columns import text_columns
+from tillwise.operators.correlation import correlation_matrix
 from tillwise.plans import subscribers
 from tillwise.plans.subscribers import LABEL, LABEL_TEXT, ROW_KEY, numeric_data_columns
 from tillwise.sources import datasets, delimited
@@ -22,15 +21,9 @@ _NAMES = {
 }
 
 
-def cleaned(spark: SparkSession, data_dir: str, only: Collection[str] | None = None) -> DataFrame:
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table, computed on the fly. That suits a query that reads it once."""
-    return subscribers.clean_subscribers(_raw(spark, data_dir), only)
-
-
-def cleaned_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric columns and the label of the cleaned table."""
-    raw = _raw(spark, data_dir)
-    return subscribers.clean_subscribers(raw, only=numeric_columns(raw))
+    return subscribers.clean_subscribers(_raw(spark, data_dir))
 
 
 def store_cleaned(spark: SparkSession, data_dir: str) -> str:
@@ -72,13 +65,13 @@ def churn_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics of every numeric column, with exact quartiles."""
-    clean = cleaned_numbers(spark, data_dir)
+    clean = cleaned(spark, data_dir)
     return profiling.describe_numeric(clean, numeric_data_columns(clean))
 
 
 def churn_quartiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every numeric column."""
-    clean = cleaned_numbers(spark, data_dir)
+    clean = cleaned(spark, data_dir)
     return profiling.estimate_quartiles(clean, numeric_data_columns(clean))
 
 
@@ -108,52 +101,52 @@ def churn_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation matrix of the numeric columns."""
-    clean = cleaned_numbers(spark, data_dir)
-    return distributions.correlation_matrix(clean, numeric_data_columns(clean))
+    clean = cleaned(spark, data_dir)
+    return correlation_matrix(clean, numeric_data_columns(clean))
 
 
 def churn_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-bin histograms of tenure and monthly charges."""
-    clean = cleaned(spark, data_dir, only=[])
+    clean = cleaned(spark, data_dir)
     bins = distributions.histogram(clean, ["tenure_months", "monthly_charges"])
     return bins.withColumnsRenamed(_NAMES)
 
 
 def churn_charge_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smoothed distribution of monthly charges within each churn class."""
-    clean = cleaned(spark, data_dir, only=[])
+    clean = cleaned(spark, data_dir)
     curves = distributions.density_by_group(clean, "monthly_charges", LABEL_TEXT)
     return curves.withColumnsRenamed(_NAMES)
 
 
 def churn_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers by churn label, missing labels included."""
-    clean = cleaned(spark, data_dir, only=[])
+    clean = cleaned(spark, data_dir)
     return frequencies.value_counts(clean, LABEL_TEXT).withColumnsRenamed(_NAMES)
 
 
 def churn_contract_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribers by contract and churn label."""
-    clean = cleaned(spark, data_dir, only=["contract"])
+    clean = cleaned(spark, data_dir)
     counts = frequencies.value_counts(clean, "contract", LABEL_TEXT, drop_nulls=True)
     return counts.withColumnsRenamed(_NAMES)
 
 
 def churn_top_reasons(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The most frequently reported reasons for leaving."""
-    clean = cleaned(spark, data_dir, only=["churn_reason"])
+    clean = cleaned(spark, data_dir)
     return frequencies.top_values(clean, "churn_reason", k).withColumnsRenamed(_NAMES)
 
 
 def churn_overall_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the subscriber base and its churn rate."""
-    clean = cleaned(spark, data_dir, only=[])
+    clean = cleaned(spark, data_dir)
     return frequencies.overall_rate(clean, LABEL).withColumnsRenamed(_NAMES)
 
 
 def churn_rate_by_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate of each contract type, highest first."""
-    clean = cleaned(spark, data_dir, only=["contract"])
+    clean = cleaned(spark, data_dir)
     rates = frequencies.rate_by_group(clean, "contract", LABEL)
     return rates.drop("positive_rows").withColumnsRenamed(_NAMES)
 

@@ -15,16 +15,12 @@ def run_query(spark: SparkSession, query: str, values: Values | None = None) ->
 
 def run_statement(
     spark: SparkSession, statement: str, values: Values | None = None, target: str | None = None
-) -> int:
+) -> int | None:
     """Run DDL or an INSERT INTO, and return the number of rows that it added to ``target``.
 
     Spark reports no such number, so the table is counted before and after, from its Parquet
-    footers. Nothing else may write to it meanwhile. Without a target the result is 0.
+    footers. Nothing else may write to it meanwhile. Without a target the number is unknown: None.
     """
-
-    def rows() -> int:
-        return spark.table(target).count() if target else 0
-
-    before = rows()
+    before = spark.table(target).count() if target else None
     spark.sql(statement, args=dict(values or {}))
-    return rows() - before
+    return spark.table(target).count() - before if target else None
