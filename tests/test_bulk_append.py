@@ -115,7 +115,6 @@ def test_an_accepted_batch_id_with_new_content_is_judged_anew(spark, namespace,
     assert rows(report) == [("products", 1, 1, 1, False, 0)]
 
 
-@pytest.mark.usefixtures("any_file_size")
 def test_a_field_of_the_wrong_type_is_an_error_and_not_just_null(spark, folder):
     assert_same_rows(
         read_deliveries(spark, f"{folder}/products", PRODUCTS).drop("file"),

@@ -24,7 +24,7 @@ from tillwise.sources.csv_scan import column_names, scan_csv
 LOG_TABLE = "delivery_log"
 
 _LOG_SCHEMA = """
-    run_id string, table_name string, batch_id bigint, checksum decimal(38,0), file_rows bigint,
+    run_id string, table_name string, batch_id bigint, checksum string, file_rows bigint,
     bad_rows bigint, accepted boolean, appended_rows bigint, error string, file string
 """
 _REPORT_COLUMNS = ("table_name", "batch_id", "file_rows", "bad_rows", "accepted", "appended_rows")
@@ -55,7 +55,8 @@ def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     declared = {"batch_id": "bigint", **table.columns}
     delivered = declared if "batch_id" in column_names(spark, path) else table.columns
-    raw = scan_csv(spark, path, [*delivered, "_unparsed"], columnNameOfCorruptRecord="_unparsed")
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"}
+    raw = scan_csv(spark, path, [*delivered, "_unparsed"], **lenient)
     if "batch_id" not in delivered:
         raw = raw.withColumn("batch_id", F.xxhash64("_file"))
     typed = {name: _convert(name, kind) for name, kind in declared.items()}
