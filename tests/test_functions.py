@@ -2,6 +2,7 @@ import sys
 from datetime import date, datetime
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import NOT_NUMBERS
@@ -83,9 +84,20 @@ def test_coerce_timestamp_takes_real_times_in_known_layouts(spark):
 
 
 def test_coerce_timestamp_learns_further_layouts(spark):
-    day_first = {r"(\d\d)\.(\d\d)\.(\d{4})": "$3-$2-$1"}
-    cases = {"01.02.2024": datetime(2024, 2, 1), "1/2/2024 1:00": None}
-    assert results(spark, dates.coerce_timestamp("x", day_first), cases) == cases
+    cases = {"01.02.2024": datetime(2024, 2, 1), "1/2/2024 1:00": None, "01x02x2024": None}
+    assert results(spark, dates.coerce_timestamp("x", ["dd.MM.yyyy"]), cases) == cases
+    with pytest.raises(ValueError, match="dd.MM.yy"):
+        dates.coerce_timestamp("x", ["dd.MM.yy"])
+
+
+def test_the_first_layout_that_gives_a_real_time_wins(spark):
+    layouts = [*dates.USUAL_LAYOUTS, "yyyy-MM-ddTHH:mm:ss", "d/M/yyyy H:mm"]
+    cases = {
+        "3/4/2024 9:05": datetime(2024, 3, 4, 9, 5),
+        "31/12/2023 9:05": datetime(2023, 12, 31, 9, 5),
+        " 2024-03-10T02:30:01": datetime(2024, 3, 10, 2, 30, 1),
+    }
+    assert results(spark, dates.coerce_timestamp("x", layouts), cases) == cases
 
 
 def test_month_diff_ignores_the_day(spark):
@@ -101,3 +113,12 @@ def test_first_non_null_skips_nulls_but_not_empty_text(spark):
 def test_distinct_estimate_counts_empty_text_but_not_null(spark):
     table = small_table(spark, [("",), (None,), ("a",), ("a",)], "value string")
     assert rows(table.agg(aggregates.distinct_estimate("value"))) == [(2,)]
+
+
+def test_a_checksum_ignores_row_order_but_not_where_a_null_sits(spark):
+    def checksum(*records):
+        table = small_table(spark, records, "a string, b string")
+        return rows(table.agg(aggregates.checksum(table.columns)))
+
+    assert checksum(("x", None), ("y", "z")) == checksum(("y", "z"), ("x", None))
+    assert checksum(("x", None)) not in (checksum((None, "x")), checksum(("x", "")))

@@ -1,31 +1,30 @@
 """Date expressions whose results do not depend on the session's time zone."""
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillwise.functions.names import column
-from tillwise.functions.text import padded, strip_if_matches
+from tillwise.functions.text import padded
 
-_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
-# M/d/yyyy H:mm, and how its parts are put into ISO order.
-MONTH_FIRST = {r"(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)": "$3-$1-$2 $4"}
+# The layouts in which invoice exports usually spell a time.
+USUAL_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm")
 
+# A layout's fields: a four-digit year, and letters that stand for two digits if doubled, else for
+# one or two. Anything else stands for itself.
+_FIELD = re.compile("(yyyy|MM?|dd?|HH?|mm?|ss?)")
+_DIGITS = {1: r"(\d\d?)", 2: r"(\d\d)", 4: r"(?!0000)(\d{4})"}
 
-def coerce_timestamp(text: Column | str, layouts: Mapping[str, str] = MONTH_FIRST) -> Column:
-    """A local time, or null unless ``text`` is a real time in a known layout.
 
-    ``yyyy-MM-dd HH:mm:ss`` is always known. ``layouts`` maps the regular expression of each
-    further one to its ISO rewriting. Spark's lenient parsers go through the session's zone,
-    which would shift the times that daylight saving skips there.
+def coerce_timestamp(text: Column | str, layouts: Sequence[str] = USUAL_LAYOUTS) -> Column:
+    """A local time, read by the first layout under which all of ``text`` is a real one, or null.
+
+    Clock parts that a layout omits are 0. Spark's own pattern parsers go through the session's
+    zone, which would shift the times that daylight saving skips there.
     """
-    text = column(text)
-    spellings = [strip_if_matches(text, _ISO_TIME)]
-    for layout, iso_order in layouts.items():
-        pattern = padded(layout)
-        spellings.append(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_order)))
-    return F.coalesce(*spellings).try_cast("timestamp_ntz")
+    return F.coalesce(*(_read_layout(column(text), layout) for layout in layouts))
 
 
 def month_start(day: Column | str) -> Column:
@@ -41,3 +40,15 @@ def month_diff(later: Column | str, earlier: Column | str) -> Column:
 def date_series(first: Column | str, last: Column | str, step: Column) -> Column:
     """One row per step from ``first`` to ``last`` inclusive, and none if either is null."""
     return F.explode(F.sequence(first, last, step))
+
+
+def _read_layout(text: Column, layout: str) -> Column:
+    parts = _FIELD.split(layout)
+    groups = {field[0]: f"${number}" for number, field in enumerate(parts[1::2], start=1)}
+    if len(groups) < len(parts[1::2]) or not groups.keys() >= set("yMd"):
+        raise ValueError(f"The layout {layout!r} must name yyyy, month and day, and nothing twice")
+    pieces = (_DIGITS[len(part)] if no % 2 else re.escape(part) for no, part in enumerate(parts))
+    pattern = padded("".join(pieces))
+    iso_order = "{y}-{M}-{d} {H}:{m}:{s}".format_map(dict.fromkeys("Hms", "0") | groups)
+    rewritten = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_order))
+    return rewritten.try_cast("timestamp_ntz")

@@ -1,9 +1,11 @@
 """From the text of a flat invoice export to typed, usable lines."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.functions.dates import coerce_timestamp
+from tillwise.functions.dates import USUAL_LAYOUTS, coerce_timestamp
 from tillwise.functions.numbers import number_text
 from tillwise.functions.text import strip
 from tillwise.operators.columns import evaluate_once
@@ -27,38 +29,26 @@ _REQUIREMENTS = (
 )
 
 
-def clean_lines(raw: DataFrame) -> DataFrame:
+def clean_lines(raw: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
     """The usable lines, typed. It needs no shuffle and works on streams too.
 
     Returns are kept with their quantity made positive; only the invoice number's prefix tells a
     cancellation. Negative prices pass, and are left for the tables' constraints to refuse.
+    ``date_layouts`` are tried, in their order, on the dates that the usual ones cannot read.
     """
     usable = " AND ".join(condition for _, _, condition in _REQUIREMENTS)
-    return (
-        _parse(raw)
-        .where(usable)
-        .select(
-            "line_no",
-            "order_id",
-            "product_id",
-            "description",
-            F.abs("quantity_number").alias("quantity"),
-            "invoiced_at",
-            _price_in_cents().alias("unit_price"),
-            F.expr("CAST(CAST(rint(customer_number) AS bigint) AS string) AS customer_id"),
-            "country",
-            order_status().alias("status"),
-        )
-    )
+    return _parse(raw, date_layouts).where(usable).select(_typed_columns())
+
+
+def judge_lines(raw: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
+    """All lines, typed as far as they can be, with the ``reason`` for dropping each or null."""
+    reason = _failure()["reason"].alias("reason")
+    return _parse(raw, date_layouts).select(*_typed_columns(), reason)
 
 
-def rejected_lines(raw: DataFrame) -> DataFrame:
+def rejected_lines(raw: DataFrame, date_layouts: Sequence[str] = ()) -> DataFrame:
     """The lines that :func:`clean_lines` drops, with a ``reason`` and its ``raw_value``."""
-    failures = " ".join(
-        f"WHEN ({condition}) IS NOT TRUE THEN struct('{reason}' AS reason, {field} AS raw_value)"
-        for reason, field, condition in _REQUIREMENTS
-    )
-    judged = _parse(raw).withColumn("failure", F.expr(f"CASE {failures} END"))
+    judged = _parse(raw, date_layouts).withColumn("failure", _failure())
     return judged.where("failure IS NOT NULL").select(*raw.columns, "failure.*")
 
 
@@ -68,13 +58,37 @@ def order_status() -> Column:
     return F.when(is_cancellation, CANCELLED).otherwise(COMPLETED)
 
 
-def _parse(raw: DataFrame) -> DataFrame:
+def _typed_columns() -> list[Column | str]:
+    return [
+        "line_no",
+        "order_id",
+        "product_id",
+        "description",
+        F.abs("quantity_number").alias("quantity"),
+        "invoiced_at",
+        _price_in_cents().alias("unit_price"),
+        F.expr("CAST(try_cast(rint(customer_number) AS bigint) AS string) AS customer_id"),
+        "country",
+        order_status().alias("status"),
+    ]
+
+
+def _failure() -> Column:
+    """The ``reason`` and ``raw_value`` of the first requirement that a line misses."""
+    failures = " ".join(
+        f"WHEN ({condition}) IS NOT TRUE THEN struct('{reason}' AS reason, {field} AS raw_value)"
+        for reason, field, condition in _REQUIREMENTS
+    )
+    return F.expr(f"CASE {failures} END")
+
+
+def _parse(raw: DataFrame, date_layouts: Sequence[str]) -> DataFrame:
     return evaluate_once(
         raw.withColumn("price_text", number_text("price")),
         {
             "order_id": strip("invoice"),
             "product_id": strip("stock_code"),
-            "invoiced_at": coerce_timestamp("invoice_date"),
+            "invoiced_at": coerce_timestamp("invoice_date", (*USUAL_LAYOUTS, *date_layouts)),
             "quantity_number": number_text("quantity").cast("double"),
             "price_number": F.col("price_text").cast("double"),
             "customer_number": number_text("customer_id").cast("double"),
@@ -85,4 +99,5 @@ def _parse(raw: DataFrame) -> DataFrame:
 def _price_in_cents() -> Column:
     """The price rounded from its text: as a double, 1.005 would already lie below the tie."""
     # The guard keeps extreme exponents, as in 0e99, away from the decimal parser.
-    return F.expr(f"CAST(IF(abs(price_number) < 0.001, '0', price_text) AS {PRICE})")
+    is_ordinary = "abs(price_number) >= 0.001 AND abs(price_number) < 1e9"
+    return F.expr(f"CAST(IF({is_ordinary}, price_text, '0') AS {PRICE})")

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable
 from contextlib import ExitStack
 from functools import partial
 from urllib.parse import unquote
@@ -15,6 +15,8 @@ from tillwise.schemas import RETAIL_TABLES, Table
 from tillwise.sources import files
 from tillwise.sources.parquet import write_results
 
+_LOAD_PREFIX = "load-"
+
 
 def table_name(namespace: str, table: str) -> str:
     """The table's full name, safe to place in SQL."""
@@ -60,27 +62,66 @@ def append_rows(rows: DataFrame, namespace: str, table: Table) -> None:
     _conform(rows, table).write.insertInto(table_name(namespace, table.name))
 
 
-def replace_tables(spark: SparkSession, namespace: str, rows: Mapping[str, DataFrame]) -> None:
-    """Replace the content of all four tables, or of none if anything fails.
+def write_tables(
+    spark: SparkSession, folder: str, rows_of: Callable[[str], DataFrame]
+) -> dict[str, DataFrame]:
+    """Store and open the four tables in their types. A value that does not fit becomes null."""
+
+    def typed(table: Table) -> DataFrame:
+        return _conform(rows_of(table.name), table, "try_cast")
+
+    return write_results(spark, folder, {t.name: partial(typed, t) for t in RETAIL_TABLES})
+
 
-    The new rows are written in full beside the old ones, and only then does the catalog switch
-    to them. The old files stay, so running readers can finish; expiring them is left to the
-    storage's retention policy.
+class StagedLoad:
+    """New content for all four tables, written beside the old. Use it as a context manager.
+
+    Unless the catalog has been switched to them, the new files are removed when the block ends.
+    The old ones always stay, so that running readers can finish; see :func:`superseded_loads`.
     """
-    home = spark.catalog.getDatabase(quoted(namespace)).locationUri
-    folder = files.join(unquote(home), f"load-{uuid.uuid4().hex}")
-    typed = {table.name: partial(_conform, rows[table.name], table) for table in RETAIL_TABLES}
-    write_results(spark, folder, typed)
-    with ExitStack() as undo:
-        for table in RETAIL_TABLES:
-            name = table_name(namespace, table.name)
-            undo.callback(_set_location, spark, name, _location(spark, name))
-            _set_location(spark, name, files.join(folder, table.name))
-        undo.pop_all()
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))
+
+    def __init__(self, spark: SparkSession, namespace: str) -> None:
+        self._spark, self._namespace = spark, namespace
+        self._folder = files.join(_home(spark, namespace), _LOAD_PREFIX + uuid.uuid4().hex)
+        self._may_be_live = False
+
+    def __enter__(self) -> "StagedLoad":
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        if not self._may_be_live:
+            file_system, path = files.resolve(self._spark, self._folder)
+            file_system.delete(path, True)
+
+    def write(self, rows_of: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """Write and open each table's new rows, as :func:`write_tables` does."""
+        return write_tables(self._spark, self._folder, rows_of)
+
+    def switch(self) -> None:
+        """Point all four tables at the written rows, or none of them if anything fails."""
+        self._may_be_live = True
+        with ExitStack() as undo:
+            for table in RETAIL_TABLES:
+                name = table_name(self._namespace, table.name)
+                undo.callback(_set_location, self._spark, name, _location(self._spark, name))
+                _set_location(self._spark, name, files.join(self._folder, table.name))
+            undo.pop_all()
+
+
+def superseded_loads(spark: SparkSession, namespace: str) -> list[str]:
+    """The load folders that no table points to. They can go once no reader or reload is running."""
+    home = _home(spark, namespace)
+    live = [unquote(_location(spark, table_name(namespace, t.name))) for t in RETAIL_TABLES]
+    loads = (name for name in files.list_names(spark, home) if name.startswith(_LOAD_PREFIX))
+    return [files.join(home, name) for name in sorted(loads) if not any(name in at for at in live)]
+
+
+def _conform(rows: DataFrame, table: Table, cast: str = "CAST") -> DataFrame:
+    return rows.selectExpr(*(f"{cast}({c} AS {kind}) AS {c}" for c, kind in table.columns.items()))
+
+
+def _home(spark: SparkSession, namespace: str) -> str:
+    return unquote(spark.catalog.getDatabase(quoted(namespace)).locationUri)
 
 
 def _location(spark: SparkSession, name: str) -> str:

@@ -9,20 +9,23 @@ from tillwise.session import run_together
 from tillwise.sources import files
 
 
-def write_parquet(df: DataFrame, path: str) -> DataFrame:
+def write_parquet(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Store ``df``, replacing an earlier copy, and return the stored rows."""
     files.require_replaceable(df, path)
-    df.write.parquet(path, mode="overwrite")
+    df.write.options(**options or {}).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_results(
-    spark: SparkSession, folder: str, results: Mapping[str, Callable[[], DataFrame]]
+    spark: SparkSession,
+    folder: str,
+    results: Mapping[str, Callable[[], DataFrame]],
+    options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Compute several results side by side, store each as ``<folder>/<name>``, and open them."""
 
     def store(name: str) -> DataFrame:
-        return write_parquet(results[name](), files.join(folder, name))
+        return write_parquet(results[name](), files.join(folder, name), options)
 
     stored = run_together(spark, (partial(store, name) for name in results))
     return dict(zip(results, stored, strict=True))
