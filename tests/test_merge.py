@@ -1,7 +1,7 @@
 """Merging deliveries of export lines, which are made up for the tests."""
 
 from tests.samples import invoice_line
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, rows_moved
 from tillwise.jobs.merge import item_outcomes, merge_delivery, merge_export, merged_tables
 from tillwise.jobs.reload import EXPORT_HEADERS
 from tillwise.operators.columns import small_table
@@ -45,3 +45,23 @@ def test_exports_follow_each_other_and_are_known_by_their_content(spark, tmp_pat
         (tmp_path / name).write_text("\n".join(map(",".join, records)))
         merge_export(folder, f"{tmp_path}/{name}")
     assert ("500", "A", 2, 3, "updated") in rows(item_outcomes(folder))
+
+
+def test_a_small_delivery_moves_a_small_share_of_a_large_store(spark, tmp_path, many_tasks):
+    def lines(*numbers):
+        return spark.range(*numbers).selectExpr(
+            "id AS line_no",
+            *(f"string(1000000 + id) AS {key}" for key in ("invoice", "stock_code", "customer_id")),
+            *(f"'1' AS {name}" for name in ("description", "quantity", "price", "country")),
+            "'2024-01-05 10:00:00' AS invoice_date",
+        )
+
+    folder, stored_rows = UpsertFolder(spark, str(tmp_path)), 4 * 100_000
+    merge_delivery(folder, Delivery("large"), lines(100_000))
+    late_and_new = lines(500, 505).union(lines(99_995, 100_010))
+    with rows_moved(spark) as moved:
+        merge_delivery(folder, Delivery("small"), late_and_new)
+    assert 0 < moved["read"] < stored_rows / 10
+    assert 0 < moved["shuffled"] < stored_rows / 400
+    outcomes = dict(rows(item_outcomes(folder).groupBy("outcome").count()))
+    assert outcomes == {"inserted": 10, "updated": 10, "unchanged": 99_990}

@@ -6,16 +6,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tests.samples import invoice_line
 from tests.support import Stop, assert_same_rows, rows, stop_at_call
 from tillwise.jobs.merge import merged_tables
 from tillwise.jobs.reload import derive_tables
 from tillwise.ml.features import Feature
 from tillwise.ml.logistic import LogisticModel, Term
+from tillwise.operators.columns import small_table
 from tillwise.plans.contacts import daily_errors, validate_contacts
 from tillwise.plans.invoices import clean_lines
 from tillwise.plans.shop import Shop
 from tillwise.plans.subscribers import repair_charges
-from tillwise.schemas import RETAIL_TABLES
+from tillwise.schemas import INVOICE_LINES, RETAIL_TABLES
 from tillwise.sources import files
 from tillwise.sources.datasets import read_table
 from tillwise.sources.upserts import UpsertFolder
@@ -55,7 +57,7 @@ def replay(spark, tmp_path, monkeypatch):
 def test_invoice_load(spark, odd_data, replay):
     raw = read_table(spark, odd_data, "invoice_lines")
     streamed = merged_tables(replay(raw, partial(invoices.start_invoice_load, spark)))
-    reloaded = derive_tables(raw)
+    reloaded = derive_tables(clean_lines(raw))
     for table in RETAIL_TABLES:
         expected = rows(reloaded[table.name].drop("order_item_id"))
         assert_same_rows(streamed[table.name].drop("order_item_id"), expected)
@@ -71,6 +73,15 @@ def test_daily_revenue(spark, odd_data, replay):
     assert_same_rows(folder.read(invoices.DAILY_REVENUE), rows(expected))
 
 
+def test_a_huge_day_does_not_stop_the_stream(spark, tmp_path):
+    lines = [invoice_line(no, quantity="999999999", price="999999999") for no in range(200)]
+    small_table(spark, lines, INVOICE_LINES).write.parquet(f"{tmp_path}/inbox")
+    output = f"{tmp_path}/output"
+    invoices.start_daily_revenue(spark, Inbox(f"{tmp_path}/inbox"), output).awaitTermination()
+    amounts = UpsertFolder(spark, output).read(invoices.DAILY_REVENUE).select("amount")
+    assert_same_rows(amounts, [(200.0 * 999999999**2,)])
+
+
 def test_monthly_sales(spark, odd_data, replay):
     shop = Shop.in_folder(spark, odd_data)
     folder = replay(shop["order_items"], partial(sales.start_monthly_sales, shop["orders"]))

@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tests.support import Stop, rows, stop_at_call
@@ -38,9 +40,11 @@ def test_a_large_old_folder_is_absorbed_only_once_it_is_outgrown(spark, tmp_path
     for number, amounts in enumerate([many(2000), many(1), many(2), many(6000)]):
         add(folder, number, **amounts)
     assert versions() == {1, 4}
+    assert [int(Path(path).name[:10]) for path in folder.superseded_folders()] == [2, 3]
     for number in (4, 5):
         add(folder, number, **many(1))
     assert versions() == {6}
+    assert UpsertFolder(spark, str(tmp_path)).version == 6
     totals = dict(rows(folder.read(TOTALS)))
     assert [totals[name] for name in ("0", "1", "1999", "5999")] == [6, 3, 2, 1]
     assert sum(totals.values()) == 8005

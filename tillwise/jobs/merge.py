@@ -5,6 +5,7 @@ however the lines are cut into deliveries, and in whatever order those arrive.
 """
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,12 +29,14 @@ _CUSTOMERS = KeyedTable(
     "customers",
     CUSTOMER_FOLD.keys,
     "customer_id string, signup_date date, country string, country_line bigint",
+    counters=("country_line",),
 )
 _PRODUCTS = KeyedTable(
     "products",
     PRODUCT_FOLD.keys,
     f"""product_id string, product_name string, category string, unit_price {PRICE},
         product_name_line bigint, category_line bigint, unit_price_line bigint""",
+    counters=("product_name_line", "category_line"),
 )
 _ORDERS = KeyedTable(
     "orders", ORDER_FOLD.keys, "order_id string, buyer bigint, order_date date, buyer_line bigint"
@@ -43,19 +46,24 @@ _ITEMS = KeyedTable(
     ITEM_FOLD.keys,
     f"""order_item_id bigint, order_id string, product_id string, exact_quantity decimal(38,18),
         unit_price {PRICE}, unit_price_line bigint, merged_in int, quantity_before bigint""",
+    counters=("order_item_id", "unit_price_line"),
 )
+# Any line that gave a table a first value is in one of these: an order's is also an item's.
+_FIRST_LINES = (*_CUSTOMERS.counters, *_PRODUCTS.counters, "unit_price_line")
 
 
-def merge_delivery(folder: UpsertFolder, delivery: Delivery, raw: DataFrame) -> None:
+def merge_delivery(
+    folder: UpsertFolder, delivery: Delivery, raw: DataFrame, date_layouts: Sequence[str] = ()
+) -> None:
     """Upsert raw lines into all four tables at once. A delivery that came before is skipped.
 
     ``line_no`` must be unique across deliveries, since the lowest one decides what is first.
-    Only the rows whose keys the delivery names are shuffled and written.
+    Only the stored rows near the delivery's keys are read, and only those it names are written.
     """
     if folder.has_applied(delivery):
         log.info("%s is already merged into %s", delivery, folder.root)
         return
-    with scratch.materialized(clean_lines(raw)) as lines:
+    with scratch.materialized(clean_lines(raw, date_layouts)) as lines:
         changes = {
             _CUSTOMERS: partial(_refold, folder, _CUSTOMERS, CUSTOMER_FOLD, lines),
             _PRODUCTS: partial(_refold, folder, _PRODUCTS, PRODUCT_FOLD, lines),
@@ -65,22 +73,18 @@ def merge_delivery(folder: UpsertFolder, delivery: Delivery, raw: DataFrame) ->
         folder.upsert(delivery, changes)
 
 
-def merge_export(folder: UpsertFolder, export_path: str) -> None:
+def merge_export(
+    folder: UpsertFolder, export_path: str, multiline: bool = True, date_layouts: Sequence[str] = ()
+) -> None:
     """Merge a CSV export whose lines follow all those merged so far.
 
     It is known by its content, so a reused file name is merged and a renamed copy is not.
     """
-    raw = read_export(folder.spark, export_path)
+    raw = read_export(folder.spark, export_path, multiline)
     lines, content = raw.agg(F.count("*"), checksum(EXPORT_HEADERS.values())).first()
-    first_lines = union_all(
-        stored.select(F.col(name).alias("line_no"))
-        for stored in map(folder.history, (_CUSTOMERS, _PRODUCTS, _ORDERS, _ITEMS))
-        for name in stored.columns
-        if name.endswith("_line")
-    )
-    last_line = F.zeroifnull(first_lines.agg(F.max("line_no")).scalar())
-    following = raw.withColumn("line_no", F.col("line_no") + last_line)
-    merge_delivery(folder, Delivery(f"export of {lines} lines, checksum {content}"), following)
+    delivery = Delivery(f"export of {lines} lines, checksum {content}")
+    following = raw.withColumn("line_no", F.col("line_no") + folder.highest(*_FIRST_LINES))
+    merge_delivery(folder, delivery, following, date_layouts)
 
 
 def merged_tables(folder: UpsertFolder) -> Shop:
@@ -96,13 +100,22 @@ def merged_tables(folder: UpsertFolder) -> Shop:
 
 def item_outcomes(folder: UpsertFolder) -> DataFrame:
     """The stored items, and whether the last merge inserted, updated or left each unchanged."""
+    return _outcomes(folder, folder.read(_ITEMS))
+
+
+def merged_items(folder: UpsertFolder) -> DataFrame:
+    """Those of :func:`item_outcomes` that the last delivery named, without reading the others."""
+    return _outcomes(folder, folder.history(_ITEMS).where(F.col("merged_in") == folder.version))
+
+
+def _outcomes(folder: UpsertFolder, items: DataFrame) -> DataFrame:
     quantity, before = normalize.whole_quantity(), F.col("quantity_before")
     outcome = (
         F.when((F.col("merged_in") < folder.version) | (before == quantity), "unchanged")
         .when(before.isNull(), "inserted")
         .otherwise("updated")
     )
-    return folder.read(_ITEMS).select(
+    return items.select(
         *_ITEMS.keys, quantity.alias("quantity"), "unit_price", outcome.alias("outcome")
     )
 
@@ -120,6 +133,5 @@ def _refold_items(folder: UpsertFolder, lines: DataFrame) -> DataFrame:
         F.max("order_item_id").alias("order_item_id"),
         F.max("quantity_before").alias("quantity_before"),
     )
-    highest_id = F.zeroifnull(folder.history(_ITEMS).agg(F.max("order_item_id")).scalar())
-    items = fill_ids(folded, "order_item_id", highest_id, _ITEMS.keys)
+    items = fill_ids(folded, "order_item_id", F.lit(folder.highest("order_item_id")), _ITEMS.keys)
     return items.withColumn("merged_in", F.lit(folder.version + 1))

@@ -3,10 +3,13 @@
 A delivery writes only the rows that it changes, to a folder of its own, and then commits by
 creating one small file. A delivery that stops early leaves nothing visible, and one that has
 committed is recognised when it comes again. There must be one writer at a time.
+
+Rows are stored in key order, so a delivery reads only the pages that its own keys can lie in.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -16,18 +19,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwise import scratch
-from tillwise.operators.columns import small_table
+from tillwise.operators.columns import small_table, union_all
+from tillwise.operators.key_ranges import near_keys
 from tillwise.sources import files
 from tillwise.sources.parquet import write_results
 
+# Small pages and row groups, since those are what a lookup can skip.
+_LAYOUT = {"parquet.page.row.count.limit": "2000", "parquet.block.size": str(32 << 20)}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per value of its non-null ``keys``."""
+    """A table with one row per value of its non-null ``keys``.
+
+    The folder remembers the highest value of each of the ``counters``, which are whole numbers.
+    A ``small`` table is only ever read whole, and so is not sorted.
+    """
 
     name: str
     keys: tuple[str, ...]
     schema: str
+    counters: tuple[str, ...] = ()
+    small: bool = False
 
 
 @dataclass(frozen=True)
@@ -42,7 +55,7 @@ class UpsertFolder:
     """Keyed tables below ``root``, as of the last commit.
 
     Once ``max_folders`` deliveries have piled up, the next one absorbs the recent ones, so that
-    reading stays cheap. Superseded files are left to the storage's retention policy.
+    reading stays cheap. The absorbed ones stay on file; see :meth:`superseded_folders`.
     """
 
     def __init__(self, spark: SparkSession, root: str, max_folders: int = 16) -> None:
@@ -50,9 +63,9 @@ class UpsertFolder:
         self.root = root
         self._max_folders = max_folders
         self._commits = files.join(root, "commits")
-        self._state = {"version": 0, "tables": [], "folders": [], "applied": {}}
-        if names := files.list_names(spark, self._commits):
-            self._state = json.loads(files.read_text(spark, files.join(self._commits, max(names))))
+        self._state = {"version": 0, "tables": [], "folders": [], "applied": {}, "highest": {}}
+        if version := self._last_commit():
+            self._state = json.loads(files.read_text(spark, self._commit_path(version)))
 
     @property
     def version(self) -> int:
@@ -68,9 +81,24 @@ class UpsertFolder:
         return self._current(table, self._state["folders"])
 
     def read_matching(self, table: KeyedTable, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``wanted``. No others enter the window."""
+        """The current rows whose keys occur in ``wanted``, which is read several times."""
+        rows = self.history(table)
+        if self.version:
+            rows = near_keys(rows, wanted, table.keys[0])
         keys = wanted.select(*table.keys).distinct()
-        return _latest(table, self.history(table).join(keys, list(table.keys), "left_semi"))
+        return _latest(table, rows.join(keys, list(table.keys), "left_semi"))
+
+    def highest(self, *counters: str) -> int:
+        """The highest value that was ever stored in any of these counter columns, or 0."""
+        return max(self._state["highest"].get(name, 0) for name in counters)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the last commit does not name. Age says nothing: the oldest is live.
+
+        They can go once no reader or writer is running.
+        """
+        written = {name for name in files.list_names(self.spark, self.root) if name[0].isdigit()}
+        return [files.join(self.root, name) for name in sorted(written - {*self._state["folders"]})]
 
     def history(self, table: KeyedTable) -> DataFrame:
         """The current rows and the superseded ones still on file, each with its ``_version``."""
@@ -90,20 +118,44 @@ class UpsertFolder:
             rows = changes[table]().to(StructType.fromDDL(table.schema))
             if absorbed:
                 rows = _overlay(table, self._current(table, absorbed), scratch.checkpoint(rows))
+            rows = rows if table.small else rows.orderBy(*table.keys)
             return rows.withColumn("_version", F.lit(version))
 
         folder = f"{version:010d}-{uuid.uuid4().hex}"
         results = {table.name: partial(rows_to_write, table) for table in changes}
-        write_results(self.spark, files.join(self.root, folder), results)
+        written = write_results(self.spark, files.join(self.root, folder), results, _LAYOUT)
         state = {
             "version": version,
             "tables": names,
             "folders": [*kept, folder],
             "applied": {**self._state["applied"], delivery.source: delivery.number},
+            "highest": self._raised([written[t.name].select(*t.counters) for t in changes]),
         }
         files.create_text(self.spark, self._commits, f"{version:010d}.json", json.dumps(state))
         self._state = state
 
+    def _commit_path(self, version: int) -> str:
+        return files.join(self._commits, f"{version:010d}.json")
+
+    def _last_commit(self) -> int:
+        """Commits are numbered without gaps, so the last is found by bisection, not by listing."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
+    def _raised(self, counters: Sequence[DataFrame]) -> dict[str, int]:
+        """The highest value of each counter, once these values are stored too."""
+        if not (frames := [frame for frame in counters if frame.columns]):
+            return {}
+        values = union_all(frames)
+        found = values.agg(*(F.max(name).alias(name) for name in values.columns)).first().asDict()
+        return {name: max(value or 0, self.highest(name)) for name, value in found.items()}
+
     def _kept_and_absorbed(self) -> tuple[list[str], list[str]]:
         """A large old folder is only rewritten once as much has changed since it was written."""
         folders = self._state["folders"]

@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwise import scratch
 from tillwise.operators.columns import union_all
+from tillwise.operators.key_ranges import near_keys
 from tillwise.plans.contacts import daily_errors, validate_contacts
 from tillwise.schemas import CONTACT_SUBMISSIONS
 from tillwise.sources.upserts import Delivery, KeyedTable, UpsertFolder, add_totals
@@ -21,6 +22,7 @@ DAILY_ERRORS = KeyedTable(
     ("submitted_on",),
     """submitted_on date, submissions bigint, valid_submissions bigint, name_errors bigint,
        email_errors bigint, message_errors bigint""",
+    small=True,
 )
 
 
@@ -34,7 +36,8 @@ def start_contact_validation(spark: SparkSession, inbox: Inbox, output: str) ->
 
 
 def _add_submissions(folder: UpsertFolder, delivery: Delivery, submissions: DataFrame) -> None:
-    seen = union_all(folder.read_matching(table, submissions) for table in (VALID, INVALID))
+    stored = union_all(folder.history(table) for table in (VALID, INVALID))
+    seen = near_keys(stored, submissions, "submission_id")
     unseen = validate_contacts(submissions).join(seen, "submission_id", "left_anti")
     with scratch.materialized(unseen) as judged:
         changes = {

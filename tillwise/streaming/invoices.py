@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.jobs.merge import merge_delivery
-from tillwise.plans.invoices import EXACT_QUANTITY, clean_lines
+from tillwise.plans.invoices import clean_lines
 from tillwise.schemas import INVOICE_LINES
 from tillwise.session import settings
 from tillwise.sources.upserts import Delivery, KeyedTable, UpsertFolder
@@ -15,6 +15,7 @@ DAILY_REVENUE = KeyedTable(
     "daily_revenue",
     ("invoice_day", "status"),
     "invoice_day date, status string, line_rows bigint, units double, amount double",
+    small=True,
 )
 _STATE_PARTITIONS = 4
 
@@ -29,14 +30,13 @@ def start_daily_revenue(spark: SparkSession, inbox: Inbox, output: str) -> Strea
 
     The state is two rows per calendar day, so it needs no watermark and no line is too late.
     """
-    quantity = F.col("quantity").cast(EXACT_QUANTITY)
     totals = (
         clean_lines(inbox.read(spark, INVOICE_LINES))
         .groupBy(F.to_date("invoiced_at").alias("invoice_day"), "status")
         .agg(
             F.count("*").alias("line_rows"),
-            F.sum(quantity).cast("double").alias("units"),
-            F.sum(quantity * F.col("unit_price")).cast("double").alias("amount"),
+            F.sum("quantity").alias("units"),
+            F.sum(F.col("quantity") * F.col("unit_price")).alias("amount"),
         )
     )
     # A query keeps the partition count that it starts with, and each holds a state store.

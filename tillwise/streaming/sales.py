@@ -9,13 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise import scratch
 from tillwise.functions.dates import month_start
 from tillwise.functions.numbers import MONEY
+from tillwise.operators.key_ranges import near_keys
 from tillwise.plans.sales import completed, order_totals
 from tillwise.schemas import ORDER_ITEMS
 from tillwise.sources.upserts import Delivery, KeyedTable, UpsertFolder, add_totals
 from tillwise.streaming.runner import Inbox, start_upserts
 
 MONTHLY_SALES = KeyedTable(
-    "monthly_sales", ("month",), f"month date, revenue {MONEY}, orders bigint, units bigint"
+    "monthly_sales",
+    ("month",),
+    f"month date, revenue {MONEY}, orders bigint, units bigint",
+    small=True,
 )
 _COUNTED_ORDERS = KeyedTable("counted_orders", ("order_id",), "order_id string")
 
@@ -24,7 +28,8 @@ def start_monthly_sales(orders: DataFrame, inbox: Inbox, output: str) -> Streami
     """Keep :data:`MONTHLY_SALES` in ``output`` up to date as items of known orders arrive.
 
     An order must count once however far apart its items come. The counted ones grow without
-    bound, so they are kept in a table rather than in the executors' state.
+    bound, so they are kept in a table rather than in the executors' state. A batch reads only those
+    of them near its own order ids, and the same goes for ``orders`` if they are stored by id.
     """
     items = inbox.read(orders.sparkSession, ORDER_ITEMS.schema)
     return start_upserts(items, inbox, output, partial(_add_items, completed(orders)))
@@ -34,6 +39,7 @@ def _add_items(
     orders: DataFrame, folder: UpsertFolder, delivery: Delivery, items: DataFrame
 ) -> None:
     counted = folder.read_matching(_COUNTED_ORDERS, items).withColumn("was_counted", F.lit(True))
+    orders = near_keys(orders, items, "order_id")
     per_order = (
         order_totals(items)
         .join(orders.select("order_id", month_start("order_date").alias("month")), "order_id")
