@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, rows
+from tillwise import scratch
 from tillwise.jobs import layout, maintenance
 from tillwise.plans.shop import Shop
+from tillwise.session import settings
 
 
 def test_the_new_layout_prunes_by_status_and_joins_without_a_shuffle(
@@ -26,14 +28,22 @@ def test_the_new_layout_prunes_by_status_and_joins_without_a_shuffle(
         assert days == sorted(days)
 
 
-def test_rewriting_twice_changes_no_odd_row_and_splits_a_huge_order(spark, odd_data, namespace):
-    shop = Shop.in_folder(spark, odd_data)
-    layout.rewrite_layout(shop, namespace)
-    rewritten = layout.rewrite_layout(shop, namespace, buckets=8)
+def test_odd_statuses_and_a_huge_order_keep_their_rows_and_the_layout(
+    spark, odd_data, namespace, many_tasks
+):
+    stored = Shop.in_folder(spark, odd_data)
+    layout.rewrite_layout(stored, namespace)
+    items = scratch.checkpoint(stored["order_items"].repartition(4))
+    shop = Shop.of(orders=stored["orders"], order_items=items)
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": 1000}):
+        rewritten = layout.rewrite_layout(shop, namespace, buckets=8)
     for name in ("orders", "order_items"):
         assert_same_rows(rewritten[name], rows(shop[name]))
     huge_order = rewritten["order_items"].where("order_id = '9'")
     assert huge_order.select(F.input_file_name()).distinct().count() > 1
+    plan = final_plan(rewritten["completed_orders"])
+    assert "Exchange" not in plan
+    assert "PartitionFilters: [isnotnull(status" in plan
 
 
 def test_a_delete_counts_its_rows_and_a_second_finds_none(spark, odd_data, tmp_path):

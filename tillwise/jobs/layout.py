@@ -19,6 +19,8 @@ from tillwise.session import run_together
 from tillwise.sources import catalog
 
 _ITEMS_PER_BUCKET = 10_000_000
+# A folder name cannot hold every text, so all unknown statuses share this one.
+_OTHER_STATUS = "other"
 
 
 def rewrite_layout(shop: Shop, namespace: str, buckets: int | None = None) -> Shop:
@@ -30,41 +32,40 @@ def rewrite_layout(shop: Shop, namespace: str, buckets: int | None = None) -> Sh
     if buckets is None:
         needed = math.ceil(shop["order_items"].count() / _ITEMS_PER_BUCKET)
         buckets = max(needed, spark.sparkContext.defaultParallelism)
-    layouts = {"orders": _lay_out_orders, "order_items": _lay_out_items}
-
-    def write(name: str) -> None:
-        writer = layouts[name](shop[name], buckets)
-        writer.saveAsTable(catalog.table_name(namespace, name), "parquet", "overwrite")
-
     catalog.create_namespace(spark, namespace)
-    run_together(spark, (partial(write, name) for name in layouts))
+    writes = {"orders": _write_orders, "order_items": _write_items}
+    run_together(spark, (partial(writes[name], shop[name], namespace, buckets) for name in writes))
     rewritten = Shop.in_namespace(spark, namespace)
     if not same_rows(revenue_since(shop), revenue_since(rewritten)):
         raise RuntimeError(f"The tables in {namespace} give other revenues than their source")
     return rewritten
 
 
-def _lay_out_orders(orders: DataFrame, buckets: int) -> DataFrameWriter:
-    writer = _with_bloom_filter(orders.repartition(buckets, "order_id"), "customer_id")
-    writer = writer.bucketBy(buckets, "order_id")
-    if orders.where(~F.col("status").isin(*ORDER_STATUSES)).isEmpty():
-        return writer.partitionBy("status").sortBy("order_date")
-    # A folder name cannot hold every text: an empty status would come back as null.
-    return writer.sortBy("status", "order_date")
-
-
-def _lay_out_items(items: DataFrame, buckets: int) -> DataFrameWriter:
-    sizes = items.groupBy(F.pmod(F.hash("order_id"), buckets)).count()
-    (is_uneven,) = sizes.agg(F.max("count") > 2 * F.sum("count") / buckets).first()
-    if is_uneven:
-        # One task reads a whole bucket, so a huge order is cut into sorted files instead.
-        order = ("order_id", "order_item_id")
-        ranged = items.repartitionByRange(buckets, *order).sortWithinPartitions(*order)
-        return _with_bloom_filter(ranged, "product_id")
-    writer = _with_bloom_filter(items.repartition(buckets, "order_id"), "product_id")
-    return writer.bucketBy(buckets, "order_id").sortBy("order_id")
-
-
-def _with_bloom_filter(rows: DataFrame, name: str) -> DataFrameWriter:
-    writer = rows.write.option(f"parquet.bloom.filter.enabled#{name}", True)
+def _write_orders(orders: DataFrame, namespace: str, buckets: int) -> None:
+    """Store ``orders_by_status``, behind a view through which a status filter skips folders."""
+    status, stored = F.col("status"), catalog.table_name(namespace, "orders_by_status")
+    folder = F.when(status.isin(*ORDER_STATUSES), status).otherwise(_OTHER_STATUS)
+    writer = _bucketed(orders.withColumn("status_folder", folder), buckets, "customer_id")
+    writer.partitionBy("status_folder").sortBy("order_date").saveAsTable(stored)
+    orders.sparkSession.sql(f"""
+        CREATE OR REPLACE VIEW {catalog.table_name(namespace, "orders")} AS
+        SELECT order_id, customer_id, order_date, status_folder AS status
+        FROM {stored} WHERE status_folder != '{_OTHER_STATUS}'
+        UNION ALL
+        SELECT order_id, customer_id, order_date, status
+        FROM {stored} WHERE status_folder = '{_OTHER_STATUS}'
+    """)
+
+
+def _write_items(items: DataFrame, namespace: str, buckets: int) -> None:
+    writer = _bucketed(items, buckets, "product_id").sortBy("order_id")
+    writer.saveAsTable(catalog.table_name(namespace, "order_items"))
+
+
+def _bucketed(rows: DataFrame, buckets: int, looked_up_by: str) -> DataFrameWriter:
+    """Each bucket goes to one task, unless it is so large that Spark splits it among several."""
+    bucket = F.pmod(F.hash("order_id"), buckets)
+    dealt = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
+    writer = dealt.write.format("parquet").mode("overwrite").bucketBy(buckets, "order_id")
+    writer = writer.option(f"parquet.bloom.filter.enabled#{looked_up_by}", True)
     return writer.option("parquet.bloom.filter.adaptive.enabled", True)
