@@ -9,7 +9,7 @@ import pytest
 
 from tests.samples import ODD_SHEETS, workbook, workbook_from_xml
 from tests.support import assert_same_rows, rows, sample_data
-from tillwise.jobs.workbooks import CLEANED_CSV, clean_workbooks
+from tillwise.jobs.workbooks import CLEANED_CSV, clean_folder, clean_workbooks
 from tillwise.operators.columns import small_table
 from tillwise.plans import workbooks
 from tillwise.queries import workbooks as queries
@@ -80,10 +80,10 @@ def test_cells_come_back_as_they_were_written(spark, odd_data):
     assert sorted(unreadable) == [("cut.xlsx",), ("empty.xlsx",), ("text.xlsx",)]
 
 
-def test_a_long_sheet_is_read_whole_or_not_at_all(spark, monkeypatch):
-    monkeypatch.setattr("tillwise.sources.workbooks.MAX_HELD_ROWS", 10)
+def test_a_long_sheet_is_read_whole_or_not_at_all(spark):
     numbers = "".join(f"<row><c><v>{no}</v></c></row>" for no in range(1, 3001))
-    contents = [workbook_from_xml(numbers), workbook_from_xml(numbers + "<row>")]
+    endings = ["", "<row>", '<row r="7"><c><v>0</v></c></row>']
+    contents = [workbook_from_xml(numbers + ending) for ending in endings]
     stored = small_table(spark, list(enumerate(contents)), "workbook_id int, file_bytes binary")
     found = workbooks.cells(read_sheets(stored)).select("workbook_id", "header", "number_value")
     assert_same_rows(found, [(0, "1", float(no)) for no in range(2, 3001)])
@@ -160,6 +160,21 @@ def test_cleaning_the_sample_workbooks_equals_cleaning_them_one_by_one(spark):
     assert_same_rows(cleaned.select(*workbooks.CORE_COLUMNS), expected)
 
 
+def test_every_file_is_read_or_listed(spark, tmp_path):
+    source, good = tmp_path / "in", workbook(ODD_SHEETS[3])
+    (source / "east" / "coast").mkdir(parents=True)
+    for name in ("a.xlsx", "east/a.xlsx", "_north.xlsx", "east/coast/.old.xlsx"):
+        (source / name).write_bytes(good)
+    (source / "east" / "empty.xlsx").write_bytes(b"")
+    # Deflated parts that claim to be LZMA: the method lies ten bytes into each directory entry.
+    (source / "lzma.xlsx").write_bytes(re.sub(rb"(?s)(PK\x01\x02.{6})\x08", b"\\1\x0e", good))
+    cleaned = clean_folder(spark, str(source), f"{tmp_path}/out")
+    assert set(rows(cleaned, "workbook_id")) == {("a.xlsx",), ("east/a.xlsx",)}
+    listed = rows(spark.read.parquet(f"{tmp_path}/out/unreadable_files"), "workbook_id")
+    unread = ["_north.xlsx", "east/coast/.old.xlsx", "east/empty.xlsx", "lzma.xlsx"]
+    assert sorted(name for (name,) in listed) == unread
+
+
 def test_the_folder_job_writes_all_columns_and_replaces_its_output(spark, tmp_path):
     source, output = tmp_path / "branch files", f"{tmp_path}/output"
     with pytest.raises(FileNotFoundError, match="branch files"):

@@ -23,13 +23,20 @@ CLEANED_CSV = "subscribers.csv"
 
 def decode_workbooks(workbook_files: DataFrame, output: str) -> DataFrame:
     """Decode all files once. Unreadable ones are listed in ``<output>/unreadable_files``."""
-    sheets = scratch.checkpoint(read_sheets(workbook_files))
+    sheets = scratch.materialize(read_sheets(workbook_files))
     path = files.join(output, "unreadable_files")
     if unreadable := write_parquet(workbooks.unreadable_files(sheets), path).count():
         log.warning("%d files are no readable workbook; see %s", unreadable, path)
     return sheets
 
 
+def clean_folder(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
+    """The cleaned rows of every workbook in a folder, once :func:`decode_workbooks` has run."""
+    if files.is_within(spark, output, input_folder):
+        raise ValueError(f"The next run would take the output in {output} for workbooks")
+    return workbooks.clean_rows(decode_workbooks(read_workbook_files(spark, input_folder), output))
+
+
 def clean_workbooks(spark: SparkSession, input_folder: str, output: str) -> DataFrame:
     """Clean every workbook in a folder, and return the columns that all layouts share.
 
@@ -37,11 +44,8 @@ def clean_workbooks(spark: SparkSession, input_folder: str, output: str) -> Data
     summaries ``unreadable_files``, ``overall_rate``, ``label_counts``, ``numeric_columns`` and
     ``text_columns``. Each replaces its earlier version.
     """
-    if files.is_within(spark, output, input_folder):
-        raise ValueError(f"The next run would take the output in {output} for workbooks")
-    sheets = decode_workbooks(read_workbook_files(spark, input_folder), output)
-    cleaned = scratch.checkpoint(workbooks.clean_rows(sheets))
-    wide = scratch.checkpoint(workbooks.with_all_columns(cleaned))
+    cleaned = scratch.materialize(clean_folder(spark, input_folder, output))
+    wide = scratch.materialize(workbooks.with_all_columns(cleaned))
     write_csv(wide, files.join(output, CLEANED_CSV))
     numeric, text = numeric_columns(wide, ROW_KEYS), text_columns(wide, ROW_KEYS)
     summaries = {

@@ -97,14 +97,19 @@ def clean_rows(sheets: DataFrame) -> DataFrame:
     return _with_labels(estimated).select(*CORE_COLUMNS, _cleaned_cells().alias("cells"), "layout")
 
 
-def with_all_columns(cleaned: DataFrame) -> DataFrame:
+def with_all_columns(
+    cleaned: DataFrame, distinct_headers: bool = False, max_columns: int = MAX_COLUMNS
+) -> DataFrame:
     """The cleaned rows as one wide table, with a column for every header of any workbook.
 
     Headers that differ only in case or white space share a column, as do both names of tenure.
     A column is numeric if all its cells are. Tenure and charges hold their cleaned values, and
-    the normalised label comes last.
+    the normalised label comes last. ``distinct_headers`` leaves out the columns that have no
+    header or repeat one to their left. With over ``max_columns`` columns in all, it fails.
     """
-    found = _all_columns(cleaned)
+    found = _all_columns(cleaned, max_columns)
+    if distinct_headers:
+        found = [row for row in found if row.key.endswith(" 0")]
     names = _distinct_names((row.name for row in found), taken=(*ROW_KEYS, LABEL_TEXT, LABEL))
     entries = F.transform("cells", lambda cell: F.struct(_key(cell["column_no"]), _text(cell)))
     values = F.col("values")
@@ -153,7 +158,7 @@ def _key(column_no: Column) -> Column:
     return F.coalesce(F.try_element_at("layout.keys", column_no), column_no.cast("string"))
 
 
-def _all_columns(cleaned: DataFrame) -> list[Row]:
+def _all_columns(cleaned: DataFrame, max_columns: int) -> list[Row]:
     """The ``key``, ``name`` and ``kind`` of every column of the wide table, in order."""
     every_cell = F.expr("flatten(array_compact(array(cells, layout.blanks)))")
     found = (
@@ -165,10 +170,10 @@ def _all_columns(cleaned: DataFrame) -> list[Row]:
             F.min("column_no").alias("place"),
         )
         .orderBy("place", "key")
-        .take(MAX_COLUMNS + 1)
+        .take(max_columns + 1)
     )
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The workbooks have over {MAX_COLUMNS} headers, too many for one table")
+    if len(found) > max_columns:
+        raise ValueError(f"The workbooks have over {max_columns} headers, too many for one table")
     return found
 
 

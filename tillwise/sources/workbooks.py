@@ -3,9 +3,11 @@
 A workbook cannot be split, but its format caps its size, so each is decoded within one task.
 """
 
+import pickle
 import sys
+import zlib
 from collections.abc import Iterator
-from itertools import batched, islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -15,12 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillwise.functions.text import WHITE_SPACE
-from tillwise.operators.columns import small_table
-from tillwise.sources import files, xlsx
+from tillwise.operators.columns import union_all
+from tillwise.sources import files, listing, xlsx
 
 HEADER_ROW = 1
-# The most rows of a sheet that a task keeps in memory.
-MAX_HELD_ROWS = 50_000
 
 _SHEET_ROW = """
     sheet_row int,
@@ -35,14 +35,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder, as ``workbook_id`` (its URI) and ``file_bytes``."""
+    """Every file below a folder, as ``workbook_id`` (its path from there) and ``file_bytes``.
+
+    Spark cannot open a name that starts with ``_`` or ``.``, so such an entry has null bytes.
+    """
     files.require(spark, folder, "Workbook folder")
     found = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    filled = found.selectExpr("input_file_name() AS workbook_id", "content AS file_bytes")
-    # Spark lists empty files but does not read them, and they have to be reported too.
-    listed = small_table(spark, [(name,) for name in found.inputFiles()], "workbook_id string")
-    empty = listed.join(filled, "workbook_id", "left_anti").withColumn("file_bytes", F.lit(b""))
-    return filled.unionByName(empty)
+    filled = found.selectExpr("input_file_name() AS name", "content AS file_bytes")
+    unfilled = listing.input_files(found).join(filled, "name", "left_anti")
+    empty = unfilled.withColumn("file_bytes", F.lit(b""))
+    workbook_id = listing.relative_to(spark, F.col("name"), folder).alias("workbook_id")
+    everything = union_all([filled, empty, listing.hidden_entries(spark, folder)])
+    return everything.select(workbook_id, "file_bytes")
 
 
 def read_sheets(workbooks: DataFrame) -> DataFrame:
@@ -67,19 +71,23 @@ def read_sheets(workbooks: DataFrame) -> DataFrame:
     return workbooks.select("workbook_id", "file_bytes").mapInArrow(decode, schema)
 
 
-def _sheet_rows(content: bytes) -> Iterator[tuple]:
-    """A damaged file must give no rows, so a sheet too long to hold is checked, then read again."""
-    rows = xlsx.first_sheet(content)
+def _sheet_rows(content: bytes | None) -> Iterator[tuple]:
+    """A damaged file must give no rows, so they are held back, compressed, until its end."""
+    if content is None:
+        yield None, None, "Not opened, because its name starts with _ or ."
+        return
+    held, titles = [], {}
     try:
-        held = dict(islice(rows, MAX_HELD_ROWS))
-        further_rows = sum(1 for _ in rows)
+        for rows in batched(xlsx.first_sheet(content), _ROWS_PER_BATCH):
+            titles = dict(rows).get(HEADER_ROW, titles)
+            held.append(zlib.compress(pickle.dumps(rows), level=1))
     except xlsx.UNREADABLE as error:
         yield None, None, f"{type(error).__name__}: {error}"
         return
-    headers = {number: _header(value) for number, value in held.get(HEADER_ROW, {}).items()}
-    for sheet_row, values in xlsx.first_sheet(content) if further_rows else held.items():
-        cells = [_cell(number, headers.get(number), values[number]) for number in sorted(values)]
-        yield sheet_row, cells, None
+    headers = {number: _header(value) for number, value in titles.items()}
+    for rows in held:
+        for sheet_row, values in pickle.loads(zlib.decompress(rows)):
+            yield sheet_row, [_cell(no, headers.get(no), values[no]) for no in sorted(values)], None
 
 
 def _header(value: float | str) -> str:

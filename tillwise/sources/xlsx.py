@@ -1,4 +1,4 @@
-"""Decoding the first sheet of one ``.xlsx`` file. This is the only Python that runs in tasks."""
+"""Decoding the first sheet of one ``.xlsx`` file."""
 
 import io
 import posixpath
@@ -28,6 +28,7 @@ UNREADABLE = (
 MAX_ROWS = 1_048_576
 MAX_COLUMNS = 16_384
 
+_COMPRESSIONS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 # How the format spells a character that XML cannot hold. Surrogates are not characters.
 _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
@@ -35,6 +36,8 @@ _ESCAPED_CHARACTER = re.compile("_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 def first_sheet(content: bytes) -> Iterator[tuple[int, Cells]]:
     """The filled rows of the first sheet in tab order. Rows and columns are numbered from 1."""
     with zipfile.ZipFile(io.BytesIO(content)) as package:
+        if any(entry.compress_type not in _COMPRESSIONS for entry in package.infolist()):
+            raise ValueError("A workbook's parts are either stored or deflated")
         workbook = _links(package, "")["officeDocument"]
         parts = _links(package, workbook)
         tab = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
@@ -42,12 +45,15 @@ def first_sheet(content: bytes) -> Iterator[tuple[int, Cells]]:
         shared = []
         if "sharedStrings" in parts:
             shared = [_rich_text(item) for item in _elements(package, parts["sharedStrings"], "si")]
-        row_no = 0
+        row_no, seen = 0, set()
         for row in _elements(package, parts[link], "row"):
             row_no = int(row.get("r", row_no + 1))
             if cells := _filled_cells(row, shared):
                 if not 1 <= row_no <= MAX_ROWS or max(cells) > MAX_COLUMNS:
                     raise ValueError(f"Row {row_no} lies outside the sheet")
+                if row_no in seen:
+                    raise ValueError(f"Row {row_no} occurs twice")
+                seen.add(row_no)
                 yield row_no, cells
 
 
