@@ -8,14 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.samples import subscriber, write_tables
-from tests.support import rows
+from tests.support import assert_same_rows, rows, sample_data
 from tillwise.jobs.churn_analysis import analyse_churn
+from tillwise.jobs.churn_comparison import compare_models
+from tillwise.jobs.churn_model import explain_scores, train_model
 from tillwise.ml import evaluation, features, split, training
 from tillwise.ml.features import Feature
+from tillwise.ml.forest import Forest
 from tillwise.ml.logistic import LogisticModel, Term
 from tillwise.operators.columns import small_table
 from tillwise.queries import churn_model as queries
-from tillwise.queries.subscribers import cleaned, store_cleaned
+from tillwise.queries.subscribers import churn_clean, cleaned, store_cleaned
 
 
 class Expected:
@@ -77,9 +80,10 @@ def featureless_data(spark, tmp_path):
 
 
 @pytest.fixture
-def wide_data(odd_data, monkeypatch):
-    monkeypatch.setattr(training, "MAX_NEWTON_FEATURES", 3)
-    return odd_data
+def wide_data(spark, tmp_path):
+    labels = ["Yes", "No", "No"] * 100
+    people = [subscriber(no, city=str(no % 250), churn_label=y) for no, y in enumerate(labels)]
+    return write_tables(tmp_path, subscribers=people)
 
 
 @pytest.mark.parametrize("kind", ["sample", "odd", "separable", "featureless", "wide"])
@@ -96,6 +100,44 @@ def test_the_fit_reaches_the_minimum(spark, request, kind):
     assert set(terms.weight[constant]) == {0}
 
 
+def test_the_fit_stops_after_the_given_iterations(spark):
+    table = spark.range(50).selectExpr("id", "id % 7 AS other", "int(id > 30) AS label")
+    spreads = features.find_features(table, ["id", "other"], [], F.lit(True))
+    early, late = (training.fit_logistic(table, spreads, "label", steps) for steps in (1, 100))
+    assert 0 < early.terms[0].weight < 0.9 * late.terms[0].weight
+
+
+def test_contributions_are_each_columns_share_of_the_log_odds(spark, odd_data, tmp_path):
+    clean, expected = cleaned(spark, odd_data), Expected(spark, odd_data)
+    model = train_model(clean, f"{tmp_path}/model")
+    found = explain_scores(clean, f"{tmp_path}/model", str(tmp_path)).toPandas()
+    shares = found.pivot(index="row_no", columns="column_name", values="contribution")
+    assert shares.shape == (len(expected.matrix), 28)
+    assert shares.loc[expected.labels.index].mean().abs().max() < 1e-9
+    terms = [term for term in model.terms if term.feature.column_name == "city"]
+    city = sum(t.weight * (expected.matrix[t.feature.name] - t.mean) / t.scale for t in terms)
+    assert (shares.city - city).abs().max() < 1e-9
+    log_odds = found.row_no.map(shares.sum(axis=1)) + found.base_log_odds
+    assert found.probability.tolist() == pytest.approx((1 / (1 + np.exp(-log_odds))).tolist())
+    ranking = pd.read_parquet(tmp_path / "ranking")
+    assert ranking.importance.tolist() == pytest.approx(sorted(shares.abs().mean(), reverse=True))
+
+
+def test_the_forest_catches_more_leavers_among_the_same_held_out_rows(spark, tmp_path):
+    clean = churn_clean(spark, sample_data("sf0.01"))
+    predictions = compare_models(clean, str(tmp_path))
+    forest, logistic = spark.read.parquet(f"{tmp_path}/metrics").orderBy("model").collect()
+    assert forest.recall > logistic.recall + 0.1 and forest.precision > 0.35
+    assert forest.roc_auc > max(0.72, logistic.roc_auc - 0.05)
+    assert set(rows(predictions.groupBy("row_no").count(), "count")) == {(2,)}
+    saved = Forest.load(spark, f"{tmp_path}/forest")
+    assert not any("churn" in feature.column_name for feature in saved.spreads)
+    held_out = clean.join(predictions, "row_no", "left_semi")
+    expected = rows(predictions.where("model = 'forest'"), "row_no", "probability", "prediction")
+    assert_same_rows(saved.score(held_out, ["row_no"]), expected)
+    assert pd.read_parquet(tmp_path / "importances").importance.sum() == pytest.approx(1)
+
+
 def test_a_saved_model_scores_every_subscriber(spark, odd_data):
     expected = Expected(spark, odd_data)
     scores = queries.churn_batch_scoring(spark, odd_data).toPandas().set_index("row_no")
@@ -143,6 +185,8 @@ def test_one_class_gives_no_model_and_no_metrics(spark, tmp_path):
     data_dir = write_tables(tmp_path, subscribers=stayers)
     assert queries.churn_logistic_fit(spark, data_dir).isEmpty()
     assert queries.churn_batch_scoring(spark, data_dir).isEmpty()
+    assert queries.churn_score_explanations(spark, data_dir).isEmpty()
+    assert queries.churn_forest_comparison(spark, data_dir).isEmpty()
     assert rows(queries.churn_analysis_report(spark, data_dir)) == [(8, 0, 6, 2, *[None] * 8)]
 
 
@@ -164,11 +208,11 @@ def test_a_model_survives_saving_and_takes_unseen_levels_as_baseline(spark, tmp_
     assert {row[0]: row[1:] for row in rows(model.score(towns, ["a.town"]))} == expected
 
 
-def test_too_many_levels_are_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(features, "MAX_LEVELS", 5)
+def test_too_many_levels_are_refused_rather_than_cut(spark):
     ids = spark.range(9).selectExpr("string(id) AS id")
     with pytest.raises(ValueError, match="levels"):
-        features.find_features(ids, [], ["id"], F.lit(True))
+        features.find_features(ids, [], ["id"], F.lit(True), max_levels=8)
+    assert len(features.find_features(ids, [], ["id"], F.lit(True), max_levels=9)) == 8
 
 
 def test_the_split_is_exact_even_and_depends_on_the_seed_alone(spark, many_tasks, monkeypatch):

@@ -11,6 +11,7 @@ from tillwise.ml import evaluation
 from tillwise.ml.split import TEST, TRAIN
 from tillwise.operators import distributions, frequencies
 from tillwise.operators.columns import union_all
+from tillwise.operators.correlation import correlation_matrix
 from tillwise.plans.subscribers import LABEL, LABEL_TEXT, Roles, numeric_data_columns
 from tillwise.session import run_together
 from tillwise.sources import files
@@ -19,12 +20,19 @@ from tillwise.sources.parquet import write_parquet, write_results
 
 
 def analyse_churn(spark: SparkSession, cleaned_base: str, output: str) -> DataFrame:
-    """Analyse the table stored as ``<cleaned_base>.parquet`` or ``.csv``; returns the headline.
+    """The headline of :func:`analyse_table` for ``<cleaned_base>.parquet``, or else ``.csv``."""
+    clean, _ = read_preferred(spark, cleaned_base)
+    _, headline = analyse_table(clean, output)
+    return headline
+
+
+def analyse_table(clean: DataFrame, output: str) -> tuple[Holdout, DataFrame]:
+    """Analyse cleaned subscribers. Returns the trained model with its rows, and the headline.
 
     Below ``output`` it writes a table for each chart, and the ``model``, ``predictions``,
     ``roc_curve`` and ``headline``. Each replaces its earlier version.
     """
-    clean, _ = read_preferred(spark, cleaned_base)
+    spark = clean.sparkSession
     holdout, _ = run_together(
         spark,
         [
@@ -37,7 +45,7 @@ def analyse_churn(spark: SparkSession, cleaned_base: str, output: str) -> DataFr
         "roc_curve": partial(evaluation.roc_curve, predictions, ["probability"], LABEL),
         "headline": partial(_headline, clean, holdout, predictions),
     }
-    return write_results(spark, output, results)["headline"]
+    return holdout, write_results(spark, output, results)["headline"]
 
 
 def _chart_tables(clean: DataFrame) -> dict[str, Callable[[], DataFrame]]:
@@ -45,7 +53,7 @@ def _chart_tables(clean: DataFrame) -> dict[str, Callable[[], DataFrame]]:
     roles = Roles.of(clean)
     varying = [name for name in numeric_data_columns(clean) if name != roles.head_count]
     charts = {
-        "correlations": partial(distributions.correlation_matrix, clean, varying),
+        "correlations": partial(correlation_matrix, clean, varying),
         "label_counts": partial(frequencies.value_counts, clean, LABEL_TEXT),
     }
     if roles.monthly:

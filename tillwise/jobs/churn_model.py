@@ -1,37 +1,45 @@
 """Training, evaluating and applying the churn model on the cleaned subscriber table."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.ml.features import find_features
+from tillwise.ml.features import MAX_LEVELS, Feature, Spread, find_features
 from tillwise.ml.logistic import LogisticModel
 from tillwise.ml.split import TRAIN, stratified_split
 from tillwise.ml.training import fit_logistic
 from tillwise.plans.subscribers import LABEL, Roles, feature_columns, labelled
+from tillwise.sources import files
 from tillwise.sources.parquet import write_parquet
 
 
 @dataclass(frozen=True)
 class Holdout:
-    """A model, the labelled rows with their ``split``, and its predictions for the test rows."""
+    """A model, its features, the labelled rows with their ``split``, and the test predictions."""
 
     model: LogisticModel
+    features: Mapping[Feature, Spread]
     rows: DataFrame
     predictions: DataFrame
 
 
-def train_model(clean: DataFrame, model_path: str) -> LogisticModel:
+def train_model(clean: DataFrame, model_path: str, max_levels: int = MAX_LEVELS) -> LogisticModel:
     """Fit the model on all labelled subscribers, and save it."""
     rows = labelled(clean)
-    model = fit_logistic(rows, find_features(rows, *feature_columns(clean), F.lit(True)), LABEL)
+    features = find_features(rows, *feature_columns(clean), F.lit(True), max_levels)
+    model = fit_logistic(rows, features, LABEL)
     model.save(clean.sparkSession, model_path)
     return model
 
 
 def train_with_holdout(
-    clean: DataFrame, model_path: str, test_share: float = 0.2, seed: int = 42
+    clean: DataFrame,
+    model_path: str,
+    test_share: float = 0.2,
+    seed: int = 42,
+    max_levels: int = MAX_LEVELS,
 ) -> Holdout:
     """Fit and save the model on a stratified part of the subscribers, and predict the rest.
 
@@ -41,13 +49,29 @@ def train_with_holdout(
     if not keys:
         raise ValueError("The split needs row_no, or workbook_id and sheet_row, to tell rows apart")
     rows = stratified_split(labelled(clean), LABEL, keys, test_share, seed)
-    features = find_features(rows, *feature_columns(clean), is_training)
+    features = find_features(rows, *feature_columns(clean), is_training, max_levels)
     model = fit_logistic(rows.where(is_training), features, LABEL)
     model.save(clean.sparkSession, model_path)
-    return Holdout(model, rows, model.score(rows.where(~is_training), [*keys, LABEL]))
+    return Holdout(model, features, rows, model.score(rows.where(~is_training), [*keys, LABEL]))
 
 
 def score_subscribers(clean: DataFrame, model_path: str, output: str) -> DataFrame:
     """Score every subscriber with a saved model, and store the scores in place of earlier ones."""
     model = LogisticModel.load(clean.sparkSession, model_path)
     return write_parquet(model.score(clean, Roles.of(clean).identifiers), output)
+
+
+def explain_scores(clean: DataFrame, model_path: str, output: str) -> DataFrame:
+    """Explain every subscriber's score under a saved model by what each column contributes.
+
+    Below ``output`` it writes those ``contributions``, which it returns, and the ``ranking`` of
+    the columns by their mean absolute contribution. Each replaces its earlier version.
+    """
+    model = LogisticModel.load(clean.sparkSession, model_path)
+    numeric, text = feature_columns(clean)
+    explained = model.explain(clean, Roles.of(clean).keys, [*numeric, *text])
+    contributions = write_parquet(explained, files.join(output, "contributions"))
+    importance = F.avg(F.abs("contribution")).alias("importance")
+    ranking = contributions.groupBy("column_name").agg(importance)
+    write_parquet(ranking.sort(F.desc("importance"), "column_name"), files.join(output, "ranking"))
+    return contributions

@@ -5,8 +5,10 @@ code point order is its baseline and gets no feature.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, VectorAssembler
@@ -19,7 +21,6 @@ from tillwise.operators.cleaning import fill_nulls
 from tillwise.operators.columns import stack, union_all
 from tillwise.operators.ordering import surrogate_key
 
-# A model's weights travel to every task, so their number has to be bounded.
 MAX_LEVELS = 1_000_000
 
 
@@ -43,33 +44,50 @@ class Spread(NamedTuple):
 
 
 def find_features(
-    df: DataFrame, numeric: Sequence[str], text: Sequence[str], is_training: Column
+    df: DataFrame,
+    numeric: Sequence[str],
+    text: Sequence[str],
+    is_training: Column,
+    max_levels: int = MAX_LEVELS,
 ) -> dict[Feature, Spread]:
     """A model's features, the numeric ones first, each with its spread over the training rows.
 
-    Levels are listed from all rows, so one that training lacks is a constant feature.
+    Levels are listed from all rows, so one that training lacks is a constant feature. A model's
+    weights travel to every task, so with over ``max_levels`` levels this fails rather than cut any.
     """
+    cells = [_cell(no, "CAST(NULL AS string)", quoted(name)) for no, name in enumerate(numeric)]
+    cells += [_cell(no, quoted(name), "0") for no, name in enumerate(text, start=len(numeric))]
+    if not cells:
+        return {}
     filled = fill_nulls(df, [*numeric, *text]).withColumn("_is_training", is_training)
-    measured = _numeric_spreads(filled.where("_is_training"), numeric).collect()
-    features = dict.fromkeys(map(Feature, numeric), Spread(0.0, 0.0))
-    features |= {Feature(name): Spread(mean, deviation) for name, mean, deviation in measured}
-    counts = (
-        stack(filled, text, "string", keep=["_is_training"])
-        .groupBy("column_name", "value")
-        .agg(F.count_if("_is_training"))
-        .take(MAX_LEVELS + 1)
+    measured = (
+        filled.selectExpr("_is_training", f"inline(array({', '.join(cells)}))")
+        .withColumn("value", F.when(F.col("_is_training"), F.col("value")))
+        .groupBy("place", "level")
+        .agg(F.count("value").alias("rows"), *_spread_of_values())
+        .orderBy("place", "level")
+        .take(len(numeric) + max_levels + 1)
     )
-    if len(counts) > MAX_LEVELS:
-        raise ValueError(f"Over {MAX_LEVELS:,} levels; leave id-like and free-text columns out")
-    for name in text:
-        levels = sorted((level, rows) for column_name, level, rows in counts if column_name == name)
-        training_rows = sum(rows for _, rows in levels) or 1
-        for level, rows in levels[1:]:
-            share = rows / training_rows
-            features[Feature(name, level)] = Spread(share, math.sqrt(share * (1 - share)))
+    if len(measured) > len(numeric) + max_levels:
+        raise ValueError(f"Over {max_levels:,} levels; leave id-like and free-text columns out")
+
+    features = dict.fromkeys(map(Feature, numeric), Spread(0.0, 0.0))
+    for place, found in groupby(measured, key=lambda row: row.place):
+        name, (first, *others) = [*numeric, *text][place], found
+        if first.level is None:
+            features[Feature(name)] = Spread(first.mean or 0.0, first.deviation)
+        training_rows = first.rows + sum(row.rows for row in others) or 1
+        for row in others:
+            share = row.rows / training_rows
+            features[Feature(name, row.level)] = Spread(share, math.sqrt(share * (1 - share)))
     return features
 
 
+def varying(spreads: Mapping[Feature, Spread]) -> dict[Feature, Spread]:
+    """The features that are not constant on the training rows."""
+    return {feature: spread for feature, spread in spreads.items() if spread.deviation > 0}
+
+
 def feature_matrix(
     df: DataFrame, key: str, numeric: Sequence[str], text: Sequence[str]
 ) -> DataFrame:
@@ -106,8 +124,20 @@ def feature_matrix(
     )
 
 
-def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], label: str) -> DataFrame:
-    """MLlib's input: ``label``, and ``features`` as one sparse vector per row.
+@contextmanager
+def training_set(
+    df: DataFrame, spreads: Mapping[Feature, Spread], label: str
+) -> Iterator[tuple[DataFrame, int, int]]:
+    """MLlib's input, cached for the length of a block, and its rows of label 0 and of label 1."""
+    vectors = assemble(df, spreads, column(label).cast("double").alias("label")).persist()
+    try:
+        yield vectors, *vectors.agg(*(F.count_if(F.col("label") == y) for y in (0, 1))).first()
+    finally:
+        vectors.unpersist()
+
+
+def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], keep: Column) -> DataFrame:
+    """The column ``keep``, and ``features`` as one sparse vector per row.
 
     Every feature is divided by its deviation, and the numeric ones are centred too. Those must
     come first, as they do in :func:`find_features`.
@@ -121,7 +151,7 @@ def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], label: str) -> Da
         inputs[f"number{index}"] = (column(name) - mean) / deviation
     tokens = ", ".join(f"concat('{i}=', {quoted(name)})" for i, name in enumerate(text))
     rows = fill_nulls(df, [*numeric, *text]).select(
-        column(label).cast("double").alias("label"),
+        keep,
         F.expr(f"array({tokens}) AS tokens"),
         *(value.alias(name) for name, value in inputs.items()),
     )
@@ -134,7 +164,7 @@ def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], label: str) -> Da
         rows = scaler.transform(encoder.transform(rows))
     parts = [*inputs, "levels"] if text else list(inputs)
     assembler = VectorAssembler(inputCols=parts, outputCol="features")
-    return assembler.transform(rows).select("label", "features")
+    return assembler.transform(rows).select(rows.columns[0], "features")
 
 
 def standardize(
@@ -146,7 +176,8 @@ def standardize(
     constant on them is only centred.
     """
     filled = fill_nulls(df, numeric)
-    scaling = _numeric_spreads(filled.where(is_training), numeric)
+    training = stack(filled.where(is_training), numeric, "double")
+    scaling = training.groupBy("column_name").agg(*_spread_of_values())
     # The broadcast has one row per column.
     return (
         stack(filled, numeric, "double", keep)
@@ -160,13 +191,16 @@ def standardize(
     )
 
 
-def _numeric_spreads(filled: DataFrame, numeric: Sequence[str]) -> DataFrame:
+def _cell(place: int, level: str, value: str) -> str:
+    return f"struct({place} AS place, {level} AS level, CAST({value} AS double) AS value)"
+
+
+def _spread_of_values() -> list[Column]:
     """Testing the extremes keeps rounding noise from giving a constant column a deviation."""
-    by_column = stack(filled, numeric, "double").groupBy("column_name")
-    return by_column.agg(
+    return [
         F.expr("IF(min(value) < max(value), avg(value), min(value)) AS mean"),
         F.expr("IF(min(value) < max(value), stddev_pop(value), 0) AS deviation"),
-    )
+    ]
 
 
 def _encoded_levels(filled: DataFrame, text: Sequence[str]) -> DataFrame:

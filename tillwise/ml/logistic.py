@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,20 +82,56 @@ class LogisticModel:
 
         A level that training never saw counts as its column's baseline.
         """
-        slopes = defaultdict(dict)
+        rows, contributions = self._contributions(df, keep)
+        probability = self._probability(contributions.values())
+        return with_prediction(rows.select("_kept.*", probability))
+
+    def explain(self, df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+        """For each row and each of ``columns``, its ``contribution`` to the row's log-odds.
+
+        That is its Shapley value against the mean training row, whose log-odds are
+        ``base_log_odds``. A column that the model has no feature of contributes 0.
+        """
+        rows, contributions = self._contributions(df, keep)
+        shares = dict.fromkeys(columns, F.lit(0.0)) | contributions
+        values = F.array(*shares.values()).cast("array<double>")
+        probability = self._probability(F.col("_values")[no] for no in range(len(shares)))
+        return (
+            rows.select("_kept", values.alias("_values"))
+            .select("_kept", "_values", probability)
+            .select("_kept", "probability", F.posexplode("_values").alias("_no", "contribution"))
+            .select(
+                "_kept.*",
+                F.lit(list(shares)).cast("array<string>")[F.col("_no")].alias("column_name"),
+                "contribution",
+                F.lit(float(self.intercept or 0)).alias("base_log_odds"),
+                "probability",
+            )
+        )
+
+    def _contributions(
+        self, df: DataFrame, keep: Sequence[str]
+    ) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows to score, with ``keep`` as ``_kept``, and what each column adds to a score."""
+        slopes, centres = defaultdict(dict), defaultdict(float)
         for term in self.terms:
             slopes[term.feature.column_name][term.feature.level] = term.weight / term.scale
+            centres[term.feature.column_name] += term.weight * term.mean / term.scale
         rows = fill_nulls(df.withColumn("_kept", F.struct(*map(column, keep))), slopes)
-        centring = sum(term.weight * term.mean / term.scale for term in self.terms)
-        log_odds = F.lit((self.intercept or 0) - centring)
+        contributions = {}
         for name, by_level in slopes.items():
             rows, effect = _effect(rows, name, by_level)
-            log_odds += effect
-        return (
-            rows.where(F.lit(self.is_fitted))
-            .select("_kept.*", (1 / (1 + F.exp(-log_odds))).alias("probability"))
-            .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-        )
+            contributions[name] = effect - centres[name]
+        return rows.where(F.lit(self.is_fitted)), contributions
+
+    def _probability(self, contributions: Iterable[Column]) -> Column:
+        log_odds = sum(contributions, F.lit(self.intercept or 0.0))
+        return (1 / (1 + F.exp(-log_odds))).alias("probability")
+
+
+def with_prediction(scored: DataFrame) -> DataFrame:
+    """Add ``prediction``, which is 1 where ``probability`` is above a half."""
+    return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
 def _effect(

@@ -11,7 +11,6 @@ from tillwise.functions.text import map_values
 
 TRAIN = "train"
 TEST = "test"
-MAX_CLASSES = 100
 # The most rows of one class that one task may have to sort.
 MAX_SORTED_ROWS = 1_000_000
 
@@ -20,24 +19,31 @@ _BAND_SHIFTS = range(52, 0, -12)
 
 
 def stratified_split(
-    df: DataFrame, label: str, keys: Sequence[str], test_share: float = 0.2, seed: int = 42
+    df: DataFrame,
+    label: str,
+    keys: Sequence[str],
+    test_share: float = 0.2,
+    seed: int = 42,
+    max_classes: int = 100,
 ) -> DataFrame:
     """Add ``split``. In every class, ``test_share`` of the rows, rounded to nearest, is test.
 
     Each row draws a hash of the seed and its unique, non-null ``keys``, and a class's lowest
     draws are held out. That does not depend on partitioning or retries. The rows themselves are
-    never shuffled: once each class's cut is known, the split is a comparison with it.
+    never shuffled: once each class's cut is known, the split is a comparison with it. The cuts
+    become part of the plan, so a label with over ``max_classes`` classes fails.
     """
     draw = F.xxhash64(F.lit(seed), *map(column, keys))
     ticket = F.struct(draw.alias("draw"), *(column(k).alias(f"key{i}") for i, k in enumerate(keys)))
     is_test = F.lit(False)
-    for cut in _cuts(df.select(column(label).alias("label"), ticket.alias("ticket")), test_share):
+    tickets = df.select(column(label).alias("label"), ticket.alias("ticket"))
+    for cut in _cuts(tickets, test_share, max_classes):
         last = F.struct(*(F.lit(part).alias(name) for name, part in cut.ticket.asDict().items()))
         is_test |= (column(label) == cut.label) & (ticket <= last)
     return df.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 
-def _cuts(tickets: DataFrame, test_share: float) -> list[Row]:
+def _cuts(tickets: DataFrame, test_share: float, max_classes: int) -> list[Row]:
     """The last held-out ticket of every class that holds any out.
 
     Draws are uniform, so counting rows per band shows which band a cut falls in. That band is
@@ -47,7 +53,9 @@ def _cuts(tickets: DataFrame, test_share: float) -> list[Row]:
     wanted = F.round(F.sum("rows").over(in_class) * Decimal(str(test_share)))
     for shift in _BAND_SHIFTS:
         band = F.shiftright("ticket.draw", shift)
-        found = _bands_with_cut(tickets, band, wanted)
+        found = _bands_with_cut(tickets, band, wanted).take(max_classes + 1)
+        if len(found) > max_classes:
+            raise ValueError(f"Cannot stratify by a label with over {max_classes} classes")
         if not found:
             return []
         wanted = map_values(F.col("label"), {row.label: row.wanted for row in found})
@@ -59,16 +67,12 @@ def _cuts(tickets: DataFrame, test_share: float) -> list[Row]:
     return tickets.withColumn("is_cut", is_cut).where("is_cut").collect()
 
 
-def _bands_with_cut(tickets: DataFrame, band: Column, wanted: Column) -> list[Row]:
+def _bands_with_cut(tickets: DataFrame, band: Column, wanted: Column) -> DataFrame:
     """Per class: the band with its ``wanted``-th lowest ticket, and that ticket's place in it."""
     before = F.sum("rows").over(Window.partitionBy("label").orderBy("band")) - F.col("rows")
-    found = (
+    return (
         tickets.groupBy("label", band.alias("band"))
         .agg(F.count("*").alias("rows"))
         .withColumn("wanted", (wanted - before).cast("bigint"))
         .where("label IS NOT NULL AND wanted BETWEEN 1 AND rows")
-        .take(MAX_CLASSES + 1)
     )
-    if len(found) > MAX_CLASSES:
-        raise ValueError(f"Cannot stratify by a label with over {MAX_CLASSES} classes")
-    return found

@@ -3,21 +3,12 @@
 import math
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillwise import scratch
-from tillwise.functions.names import column
-from tillwise.ml.features import Feature, Spread, assemble
+from tillwise.ml.features import Feature, Spread, training_set, varying
 from tillwise.ml.logistic import LogisticModel, Term
 
-# Newton's method sends a features-by-features matrix back from every task.
-MAX_NEWTON_FEATURES = 2000
-_NEWTON_STEPS = 20
-_NEWTON_FITS = 5
-
 
 def fit_logistic(
     train: DataFrame,
@@ -31,57 +22,23 @@ def fit_logistic(
     Features are standardised by their ``spreads``, and a constant one gets the weight 0. Without
     both classes there is no minimum, and the model comes back unfitted.
     """
-    rows, positives = train.agg(F.count("*"), F.count_if(column(label) == 1)).first()
-    if positives in (0, rows):
-        return LogisticModel()
-    varying = {feature: spread for feature, spread in spreads.items() if spread.deviation > 0}
-    weights, intercept = {}, math.log(positives / (rows - positives))
-    if varying:
-        # Every iteration reads these vectors; after an executor's loss they need not be rebuilt.
-        vectors = scratch.checkpoint(assemble(train, varying, label))
-        fitted = None
-        if len(varying) <= MAX_NEWTON_FEATURES:
-            fitted = _by_newton(vectors, positives * (rows - positives) / rows, tolerance)
-        fitted = fitted or _by_gradient(vectors, rows, max_iterations, tolerance)
-        weights = dict(zip(varying, fitted.coefficients.toArray().tolist(), strict=True))
-        # To stay sparse, levels are not centred in the vectors. The intercept makes up for that.
-        levels = {f: spread for f, spread in varying.items() if f.level is not None}
-        shifts = (weights[f] * mean / deviation for f, (mean, deviation) in levels.items())
-        intercept = fitted.intercept + sum(shifts)
+    used, weights = varying(spreads), {}
+    with training_set(train, used, label) as (vectors, negatives, positives):
+        if not (negatives and positives):
+            return LogisticModel()
+        intercept = math.log(positives / negatives)
+        if used:
+            # MLlib averages the loss over the rows, so the penalty is divided by their number too.
+            fitted = LogisticRegression(
+                regParam=1 / (negatives + positives),
+                standardization=False,
+                maxIter=max_iterations,
+                tol=tolerance,
+            ).fit(vectors)
+            weights = dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True))
+            # To stay sparse, levels are not centred in the vectors. The intercept makes up for it.
+            levels = {f: spread for f, spread in used.items() if f.level is not None}
+            shifts = (weights[f] * mean / deviation for f, (mean, deviation) in levels.items())
+            intercept = fitted.intercept + sum(shifts)
     terms = [Term(f, s.mean, s.deviation or 1.0, weights.get(f, 0.0)) for f, s in spreads.items()]
     return LogisticModel(terms, intercept)
-
-
-def _by_newton(
-    vectors: DataFrame, curvature: float, tolerance: float
-) -> GeneralizedLinearRegressionModel | None:
-    """Fit in about ten passes over the data, or give None if that does not reach the minimum.
-
-    MLlib multiplies this solver's penalty by the curvature, the sum of p(1 - p) over the rows,
-    which is only known afterwards. So it is guessed. A penalty that is off by the factor f leaves
-    the objective at most (1 - f)^2 |w|^2 / 2 above its minimum. On large data the first guess is
-    within the tolerance; otherwise the fit is repeated with the measured curvature.
-    """
-    for _ in range(_NEWTON_FITS):
-        penalty = 1 / curvature
-        fitted = GeneralizedLinearRegression(
-            family="binomial", regParam=penalty, maxIter=_NEWTON_STEPS, tol=1e-4
-        ).fit(vectors)
-        if fitted.summary.numIterations >= _NEWTON_STEPS:
-            return None
-        sums = "sum(p * (1 - p))", "-sum(ln(IF(label = 1, p, 1 - p)))"
-        curvature, loss = fitted.setPredictionCol("p").transform(vectors).selectExpr(*sums).first()
-        excess = ((1 - penalty * curvature) * fitted.coefficients.norm(2)) ** 2 / 2
-        if excess <= tolerance * loss:
-            return fitted
-    return None
-
-
-def _by_gradient(
-    vectors: DataFrame, rows: int, max_iterations: int, tolerance: float
-) -> LogisticRegressionModel:
-    """Fit with L-BFGS, which takes any data but needs a few hundred passes over it."""
-    # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-    return LogisticRegression(
-        regParam=1 / rows, standardization=False, maxIter=max_iterations, tol=tolerance
-    ).fit(vectors)

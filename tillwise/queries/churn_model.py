@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from tillwise import scratch
 from tillwise.jobs.churn_analysis import analyse_churn
-from tillwise.jobs.churn_model import score_subscribers, train_model, train_with_holdout
+from tillwise.jobs.churn_comparison import compare_models
+from tillwise.jobs.churn_model import (
+    explain_scores,
+    score_subscribers,
+    train_model,
+    train_with_holdout,
+)
 from tillwise.ml import evaluation, features
 from tillwise.ml.split import TRAIN, stratified_split
 from tillwise.plans.subscribers import (
@@ -15,7 +21,7 @@ from tillwise.plans.subscribers import (
     labelled,
     numeric_data_columns,
 )
-from tillwise.queries.subscribers import churn_clean, cleaned, cleaned_numbers, store_cleaned
+from tillwise.queries.subscribers import churn_clean, cleaned, store_cleaned
 
 # The source's own risk score predicts churn above this value.
 RISK_THRESHOLD = 50
@@ -29,13 +35,13 @@ def churn_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled subscribers, split 80/20 within each class."""
-    rows = scratch.checkpoint(labelled(cleaned(spark, data_dir, only=[])).select(ROW_KEY, LABEL))
+    rows = scratch.checkpoint(labelled(cleaned(spark, data_dir)).select(ROW_KEY, LABEL))
     return stratified_split(rows, LABEL, [ROW_KEY])
 
 
 def churn_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features on one scale, by the training rows' statistics."""
-    clean = cleaned_numbers(spark, data_dir)
+    clean = cleaned(spark, data_dir)
     numeric, _ = feature_columns(clean)
     rows = scratch.materialize(labelled(clean).select(ROW_KEY, LABEL, *numeric))
     split = stratified_split(rows, LABEL, [ROW_KEY])
@@ -62,6 +68,18 @@ def churn_batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_subscribers(clean, model_path, scratch.new_path(spark, "scores"))
 
 
+def churn_score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the model, and split every subscriber's score among the source columns."""
+    clean, model_path = churn_clean(spark, data_dir), scratch.new_path(spark, "model")
+    train_model(clean, model_path)
+    return explain_scores(clean, model_path, scratch.new_folder(spark))
+
+
+def churn_forest_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the logistic model and a class-weighted forest predict for the same held-out rows."""
+    return compare_models(churn_clean(spark, data_dir), scratch.new_folder(spark))
+
+
 def churn_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole analysis on the stored cleaned table, and give its headline figures."""
     return analyse_churn(spark, store_cleaned(spark, data_dir), scratch.new_folder(spark))
@@ -70,16 +88,16 @@ def churn_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision and recall of the source's own risk score."""
     predicted = F.col("churn_score") > RISK_THRESHOLD
-    return evaluation.classification_metrics(cleaned_numbers(spark, data_dir), LABEL, predicted)
+    return evaluation.classification_metrics(cleaned(spark, data_dir), LABEL, predicted)
 
 
 def score_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC area of every numeric column taken as a score. One near 1 or 0 exposes a leak."""
-    clean = cleaned_numbers(spark, data_dir)
+    clean = cleaned(spark, data_dir)
     return evaluation.roc_auc(clean, numeric_data_columns(clean.drop(LABEL)), LABEL)
 
 
 def score_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC curves of the source's risk score and of the two charge columns."""
     scores = ["churn_score", "monthly_charges", "total_charges"]
-    return evaluation.roc_curve(cleaned_numbers(spark, data_dir), scores, LABEL)
+    return evaluation.roc_curve(cleaned(spark, data_dir), scores, LABEL)
