@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from tests.samples import invoice_line, workbook
+from tests.support import assert_same_rows, rows
 from tillwise.cli import main
 from tillwise.jobs.reload import EXPORT_HEADERS
 from tillwise.plans.shop import Shop
@@ -31,8 +32,11 @@ def write_export(path, *lines):
 
 
 def test_from_an_export_to_answers(run, namespace, tmp_path):
-    export = write_export(tmp_path / "export.csv", {}, {"invoice": "C1"}, {"price": "free"})
-    run("reload-export", export, namespace, "--no-multiline")
+    lines = {"invoice_date": "05.01.2024"}, {"invoice": "C1"}, {"price": "free"}
+    export = write_export(tmp_path / "export.csv", *lines)
+    loaded = run("reload-export", export, namespace, "--no-multiline", "--layouts", "dd.MM.yyyy")
+    assert "Dropped lines: {'bad_price': 1}" in loaded
+    assert run("superseded-loads", namespace).strip() == ""
     assert "bad_price" in run("quarantine-export", export, tmp_path / "quarantine")
     query = "SELECT revenue FROM monthly_sales WHERE month = :month"
     assert "|2.50" in run("query", namespace, query, "--values", '{"month": "2024-01-01"}')
@@ -60,12 +64,17 @@ def test_from_delivered_files_to_reports_and_a_database(
     run("extract-items", tmp_path / "extract", "--status", "refunded", "--since", "2000-01-01")
     refunded = shop["order_items"].join(shop["orders"].where("status = 'refunded'"), "order_id")
     assert spark.read.parquet(f"{tmp_path}/extract").count() == refunded.count()
+    query = 'SELECT COUNT(*) FROM customer_revenue WHERE "revenue" >= :least'
+    answer = run("query-database", query, "--values", '{"least": 0}')
+    assert f"|{shop['customers'].count()}" in answer
+    assert "|2.50" in run("reload-database", write_export(tmp_path / "export.csv", {}))
 
 
 def test_merged_tables_are_published_only_if_valid(spark, run, namespace, tmp_path):
     merged = tmp_path / "merged"
     assert "inserted" in run("merge-export", write_export(tmp_path / "1.csv", {}), merged)
     run("publish-merged", merged, namespace)
+    assert run("superseded-merges", merged).strip() == ""
     run("merge-export", write_export(tmp_path / "2.csv", {"invoice": "2", "price": "-1"}), merged)
     with pytest.raises(SystemExit, match="Nothing was loaded"):
         run("publish-merged", merged, namespace)
@@ -95,6 +104,13 @@ def test_from_workbooks_to_scores(spark, run, tmp_path):
     assert sum(row.frequency for row in histogram.collect()) == 60
     run("score-subscribers", base, analysis / "model", tmp_path / "scores")
     assert spark.read.parquet(f"{tmp_path}/scores").count() == 60
+    ranking = run("explain-scores", base, analysis / "model", tmp_path / "reasons")
+    assert ranking.index("Tenure Months") < ranking.index("Contract")
+    assert "forest" in run("compare-models", base, tmp_path / "comparison")
+    assert "roc_auc" in run("study-workbooks", source, tmp_path / "study")
+    studied = spark.read.parquet(f"{tmp_path}/study/scores").where("split = 'test'").drop("split")
+    expected = spark.read.parquet(f"{analysis}/predictions")
+    assert_same_rows(studied.drop("probability"), rows(expected.drop("probability")))
 
 
 def test_from_a_raw_subscriber_table_to_a_profile_and_scores(spark, run, odd_data, tmp_path):

@@ -14,9 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.jobs import (
     bulk_append,
     churn_analysis,
+    churn_comparison,
     churn_model,
     churn_profile,
+    churn_study,
     database,
+    database_reload,
+    database_reports,
     layout,
     maintenance,
     merge,
@@ -30,7 +34,8 @@ from tillwise.plans.sales import REPORTING_START
 from tillwise.plans.shop import Shop
 from tillwise.schemas import COMPLETED, CONTACT_SUBMISSIONS
 from tillwise.session import session_builder
-from tillwise.sources import delimited, files
+from tillwise.sources import catalog, delimited, files
+from tillwise.sources.bound_select import POSITION, select_bound
 from tillwise.sources.jdbc import Database
 from tillwise.sources.parquet import write_parquet
 from tillwise.sources.statements import run_query
@@ -42,6 +47,7 @@ from tillwise.streaming.sales import start_monthly_sales
 from tillwise.streaming.scoring import start_scoring
 
 Command = Callable[..., DataFrame | StreamingQuery | str | None]
+Texts = Sequence[str]
 
 _COMMANDS: list[Command] = []
 _SHOWN_ROWS = 50
@@ -54,23 +60,44 @@ def command(function: Command) -> Command:
 
 
 @command
-def reload_export(spark: SparkSession, export: str, namespace: str, multiline: bool = True) -> None:
+def reload_export(
+    spark: SparkSession, export: str, namespace: str, multiline: bool = True, layouts: Texts = ()
+) -> None:
     """Replace the four retail tables from a CSV export; fails if any row is bad."""
-    _require_loaded(reload.reload_export(spark, export, namespace, multiline))
+    done = reload.reload_export(spark, export, namespace, multiline, layouts)
+    print(f"Dropped lines: {done.export.dropped or 'none'}")
+    _require_loaded(done.report)
 
 
 @command
-def quarantine_export(spark: SparkSession, export: str, output: str) -> DataFrame:
+def quarantine_export(
+    spark: SparkSession, export: str, output: str, multiline: bool = True, layouts: Texts = ()
+) -> DataFrame:
     """Store the lines of a CSV export that a load would drop, with the reasons."""
-    return reload.quarantine(reload.read_export(spark, export), output).groupBy("reason").count()
+    raw = reload.read_export(spark, export, multiline)
+    return reload.quarantine(raw, output, layouts).groupBy("reason").count()
 
 
 @command
-def merge_export(spark: SparkSession, export: str, folder: str) -> DataFrame:
+def merge_export(
+    spark: SparkSession, export: str, folder: str, multiline: bool = True, layouts: Texts = ()
+) -> DataFrame:
     """Merge a further CSV export into the retail tables kept in a folder."""
     tables = UpsertFolder(spark, folder)
-    merge.merge_export(tables, export)
-    return merge.item_outcomes(tables).groupBy("outcome").count()
+    merge.merge_export(tables, export, multiline, layouts)
+    return merge.merged_items(tables).groupBy("outcome").count()
+
+
+@command
+def superseded_loads(spark: SparkSession, namespace: str) -> str:
+    """List the folders of earlier reloads that no table of a namespace points to any more."""
+    return "\n".join(catalog.superseded_loads(spark, namespace))
+
+
+@command
+def superseded_merges(spark: SparkSession, folder: str) -> str:
+    """List the subfolders that the merged or streamed tables in a folder no longer need."""
+    return "\n".join(UpsertFolder(spark, folder).superseded_folders())
 
 
 @command
@@ -132,8 +159,37 @@ def query(
 
 @command
 def load_database(spark: SparkSession, namespace: str) -> DataFrame:
-    """Load the retail tables into the database that TILLWISE_JDBC_URL names."""
-    return database.load_tables(Shop.in_namespace(spark, namespace), Database.from_environment())
+    """Load the retail tables and their view into the database that TILLWISE_JDBC_URL names."""
+    target = Database.from_environment()
+    figures = database.load_tables(Shop.in_namespace(spark, namespace), target)
+    database_reports.publish_views(spark, target)
+    return figures
+
+
+@command
+def reload_database(
+    spark: SparkSession,
+    export: str,
+    schema: str = database_reload.SCHEMA,
+    multiline: bool = True,
+    layouts: Texts = (),
+) -> DataFrame:
+    """Replace the constrained retail tables in that database from a CSV export, all or nothing."""
+    target = Database.from_environment()
+    lines = reload.parse_export(reload.read_export(spark, export, multiline), layouts).lines
+    done = database_reload.reload_database(spark, reload.derive_tables(lines), target, schema)
+    if done.refusal:
+        raise SystemExit(f"Nothing was loaded. {done.refusal}")
+    return done.report
+
+
+@command
+def query_database(
+    spark: SparkSession, sql: str, values: str = "{}", output: str | None = None
+) -> DataFrame:
+    """Have that database run a SELECT; values is a JSON object for its :name markers."""
+    result = select_bound(spark, Database.from_environment(), sql, json.loads(values))
+    return (write_parquet(result, output) if output else result).orderBy(POSITION)
 
 
 @command
@@ -151,6 +207,13 @@ def clean_workbooks(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return spark.read.parquet(files.join(output, "overall_rate"))
 
 
+@command
+def study_workbooks(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Clean and pool a folder of workbooks, then store chart tables, a model and its scores."""
+    churn_study.study_workbooks(spark, folder, output)
+    return spark.read.parquet(files.join(output, "headline"))
+
+
 @command
 def clean_subscribers(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Clean a raw Parquet subscriber table, and count what that changed."""
@@ -160,9 +223,9 @@ def clean_subscribers(spark: SparkSession, source: str, output: str) -> DataFram
 
 
 @command
-def csv_to_parquet(spark: SparkSession, source: str, output: str) -> None:
+def csv_to_parquet(spark: SparkSession, source: str, output: str, multiline: bool = True) -> None:
     """Convert headed CSV to Parquet, inferring the column types."""
-    delimited.csv_to_parquet(spark, source, output)
+    delimited.csv_to_parquet(spark, source, output, multiline)
 
 
 @command
@@ -196,6 +259,20 @@ def score_subscribers(spark: SparkSession, base: str, model: str, output: str) -
     churn_model.score_subscribers(delimited.read_preferred(spark, base)[0], model, output)
 
 
+@command
+def explain_scores(spark: SparkSession, base: str, model: str, output: str) -> DataFrame:
+    """Store what each column adds to each score under a saved model, and rank the columns."""
+    churn_model.explain_scores(delimited.read_preferred(spark, base)[0], model, output)
+    return spark.read.parquet(files.join(output, "ranking")).orderBy(F.desc("importance"))
+
+
+@command
+def compare_models(spark: SparkSession, base: str, output: str) -> DataFrame:
+    """Compare a class-weighted random forest with the logistic model on held-out subscribers."""
+    churn_comparison.compare_models(delimited.read_preferred(spark, base)[0], output)
+    return spark.read.parquet(files.join(output, "metrics"))
+
+
 @command
 def validate_contacts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Store every contact-form submission of a Parquet table with its errors."""
@@ -272,6 +349,8 @@ def _add_argument(options: argparse.ArgumentParser, parameter: inspect.Parameter
     convert = date.fromisoformat if parameter.annotation is date else str
     if parameter.default is parameter.empty:
         options.add_argument(parameter.name, type=convert)
+    elif parameter.annotation == Texts:
+        options.add_argument(f"--{parameter.name}", default=parameter.default, nargs="+")
     elif parameter.annotation is bool:
         switch = argparse.BooleanOptionalAction
         options.add_argument(f"--{parameter.name}", default=parameter.default, action=switch)
