@@ -57,13 +57,15 @@ def score_texts(
     and ``shard_bytes``, which bounds a task's memory, does not change the result.
     """
     with Workspace() as work:
-        shards = work.store(make_shards(docs, key, text, shard_bytes, training))
-        buckets = max(shards.count(), 1)
-        numbered = work.store(_number_words(shards, buckets))
+        with Workspace() as brief:
+            spelled = brief.store(make_shards(docs, key, text, shard_bytes, training))
+            buckets = max(spelled.count(), 1)
+            numbered = work.store(_number_words(spelled, buckets))
+            shards = work.store(spelled.drop("words", "counts"))
         lexicon = numbered.where("sender IS NOT NULL").drop("keys", "counts")
         vocabulary = numbered.where("sender IS NULL").select("bucket", "keys", "counts")
 
-        corpus = _Corpus(shards.drop("words", "counts"), lexicon, buckets)
+        corpus = _Corpus(shards, lexicon, buckets)
         franchise = sample_franchise(vocabulary, corpus.repeated_bigrams(), buckets, sampler, work)
         scores = corpus.score(franchise, work.store(corpus.bigram_weights(franchise)))
         tokens = F.lit(franchise.tokens).cast("bigint")
@@ -95,7 +97,9 @@ def _number_words(shards: DataFrame, buckets: int) -> DataFrame:
         counts = np.bincount(numbers, unpack(asked["counts"])).astype(np.int64)
         order = np.lexsort((-counts, arrays.byte_lengths(words.dictionary) > 0))
         tokens = (np.argsort(order) * buckets + bucket)[numbers]
-        told = exchange.replies(asked, slots=unpack(asked["slots"]), tokens=tokens)
+        # Rare words have like figures, which compress well once they stand side by side.
+        _, ranked = arrays.number_pairs(arrays.row_numbers(packing.sizes(asked["slots"])), tokens)
+        told = exchange.replies(asked, slots=unpack(asked["slots"])[ranked], tokens=tokens[ranked])
         keys = arrays.hash_texts(words.dictionary)
         return exchange.with_own_row(told, bucket=bucket, keys=keys[order], counts=counts[order])
 
