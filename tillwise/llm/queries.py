@@ -123,3 +123,17 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = read_table(spark, data_dir, "embeddings")
     vectors = embeddings.select("vec_id", quantize("embedding", 64).alias("vector"))
     return top_k_search(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+QUERIES = (
+    token_counts,
+    quality_scores,
+    languages,
+    near_duplicate_classes,
+    language_model_scores,
+    encoding_digests,
+    exact_duplicates,
+    source_mix,
+    page_texts,
+    nearest_vectors,
+)
