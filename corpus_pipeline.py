@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one
 All but the last return the columns of the documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.llm import byte_bpe
@@ -16,6 +18,8 @@ from tillwise.llm.queries import BYTE_RANKS, TRAINING_MIX, read_table
 from tillwise.llm.shingles import Similarity
 from tillwise.llm.vocabularies import vocabulary_path
 from tillwise.llm.workspace import Workspace, keep
+from tillwise.session import session_builder
+from tillwise.sources.parquet import write_parquet
 
 # A text that is undecided between families and then between languages scores 1/4.
 MIN_LANGUAGE_SCORE = 0.4
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = work.store(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and store the encoded documents."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenised training corpus.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where to store the result")
+    arguments = parser.parse_args()
+    write_parquet(run(session_builder().getOrCreate(), arguments.data_dir), arguments.output)
+
+
+if __name__ == "__main__":
+    main()
