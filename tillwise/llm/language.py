@@ -5,6 +5,7 @@ machines picks the language family. That family's own panel, which has only ever
 relatives, then picks the language.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
@@ -43,11 +44,11 @@ class Panel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, profiles: np.ndarray, labels: np.ndarray, cost: float) -> "Panel":
+    def fit(cls, profiles: np.ndarray, labels: np.ndarray) -> "Panel":
         """Train each machine on the rows of its two labels only."""
         names = np.unique(labels)
         machines = [
-            _fit_machine(profiles, (labels == first) * 1.0 - (labels == second), cost)
+            _fit_machine(profiles, (labels == first) * 1.0 - (labels == second))
             for first, second in combinations(names, 2)
         ]
         return cls(names, np.array(machines, np.float32).reshape(-1, _PROFILE_SIZE))
@@ -124,52 +125,65 @@ def fit_languages(
     text: str = "text",
     max_rows: int = 6000,
     families: Mapping[str, Sequence[str]] = FAMILIES,
-    cost: float = 1.0,
 ) -> LanguageModel:
     """Fit the model on a sample of at most ``max_rows`` labelled rows, even among the languages.
 
     The sample depends only on the texts and labels. Rows without a label or a letter are ignored,
-    and repeated rows count once. ``cost`` is what the machines pay for violating their margin.
+    and repeated rows count once. Only the fitted weights leave the cluster.
     """
     labelled = docs.select(column(label).alias("label"), text_of(text).alias("text")).dropna()
-    sample = _sample_profiles(labelled, max_rows)
-    if not len(sample):
-        return LanguageModel(None, {})
-
-    packed = arrays.flat_bytes(sample["packed"].combine_chunks())
-    profiles = packed.view(np.float16).reshape(-1, _PROFILE_SIZE).astype(np.float32)
-    languages = sample["label"].to_numpy()
     family_of = {code: family for family, codes in families.items() for code in codes}
-    kin = np.array([family_of.get(code, "") for code in languages], object)
+    lookup = F.from_json(F.lit(json.dumps(family_of)), "map<string, string>")
+    family = F.coalesce(F.try_element_at(lookup, F.col("label")), F.lit(""))
+    # A row teaches the panel of families, which has no name, and then its own family's panel.
+    lessons = F.array(
+        F.struct(F.lit(None).cast("string").alias("panel"), family.alias("label")),
+        F.struct(family.alias("panel"), "label"),
+    )
+    with Workspace() as work:
+        fitted = (
+            _sample_profiles(labelled, max_rows, work)
+            .select("place", "packed", F.inline(lessons))
+            .groupBy("panel")
+            .applyInArrow(_fit_panel, "panel string, labels array<string>, weights binary")
+            .collect()
+        )
     panels = {
-        family: Panel.fit(profiles[kin == family], languages[kin == family], cost)
-        for family in np.unique(kin)
+        name: Panel(np.array(labels), np.frombuffer(weights, np.float32).reshape(-1, _PROFILE_SIZE))
+        for name, labels, weights in fitted
     }
-    return LanguageModel(Panel.fit(profiles, kin, cost), panels)
+    return LanguageModel(panels.pop(None, None), panels)
 
 
-def _sample_profiles(labelled: DataFrame, max_rows: int) -> pa.Table:
+def _sample_profiles(labelled: DataFrame, max_rows: int, work: Workspace) -> DataFrame:
     """The ``label`` and ``packed`` profile of each language's distinct texts of lowest hash."""
+    # Stored, the counts have a known size, so Spark broadcasts them if they are few.
+    sizes = work.store(labelled.groupBy("label").agg(F.count("*").alias("rows")))
     # About the row's place within its language, if that were sorted by hash.
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 52)) / (1 << 52) * F.col("rows")
     packed = map_slices(F.col("text"), lambda: _pack, "binary", max_rows=_SLICE_ROWS)
-    with Workspace() as work:
-        # Stored, the counts have a known size, so Spark broadcasts them if they are few.
-        sizes = work.store(labelled.groupBy("label").agg(F.count("*").alias("rows")))
-        return (
-            labelled.join(sizes, "label")
-            .withColumn("place", place)
-            .where(F.col("place") < max_rows / max(sizes.count(), 1))
-            .distinct()
-            .select("place", "label", packed.alias("packed"))
-            .dropna()
-            .orderBy("place", "label")
-            .limit(max_rows)
-            .toArrow()
-        )
+    return (
+        labelled.join(sizes, "label")
+        .withColumn("place", place)
+        .where(F.col("place") < max_rows / max(sizes.count(), 1))
+        .distinct()
+        .select("place", "label", packed.alias("packed"))
+        .dropna()
+        .orderBy("place", "label")
+        .limit(max_rows)
+    )
+
+
+def _fit_panel(lessons: pa.Table) -> pa.Table:
+    lessons = lessons.sort_by([("place", "ascending"), ("label", "ascending")])
+    packed = arrays.flat_bytes(lessons["packed"].combine_chunks())
+    profiles = packed.view(np.float16).reshape(-1, _PROFILE_SIZE).astype(np.float32)
+    panel = Panel.fit(profiles, lessons["label"].to_numpy())
+    fields = {"labels": [list(panel.labels)], "weights": [panel.weights.tobytes()]}
+    return pa.table({"panel": lessons["panel"][:1], **fields})
 
 
-def _fit_machine(points: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
+def _fit_machine(points: np.ndarray, signs: np.ndarray, cost: float = 1.0) -> np.ndarray:
     """A hinge-loss linear SVM by dual coordinate descent (Hsieh et al., 2008).
 
     Rows of sign 0 take no part, and both sides weigh the same. There is no intercept, so that the
