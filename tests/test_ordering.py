@@ -3,7 +3,7 @@ from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, rows
+from tests.support import assert_same_rows, final_plan, rows, rows_moved
 from tillwise.operators import ordering
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -52,6 +52,12 @@ def test_a_hot_group_is_shared_between_tasks(events):
     assert "hashpartitioning(_slice" not in final_plan(numbered).partition("BroadcastHashJoin")[0]
 
 
+def test_only_the_groups_at_the_edges_are_shuffled_for_the_carries(spark, events):
+    with rows_moved(spark) as moved:
+        ordering.ordered_window(events, ["moment"], ["amount"], no=ordering.row_number()).collect()
+    assert 0 < moved["shuffled"] - 2 * ROWS < 100
+
+
 def test_surrogate_key_is_dense_and_ignores_the_partitioning(events):
     expected = list(enumerate(sorted(moment for (moment,) in rows(events, "moment")), start=1))
     for arranged in (events, events.repartition(2, "amount")):

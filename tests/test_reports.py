@@ -143,7 +143,9 @@ def test_an_analysts_query_cannot_change_anything(spark, shop):
 def test_refresh_publishes_views_and_replaces_its_reports(spark, shop, namespace, tmp_path):
     catalog.create_tables(spark, namespace)
     assert {count for _, count, _ in rows(refresh_reports(spark, namespace, tmp_path))} == {0}
-    catalog.replace_tables(spark, namespace, {t.name: shop[t.name] for t in RETAIL_TABLES})
+    with catalog.StagedLoad(spark, namespace) as load:
+        load.write(lambda name: shop[name])
+        load.switch()
     totals = {name: total for name, _, total in rows(refresh_reports(spark, namespace, tmp_path))}
     partial = {"above_average_customers": 1035, "cohort_retention": None}
     assert totals == dict.fromkeys(REPORTS, 1520) | partial

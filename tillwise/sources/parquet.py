@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.session import run_together
 from tillwise.sources import files
+from tillwise.sources.outputs import require_replaceable
 
 
 def write_parquet(df: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Store ``df``, replacing an earlier copy, and return the stored rows."""
-    files.require_replaceable(df, path)
+    require_replaceable(df, path)
     df.write.options(**options or {}).parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
