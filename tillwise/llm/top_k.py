@@ -11,7 +11,7 @@ fit in memory or in a broadcast.
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from tillwise.functions.names import column
 from tillwise.llm import arrays
 
 _QUERIES_PER_STEP = 128
-_PAIRS_PER_STEP = 1 << 14
+_PAIRS_PER_STEP = 1024
 _LONG = np.iinfo(np.int64)
 
 
@@ -106,70 +106,84 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     return named.where(whole).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
+class _Block(NamedTuple):
+    """Vectors with their ids and their statistics at each resolution.
+
+    The statistics have a further column, which lifts each bound above its rounding error.
+    """
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    levels: list[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: pa.Table, width: int, kind: type) -> "_Block":
+        vectors = np.zeros((len(rows), width), kind)
+        filled = np.arange(width) < arrays.list_lengths(rows["vector"])[:, None]
+        vectors[filled] = arrays.flat(rows["vector"])
+        statistics = (segment_statistics(vectors, segments) for segments in resolutions(width))
+        levels = [np.column_stack([own, 1e-5 * np.linalg.norm(own, axis=1)]) for own in statistics]
+        return cls(rows["id"].to_numpy(), vectors, levels)
+
+    def part(self, start: int, stop: int) -> "_Block":
+        run = slice(start, stop)
+        return _Block(self.ids[run], self.vectors[run], [level[run] for level in self.levels])
+
+
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[np.ndarray]:
     """The best ``k`` candidates of a block for each query of a block, as (query, id, score)."""
-    if not (len(queries) and len(candidates)):
-        return
-    candidates = candidates.sort_by("id")
-    width = max(arrays.list_lengths(own["vector"]).max(initial=1) for own in (queries, candidates))
-    ids, vectors = candidates["id"].to_numpy(), _matrix(candidates["vector"], width)
-    levels = [_bounding_rows(vectors, segments) for segments in resolutions(width)]
-
-    for start in range(0, len(queries), _QUERIES_PER_STEP):
-        part = queries.slice(start, _QUERIES_PER_STEP)
-        query_ids, asked = part["id"].to_numpy(), _matrix(part["vector"], width)
-        own_levels = [_bounding_rows(asked, segments) for segments in resolutions(width)]
-        score = partial(_exact_scores, asked, vectors)
-        best, floors = np.zeros((3, 0), np.int64), np.full(len(part), -np.inf)
+    sides = (queries["vector"], candidates["vector"])
+    width = max(int(arrays.list_lengths(side).max(initial=1)) for side in sides)
+    extents = (np.abs(arrays.flat(side), dtype=float).max(initial=1) for side in sides)
+    # The fastest type in which no sum of products is rounded.
+    reach = width * math.prod(extents)
+    kind = np.float32 if reach < 2**24 else np.int64 if reach < 2**62 else object
+    asking, offered = _Block.of(queries, width, kind), _Block.of(candidates, width, kind)
+
+    for first in range(0, len(queries), _QUERIES_PER_STEP):
+        asked = asking.part(first, first + _QUERIES_PER_STEP)
+        best, floors, start = np.zeros((3, 0), np.int64), np.full(len(asked.ids), -np.inf), 0
         # Each run of candidates is twice the last, and meets the floors that the earlier ones set.
-        first = 0
-        while first < len(ids):
-            run = slice(first, 2 * first + 4 * k)
-            alive = query_ids[:, None] != ids[run]
-            for own, theirs in zip(own_levels, levels, strict=True):
-                left = np.flatnonzero(alive.any(axis=0))
-                alive[:, left] &= own @ theirs[run][left].T >= floors[:, None]
-            rows, places = np.nonzero(alive)
-            places += first
-            found = np.stack([rows, places, score(rows, places)])
+        while start < len(candidates):
+            run = offered.part(start, 2 * start + 4 * k)
+            rows, places = _survivors(asked, run, floors)
+            scores = _exact_scores(asked.vectors, run.vectors, rows, places)
+            good = np.flatnonzero(scores >= floors[rows])
+            found = np.stack([rows[good], run.ids[places[good]], scores[good]])
             best, floors = _keep_best(np.hstack([best, found]), floors, k)
-            first = run.stop
-        yield np.stack([query_ids[best[0]], ids[best[1]], best[2]])
+            start += len(run.ids)
+        yield np.stack([asked.ids[best[0]], *best[1:]])
 
 
-def _keep_best(found: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's best ``k`` of (query, place, score), and the score that others must reach."""
-    found = found[:, found[2] >= floors[found[0]]]
-    found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
-    ranks = arrays.positions(np.bincount(found[0], minlength=len(floors)))
-    last, floors = found[:, ranks == k - 1], floors.copy()
-    floors[last[0]] = last[2]
-    return found[:, ranks < k], floors
-
+def _survivors(asked: _Block, run: _Block, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose bound reaches the query's floor at every resolution.
 
-def _bounding_rows(vectors: np.ndarray, segments: int) -> np.ndarray:
-    """Segment statistics, with a further column that lifts each bound above its rounding error."""
-    statistics = segment_statistics(vectors, segments)
-    return np.column_stack([statistics, 1e-5 * np.linalg.norm(statistics, axis=1)])
+    A candidate that no query needs any more is not looked at in finer ones.
+    """
+    alive, places = asked.ids[:, None] != run.ids, np.arange(len(run.ids))
+    for own, theirs in zip(asked.levels, run.levels, strict=True):
+        alive &= own @ theirs[places].T >= floors[:, None]
+        if not (needed := alive.any(axis=0)).all():
+            alive, places = alive.compress(needed, axis=1), places[needed]
+    rows = arrays.row_numbers(alive.sum(axis=1))
+    return rows, places[np.flatnonzero(alive) - rows * len(places)]
 
 
 def _exact_scores(
     queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, places: np.ndarray
 ) -> np.ndarray:
-    scores = np.empty(len(rows), np.int64)
-    extent = math.prod(max(int(side.max()), -int(side.min())) for side in (queries, vectors))
+    scores = np.empty(len(rows), vectors.dtype)
     for start in range(0, len(rows), _PAIRS_PER_STEP):
         part = slice(start, start + _PAIRS_PER_STEP)
-        left, right = queries[rows[part]], vectors[places[part]]
-        if extent * vectors.shape[1] <= _LONG.max:
-            scores[part] = np.einsum("ij,ij->i", left, right)
-        else:
-            unbounded = (left.astype(object) * right.astype(object)).sum(axis=1)
-            scores[part] = unbounded.clip(_LONG.min, _LONG.max)
-    return scores
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width), np.int64)
-    matrix[np.arange(width) < arrays.list_lengths(vectors)[:, None]] = arrays.flat(vectors)
-    return matrix
+        pairs = queries.take(rows[part], axis=0), vectors.take(places[part], axis=0)
+        scores[part] = np.einsum("ij,ij->i", *pairs)
+    return scores.clip(_LONG.min, _LONG.max).astype(np.int64)
+
+
+def _keep_best(found: np.ndarray, floors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best ``k`` of (query, id, score), and the score that others must reach."""
+    found = found[:, np.lexsort((found[1], ~found[2], found[0]))]
+    ranks = arrays.positions(np.bincount(found[0], minlength=len(floors)))
+    last, floors = found[:, ranks == k - 1], floors.copy()
+    floors[last[0]] = last[2]
+    return found[:, ranks < k], floors
