@@ -41,6 +41,8 @@ def test_a_block_runs_from_the_foot_of_a_surge_to_its_dive():
         f"<div class=a>Sale!</div><div class=b>{BODY}</div><div class=c>{ASIDE[:200]}</div>",
         f"<div>{BODY.replace('<p>', '<div><div><ins class=ad>Sale!</ins></div></div><p>')}</div>",
         f"<div class=a>{BODY.replace('</h1>', '</h1></div><div class=b>')}</div>",
+        f"<form><div class=sidebar-left>{ASIDE}<main>{BODY}</main></div></form>",
+        f"<div><div class=post-header>{BODY.replace('</h1>', '</h1>By someone</div>')}</div>",
         f"<div><p>{ASIDE}</div><main>{BODY}</main><div><p>{ASIDE}</div>",
         f"<script>'</p><p>{ASIDE}'</script><!-- <p>{ASIDE} --><style>p{{}}</style>{BODY}"
         f"<p hidden>{ASIDE}<div style='display: none'>{ASIDE}</div><svg/><noscript>x</noscript>",

@@ -56,11 +56,13 @@ _BLOCKS = _TEXT_BLOCKS | _BREAKS
 
 # Words by which a class, id or role marks page furniture.
 _FURNITURE_WORDS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer masthead menu modal "
-    "nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar social sponsor sponsored subscribe toolbar widget"
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright dialog foot footer login masthead "
+    "menu modal nav navbar navigation newsletter notice pagination popup promo related replies "
+    "reply share side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
 )
+# Words by which a header is that of the article and not of the page.
+_ARTICLE_WORDS = _names("article entry post story")
 # A class such as "has-sidebar" or "tag-social" describes its element and does not name it.
 _DESCRIPTIVE = re.compile(r"(?<![\w-])(?:category|has|no|tag|with)[-_]\S*")
 
@@ -134,7 +136,8 @@ class _Page:
 
         _, _, within, article, container = self._stack[-1]
         labels = _labels(attributes) if attributes and name not in _WHOLE_PAGE else set()
-        within |= _kind(name, labels, bool(article))
+        # The main part is content even if a form or a wrapper named after its sidebar holds it.
+        within = 0 if name == "main" else within | _kind(name, labels, bool(article))
         if name in _BREAKS:
             # A block that is styled like the one before it continues that, after a shorter gap.
             self.lines += [Line(article=article)] * (1 if labels == self._last_closed.labels else 2)
@@ -159,7 +162,7 @@ class _Page:
 def _kind(name: str, labels: Set[str], in_article: bool) -> int:
     """What the content of an element lies within because of it."""
     if name == "header" or ("header" in labels and name in _LAYOUT_BLOCKS):
-        return _ARTICLE_HEADER if in_article else _FURNITURE
+        return _ARTICLE_HEADER if in_article or labels & _ARTICLE_WORDS else _FURNITURE
     is_marked = (name in _BLOCKS or name == "ins") and not _FURNITURE_WORDS.isdisjoint(labels)
     if is_marked or name in _FURNITURE_BLOCKS or name in _CONTROLS or "hidden" in labels:
         return _FURNITURE
