@@ -11,6 +11,7 @@ from tillwise import scratch
 from tillwise.jobs import layout, maintenance
 from tillwise.plans.shop import Shop
 from tillwise.session import settings
+from tillwise.sources.statements import run_statement
 
 
 def test_the_new_layout_prunes_by_status_and_joins_without_a_shuffle(
@@ -65,3 +66,4 @@ def test_an_order_is_archived_once(spark, odd_data, namespace):
     counts = [maintenance.archive_orders(spark, archive, "completed", before) for _ in range(2)]
     assert counts == [spark.table(archive).count(), 0]
     assert counts[0] > 0
+    assert run_statement(spark, f"INSERT INTO {archive} SELECT * FROM orders") is None

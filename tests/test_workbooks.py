@@ -9,6 +9,7 @@ import pytest
 
 from tests.samples import ODD_SHEETS, workbook, workbook_from_xml
 from tests.support import assert_same_rows, rows, sample_data
+from tillwise.jobs.churn_study import study_workbooks
 from tillwise.jobs.workbooks import CLEANED_CSV, clean_folder, clean_workbooks
 from tillwise.operators.columns import small_table
 from tillwise.plans import workbooks
@@ -211,3 +212,28 @@ def test_the_folder_job_writes_all_columns_and_replaces_its_output(spark, tmp_pa
         "churn": "0",
         "churn_binary": "0",
     }
+
+
+def test_the_study_pools_by_header_and_learns_from_no_id_or_leak(spark, tmp_path):
+    sheets = {
+        "north": [
+            ["Customer ID", "Tenure Months", "Zone", "zone", "Churn Value", "Churn Score"],
+            *([f"n{no}", no, no % 3, "repeat", int(no < 5), no, "unheaded"] for no in range(15)),
+            ["neither", 1, 1, None, 2],
+        ],
+        "south": [
+            ["churn", "ZONE", "tenure"],
+            *([label, "coast", no] for no, label in enumerate(["Yes"] * 5 + ["No"] * 10 + ["?"])),
+        ],
+    }
+    (tmp_path / "in").mkdir()
+    for name, sheet in sheets.items():
+        (tmp_path / "in" / f"{name}.xlsx").write_bytes(workbook(sheet))
+    scores = study_workbooks(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    parts = scores.groupBy("churn_binary", "split").count()
+    assert_same_rows(parts, [(0, "train", 16), (0, "test", 4), (1, "train", 8), (1, "test", 2)])
+    assert scores.where("prediction = churn_binary").count() >= 26
+    features = rows(spark.read.parquet(f"{tmp_path}/out/model").orderBy("position"), "feature")
+    assert sum(features, ()) == ("Tenure Months", "ZONE_1", "ZONE_2", "ZONE_coast", "intercept")
+    assert spark.read.parquet(f"{tmp_path}/out/subscribers.parquet").count() == 32
+    assert delimited.read_text_csv(spark, f"{tmp_path}/out/{CLEANED_CSV}").count() == 32

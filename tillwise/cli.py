@@ -108,9 +108,11 @@ def publish_merged(spark: SparkSession, folder: str, namespace: str) -> None:
 
 
 @command
-def append_deliveries(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
+def append_deliveries(
+    spark: SparkSession, folder: str, namespace: str, multiline: bool = True
+) -> DataFrame:
     """Append delivered CSV files to the retail tables, each whole or not at all."""
-    verdicts = bulk_append.append_deliveries(spark, folder, namespace)
+    verdicts = bulk_append.append_deliveries(spark, folder, namespace, multiline)
     return verdicts.orderBy("accepted", "table_name", "batch_id")
 
 

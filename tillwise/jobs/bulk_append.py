@@ -30,7 +30,9 @@ _LOG_SCHEMA = """
 _REPORT_COLUMNS = ("table_name", "batch_id", "file_rows", "bad_rows", "accepted", "appended_rows")
 
 
-def append_deliveries(spark: SparkSession, folder: str, namespace: str) -> DataFrame:
+def append_deliveries(
+    spark: SparkSession, folder: str, namespace: str, multiline: bool = True
+) -> DataFrame:
     """Append the files that break no constraint, parents first, and report on every file.
 
     Verdicts go into the namespace's ``delivery_log``, with one error of each rejected file,
@@ -42,12 +44,14 @@ def append_deliveries(spark: SparkSession, folder: str, namespace: str) -> DataF
     log = catalog.table_name(namespace, LOG_TABLE)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {log} ({_LOG_SCHEMA}) USING parquet")
     run_id = uuid.uuid4().hex
-    for table, rows in _read_folder(spark, folder):
+    for table, rows in _read_folder(spark, folder, multiline):
         _append(rows, table, namespace, run_id)
     return spark.table(log).where(F.col("run_id") == run_id).select(*_REPORT_COLUMNS)
 
 
-def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, path: str, table: Table, multiline: bool = True
+) -> DataFrame:
     """The delivered rows in their declared types, with ``batch_id``, ``read_error`` and ``file``.
 
     Fields are converted here, because Spark's CSV reader would take the price ``4,95`` for 495
@@ -56,7 +60,7 @@ def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
     declared = {"batch_id": "bigint", **table.columns}
     delivered = declared if "batch_id" in column_names(spark, path) else table.columns
     lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_unparsed"}
-    raw = scan_csv(spark, path, [*delivered, "_unparsed"], **lenient)
+    raw = scan_csv(spark, path, [*delivered, "_unparsed"], multiline, **lenient)
     if "batch_id" not in delivered:
         raw = raw.withColumn("batch_id", F.xxhash64("_file"))
     typed = {name: _convert(name, kind) for name, kind in declared.items()}
@@ -76,11 +80,13 @@ def read_deliveries(spark: SparkSession, path: str, table: Table) -> DataFrame:
     )
 
 
-def _read_folder(spark: SparkSession, folder: str) -> list[tuple[Table, DataFrame]]:
+def _read_folder(
+    spark: SparkSession, folder: str, multiline: bool
+) -> list[tuple[Table, DataFrame]]:
     """Parse all deliveries once and side by side. The result has parents first."""
 
     def read(table: Table, path: str) -> tuple[Table, DataFrame]:
-        return table, scratch.materialize(read_deliveries(spark, path, table))
+        return table, scratch.materialize(read_deliveries(spark, path, table, multiline))
 
     places = [(t, files.join(folder, t.name + end)) for t in RETAIL_TABLES for end in ("", ".csv")]
     reads = (partial(read, table, path) for table, path in places if files.exists(spark, path))
