@@ -45,7 +45,7 @@ def clean_workbooks(spark: SparkSession, input_folder: str, output: str) -> Data
     ``text_columns``. Each replaces its earlier version.
     """
     cleaned = scratch.materialize(clean_folder(spark, input_folder, output))
-    wide = scratch.materialize(workbooks.with_all_columns(cleaned))
+    wide = workbooks.with_all_columns(cleaned)
     write_csv(wide, files.join(output, CLEANED_CSV))
     numeric, text = numeric_columns(wide, ROW_KEYS), text_columns(wide, ROW_KEYS)
     summaries = {
