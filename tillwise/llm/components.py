@@ -15,25 +15,29 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """
     edges = work.store(_oriented(links.toDF("one", "other")).distinct())
     while True:
-        least = edges.groupBy("high").agg(F.min("low"))
-        above, below = least.toDF("high", "above"), least.toDF("low", "below")
-        is_pointer = F.col("low") == F.col("above")
-        moved = (
-            edges.join(above, "high")
-            .join(below, "low", "left")
-            .select(
-                F.when(is_pointer, F.col("high")).otherwise(F.col("above")).alias("one"),
-                F.coalesce("below", "low").alias("other"),
-                (~is_pointer | F.col("below").isNotNull()).alias("moved"),
-            )
-        )
-        merged = _oriented(moved).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        stored = work.store(merged)
+        with Workspace() as brief:
+            # Stored, this is shuffled anew for each join, so Spark can split a hub's many links.
+            least = brief.store(edges.groupBy("high").agg(F.min("low").alias("least")))
+            stored = work.store(_move_links(edges, least))
         edges = stored.drop("moved")
         if stored.where("moved").isEmpty():
             return edges.toDF("id", "component")
 
 
+def _move_links(edges: DataFrame, least: DataFrame) -> DataFrame:
+    is_pointer = F.col("low") == F.col("above")
+    moved = (
+        edges.join(least.toDF("high", "above"), "high")
+        .join(least.toDF("low", "below"), "low", "left")
+        .select(
+            F.when(is_pointer, F.col("high")).otherwise(F.col("above")).alias("one"),
+            F.coalesce("below", "low").alias("other"),
+            (~is_pointer | F.col("below").isNotNull()).alias("moved"),
+        )
+    )
+    return _oriented(moved).groupBy("high", "low").agg(F.max("moved").alias("moved"))
+
+
 def _oriented(links: DataFrame) -> DataFrame:
     ends = {"high": F.greatest("one", "other"), "low": F.least("one", "other")}
     return links.where("one != other").withColumns(ends).drop("one", "other")
