@@ -20,9 +20,9 @@ ODD_TEXTS = [
     "",
     " \t\r\n\v\f",
     "word",
-    "It's ÉTÉ: ΟΔΟΣ İstanbul STRAßE é ﬁn 2024-01-05 ½ ٣",
-    "a\xa0b　c\x85d\x1ce\x00f​g",
-    "😀👩‍👩‍👧 漢字かな 한글",
+    "It's ÉTÉ: ΟΔΟΣ İstanbul STRAßE e\u0301 ﬁn 2024-01-05 ½ ٣",
+    "a\xa0b\u3000c\x85d\x1ce\x00f\u200bg",
+    "😀👩\u200d👩\u200d👧 漢字かな 한글",
     "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|> <|endoftext",
     "aaaaaaa abababab ======== !!! ... we'll 'S  \n\n\n   end  ",
 ]

@@ -14,7 +14,7 @@ from tillwise.operators.columns import small_table
 
 @pytest.mark.parametrize("hash_bits", [64, 3])
 def test_bytes_decide_however_often_hashes_collide(spark, many_tasks, hash_bits):
-    alike = ["Word", "word ", "é", "é", "x" * 300_000, "x" * 300_000, "x" * 299_999 + "y"]
+    alike = ["Word", "word ", "é", "e\u0301", "x" * 300_000, "x" * 300_000, "x" * 299_999 + "y"]
     texts = [*ODD_TEXTS, *alike, *(f"text {no % 70}" for no in range(100)), *["hot"] * 60]
     groups = defaultdict(list)
     for no, text in enumerate(texts):

@@ -60,7 +60,7 @@ def test_only_the_article_is_kept(page):
         ("<p><b>open<br><P>next</i></p></p>", "open\nnext"),
         ("a<div><div><div></div></div></div><div class=ad>x</div><p><a href=x>b</a>", "a\nb"),
         ("<header><h1>Title</h1>By someone</header><ul><li>a<li>b</ul>", "Title\na\nb"),
-        ("x&#" + "9" * 5000 + ";<a href='cut off", "x�"),
+        ("x&#" + "9" * 5000 + ";<a href='cut off", "x\ufffd"),
     ],
 )
 def test_blocks_are_decoded_trimmed_and_never_dropped(inner, expected):

@@ -41,7 +41,7 @@ def similarity_classes(
     give no rows. ``shard_bytes`` bounds a task's memory and does not change the result.
     """
     with Workspace() as work:
-        corpus = _Corpus.of(docs, similarity, key, text, shard_bytes, work)
+        corpus = _Corpus.of(make_shards(docs, key, text, shard_bytes), similarity, work)
         unsorted = corpus.texts.withColumn("component", F.lit(0))
         likely = corpus.verify(_likely_pairs(unsorted, work.store(_groups(unsorted)), similarity))
         classes = connected_components(likely.select("id", "other_id"), work)
@@ -73,7 +73,7 @@ def similar_pairs(
     Odd rows are treated as by :func:`similarity_classes`.
     """
     with Workspace() as work:
-        corpus = _Corpus.of(docs, similarity, key, text, shard_bytes, work)
+        corpus = _Corpus.of(make_shards(docs, key, text, shard_bytes), similarity, work)
         grouped = corpus.texts.withColumn("component", F.col("shape"))
         members = grouped.select("shape", "id")
         within = members.join(members.toDF("shape", "other_id"), "shape").where("id < other_id")
@@ -100,11 +100,10 @@ class _Corpus:
     texts: DataFrame
 
     @classmethod
-    def of(cls, docs, similarity, key, text, shard_bytes, work: Workspace) -> "_Corpus":
+    def of(cls, shards: DataFrame, similarity: Similarity, work: Workspace) -> "_Corpus":
         may_link = (F.size("prefix") > 0) & F.col("id").isNotNull()
         with Workspace() as brief:
-            stored = brief.store(make_shards(docs, key, text, shard_bytes))
-            profiled = profile_documents(stored, similarity)
+            profiled = profile_documents(brief.store(shards), similarity)
             digest = F.when(may_link, _digest(F.col("words")))
             profiles = work.store(profiled.withColumn("digest", digest))
 

@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Normalizer
+from tokenizers.pre_tokenizers import PreTokenizer
 
 from tillwise.llm.arrays import offsets, row_sums, split_words
 from tillwise.llm.batches import map_slices, text_of
@@ -114,9 +116,17 @@ class TokenCounter:
     """Counts the tokens of texts, working on each distinct word once.
 
     The file's own normaliser and pre-tokeniser cut the words, so their Unicode tables apply.
+    ``alphabet`` gives each character's symbol inside a pre-token, and then at its end.
     """
 
-    def __init__(self, normalizer, pre_tokenizer, specials, alphabet, merges) -> None:
+    def __init__(
+        self,
+        normalizer: Normalizer | None,
+        pre_tokenizer: PreTokenizer,
+        specials: Sequence[str],
+        alphabet: np.ndarray,
+        merges: np.ndarray,
+    ) -> None:
         self._normalize = normalizer.normalize_str if normalizer is not None else str
         self._pre_tokenize = pre_tokenizer.pre_tokenize_str
         longest_first = sorted(specials, key=len, reverse=True)
