@@ -5,8 +5,7 @@ code point order is its baseline and gets no feature.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 from typing import NamedTuple
@@ -124,16 +123,17 @@ def feature_matrix(
     )
 
 
-@contextmanager
 def training_set(
     df: DataFrame, spreads: Mapping[Feature, Spread], label: str
-) -> Iterator[tuple[DataFrame, int, int]]:
-    """MLlib's input, cached for the length of a block, and its rows of label 0 and of label 1."""
-    vectors = assemble(df, spreads, column(label).cast("double").alias("label")).persist()
-    try:
-        yield vectors, *vectors.agg(*(F.count_if(F.col("label") == y) for y in (0, 1))).first()
-    finally:
-        vectors.unpersist()
+) -> tuple[DataFrame, int, int]:
+    """MLlib's input in partitions of even size, and its rows of label 0 and of label 1.
+
+    MLlib caches the vectors itself. The checkpoint spares each of its passes from shipping the
+    plan that made them, and a lost executor from running it again.
+    """
+    labelled = assemble(df, spreads, column(label).cast("double").alias("label"))
+    vectors = scratch.checkpoint(labelled.hint("rebalance"))
+    return vectors, *vectors.agg(*(F.count_if(F.col("label") == y) for y in (0, 1))).first()
 
 
 def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], keep: Column) -> DataFrame:

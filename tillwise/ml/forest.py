@@ -76,18 +76,18 @@ def fit_forest(
 ) -> Forest:
     """Fit the forest on the features that vary. Without both classes it has no trees."""
     used = varying(spreads)
-    with training_set(train, used, label) as (vectors, negatives, positives):
-        if not (used and negatives and positives):
-            return Forest({})
-        class_rows = F.when(F.col("label") == 1, positives).otherwise(negatives)
-        weighted = vectors.withColumn("weight", (negatives + positives) / 2 / class_rows)
-        # Most features are rare levels, so a split must see many to be offered a telling one.
-        learner = RandomForestClassifier(
-            numTrees=trees,
-            maxDepth=depth,
-            minInstancesPerNode=10,
-            featureSubsetStrategy="onethird",
-            weightCol="weight",
-            seed=seed,
-        )
-        return Forest(used, learner.fit(weighted))
+    vectors, negatives, positives = training_set(train, used, label)
+    if not (used and negatives and positives):
+        return Forest({})
+    class_rows = F.when(F.col("label") == 1, positives).otherwise(negatives)
+    weighted = vectors.withColumn("weight", (negatives + positives) / 2 / class_rows)
+    # Most features are rare levels, so a split must see many to be offered a telling one.
+    learner = RandomForestClassifier(
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=10,
+        featureSubsetStrategy="onethird",
+        weightCol="weight",
+        seed=seed,
+    )
+    return Forest(used, learner.fit(weighted))

@@ -15,30 +15,31 @@ def fit_logistic(
     spreads: Mapping[Feature, Spread],
     label: str,
     max_iterations: int = 1000,
-    tolerance: float = 1e-5,
+    tolerance: float = 1e-4,
 ) -> LogisticModel:
     """Minimise the summed log loss plus half the squared weights; the intercept is free.
 
     Features are standardised by their ``spreads``, and a constant one gets the weight 0. Without
-    both classes there is no minimum, and the model comes back unfitted.
+    both classes there is no minimum, and the model comes back unfitted. The search ends once its
+    last twenty steps together have gained less than ``tolerance`` of the objective.
     """
     used, weights = varying(spreads), {}
-    with training_set(train, used, label) as (vectors, negatives, positives):
-        if not (negatives and positives):
-            return LogisticModel()
-        intercept = math.log(positives / negatives)
-        if used:
-            # MLlib averages the loss over the rows, so the penalty is divided by their number too.
-            fitted = LogisticRegression(
-                regParam=1 / (negatives + positives),
-                standardization=False,
-                maxIter=max_iterations,
-                tol=tolerance,
-            ).fit(vectors)
-            weights = dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True))
-            # To stay sparse, levels are not centred in the vectors. The intercept makes up for it.
-            levels = {f: spread for f, spread in used.items() if f.level is not None}
-            shifts = (weights[f] * mean / deviation for f, (mean, deviation) in levels.items())
-            intercept = fitted.intercept + sum(shifts)
+    vectors, negatives, positives = training_set(train, used, label)
+    if not (negatives and positives):
+        return LogisticModel()
+    intercept = math.log(positives / negatives)
+    if used:
+        # MLlib averages the loss over the rows, so the penalty is divided by their number too.
+        fitted = LogisticRegression(
+            regParam=1 / (negatives + positives),
+            standardization=False,
+            maxIter=max_iterations,
+            tol=tolerance,
+        ).fit(vectors)
+        weights = dict(zip(used, fitted.coefficients.toArray().tolist(), strict=True))
+        # To stay sparse, levels are not centred in the vectors. The intercept makes up for it.
+        levels = {f: spread for f, spread in used.items() if f.level is not None}
+        shifts = (weights[f] * mean / deviation for f, (mean, deviation) in levels.items())
+        intercept = fitted.intercept + sum(shifts)
     terms = [Term(f, s.mean, s.deviation or 1.0, weights.get(f, 0.0)) for f, s in spreads.items()]
     return LogisticModel(terms, intercept)
