@@ -48,7 +48,7 @@ def _read_layout(text: Column, layout: str) -> Column:
     if len(groups) < len(parts[1::2]) or not groups.keys() >= set("yMd"):
         raise ValueError(f"The layout {layout!r} must name yyyy, month and day, and nothing twice")
     pieces = (_DIGITS[len(part)] if no % 2 else re.escape(part) for no, part in enumerate(parts))
-    pattern = padded("".join(pieces))
     iso_order = "{y}-{M}-{d} {H}:{m}:{s}".format_map(dict.fromkeys("Hms", "0") | groups)
-    rewritten = F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso_order))
-    return rewritten.try_cast("timestamp_ntz")
+    # Any other text matches the second branch, which leaves the fields empty and so gives no time.
+    pattern = padded("".join(pieces)) + "|(?s:.+)"
+    return F.regexp_replace(text, pattern, iso_order).try_cast("timestamp_ntz")
