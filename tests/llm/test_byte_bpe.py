@@ -2,11 +2,13 @@
 
 import struct
 from hashlib import sha256
+from itertools import batched
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,6 +45,12 @@ def test_any_text_is_encoded_as_by_the_library(agrees, texts):
     assert agrees(texts)
 
 
+def test_characters_of_every_unicode_version_are_cut_as_by_the_library(agrees):
+    # A contraction is a pre-token after a letter or number, but not after any other character.
+    characters = regex.findall(r"[^\p{Cn}\p{Co}\p{Cs}]", "".join(map(chr, range(0x110000))))
+    assert agrees(["".join(f"{c}'s{c}1 " for c in run) for run in batched(characters, 500)])
+
+
 def test_very_long_pre_tokens_survive_a_full_memo(agrees, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_MEMO_IDS", 10)
     letters = "".join(Random(2).choices("etaoinshrdlu", k=50_000))

@@ -13,7 +13,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from tillwise.functions.names import column
 from tillwise.llm import arrays
 from tillwise.llm.batches import Compute, map_slices, text_of
 from tillwise.llm.merges import NO_MERGE, PairRanks, without_overlaps
+from tillwise.llm.pre_tokens import Splitter
 
 # The pattern by which the public byte-level vocabularies cut a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -148,7 +148,7 @@ class Encoder:
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._pairs = PairRanks(*merges.T)
         self._fence = max(ranks.values()) + 1
-        self._split = regex.compile(pattern).findall
+        self._split = Splitter(pattern).split
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -156,7 +156,7 @@ class Encoder:
         if len(self._ids.values) > _MEMO_IDS:
             self._forget()
         number = self._numbers.__getitem__
-        rows = [np.fromiter(map(number, self._split(text.as_py())), np.int32) for text in texts]
+        rows = [np.fromiter(map(number, pieces), np.int32) for pieces in self._split(texts)]
         new = [piece.encode() for piece in islice(self._numbers, len(self._ids), None)]
         self._ids = pa.concat_arrays([self._ids, self._merge(new)])
         pieces = self._ids.take(np.concatenate(rows))
