@@ -21,11 +21,13 @@ def events(spark):
     )
 
 
-def test_ordered_window_equals_a_plain_window(events):
+@pytest.mark.parametrize("descending", [False, True])
+def test_ordered_window_equals_a_plain_window(events, descending):
     found = ordering.ordered_window(
         events,
         ["owner"],
-        [F.desc("moment")],
+        ["moment"],
+        descending,
         position=ordering.row_number(),
         so_far=ordering.running_total("amount"),
         total=ordering.group_total("amount"),
@@ -33,7 +35,7 @@ def test_ordered_window_equals_a_plain_window(events):
         after=ordering.lead("amount"),
     )
     owner = Window.partitionBy("owner")
-    history = owner.orderBy(F.desc("moment"))
+    history = owner.orderBy(F.desc("moment") if descending else "moment")
     expected = events.select(
         "*",
         F.row_number().over(history),
@@ -45,6 +47,30 @@ def test_ordered_window_equals_a_plain_window(events):
     assert_same_rows(found, rows(expected))
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "array(double('NaN'), double('inf'), double('-inf'), -0D, 0D, NULL)[id % 6]",
+        "timestamp_micros(1699164000000000 + id * 7)",
+        "nullif(concat(char(id % 200), '😀'), 'a😀')",
+        "CAST(id % 50 AS decimal(38, 2)) * 100000000000000000000000000000BD",
+    ],
+)
+def test_slices_may_end_at_keys_of_any_type(spark, key):
+    table = spark.range(400).selectExpr("id", f"{key} AS key")
+    found = ordering.ordered_window(table, ["key"], ["id"], no=ordering.row_number())
+    found = ordering.ordered_window(found, [], ["key", "id"], before=ordering.lag("id"))
+    in_group, overall = Window.partitionBy("key").orderBy("id"), Window.orderBy("key", "id")
+    expected = table.select("*", F.row_number().over(in_group), F.lag("id").over(overall))
+    assert_same_rows(found.drop("key"), rows(expected.drop("key")))
+
+
+@pytest.mark.parametrize("size", [0, 1, 3])
+def test_fewer_rows_than_slices_are_numbered_too(spark, size):
+    numbered = ordering.ordered_window(spark.range(size), [], ["id"], no=ordering.row_number())
+    assert sorted(rows(numbered)) == [(no, no + 1) for no in range(size)]
+
+
 def test_a_hot_group_is_shared_between_tasks(events):
     numbered = ordering.ordered_window(events, ["owner"], ["moment"], no=ordering.row_number())
     per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("no"))
@@ -52,10 +78,10 @@ def test_a_hot_group_is_shared_between_tasks(events):
     assert "hashpartitioning(_slice" not in final_plan(numbered).partition("BroadcastHashJoin")[0]
 
 
-def test_only_the_groups_at_the_edges_are_shuffled_for_the_carries(spark, events):
+def test_rows_are_shuffled_once_and_only_edge_groups_again(spark, events):
     with rows_moved(spark) as moved:
         ordering.ordered_window(events, ["moment"], ["amount"], no=ordering.row_number()).collect()
-    assert 0 < moved["shuffled"] - 2 * ROWS < 100
+    assert 0 < moved["shuffled"] - ROWS < 100
 
 
 def test_surrogate_key_is_dense_and_ignores_the_partitioning(events):

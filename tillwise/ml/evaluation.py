@@ -1,6 +1,7 @@
 """Exact measures of how well predictions and scores match a 0/1 label."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,11 +67,11 @@ def roc_curve(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     Each distinct score is a ``threshold``. An inner point is left out if the step into it equals
     the step out of it, since it then adds nothing to the curve's shape.
     """
-    by_column, highest_first = ["column_name"], [F.desc("value")]
-    points = ordered_window(
+    highest_first = partial(
+        ordered_window, partition_by=["column_name"], order_by=["value"], descending=True
+    )
+    points = highest_first(
         _class_counts(df, scores, label),
-        by_column,
-        highest_first,
         true_positives=running_total("positives"),
         false_positives=running_total("negatives"),
         all_positives=group_total("positives"),
@@ -81,7 +82,7 @@ def roc_curve(df: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     is_first = F.expr("true_positives = positives AND false_positives = negatives")
     is_straight = F.expr("next_positives <=> positives AND next_negatives <=> negatives")
     corners = points.where("all_positives > 0 AND all_negatives > 0").where(is_first | ~is_straight)
-    numbered = ordered_window(corners, by_column, highest_first, position=row_number())
+    numbered = highest_first(corners, position=row_number())
     # The first corner also emits the origin, as point 0.
     point_numbers = F.expr("IF(position = 1, array(0L, 1L), array(position))")
     return (

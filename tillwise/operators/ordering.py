@@ -1,7 +1,7 @@
 """Numbering, ranks and running totals over groups of any size.
 
 Spark evaluates each window partition in one task, so a global window, or the window of one very
-large group, does not scale. Here the rows are range-sorted into slices of even size instead.
+large group, does not scale. Here the sort order is cut into slices of even size instead.
 Each slice is windowed on its own and then corrected by what the neighbouring slices carry over.
 """
 
@@ -17,6 +17,9 @@ from tillwise.operators.joins import lookup
 
 SortKeys = Sequence[Column | str]
 
+# The bounds between slices are chosen from about this many keys for each shuffle partition.
+_SAMPLES_PER_SLICE = 64
+
 
 @dataclass(frozen=True)
 class WindowFunction:
@@ -59,27 +62,34 @@ def group_total(name: str) -> WindowFunction:
 
 def lag(name: str) -> WindowFunction:
     """A column's value in the row before, or null in the group's first row."""
-    return _neighbour(name, F.lag, F.max_by(name, "_position"))
+    return _neighbour(name, F.lag, F.max_by, F.min_by)
 
 
 def lead(name: str) -> WindowFunction:
     """A column's value in the row after, or null in the group's last row."""
-    return _neighbour(name, F.lead, F.min_by(name, "_position"))
+    return _neighbour(name, F.lead, F.min_by, F.max_by)
 
 
 def ordered_window(
-    df: DataFrame, partition_by: Sequence[str], order_by: SortKeys, **functions: WindowFunction
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[str],
+    descending: bool = False,
+    **functions: WindowFunction,
 ) -> DataFrame:
-    """Add window columns without ever sending a whole group to one task.
+    """Add window columns in one shuffle, without ever sending a whole group to one task.
 
     ``order_by`` should be unique within a group: rows that tie cannot be split between slices.
+    Nulls count as the lowest values.
     """
-    sliced = _slice(df, [*partition_by, *order_by])
+    sliced = _assign_slices(scratch.materialize(df), partition_by, order_by, descending)
     carries = _carries(sliced, partition_by, functions)
     matches = [F.col(key).eqNullSafe(F.col(f"_carry{key}")) for key in ("_slice", *partition_by)]
-    rows = Window.partitionBy("_slice", *partition_by).orderBy("_position")
+    order = map(F.desc if descending else F.asc, order_by)
+    rows = Window.partitionBy("_slice", *partition_by).orderBy(*order)
     return (
-        sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+        sliced.select(*df.columns, "_slice")
+        .repartitionById(_slice_count(df), "_slice")
         .join(F.broadcast(carries), matches, "left")
         .select(
             *df.columns,
@@ -90,7 +100,7 @@ def ordered_window(
 
 def surrogate_key(df: DataFrame, order_by: SortKeys, name: str) -> DataFrame:
     """Add the column ``name``, which numbers all rows from 1 without gaps, in one shuffle."""
-    sliced = _slice(df, order_by)
+    sliced = _pin(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by))
     return _with_numbers(sliced, sliced).select(*df.columns, F.col("_number").alias(name))
 
 
@@ -114,7 +124,8 @@ def rank_descending(df: DataFrame, value: str, rank: str, dense_rank: str) -> Da
     ranks = ordered_window(
         rows.groupBy(value).agg(F.count("*").alias("_tied")),
         [],
-        [F.desc(value)],
+        [value],
+        descending=True,
         _at_least=running_total("_tied"),
         **{dense_rank: row_number()},
     ).withColumn(rank, F.expr("_at_least - _tied + 1"))
@@ -126,8 +137,56 @@ def paginate(df: DataFrame, order_by: SortKeys, limit: int, offset: int = 0) ->
     return df.orderBy(*order_by).offset(offset).limit(limit)
 
 
-def _slice(df: DataFrame, keys: SortKeys) -> DataFrame:
-    return _pin(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+def _slice_count(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _assign_slices(
+    rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[str], descending: bool
+) -> DataFrame:
+    """Add each row's ``_slice``, and ``_at_edge``: whether its group may go on in another one.
+
+    The slice is found by bisecting constant bounds, so every reader and retry agrees on it.
+    """
+
+    def group_of(key: Column) -> Column:
+        return F.xxhash64(F.lit(0), *(key[name] for name in partition_by))
+
+    def advance(place: Column, step: Column) -> Column:
+        is_beyond = F.col("_key") > F.try_element_at(bounds, place + step)
+        return F.when(is_beyond, place + step).otherwise(place)
+
+    keyed = rows.withColumn("_key", F.struct(*partition_by, *order_by))
+    bounds, cut_groups = _slice_bounds(keyed, group_of)
+    count = len(cut_groups)
+    steps = F.lit([2**bit for bit in reversed(range(count.bit_length()))]).cast("array<int>")
+    passed = F.aggregate(steps, F.lit(0), advance)
+    return keyed.withColumns(
+        {
+            "_slice": count - passed if descending else passed,
+            "_at_edge": group_of(F.col("_key")).isin(cut_groups),
+            "_descending": F.lit(descending),
+        }
+    )
+
+
+def _slice_bounds(
+    keyed: DataFrame, group_of: Callable[[Column], Column]
+) -> tuple[Column, list[int]]:
+    """A constant, sorted array of the keys that end all slices but the last, and their groups."""
+    slices = _slice_count(keyed)
+    stride = max(keyed.count() // (slices * _SAMPLES_PER_SLICE), 1)
+    sample = keyed.where(F.xxhash64("_key") % stride == 0).agg(F.collect_set("_key").alias("keys"))
+
+    def ends_slice(_: Column, place: Column) -> Column:
+        return (place > 0) & (place.cast("bigint") * slices % F.size("keys") < slices)
+
+    def parsed(text: Column) -> Column:
+        return F.sort_array(F.from_json(text, sample.schema["keys"].dataType))
+
+    ends = F.to_json(F.filter(F.sort_array("keys"), ends_slice))
+    text, groups = sample.select(ends, F.transform(parsed(ends), group_of)).first()
+    return parsed(F.lit(text)), groups
 
 
 def _pin(df: DataFrame) -> DataFrame:
@@ -162,7 +221,7 @@ def _carries(
     partition, however large the table is, and no other group is shuffled for it.
     """
     summaries = (
-        _edge_groups(sliced, partition_by)
+        sliced.where("_at_edge")
         .groupBy("_slice", *partition_by)
         .agg(*(f.summary.alias(name) for name, f in functions.items()))
     )
@@ -175,21 +234,15 @@ def _carries(
     return carries.where("_slices > 1").drop("_slices")
 
 
-def _edge_groups(sliced: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """The rows of the groups that begin or end a slice, and of any group that hashes alike."""
-    if not partition_by:
-        return sliced
-    group = F.xxhash64(*partition_by)
-    edges = sliced.groupBy("_slice").agg(F.min_by(group, "_position"), F.max_by(group, "_position"))
-    return sliced.where(group.isin([edge for _, *pair in edges.collect() for edge in pair]))
-
+def _neighbour(name: str, shift: Callable, rising: Callable, falling: Callable) -> WindowFunction:
+    """``rising`` or ``falling``, as the keys run, picks the value that a slice hands over."""
 
-def _neighbour(name: str, shift: Callable[[str], Column], at_edge: Column) -> WindowFunction:
     def value(rows: WindowSpec, carry: Column) -> Column:
-        is_edge = shift("_position").over(rows).isNull()
+        is_edge = shift("_slice").over(rows).isNull()
         return F.when(is_edge, carry).otherwise(shift(name).over(rows))
 
-    return WindowFunction(at_edge, lambda summary, slices: shift(summary).over(slices), value)
+    edge = F.when(F.bool_or("_descending"), falling(name, "_key")).otherwise(rising(name, "_key"))
+    return WindowFunction(edge, lambda summary, slices: shift(summary).over(slices), value)
 
 
 def _sum_of_earlier(name: str, window: WindowSpec) -> Column:
