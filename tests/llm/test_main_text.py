@@ -42,6 +42,10 @@ def test_a_block_runs_from_the_foot_of_a_surge_to_its_dive():
         f"<div>{BODY.replace('<p>', '<div><div><ins class=ad>Sale!</ins></div></div><p>')}</div>",
         f"<div class=a>{BODY.replace('</h1>', '</h1></div><div class=b>')}</div>",
         f"<form><div class=sidebar-left>{ASIDE}<main>{BODY}</main></div></form>",
+        f"<form><nav>{MENU}</nav><article>{BODY}</article><div>{ASIDE}</div></form>",
+        f"<div class=sidebar-left>{ASIDE}<article>{BODY}</article></div><div>&copy; Us</div>",
+        f"<article class='post comments-open'>{BODY}<div class=comments><article>{ASIDE}</article>"
+        f"</div></article><div id=replies><article>{ASIDE} {ASIDE} {ASIDE}</article></div>",
         f"<div><div class=post-header>{BODY.replace('</h1>', '</h1>By someone</div>')}</div>",
         f"<div><p>{ASIDE}</div><main>{BODY}</main><div><p>{ASIDE}</div>",
         f"<script>'</p><p>{ASIDE}'</script><!-- <p>{ASIDE} --><style>p{{}}</style>{BODY}"
@@ -52,6 +56,24 @@ def test_only_the_article_is_kept(page):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        f"<div id=comments><article>{ASIDE}</article></div>",
+        f"<aside><article>{BODY}</article></aside>",
+        f"<div hidden><article>{BODY}</article></div>",
+        f"<form><h1>Sign up</h1><p>{ASIDE}</form>",
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(furniture):
+    assert main_text(furniture) == ""
+
+
+def test_a_short_article_wins_against_a_long_teaser():
+    page = f"<article>Brief.</article><div class=related><article>{BODY}</article></div>"
+    assert main_text(page) == "Brief."
+
+
 @pytest.mark.parametrize(
     ("inner", "expected"),
     [

@@ -76,13 +76,16 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _UNPARSED_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>?|\Z", re.IGNORECASE) for name in _UNPARSED}
 _LONG_NUMBER = re.compile(r"&#(?=\d{9})0*+(\d{0,8})\d*")
 
-# What an element can lie within, as bits.
-_FURNITURE, _LINK, _ARTICLE_HEADER, _HEADING = 1, 2, 4, 8
+# What an element can lie within, as bits. A wrapper is a form, or furniture only by its labels.
+_FURNITURE, _WRAPPER, _LINK, _ARTICLE_HEADER, _HEADING = 1, 2, 4, 8, 16
 
 
-def strip_markup(html: str) -> list[Line]:
-    """The lines of a page in order, without scripts, styles, controls and marked furniture."""
-    page, position = _Page(), 0
+def strip_markup(html: str, unwrap: bool = False) -> list[Line]:
+    """The lines of a page in order, without scripts, styles, controls and marked furniture.
+
+    With ``unwrap``, an article stays even if a form holds it or labels mark it as furniture.
+    """
+    page, position = _Page(unwrap), 0
     while tag := _MARKUP.search(html, position):
         page.add_text(html[position : tag.start()])
         position = tag.end()
@@ -105,15 +108,16 @@ def strip_markup(html: str) -> list[Line]:
 class _Page:
     """The open elements, and the lines so far."""
 
-    def __init__(self) -> None:
+    def __init__(self, unwrap: bool) -> None:
         self.lines: list[Line] = []
+        self._unwrap = unwrap
         self._stack, self._open, self._last_closed = [_Element()], Counter(), _Element()
         self._pieces, self._linked = [], 0
 
     def add_text(self, text: str) -> None:
         within = self._stack[-1].within
         byline = within & (_ARTICLE_HEADER | _HEADING) == _ARTICLE_HEADER
-        if text and not within & _FURNITURE and not byline:
+        if text and not within & (_FURNITURE | _WRAPPER) and not byline:
             text = unescape(_LONG_NUMBER.sub(r"&#0\1", text)) if "&" in text else text
             self._pieces.append(text)
             self._linked += len(text.strip()) if within & _LINK else 0
@@ -138,6 +142,8 @@ class _Page:
         labels = _labels(attributes) if attributes and name not in _WHOLE_PAGE else set()
         # The main part is content even if a form or a wrapper named after its sidebar holds it.
         within = 0 if name == "main" else within | _kind(name, labels, bool(article))
+        if self._unwrap and name == "article" and not article:
+            within &= ~_WRAPPER
         if name in _BREAKS:
             # A block that is styled like the one before it continues that, after a shorter gap.
             self.lines += [Line(article=article)] * (1 if labels == self._last_closed.labels else 2)
@@ -163,9 +169,11 @@ def _kind(name: str, labels: Set[str], in_article: bool) -> int:
     """What the content of an element lies within because of it."""
     if name == "header" or ("header" in labels and name in _LAYOUT_BLOCKS):
         return _ARTICLE_HEADER if in_article or labels & _ARTICLE_WORDS else _FURNITURE
-    is_marked = (name in _BLOCKS or name == "ins") and not _FURNITURE_WORDS.isdisjoint(labels)
-    if is_marked or name in _FURNITURE_BLOCKS or name in _CONTROLS or "hidden" in labels:
+    if (name in _FURNITURE_BLOCKS and name != "form") or name in _CONTROLS or "hidden" in labels:
         return _FURNITURE
+    is_marked = (name in _BLOCKS or name == "ins") and not _FURNITURE_WORDS.isdisjoint(labels)
+    if is_marked or name == "form":
+        return _WRAPPER
     return _LINK if name == "a" else _HEADING if name in _HEADINGS else 0
 
 

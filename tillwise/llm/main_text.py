@@ -41,7 +41,7 @@ def main_text(html: str, window: int = 3, surge: int = 120) -> str:
     Of the stretches from a surge to its dive, those at least half as long as the longest are kept.
     So is what only an advert or the like cuts off from them: the title, and their containers' rest.
     """
-    lines = _lay_out(strip_markup(html), surge)
+    lines = _lay_out(_content_lines(html, surge), surge)
     weights = [_weight(line) for line in lines]
     sums = line_block_sums(weights, window)
     threshold, parts = min(surge, max(sums, default=0)), list(rises(sums))
@@ -75,6 +75,18 @@ def rises(sums: list[int]) -> Iterator[slice]:
         start = stop
 
 
+def _content_lines(html: str, surge: int) -> list[Line]:
+    """The stripped lines. If next to nothing is left, a wrapper may hide a titled article."""
+    lines = strip_markup(html)
+    has_article = any(line.text and (line.article or line.in_main) for line in lines)
+    if has_article or sum(map(_weight, lines)) >= surge:
+        return lines
+    unwrapped = strip_markup(html, unwrap=True)
+    titled = {line.article for line in unwrapped if line.is_title and line.article}
+    found = [line if line.article in titled else Line() for line in unwrapped]
+    return found if sum(map(_weight, found)) >= surge else lines
+
+
 def _lay_out(lines: list[Line], surge: int) -> list[Line]:
     """If the page marks its article, close the gaps inside that and blank the lines outside.
 
