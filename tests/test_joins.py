@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, rows
+from tests.support import assert_same_rows, final_plan, rows, rows_moved
 from tillwise.operators import joins
 from tillwise.operators.columns import small_table
 from tillwise.session import settings
@@ -67,3 +67,10 @@ def test_same_rows_counts_repeats_and_nulls(spark):
 
     assert joins.same_rows(table(1, None, 1), table(1, 1, None))
     assert not joins.same_rows(table(1, None, 1), table(1, None, None))
+
+
+def test_comparing_sorted_tables_does_not_sort_them(spark):
+    table = spark.range(1000, numPartitions=3).selectExpr("xxhash64(id) AS value")
+    with rows_moved(spark) as moved:
+        assert joins.same_rows(table.orderBy("value"), table.orderBy(table.value.desc()))
+    assert moved["shuffled"] < 2100

@@ -53,9 +53,16 @@ def cascade_delete(
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two tables hold the same rows equally often, in any order."""
-    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
-    surplus = signed.groupBy(left.columns).agg(F.sum("_sign").alias("_surplus"))
+    """Whether two tables hold the same rows equally often, in any order.
+
+    Each is counted on its own first. That lets Spark drop a final sort, which a union would keep.
+    """
+
+    def counted(table: DataFrame, sign: int) -> DataFrame:
+        return table.groupBy(left.columns).agg((sign * F.count("*")).alias("_copies"))
+
+    signed = counted(left, 1).unionByName(counted(right, -1))
+    surplus = signed.groupBy(left.columns).agg(F.sum("_copies").alias("_surplus"))
     return surplus.where("_surplus != 0").isEmpty()
 
 
