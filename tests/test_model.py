@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.samples import subscriber, write_tables
@@ -14,7 +15,7 @@ from tillwise.jobs.churn_comparison import compare_models
 from tillwise.jobs.churn_model import explain_scores, train_model
 from tillwise.ml import evaluation, features, split, training
 from tillwise.ml.features import Feature
-from tillwise.ml.forest import Forest
+from tillwise.ml.forest import Forest, fit_forest
 from tillwise.ml.logistic import LogisticModel, Term
 from tillwise.operators.columns import small_table
 from tillwise.queries import churn_model as queries
@@ -66,6 +67,10 @@ def assert_close_scores(scores, exact):
     assert (scores.prediction == (scores.probability > 0.5)).all()
 
 
+def partition_sizes(df):
+    return [size for _, size in rows(df.groupBy(F.spark_partition_id()).count())]
+
+
 @pytest.fixture
 def separable_data(spark, tmp_path):
     labels = ["Yes"] * 30 + ["No"] * 70
@@ -138,6 +143,35 @@ def test_the_forest_catches_more_leavers_among_the_same_held_out_rows(spark, tmp
     assert pd.read_parquet(tmp_path / "importances").importance.sum() == pytest.approx(1)
 
 
+def test_the_forests_tasks_stay_small_when_sparse_rows_have_many_levels(spark, monkeypatch):
+    table = spark.range(30_000).selectExpr("string(id % 2000) AS town", "id % 2 AS label")
+    spreads = features.find_features(table, [], ["town"], F.lit(True))
+    fit, sizes = RandomForestClassifier.fit, []
+
+    def measured_fit(learner, vectors):
+        sizes.extend(partition_sizes(vectors))
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", measured_fit)
+    assert fit_forest(table, spreads, "label", trees=2, depth=1).trees.numFeatures == 1999
+    assert sum(sizes) == 30_000
+    assert max(sizes) * 4 * len(spreads) <= 64 * 2**20
+
+
+def test_more_training_rows_get_more_tasks_and_the_same_weights(spark, monkeypatch):
+    table = spark.range(2000).selectExpr("id", "id % 7 AS other", "int(id % 900 > 600) AS label")
+    spreads = features.find_features(table, ["id", "other"], [], F.lit(True))
+    whole = training.fit_logistic(table, spreads, "label")
+    monkeypatch.setattr(features, "MAX_TASK_BYTES", 10_000)
+    vectors, negatives, positives = features.training_set(table, spreads, "label")
+    sizes = partition_sizes(vectors)
+    assert (negatives, positives, sum(sizes)) == (1402, 598, 2000)
+    assert max(sizes) < 100
+    dealt = training.fit_logistic(table, spreads, "label")
+    assert [t.weight for t in dealt.terms] == pytest.approx([t.weight for t in whole.terms])
+    assert dealt.intercept == pytest.approx(whole.intercept)
+
+
 def test_a_saved_model_scores_every_subscriber(spark, odd_data):
     expected = Expected(spark, odd_data)
     scores = queries.churn_batch_scoring(spark, odd_data).toPandas().set_index("row_no")

@@ -21,6 +21,11 @@ from tillwise.operators.columns import stack, union_all
 from tillwise.operators.ordering import surrogate_key
 
 MAX_LEVELS = 1_000_000
+# The most bytes of training rows that one task should have to hold.
+MAX_TASK_BYTES = 64 * 2**20
+
+# What a training row takes in memory apart from its features.
+_ROW_OVERHEAD_BYTES = 100
 
 
 @dataclass(frozen=True)
@@ -124,16 +129,24 @@ def feature_matrix(
 
 
 def training_set(
-    df: DataFrame, spreads: Mapping[Feature, Spread], label: str
+    df: DataFrame, spreads: Mapping[Feature, Spread], label: str, expanded_bytes: int = 0
 ) -> tuple[DataFrame, int, int]:
     """MLlib's input in partitions of even size, and its rows of label 0 and of label 1.
 
+    Partitions are sized by what their rows take in memory, which can be many times what they take
+    in a shuffle. A learner that does not keep rows sparse gives the ``expanded_bytes`` of one.
+
     MLlib caches the vectors itself. The checkpoint spares each of its passes from shipping the
     plan that made them, and a lost executor from running it again.
     """
-    labelled = assemble(df, spreads, column(label).cast("double").alias("label"))
-    vectors = scratch.checkpoint(labelled.hint("rebalance"))
-    return vectors, *vectors.agg(*(F.count_if(F.col("label") == y) for y in (0, 1))).first()
+    target = column(label).cast("double")
+    negatives, positives = df.agg(*(F.count_if(target == y) for y in (0, 1))).first()
+    # A sparse vector holds at most one index and one double for each source column.
+    sparse_bytes = 12 * len({feature.column_name for feature in spreads})
+    row_bytes = _ROW_OVERHEAD_BYTES + max(sparse_bytes, expanded_bytes)
+    labelled = assemble(df, spreads, target.alias("label"))
+    vectors = scratch.checkpoint(_even_partitions(labelled, (negatives + positives) * row_bytes))
+    return vectors, negatives, positives
 
 
 def assemble(df: DataFrame, spreads: Mapping[Feature, Spread], keep: Column) -> DataFrame:
@@ -191,6 +204,15 @@ def standardize(
     )
 
 
+def _even_partitions(df: DataFrame, total_bytes: int) -> DataFrame:
+    """Deal the rows out so that no partition's share of ``total_bytes`` is too much for a task."""
+    if total_bytes <= MAX_TASK_BYTES:
+        return df.hint("rebalance")
+    # With equally many tasks for each core, none idles at the end of a pass.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores * math.ceil(total_bytes / MAX_TASK_BYTES / cores))
+
+
 def _cell(place: int, level: str, value: str) -> str:
     return f"struct({place} AS place, {level} AS level, CAST({value} AS double) AS value)"
 

@@ -76,7 +76,9 @@ def fit_forest(
 ) -> Forest:
     """Fit the forest on the features that vary. Without both classes it has no trees."""
     used = varying(spreads)
-    vectors, negatives, positives = training_set(train, used, label)
+    # MLlib caches each row as one integer for every feature, zero or not, and one for every tree.
+    expanded_bytes = 4 * (len(used) + trees)
+    vectors, negatives, positives = training_set(train, used, label, expanded_bytes)
     if not (used and negatives and positives):
         return Forest({})
     class_rows = F.when(F.col("label") == 1, positives).otherwise(negatives)
